@@ -54,14 +54,15 @@ def from_base_cell(number: str) -> str:
     return f"({_CELL_MODE} | shiftleft(bigint({number}), 45) | {_DIGIT_BITS})"
 
 
-def descendant(cell: str, res: str | int, depth: int, ordinal: str) -> str:
-    """Descendant number ``ordinal`` (below 7^depth) at ``res``, which is ``depth`` levels below ``cell``.
+def descendant(cell: str, res: str | int, ordinal: str, most_levels: int) -> str:
+    """Descendant number ``ordinal`` of ``cell`` at ``res``, which is up to ``most_levels`` finer.
 
-    Under a pentagon some ordinals name no cell; ``in_pentagon_gap`` finds those.
+    With n levels between them, ordinals run below 7^n. Under a pentagon some name no cell, and
+    ``in_pentagon_gap`` finds those.
     """
-    octal = " + ".join(f"({ordinal}) div {7**place}L % 7 * {8**place}L" for place in range(depth)) or "0L"
-    kept = f"{cell} & ~({_RESOLUTION_BITS} | {_unused_bits(f'{res} - {depth}')})"
-    digits = f"shiftleft({octal}, {_unused_bit_count(res)})"
+    octal = " + ".join(f"({ordinal}) div {7**place}L % 7 * {8**place}L" for place in range(most_levels))
+    kept = f"{cell} & ~({_RESOLUTION_BITS} | {_unused_bits(resolution(cell))})"
+    digits = f"shiftleft({octal or '0L'}, {_unused_bit_count(res)})"
     return f"(({kept}) | shiftleft(bigint({res}), 52) | {digits} | {_unused_bits(res)})"
 
 

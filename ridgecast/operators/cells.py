@@ -17,7 +17,7 @@ def all_cells(spark: SparkSession, resolutions: Iterable[int]) -> DataFrame:
     def level(res: int) -> DataFrame:
         count = cell_ids.BASE_CELLS * 7**res
         tasks = max(count // _IDS_PER_TASK, min(count // 100_000 + 1, spark.sparkContext.defaultParallelism))
-        cell = cell_ids.descendant(cell_ids.from_base_cell(f"id div {7**res}L"), res, res, "id")
+        cell = cell_ids.descendant(cell_ids.from_base_cell(f"id div {7**res}L"), res, "id", res)
         return spark.range(count, numPartitions=tasks).selectExpr(f"{cell} AS h3_index", f"{res} AS h3_res")
 
     candidates = reduce(DataFrame.unionByName, map(level, resolutions))
@@ -51,14 +51,19 @@ def ancestors(cells: DataFrame) -> DataFrame:
     return derive(pairs, ancestor_hex=cell_ids.to_hex("ancestor_index"))
 
 
+def expand_to(cells: DataFrame, res: str, most_levels: int) -> DataFrame:
+    """Replace each cell (``h3_index``, ``h3_res``) by its descendants at a few levels finer, ``res``."""
+    cells = derive(cells, ordinal=f"explode(sequence(0, int(pow(7, {res} - h3_res)) - 1))")
+    finer = derive(cells, h3_index=cell_ids.descendant("h3_index", res, "ordinal", most_levels), h3_res=res)
+    return _existing(finer.drop("ordinal"))
+
+
 def descendants(cells: DataFrame, depth: int) -> DataFrame:
-    """Replace each cell (``h3_index``, ``h3_res``) by its descendants ``depth`` resolutions finer."""
+    """Replace each cell by its descendants ``depth`` resolutions finer, in steps that keep arrays short."""
     for done in range(0, depth, _LEVELS_PER_EXPLODE):
         levels = min(_LEVELS_PER_EXPLODE, depth - done)
-        cells = derive(cells, h3_res=f"h3_res + {levels}")
-        cells = derive(cells, ordinal=f"explode(sequence(0, {7**levels - 1}))")
-        cells = _existing(derive(cells, h3_index=cell_ids.descendant("h3_index", "h3_res", levels, "ordinal")))
-    return cells.drop("ordinal")
+        cells = expand_to(cells, f"h3_res + {levels}", levels)
+    return cells
 
 
 def with_parsed_ids(rows: DataFrame, text: str) -> DataFrame:

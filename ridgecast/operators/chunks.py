@@ -83,16 +83,21 @@ def unpack(chunks: DataFrame) -> DataFrame:
     return entries.groupBy(*keys).agg(*named(**_COORDINATES, node_value=f"max({nan_to_null('node_value')})"))
 
 
+def is_used(levels: Mapping[str, int | None] = VARIABLE_LEVELS, last_step: int = LAST_STEP) -> str:
+    """Whether a chunk's ``var_name``, ``level_hpa`` and ``step`` are among those that the grid keeps."""
+    fields = " OR ".join(
+        f"(level_hpa {'IS NULL' if level is None else f'= {level}'} AND lower(var_name) = '{name}')"
+        for name, level in levels.items()
+    )
+    return f"(({fields}) AND (step IS NULL OR step BETWEEN 0 AND {last_step}))"
+
+
 def _kept_chunks(
     chunks: DataFrame, files: DataFrame, models: DataFrame, levels: Mapping[str, int | None], last_step: int
 ) -> DataFrame:
-    is_wanted = " OR ".join(
-        f"(name = '{name}' AND level_hpa {'IS NULL' if level is None else f'= {level}'})"
-        for name, level in levels.items()
-    )
     return (
         derive(chunks, name="lower(var_name)")
-        .where(f"({is_wanted}) AND (step IS NULL OR step BETWEEN 0 AND {last_step}) AND {IS_SOUND}")
+        .where(f"{is_used(levels, last_step)} AND {IS_SOUND}")
         .join(files, "object_key")
         .join(models.select("model", "skip_vars"), "model")
         .where(f"NOT {is_skipped('name')}")

@@ -35,12 +35,16 @@ def listed_resolutions(regions: DataFrame) -> DataFrame:
     return derive(levels, is_interpolated="h3_res IN (0, array_max(listed))").drop("listed")
 
 
-def cells_of(regions: DataFrame, cells: DataFrame) -> DataFrame:
-    """Each region's cells at its listed resolutions. A global box takes them all."""
+def level_boxes(regions: DataFrame) -> DataFrame:
+    """The box of each region and listed resolution, widened to the whole globe if it is global."""
     limits = dict(zip(BOX, ("-90D", "90D", "-180D", "180D")))
     edges = {edge: f"if({IS_GLOBAL}, {limit}, {edge})" for edge, limit in limits.items()}
-    boxes = listed_resolutions(regions).select(*REGION_LEVEL, *named(**edges))
-    return points_in_boxes(cells, boxes, also_on=["h3_res"]).select("region_id", *cells.columns)
+    return listed_resolutions(regions).select(*REGION_LEVEL, *named(**edges))
+
+
+def cells_of(regions: DataFrame, cells: DataFrame) -> DataFrame:
+    """The cells whose centre lies in each region's box, at the resolutions it lists."""
+    return points_in_boxes(cells, level_boxes(regions), also_on=["h3_res"]).select("region_id", *cells.columns)
 
 
 def raster_plans(regions: DataFrame) -> DataFrame:

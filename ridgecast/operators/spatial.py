@@ -12,6 +12,7 @@ from ridgecast.operators.skew import over
 
 BOX = ("min_lat", "max_lat", "min_lon", "max_lon")
 IS_REVERSED = "(min_lat > max_lat OR min_lon > max_lon)"
+IS_INSIDE = "(lat BETWEEN min_lat AND max_lat AND lon BETWEEN min_lon AND max_lon)"
 
 # Bucket sizes in degrees. A box takes the smallest of which it spans at most four, else the largest.
 _BUCKET_SIZES = (1 / 32, 1 / 2, 8.0)
@@ -38,8 +39,7 @@ def points_in_boxes(points: DataFrame, boxes: DataFrame, also_on: Sequence[str]
     boxes = derive(boxes, bucket_x=f"explode(sequence({_bucket('min_lon', 180)}, {_bucket('max_lon', 180)}))")
     points = derive(points, bucket_size=f"explode(array({', '.join(map(number, _BUCKET_SIZES))}))")
     points = derive(points, bucket_y=_bucket("lat", 90), bucket_x=_bucket("lon", 180))
-    inside = "lat BETWEEN min_lat AND max_lat AND lon BETWEEN min_lon AND max_lon"
-    return points.join(boxes, [*_BUCKET, *also_on]).where(inside).drop(*_BUCKET, *BOX)
+    return points.join(boxes, [*_BUCKET, *also_on]).where(IS_INSIDE).drop(*_BUCKET, *BOX)
 
 
 def footprints_in_boxes(footprints: DataFrame, boxes: DataFrame) -> DataFrame:

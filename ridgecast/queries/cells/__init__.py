@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ridgecast.functions import named
 from ridgecast.operators import cells, regions
 from ridgecast.plans import cell_tables
 from ridgecast.schema import DEFAULT_RESOLUTION
@@ -21,6 +22,19 @@ def bbox_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return regions.cells_of(tables["job_regions"], tables["hex_cells"])
 
 
+def cell_centres(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Build the cell dimension table: the true centre and area of every listed id."""
+    return cell_tables.build_cell_table(Tables(spark, data_dir)["hex_cells"], output or scratch_folder(spark, "cells"))
+
+
+def region_cell_cover(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Build the true cell table for all regions from their boxes alone, and size each region's job."""
+    asked = Tables(spark, data_dir)["job_regions"]
+    stored = cell_tables.build_region_cells(asked, output or scratch_folder(spark, "cells"))
+    levels = regions.cells_of(asked, stored).groupBy(*regions.REGION_LEVEL)
+    return levels.agg(*named(cells="count(*)", area_km2="sum(area_km2)"))
+
+
 def cell_ancestors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cell's ancestor at every coarser resolution, for re-keying data between resolutions."""
     return cells.ancestors(Tables(spark, data_dir)["hex_cells"])

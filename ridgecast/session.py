@@ -77,6 +77,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def task_count(rows: DataFrame) -> int:
+    """How many tasks to use where a row's size says nothing about the work it causes."""
+    spark = rows.sparkSession
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """A table without rows, which the optimiser knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 
 from ridgecast.functions import text
+from ridgecast.session import task_count
 
 PARQUET_OPTIONS = {
     "compression": "zstd",
@@ -20,9 +21,7 @@ def in_ranges(rows: DataFrame, *keys: str | Column) -> DataFrame:
     A large partition is split between tasks and a small one stays in one file. The number of tasks is
     fixed, because many small partitions need as many writers as a few large ones.
     """
-    spark = rows.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return rows.repartitionByRange(tasks, *keys)
+    return rows.repartitionByRange(task_count(rows), *keys)
 
 
 def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str], sort_by: Sequence[str]) -> None:
