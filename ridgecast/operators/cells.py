@@ -5,7 +5,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridgecast.functions import cell_ids, derive, named
+from ridgecast.functions import cell_ids, derive, fence, named
 
 _IDS_PER_TASK = 20_000_000
 _LEVELS_PER_EXPLODE = 3
@@ -25,9 +25,7 @@ def all_cells(spark: SparkSession, resolutions: Iterable[int]) -> DataFrame:
 
 
 def _existing(candidates: DataFrame) -> DataFrame:
-    # A generator stops the optimiser from copying the id's arithmetic into each term of the filter.
-    computed = derive(candidates, h3_index="stack(1, h3_index)")
-    return computed.where(f"NOT {cell_ids.in_pentagon_gap('h3_index')}")
+    return fence(candidates, "h3_index").where(f"NOT {cell_ids.in_pentagon_gap('h3_index')}")
 
 
 def census(enumerated: DataFrame, listed: DataFrame) -> DataFrame:
@@ -68,7 +66,7 @@ def descendants(cells: DataFrame, depth: int) -> DataFrame:
 
 def with_parsed_ids(rows: DataFrame, text: str) -> DataFrame:
     """Add ``parsed_id``: the cell that the hexadecimal column ``text`` names, or null if it names none."""
-    rows = derive(rows, parsed_id=f"stack(1, {cell_ids.from_hex(text)})")
+    rows = fence(derive(rows, parsed_id=cell_ids.from_hex(text)), "parsed_id")
     return derive(rows, parsed_id=f"if({cell_ids.is_cell('parsed_id')}, parsed_id, NULL)")
 
 

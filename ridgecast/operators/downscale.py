@@ -11,7 +11,7 @@ twice. Rather than storing them, the much smaller grid patches are stored and bl
 
 from pyspark.sql import DataFrame
 
-from ridgecast.functions import derive, named
+from ridgecast.functions import derive, fence, named
 from ridgecast.functions.numeric import round_half_away
 from ridgecast.functions.times import valid_time
 from ridgecast.operators import corrections, regrid, units
@@ -19,7 +19,7 @@ from ridgecast.operators.corrections import Physics
 from ridgecast.operators.derived import with_derived_measures
 from ridgecast.operators.patches import PATCH
 from ridgecast.operators.skew import lookup_table, over, salted
-from ridgecast.schema import MEASURES, RUN, RUN_STEP, measures_among, variables_among
+from ridgecast.schema import MEASURES, RUN, RUN_STEP, measures_among
 from ridgecast.session import checkpoint, side_jobs
 
 ELEVATION_BAND_M = 500
@@ -34,8 +34,8 @@ def _prepare(targets: DataFrame, physics: Physics) -> DataFrame:
     return salted(located, ", ".join(PATCH)).drop("slope")
 
 
-def _interpolate(patches: DataFrame, located: DataFrame, variables: list[str], physics: Physics) -> DataFrame:
-    regridded = regrid.blend_corners(regrid.with_corners(patches, located), variables)
+def _interpolate(patches: DataFrame, located: DataFrame, physics: Physics) -> DataFrame:
+    regridded = regrid.blend_corners(regrid.with_corners(patches, located))
     return corrections.scale_for_terrain(regridded, physics)
 
 
@@ -64,22 +64,22 @@ def _step_figures(interpolated: DataFrame, physics: Physics) -> DataFrame:
 def lapse_rates(grid: DataFrame, targets: DataFrame, physics: Physics = Physics()) -> DataFrame:
     """Each step's lapse rate, from the model's own temperatures at 850 hPa and 2 m."""
     patches, located = regrid.node_patches(grid), _prepare(targets, physics)
-    figures = _step_figures(_interpolate(patches, located, variables_among(grid.columns), physics), physics)
+    figures = _step_figures(_interpolate(patches, located, physics), physics)
     columns = ("z_ref", "cells", "mean_diff_c", "lapse_rate", "is_default")
     return figures.select(*_area(targets), *RUN_STEP, *columns).dropDuplicates([*_area(targets), *RUN_STEP])
 
 
 def corrected(grid: DataFrame, targets: DataFrame, physics: Physics = Physics()) -> DataFrame:
     """Interpolated, converted and corrected measures, next to the factors that produced them."""
-    variables, probed = variables_among(grid.columns), units.probed_variables(grid)
+    probed = units.probed_variables(grid)
     if not probed:
-        rows = _interpolate(regrid.node_patches(grid), _prepare(targets, physics), variables, physics)
+        rows = _interpolate(regrid.node_patches(grid), _prepare(targets, physics), physics)
         return corrections.correct_measures(units.to_measures(rows))
 
     with side_jobs(grid.sparkSession) as start:
         patches = start(checkpoint, regrid.node_patches(grid))
         located = lookup_table(_prepare(targets, physics))
-    rows = _interpolate(patches.result(), located, variables, physics)
+    rows = _interpolate(patches.result(), located, physics)
     keys = [*_area(targets), *RUN_STEP, "salt"]
     figures = _step_figures(rows, physics).select(*keys, "lapse_rate", *(f"mean_{name}" for name in probed))
     return corrections.correct_measures(units.to_measures(rows.join(lookup_table(figures), keys)))
@@ -100,7 +100,7 @@ def to_published(downscaled: DataFrame) -> DataFrame:
         for name in measures_among(downscaled.columns)
     }
     run = {"run_date": "date(init_time)", "run_hour": "hour(init_time)"}
-    return derive(downscaled, **run, **rounded).drop("init_time")
+    return derive(fence(downscaled, "valid_time"), **run, **rounded).drop("init_time")
 
 
 def correction_impact(rows: DataFrame) -> DataFrame:

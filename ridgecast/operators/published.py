@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from ridgecast.functions import derive, named
+from ridgecast.functions import derive, fence, named
 from ridgecast.functions.numeric import as_double, nan_to_null, round_half_away
 from ridgecast.operators.cells import with_parsed_ids
 from ridgecast.operators.skew import lookup_table
@@ -44,7 +44,8 @@ def upgrade_legacy(legacy: DataFrame) -> DataFrame:
         for name in measures_among(legacy.columns)
     }
     valid = with_parsed_ids(legacy, "h3_index").where("parsed_id IS NOT NULL")
-    return derive(valid, h3_index="parsed_id", **rounded).select(*ROW_KEY, *rounded).distinct()
+    upgraded = derive(valid, h3_index="parsed_id", **rounded).select(*ROW_KEY, *rounded)
+    return fence(upgraded, "h3_index").distinct()
 
 
 def merge_generations(current: DataFrame, legacy: DataFrame) -> DataFrame:

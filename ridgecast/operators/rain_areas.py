@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from ridgecast.functions import derive, named
-from ridgecast.functions.numeric import number
+from ridgecast.functions.numeric import as_double, number
 from ridgecast.operators import units
 from ridgecast.operators.patch_arrays import PatchPoints
 from ridgecast.operators.patches import Tiling
@@ -86,7 +86,7 @@ def _name_after_area(pieces: pa.Table) -> pa.Table:
 def rain_areas(grid: DataFrame, wet_mm: float = WET_MM) -> DataFrame:
     """One row per run, step and area of wet nodes that touch side by side, named by its first node."""
     ship_package(grid.sparkSession)
-    wet = derive(grid, rain_mm=units.converted("apcp", "double(apcp)")).where(f"rain_mm >= {number(wet_mm)}")
+    wet = derive(grid, rain_mm=units.converted("apcp", as_double("apcp"))).where(f"rain_mm >= {number(wet_mm)}")
     patches = _TILING.sparse(with_node_indices(wet), RUN_STEP, ["rain_mm"])
     pieces = checkpoint(patches.mapInArrow(_pieces, f"{_PIECE}, border_nodes array<bigint>").where("nodes > 0"))
     joined = pieces.where("size(border_nodes) > 0").groupBy(*RUN_STEP).applyInArrow(_name_after_area, _PIECE)

@@ -5,12 +5,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from ridgecast.functions import derive, named, stack
+from ridgecast.functions import derive, fence, named, stack
 from ridgecast.functions.numeric import finite, nan_to_null
 from ridgecast.operators.patches import PATCH, Tiling
 from ridgecast.schema import NODES_AROUND_GLOBE, NODES_PER_DEGREE, RUN, RUN_STEP, variables_among
 
 _QUADS = Tiling(bits=3, after=1, period=NODES_AROUND_GLOBE)
+_PLACE_BITS = (_QUADS.side**2).bit_length()
 _LAST_QUAD_ROW = 90 * NODES_PER_DEGREE - 1
 
 # Each corner of a quad: its slot relative to the south-west one, and its bilinear weight.
@@ -39,51 +40,55 @@ def locate(targets: DataFrame, tiling: Tiling = _QUADS) -> DataFrame:
 
 
 def node_patches(grid: DataFrame) -> DataFrame:
-    """The grid as one row per run, step and patch of two degrees."""
-    patches = _QUADS.sparse(with_node_indices(grid), RUN_STEP, variables_among(grid.columns))
-    return derive(patches, occupied="points.slot")
+    """The grid as one row per run, step and patch of two degrees, with one array per variable.
+
+    The arrays hold the patch's ``nodes`` in no particular order. The low bits of ``places[slot]`` tell
+    where a slot's node is in them, and point past their end for a slot without one.
+    """
+    variables = variables_among(grid.columns)
+    taken_first = f"array_union(points.slot, sequence(0, {_QUADS.side**2 - 1}))"
+    places = f"sort_array(transform({taken_first}, (slot, place) -> shiftleft(slot, {_PLACE_BITS}) | place))"
+    return _QUADS.sparse(with_node_indices(grid), RUN_STEP, variables).selectExpr(
+        *PATCH, *RUN_STEP, "size(points) AS nodes", f"{places} AS places", *(f"points.{name}" for name in variables)
+    )
 
 
 def with_corners(patches: DataFrame, located: DataFrame) -> DataFrame:
-    """One row per run, step and located target that has a node at some corner, with those nodes."""
-    places = {
-        f"{corner}_at": f"int(array_position(occupied, slot + {offset})) - 1"
-        for corner, (offset, _) in _CORNERS.items()
-    }
-    rows = derive(patches.join(located, [*PATCH]), **places).where(" OR ".join(f"{at} >= 0" for at in places))
-    nearest_at = (
-        "if(northward > 0.5D, if(eastward > 0.5D, north_east_at, north_west_at),"
-        " if(eastward > 0.5D, south_east_at, south_west_at))"
-    )
-    return derive(
-        rows,
-        nearest=f"get(points, {nearest_at})",
-        **{corner: f"get(points, {corner}_at)" for corner in _CORNERS},
-        **{f"{corner}_weight": weight for corner, (_, weight) in _CORNERS.items()},
-    ).drop("points", "occupied", "slot", "northward", "eastward", *places)
+    """One row per run, step and located target with a node at some corner, and the corners' places."""
+
+    def place(offset: int | str) -> str:
+        return f"coalesce(get(places, slot + {offset}), -1) & {(1 << _PLACE_BITS) - 1}"
+
+    corners = derive(
+        patches.join(located, [*PATCH]),
+        nearest=place(f"if(northward > 0.5D, {_QUADS.side}, 0) + if(eastward > 0.5D, 1, 0)"),
+        **{corner: place(offset) for corner, (offset, _) in _CORNERS.items()},
+        **{f"{corner}_weight": f"coalesce({weight}, 0D)" for corner, (_, weight) in _CORNERS.items()},
+    ).drop("places", "slot", "northward", "eastward")
+    return fence(corners, "nodes").where(f"least({', '.join(_CORNERS)}) < nodes").drop("nodes")
 
 
 def _blend(variable: str) -> str:
-    return " + ".join(f"{corner}_weight * {corner}.{variable}" for corner in _CORNERS)
+    return " + ".join(f"{corner}_weight * get({variable}, {corner})" for corner in _CORNERS)
 
 
-def blend_corners(corners: DataFrame, variables: Sequence[str]) -> DataFrame:
+def blend_corners(corners: DataFrame) -> DataFrame:
     """Each variable's bilinear blend; where a corner has no value, the value of the nearest corner."""
-    values = {name: f"coalesce({_blend(name)}, nearest.{name})" for name in variables}
-    return derive(corners, **values).drop("nearest", *_CORNERS, *(f"{corner}_weight" for corner in _CORNERS))
+    values = {name: f"coalesce({_blend(name)}, get({name}, nearest))" for name in variables_among(corners.columns)}
+    blended = derive(corners, **values).drop("nearest", *_CORNERS, *(f"{corner}_weight" for corner in _CORNERS))
+    return fence(blended, "step")
 
 
 def bilinear(grid: DataFrame, targets: DataFrame) -> DataFrame:
     """The grid's variables at every target (``lat``, ``lon``), per run and step."""
-    corners = with_corners(node_patches(grid), locate(targets))
-    return blend_corners(corners, variables_among(grid.columns)).drop(*PATCH)
+    return blend_corners(with_corners(node_patches(grid), locate(targets))).drop(*PATCH)
 
 
 def fill_report(grid: DataFrame, targets: DataFrame) -> DataFrame:
     """Per run and variable, how many ``bilinear`` values are blended, filled or missing."""
     variables = variables_among(grid.columns)
     counts = {f"blended_{name}": f"count({_blend(name)})" for name in variables}
-    counts |= {f"valued_{name}": f"count(nearest.{name})" for name in variables}
+    counts |= {f"valued_{name}": f"count(get({name}, nearest))" for name in variables}
     runs = with_corners(node_patches(grid), locate(targets)).groupBy(*RUN)
     outcomes = {
         name: [f"blended_{name}", f"valued_{name} - blended_{name}", f"n_rows - valued_{name}"]

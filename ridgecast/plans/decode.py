@@ -1,11 +1,15 @@
 """Feed the jobs from stores of real forecast and elevation files."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
+from ridgecast.operators.chunks import is_used
 from ridgecast.session import checkpoint
 from ridgecast.sources import native
-from ridgecast.sources.listings import list_files
+from ridgecast.sources.listings import list_files, watch_files
 from ridgecast.sources.reports import write_report
+from ridgecast.sources.tables import BYTES_PER_BATCH, Tables
 
 
 def decode_forecast_files(listing: DataFrame, output: str, wanted: str = "true") -> DataFrame:
@@ -20,3 +24,29 @@ def decode_elevation_files(spark: SparkSession, root: str, output: str) -> DataF
     decoded = native.decode_elevation(list_files(spark, root).where(r"object_key RLIKE r'(?i)\.tiff?\z'"))
     write_report(decoded.unreadable, output, "unreadable_elevation_files")
     return checkpoint(decoded.rows)
+
+
+class FileStoreTables(Tables):
+    """Tables whose source listing and chunks come from a store of NetCDF files under ``source_root``.
+
+    Only the files that a job chooses are decoded, and of those only the slabs that meet ``wanted``.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, source_root: str, output: str, wanted: str = is_used()):
+        super().__init__(spark, folder)
+        self._source_root = source_root
+        self._output = output
+        self._wanted = wanted
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name == "source_listing":
+            return list_files(self.spark, self._source_root)
+        return self.chunks(lambda keys: keys) if name == "source_chunks" else super().__getitem__(name)
+
+    def chunks(self, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        return decode_forecast_files(choose(self["source_listing"]), self._output, self._wanted)
+
+    def stream(self, name: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
+        if name == "source_listing":
+            return watch_files(self.spark, self._source_root, bytes_per_batch)
+        return super().stream(name, bytes_per_batch)

@@ -14,7 +14,6 @@ from ridgecast.schema import COARSEST_ROLLUP, PARTITION, PUBLISHED_RUN
 from ridgecast.session import side_jobs
 from ridgecast.sources.archive import Archive
 from ridgecast.sources.folders import is_folder, join_path
-from ridgecast.sources.partitioned import only_partitions
 from ridgecast.sources.reports import write_report
 
 _RECEIPTS = "rollup_receipts"
@@ -68,7 +67,7 @@ def advance(archive: Archive, levels: int | None = None) -> None:
     A stored level counts as finished only if a receipt ties its present files to the present files
     of the run's finest level. So one left from an earlier version of the run is always redone.
     """
-    start_rows = only_partitions(archive.read(), _resume_points(archive))
+    start_rows = archive.read(_resume_points(archive))
     stored = [level.select(*PARTITION) for level in store_cascade(start_rows, archive, levels=levels)]
     if stored:
         receipts = _stamps(archive).join(reduce(DataFrame.union, stored).distinct(), [*PARTITION], "left_semi")

@@ -8,6 +8,6 @@ WITH entries AS (
 )
 SELECT object_key, lower(var_name) AS var_name, level_hpa, coalesce(step, 0) AS step,
        ((lat + 90) * 4)::INT AS iy, (lon * 4)::INT AS ix, lat, lon,
-       max(entry) FILTER (NOT isnan(entry)) AS node_value
+       max(entry) FILTER (isfinite(entry)) AS node_value
 FROM placed
 GROUP BY ALL

@@ -1,5 +1,5 @@
 -- The landed grid without repeats and NaN.
 SELECT DISTINCT model, init_time, step, lat, lon,
-       if(isnan(COLUMNS(* EXCLUDE (model, init_time, step, lat, lon))), NULL,
-          COLUMNS(* EXCLUDE (model, init_time, step, lat, lon)))
+       if(isfinite(COLUMNS(* EXCLUDE (model, init_time, step, lat, lon))),
+          COLUMNS(* EXCLUDE (model, init_time, step, lat, lon)), NULL)
 FROM forecast_grid

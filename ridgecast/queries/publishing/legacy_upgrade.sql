@@ -2,8 +2,8 @@
 -- The empty first branch only sets the column order.
 WITH valid AS (
     SELECT model, run_date, run_hour, legacy.h3_res, ids.h3_index, valid_time,
-           if(isnan(COLUMNS('_(deg|c|ms|hpa|m|6hr|gkg|pas)$|^moisture')), NULL,
-              COLUMNS('_(deg|c|ms|hpa|m|6hr|gkg|pas)$|^moisture'))::DOUBLE
+           if(isfinite(COLUMNS('_(deg|c|ms|hpa|m|6hr|gkg|pas)$|^moisture')),
+              COLUMNS('_(deg|c|ms|hpa|m|6hr|gkg|pas)$|^moisture'), NULL)::DOUBLE
     FROM legacy_forecast AS legacy JOIN cell_id_convert AS ids ON id_text = legacy.h3_index
     WHERE is_valid
 )

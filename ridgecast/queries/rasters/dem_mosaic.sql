@@ -11,7 +11,7 @@ WITH lines AS (
            posts[i * nx + j + 1]::DOUBLE AS nw, posts[i * nx + j + 2]::DOUBLE AS ne,
            posts[i * nx + nx + j + 1]::DOUBLE AS sw, posts[i * nx + nx + j + 2]::DOUBLE AS se,
            nw + (x - j) * (ne - nw) AS northern, sw + (x - j) * (se - sw) AS southern,
-           northern + (y - i) * (southern - northern) AS blend, if(isnan(blend), NULL, blend) AS elev
+           northern + (y - i) * (southern - northern) AS blend, if(isfinite(blend), blend, NULL) AS elev
     FROM points
 )
 SELECT iy::INT AS iy, ix::INT AS ix, elev, if(elev IS NULL, NULL, tile_id) AS tile_id

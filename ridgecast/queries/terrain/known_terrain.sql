@@ -1,4 +1,4 @@
 -- The cell terrain with NaN as null.
 SELECT h3_index, h3_res,
-       if(isnan(COLUMNS(* EXCLUDE (h3_index, h3_res))), NULL, COLUMNS(* EXCLUDE (h3_index, h3_res)))::DOUBLE
+       if(isfinite(COLUMNS(* EXCLUDE (h3_index, h3_res))), COLUMNS(* EXCLUDE (h3_index, h3_res)), NULL)::DOUBLE
 FROM cell_terrain WHERE h3_res > 0

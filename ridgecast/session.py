@@ -21,16 +21,29 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One application is one session, and it should compile each generated class once.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+
+# On one machine the driver's JVM does all the work, so it is tuned for throughput.
+_LOCAL_SETTINGS = {"spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages"}
 _PACKAGE = Path(__file__).parent
 _shipped_to: WeakSet[SparkContext] = WeakSet()
 _shipping = threading.Lock()
 
 
+def _is_local(master: str) -> bool:
+    return master.partition("[")[0] == "local"
+
+
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("ridgecast").config(map={**_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("ridgecast").config(map=_SETTINGS)
+    if master:
+        builder = builder.master(master).config(map=_LOCAL_SETTINGS if _is_local(master) else {})
+    return builder.config(map=settings or {}).getOrCreate()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -59,7 +72,7 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
         if not folder:
-            if context.master.partition("[")[0] != "local":
+            if not _is_local(context.master):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
             folder = tempfile.mkdtemp(prefix="ridgecast-")
         context.setCheckpointDir(folder)

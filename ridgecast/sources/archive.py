@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from ridgecast.functions import cell_ids, derive, named
 from ridgecast.functions.object_keys import DATASET_FOLDER, partition_folder
 from ridgecast.schema import MEASURES, PARTITION, ROW_KEY, float_fields, measures_among
-from ridgecast.session import empty_table, side_jobs
-from ridgecast.sources.folders import join_path, last_match, literal_pattern
+from ridgecast.session import side_jobs
+from ridgecast.sources.folders import join_path
 from ridgecast.sources.footers import with_footers
 from ridgecast.sources.listings import BINARY_FILES
-from ridgecast.sources.partitioned import in_ranges, replace_partitions
+from ridgecast.sources.partitioned import RUN_FOLDERS, in_ranges, read_run_folders, replace_partitions
 
-_FOLDERS = ("model", "date", "hour", "h3_res")
+_FOLDERS = RUN_FOLDERS | {"h3_res": "int"}
 
 # Files split only between blocks of 2^16 ids. At 21 times a block is about one full row group.
 _FILE_BLOCK_BITS = 16
@@ -73,28 +73,24 @@ class Archive:
         split = [] if self._one_file else [F.expr(cell_ids.id_block("h3_index", _FILE_BLOCK_BITS))]
         replace_partitions(in_ranges(rows, *_FOLDERS, *split), self.path, _FOLDERS, order)
 
-    def _load(self, file_format: str, columns: str) -> DataFrame:
-        """The data files in the partition folders, with typed partition values and their ``file_path``."""
-        schema = f"{columns}, model string, date date, hour int, h3_res int"
-        models = f"{literal_pattern(self.path)}/model=*"
-        if last_match(self.spark, models) is None:
-            stored = empty_table(self.spark, f"{schema}, file_path string")
-        else:
-            reader = self.spark.read.format(file_format).schema(schema)
-            reader = reader.options(basePath=self.path, pathGlobFilter="*.parquet", ignoreInvalidPartitionPaths=True)
-            stored = reader.load(models).select("*", "_metadata.file_path")
-        return derive(stored, model="coalesce(model, '')", run_date="date", run_hour="hour")
-
-    def _scan(self) -> DataFrame:
+    def _load(self, file_format: str, columns: str, partitions: DataFrame | None = None) -> DataFrame:
+        if partitions is not None:
+            partitions = partitions.withColumnsRenamed({"run_date": "date", "run_hour": "hour"})
+        stored = read_run_folders(self.spark, self.path, columns, _FOLDERS, partitions, file_format)
+        return stored.withColumnsRenamed({"date": "run_date", "hour": "run_hour"})
+
+    def _scan(self, partitions: DataFrame | None = None) -> DataFrame:
         labels = "".join(f"{name} {kind}, " for name, kind in self._labels.items())
-        return self._load("parquet", f"h3_index bigint, valid_time timestamp_ntz, {labels}{float_fields(MEASURES)}")
+        columns = f"h3_index bigint, valid_time timestamp_ntz, {labels}{float_fields(MEASURES)}"
+        return self._load("parquet", columns, partitions)
 
-    def read(self) -> DataFrame:
-        """The whole dataset under one schema; a measure that a file lacks is null.
+    def read(self, partitions: DataFrame | None = None) -> DataFrame:
+        """The dataset under one schema; a measure that a file lacks is null.
 
         Filters on ``model``, ``run_date``, ``run_hour`` and ``h3_res`` skip other partitions' files.
+        Given a table of runs or ``partitions``, the folders of other days are not even listed.
         """
-        return self._scan().select(*ROW_KEY, *MEASURES, *self._labels)
+        return self._scan(partitions).select(*ROW_KEY, *MEASURES, *self._labels)
 
     def files(self) -> DataFrame:
         """One row per data file that has rows: its partition, ``file_path`` and what its footer says."""

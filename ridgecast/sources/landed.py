@@ -5,13 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from ridgecast.functions import derive
 from ridgecast.functions.times import run_time
 from ridgecast.schema import VARIABLES, float_fields
-from ridgecast.session import empty_table
 from ridgecast.sources.folders import is_folder
-from ridgecast.sources.partitioned import PARQUET_OPTIONS, in_ranges, only_partitions, replace_partitions
+from ridgecast.sources.partitioned import (
+    PARQUET_OPTIONS,
+    RUN_FOLDERS,
+    in_ranges,
+    read_run_folders,
+    replace_partitions,
+)
 
-_FOLDERS = ("model", "date", "hour")
 _NODE = ("step", "lat", "lon")
-_SCHEMA = f"step int, lat double, lon double, {float_fields(VARIABLES)}, model string, date date, hour int"
+_COLUMNS = f"step int, lat double, lon double, {float_fields(VARIABLES)}"
 
 
 def _with_folders(grid: DataFrame) -> DataFrame:
@@ -27,15 +31,15 @@ class LandedGrid:
 
     @staticmethod
     def _arranged(grid: DataFrame) -> DataFrame:
-        return in_ranges(_with_folders(grid).drop("init_time"), *_FOLDERS, "step")
+        return in_ranges(_with_folders(grid).drop("init_time"), *RUN_FOLDERS, "step")
 
     def replace(self, grid: DataFrame) -> None:
         """Store whole runs, replacing what was stored for them."""
-        replace_partitions(self._arranged(grid), self.path, _FOLDERS, _NODE)
+        replace_partitions(self._arranged(grid), self.path, RUN_FOLDERS, _NODE)
 
     def append(self, grid: DataFrame) -> None:
         """Add rows to their runs."""
-        writer = self._arranged(grid).sortWithinPartitions(*_FOLDERS, *_NODE).write.partitionBy(*_FOLDERS)
+        writer = self._arranged(grid).sortWithinPartitions(*RUN_FOLDERS, *_NODE).write.partitionBy(*RUN_FOLDERS)
         writer.options(**PARQUET_OPTIONS).parquet(self.path, mode="append")
 
     def exists(self) -> bool:
@@ -44,11 +48,6 @@ class LandedGrid:
 
     def read(self, runs: DataFrame | None = None) -> DataFrame:
         """The stored rows; with ``runs`` (``model``, ``init_time``), only the folders of those."""
-        if not self.exists():
-            stored = empty_table(self.spark, _SCHEMA)
-        else:
-            stored = self.spark.read.schema(_SCHEMA).parquet(self.path)
-        stored = derive(stored, model="coalesce(model, '')", init_time=run_time("date", "hour"))
-        if runs is not None:
-            stored = only_partitions(stored, _with_folders(runs).select(*_FOLDERS))
-        return stored.select("model", "init_time", *_NODE, *VARIABLES)
+        only = None if runs is None else _with_folders(runs).select(*RUN_FOLDERS)
+        stored = read_run_folders(self.spark, self.path, _COLUMNS, only=only)
+        return stored.selectExpr("model", f"{run_time('date', 'hour')} AS init_time", *_NODE, *VARIABLES)

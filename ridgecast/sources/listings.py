@@ -31,7 +31,12 @@ def list_files(spark: SparkSession, root: str, below: str = "*") -> DataFrame:
     return _as_listing(reader.load(root if below == "*" else pattern), root)
 
 
-def watch_files(spark: SparkSession, root: str) -> DataFrame:
+def stream_options(bytes_per_batch: int) -> dict[str, str]:
+    """Options for a file stream. By default Spark would ignore a file that turns up over a week late."""
+    return {"maxBytesPerTrigger": str(bytes_per_batch), "maxFileAge": "36500d"}
+
+
+def watch_files(spark: SparkSession, root: str, bytes_per_batch: int) -> DataFrame:
     """``list_files`` as a stream that has a row for each file that appears."""
-    reader = spark.readStream.format("binaryFile").schema(BINARY_FILES).option("recursiveFileLookup", True)
-    return _as_listing(reader.load(root), root)
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILES)
+    return _as_listing(reader.options(recursiveFileLookup=True, **stream_options(bytes_per_batch)).load(root), root)

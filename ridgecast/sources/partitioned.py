@@ -1,11 +1,15 @@
-"""Write sorted, partitioned Parquet in which a rerun replaces only its own partitions."""
+"""Sorted, partitioned Parquet in which a rerun replaces only its own partitions."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import NumberFormatException, SparkRuntimeException
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from ridgecast.functions import text
-from ridgecast.session import task_count
+from ridgecast.functions import derive, text
+from ridgecast.session import empty_table, task_count
+from ridgecast.sources.folders import last_match, literal_pattern
+
+RUN_FOLDERS = {"model": "string", "date": "date", "hour": "int"}
 
 PARQUET_OPTIONS = {
     "compression": "zstd",
@@ -24,17 +28,46 @@ def in_ranges(rows: DataFrame, *keys: str | Column) -> DataFrame:
     return rows.repartitionByRange(task_count(rows), *keys)
 
 
-def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str], sort_by: Sequence[str]) -> None:
+def replace_partitions(rows: DataFrame, path: str, partition_by: Collection[str], sort_by: Sequence[str]) -> None:
     """Write ``rows`` under ``path``. Partitions that get a row are replaced; all others are untouched."""
     writer = rows.sortWithinPartitions(*partition_by, *sort_by).write.partitionBy(*partition_by)
     writer.options(partitionOverwriteMode="dynamic", **PARQUET_OPTIONS).parquet(path, mode="overwrite")
 
 
-def only_partitions(stored: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows of the partitions that ``wanted`` lists, as a filter that skips all other files.
+def read_run_folders(
+    spark: SparkSession,
+    path: str,
+    columns: str,
+    folders: Mapping[str, str] = RUN_FOLDERS,
+    only: DataFrame | None = None,
+    file_format: str = "parquet",
+) -> DataFrame:
+    """The ``columns`` of the data files in a tree of typed ``folders``, with their ``file_path``.
 
-    The list passes through the driver, which holds the table's list of partitions in any case.
+    Hidden files, other endings and whatever lies outside the deepest folders are ignored. ``only`` lists
+    the wanted partitions. That list passes through the driver, like the list of files that it shortens.
     """
-    name = f"concat_ws('/', {', '.join(f'string({column})' for column in wanted.columns)})"
-    names = [text(row[0]) for row in wanted.distinct().selectExpr(name).collect()]
-    return stored.where(f"{name} IN ({', '.join(names)})" if names else "false")
+    levels, is_wanted = [f"{name}=*" for name in folders], "true"
+    if only is not None:
+        name = f"concat_ws('/', {', '.join(f'string({column})' for column in only.columns)})"
+        days = dict(only.distinct().selectExpr(name, "string(date)").collect())
+        levels[1] = f"date={{{','.join(sorted(set(days.values())))}}}"
+        is_wanted = f"{name} IN ({', '.join(map(text, days))})"
+    schema = ", ".join([columns, *(f"{name} {kind}" for name, kind in folders.items())])
+
+    def load(depth: int) -> DataFrame:
+        pattern = "/".join([literal_pattern(path), *levels[:depth]])
+        if last_match(spark, pattern) is None:
+            return empty_table(spark, f"{schema}, file_path string")
+        reader = spark.read.format(file_format).schema(schema)
+        reader = reader.options(basePath=path, pathGlobFilter="*.parquet", ignoreInvalidPartitionPaths=True)
+        # Spark stores an empty name as it does a null one.
+        stored = derive(reader.load(pattern), file_path="_metadata.file_path", model="coalesce(model, '')")
+        return stored.where(is_wanted)
+
+    try:
+        return load(1 if only is None else 2)
+    except (SparkRuntimeException, NumberFormatException):
+        # A stray file or folder has confused partition discovery. Naming each partition is slower, but sure.
+        levels[2:] = [f"{name}={{[0-9],[0-9][0-9]}}" for name in list(folders)[2:]]
+        return load(len(levels))

@@ -12,8 +12,8 @@ log = logging.getLogger(__name__)
 
 
 def write_report(rows: DataFrame, output: str, name: str, level: int = logging.WARNING) -> DataFrame:
-    """Store rows in a new folder under ``<output>/reports/<name>``, log if there are any, return them."""
-    folder = join_path(output, "reports", name, f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}")
+    """Store rows in a new folder under ``<output>/_reports/<name>``, log if there are any, return them."""
+    folder = join_path(output, "_reports", name, f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}")
     rows.write.parquet(folder)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
     count = stored.count()

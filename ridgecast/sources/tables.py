@@ -1,9 +1,13 @@
 """The input tables and their declared schemas."""
 
+from collections.abc import Callable
+from copy import copy
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ridgecast.schema import MEASURES, TERRAIN_FIELDS, VARIABLES, float_fields
 from ridgecast.sources.folders import is_folder, join_path, literal_pattern
+from ridgecast.sources.listings import stream_options
 
 _BOX = "min_lat double, max_lat double, min_lon double, max_lon double"
 _LISTING = "object_key string, modified timestamp_ntz, size_bytes bigint"
@@ -36,6 +40,8 @@ SCHEMAS = {
     ),
 }
 
+BYTES_PER_BATCH = 64 * 1024**3
+
 
 class Tables:
     """The inputs of a job, looked up by name: ``tables["hex_cells"]``.
@@ -54,7 +60,9 @@ class Tables:
 
     def replacing(self, **elsewhere: str | DataFrame) -> "Tables":
         """The same tables, with some taken from elsewhere."""
-        return Tables(self.spark, self._folder, **{**self._elsewhere, **elsewhere})
+        tables = copy(self)
+        tables._elsewhere = self._elsewhere | elsewhere
+        return tables
 
     def _source(self, name: str) -> str | DataFrame:
         if name in self._elsewhere:
@@ -69,7 +77,11 @@ class Tables:
             return source
         return self.spark.read.schema(SCHEMAS[name]).parquet(source)
 
-    def stream(self, name: str, bytes_per_batch: int = 64 * 1024**3) -> DataFrame:
+    def chunks(self, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The source chunks of some files. ``choose`` filters any table by its ``object_key``."""
+        return choose(self["source_chunks"])
+
+    def stream(self, name: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
         """Follow a table as files are added to it, taking about ``bytes_per_batch`` at a time."""
         source = self._source(name)
         if isinstance(source, DataFrame):
@@ -77,5 +89,5 @@ class Tables:
         if not is_folder(self.spark, source):
             # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
             source = f"{literal_pattern(source[:-1])}[{source[-1]}]"
-        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch)
-        return reader.parquet(source)
+        reader = self.spark.readStream.schema(SCHEMAS[name])
+        return reader.options(**stream_options(bytes_per_batch)).parquet(source)

@@ -10,7 +10,6 @@ from ridgecast.plans.publish import Request, publish_chunks
 from ridgecast.schema import PUBLISHED_RUN, RUN
 from ridgecast.sources.archive import Archive
 from ridgecast.sources.folders import join_path
-from ridgecast.sources.partitioned import only_partitions
 from ridgecast.sources.tables import Tables
 from ridgecast.sources.versioned import VersionedTable
 from ridgecast.streaming import follow
@@ -43,15 +42,16 @@ class RunPublisher:
     def read(self) -> DataFrame:
         """The rows of the finished runs. A run whose newest file gave none is withdrawn."""
         finished = derive(self.ledger().where("has_rows"), run_date="date(init_time)", run_hour="hour(init_time)")
-        return only_partitions(self._archive.read(), finished.select(*PUBLISHED_RUN))
+        return self._archive.read(finished.select(*PUBLISHED_RUN))
 
     def absorb(self, listed: DataFrame, batch: int) -> None:
         """Publish the files of one batch that have chunks and outdo what their run was published from."""
-        arrays = self._tables["source_chunks"]
-        decoded = listed.join(arrays.select("object_key").distinct(), "object_key", "left_semi")
-        offered = decoded.groupBy(*RUN).agg(*named(object_key="max(object_key)"))
-        compared = offered.join(self.ledger().selectExpr(*RUN, "object_key AS current_key"), [*RUN], "left")
-        due = lookup_table(compared.where("current_key IS NULL OR object_key > current_key").drop("current_key"))
+        ledger = self.ledger().selectExpr(*RUN, "object_key AS current_key")
+        compared = listed.select(*RUN, "object_key").distinct().join(ledger, [*RUN], "left")
+        offered = lookup_table(compared.where("current_key IS NULL OR object_key > current_key"))
+        arrays = self._tables.chunks(lambda keys: keys.join(offered, "object_key", "left_semi"))
+        decoded = offered.join(arrays.select("object_key").distinct(), "object_key", "left_semi")
+        due = lookup_table(decoded.groupBy(*RUN).agg(*named(object_key="max(object_key)")))
         if due.isEmpty():
             return
         published = publish_chunks(arrays, due, self._tables, self._archive, self._request)

@@ -1,11 +1,15 @@
 """Building small tables, and comparing results."""
 
 import os
+from contextlib import redirect_stdout
 from datetime import date, datetime, timedelta
+from io import StringIO
+from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -96,3 +100,29 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             np.testing.assert_allclose(left, right, tolerance, tolerance, equal_nan=False, err_msg=name)
         else:
             assert left.equals(right.cast(left.type)), f"{name} differs"
+
+
+def write_tables(folder: Path, **rows: list[dict] | pa.Table) -> str:
+    """Add one file to each named table of a folder."""
+    for name, content in rows.items():
+        path = folder / f"{name}.parquet"
+        path.mkdir(parents=True, exist_ok=True)
+        content = arrow_table(name, content) if isinstance(content, list) else content
+        pq.write_table(content, path / f"part-{len(os.listdir(path))}.parquet")
+    return str(folder)
+
+
+def sample_table(data_dir: str, name: str) -> pa.Table:
+    return pq.read_table(os.path.join(data_dir, f"{name}.parquet"))
+
+
+def data_files(root: Path, pattern: str = "**") -> dict[str, int]:
+    """The Parquet files of a dataset, with their modification times."""
+    found = (root / "weather").glob(f"{pattern}/*.parquet")
+    return {path.relative_to(root).as_posix(): path.stat().st_mtime_ns for path in found}
+
+
+def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
