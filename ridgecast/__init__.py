@@ -4,5 +4,3 @@
 writes, ``plans`` and ``streaming`` compose them into jobs, and ``queries`` runs each job or operator
 over a folder of input tables.
 """
-
-__version__ = "0.1.0"

@@ -79,7 +79,8 @@ def _frames() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     for base in PENTAGONS:
         corners = homes[base][1]
         for sector, digit in enumerate(_PENTAGON_SECTORS):
-            turns[base, digit], faces[base, digit] = np.exp(1j * np.pi / 3 * sector), _turned(corners, corners[0], -sector)
+            turns[base, digit] = np.exp(1j * np.pi / 3 * sector)
+            faces[base, digit] = _turned(corners, corners[0], -sector)
     return np.array([place for place, _ in homes]), turns, faces
 
 
@@ -92,7 +93,8 @@ def _in_plane(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         leading = np.where(digit > 0, digit, leading)
     origins, turns, faces = _frames()
     base = ids >> 45 & 127
-    return origins[base] + offset * turns[base, leading], faces[base, leading], np.isin(base, PENTAGONS) & (leading == 0)
+    is_pentagon = np.isin(base, PENTAGONS) & (leading == 0)
+    return origins[base] + offset * turns[base, leading], faces[base, leading], is_pentagon
 
 
 def _centres(ids: pa.Array) -> pa.Array:

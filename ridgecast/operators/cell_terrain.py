@@ -61,7 +61,7 @@ def targets(
 
     ``z_ref`` is the mean elevation at the first listed resolution, sea included, or 0 without cells.
     """
-    surveyed = attach(cells, terrain)
-    z_ref = surveyed.where(f"h3_res = {resolutions[0]}").selectExpr("coalesce(avg(elev), 0D)").scalar()
-    wanted = surveyed.where(f"h3_res IN ({', '.join(map(str, interpolated_resolutions(resolutions)))})")
+    attached = attach(cells, terrain)
+    z_ref = attached.where(f"h3_res = {resolutions[0]}").selectExpr("coalesce(avg(elev), 0D)").scalar()
+    wanted = attached.where(f"h3_res IN ({', '.join(map(str, interpolated_resolutions(resolutions)))})")
     return wanted.withColumn("z_ref", z_ref).select(*TARGET_COLUMNS)

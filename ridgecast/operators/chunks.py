@@ -8,6 +8,7 @@ from ridgecast.functions import derive, named, object_keys
 from ridgecast.functions.numeric import nan_to_null, number
 from ridgecast.operators.grid import is_skipped
 from ridgecast.schema import LAST_STEP, NODES_AROUND_GLOBE, NODES_PER_DEGREE, RUN, RUN_STEP, VARIABLE_LEVELS
+from ridgecast.session import task_count
 
 CHUNK_KEY = ("object_key", "var_name", "level_hpa", "step", "lat0", "lon0")
 IS_SOUND = "(size(node_values) <=> bigint(ny) * nx)"
@@ -67,20 +68,21 @@ def _with_nodes(entries: DataFrame) -> DataFrame:
     """Place array position ``entry`` on axes that run north from the pole and east from longitude 0."""
     north = f"(lat0 + entry div nx * dlat + 90) * {NODES_PER_DEGREE}"
     east = f"(lon0 + entry % nx * dlon) * {NODES_PER_DEGREE}"
-    return derive(
-        entries,
-        step="coalesce(step, 0)",
-        iy=f"int(rint({north}))",
-        ix=f"pmod(int(rint({east})), {NODES_AROUND_GLOBE})",
-    )
+    return derive(entries, iy=f"int(rint({north}))", ix=f"pmod(int(rint({east})), {NODES_AROUND_GLOBE})")
 
 
 def unpack(chunks: DataFrame) -> DataFrame:
-    """One row per file, variable, level, step and node. Where chunks overlap, the greatest value wins."""
-    sound = derive(chunks.where(IS_SOUND), var_name="lower(var_name)")
+    """One row per file, variable, level, step and node. Where chunks overlap, the greatest value wins.
+
+    Only chunks of one horizontal slab can overlap, and the globe bounds a slab. So distinct chunks are
+    brought together while they are compact arrays, and the unpacked values are never shuffled.
+    """
+    slab = ("object_key", "var_name", "level_hpa", "step")
+    sound = chunks.where(IS_SOUND).distinct()
+    sound = derive(sound, var_name="lower(var_name)", step="coalesce(step, 0)").repartition(task_count(chunks), *slab)
     entries = _with_nodes(sound.selectExpr("*", "posexplode(node_values) AS (entry, node_value)"))
-    keys = ("object_key", "var_name", "level_hpa", "step", "iy", "ix")
-    return entries.groupBy(*keys).agg(*named(**_COORDINATES, node_value=f"max({nan_to_null('node_value')})"))
+    nodes = entries.groupBy(*slab, "iy", "ix")
+    return nodes.agg(*named(**_COORDINATES, node_value=f"max({nan_to_null('node_value')})"))
 
 
 def is_used(levels: Mapping[str, int | None] = VARIABLE_LEVELS, last_step: int = LAST_STEP) -> str:
@@ -129,6 +131,6 @@ def to_grid(
     kept = derive(kept, spelling="CASE var_name WHEN name THEN 'a' WHEN upper(name) THEN 'A' ELSE var_name END")
     arrays = {name: f"any_value(if(name = '{name}', node_values, NULL), true)" for name in levels}
     stacks = kept.groupBy(*_GEOMETRY, *RUN_STEP, "spelling").agg(*named(**arrays))
-    entries = _with_nodes(derive(stacks, entry="explode(sequence(0, ny * nx - 1))"))
+    entries = _with_nodes(derive(stacks, step="coalesce(step, 0)", entry="explode(sequence(0, ny * nx - 1))"))
     values = {name: f"max({nan_to_null(f'get({name}, entry)')})" for name in levels}
     return entries.groupBy(*RUN_STEP, "iy", "ix").agg(*named(**_COORDINATES, **values)).drop("iy", "ix")

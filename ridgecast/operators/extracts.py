@@ -6,11 +6,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridgecast.functions import derive, named
+from ridgecast.functions import derive, named, over
 from ridgecast.functions.times import run_time
 from ridgecast.operators.ordered import top_rows
 from ridgecast.operators.published import newest_rows, without_nan
-from ridgecast.operators.skew import over
 from ridgecast.operators.spatial import BOX, nearest_cells, points_in_boxes
 from ridgecast.schema import DEFAULT_RESOLUTION, PUBLISHED_RUN
 

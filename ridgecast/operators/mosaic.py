@@ -6,6 +6,7 @@ from ridgecast.functions import derive, named
 from ridgecast.functions.numeric import between_values, nan_to_null, number
 from ridgecast.operators.regions import raster_boxes
 from ridgecast.operators.spatial import BOX, footprints_in_boxes, points_in_boxes
+from ridgecast.session import task_count
 
 POINTS_PER_DEGREE = 50
 PREFERRED_PROVIDER = "primary"
@@ -61,7 +62,7 @@ def mosaic(tiles: DataFrame, per_degree: int = POINTS_PER_DEGREE) -> DataFrame:
     """
     sound = derive(tiles.where(IS_SOUND), is_preferred=f"provider = '{PREFERRED_PROVIDER}'")
     # A tile becomes hundreds of rows, so even one file of tiles is worth spreading.
-    values = _resample(sound.repartition("tile_id"), per_degree)
+    values = _resample(sound.repartition(task_count(tiles), "tile_id"), per_degree)
     values = derive(values, any_id="if(elev IS NULL, NULL, tile_id)")
     points = derive(values, preferred_id="if(is_preferred, any_id, NULL)").groupBy("iy", "ix")
     return points.agg(

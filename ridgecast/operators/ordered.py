@@ -4,8 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from ridgecast.functions import derive, named
-from ridgecast.operators.skew import over
+from ridgecast.functions import derive, named, over
 from ridgecast.session import checkpoint
 
 _POSITIONS_PER_BLOCK = 1024

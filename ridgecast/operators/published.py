@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from ridgecast.functions import derive, fence, named
 from ridgecast.functions.numeric import as_double, nan_to_null, round_half_away
 from ridgecast.operators.cells import with_parsed_ids
-from ridgecast.operators.skew import lookup_table
+from ridgecast.operators.ordered import top_rows
+from ridgecast.operators.skew import join_lookup
 from ridgecast.schema import MEASURES, PARTITION, ROW_KEY, measures_among, measures_without
 
 # The measures in the files of each model that does not have them all.
@@ -44,19 +45,16 @@ def upgrade_legacy(legacy: DataFrame) -> DataFrame:
         for name in measures_among(legacy.columns)
     }
     valid = with_parsed_ids(legacy, "h3_index").where("parsed_id IS NOT NULL")
-    upgraded = derive(valid, h3_index="parsed_id", **rounded).select(*ROW_KEY, *rounded)
-    return fence(upgraded, "h3_index").distinct()
+    return derive(fence(valid, "parsed_id"), h3_index="parsed_id", **rounded).select(*ROW_KEY, *rounded).distinct()
 
 
 def merge_generations(current: DataFrame, legacy: DataFrame) -> DataFrame:
     """Current rows, plus upgraded legacy rows for the partitions that have no current row at all."""
-    taken = lookup_table(current.select(*PARTITION).distinct())
-    older = derive(upgrade_legacy(legacy.join(taken, [*PARTITION], "left_anti")), origin="'legacy'")
+    taken = current.select(*PARTITION).distinct()
+    older = derive(upgrade_legacy(join_lookup(legacy, taken, PARTITION, "h3_index", "left_anti")), origin="'legacy'")
     return derive(without_nan(current), origin="'current'").unionByName(older, allowMissingColumns=True)
 
 
 def newest_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each key, the row with the latest ``init_time``, whole: its nulls are not filled from others."""
-    others = [name for name in rows.columns if name not in (*keys, "init_time")]
-    newest = {name: f"max_by({name}, init_time)" for name in others}
-    return rows.groupBy(*keys).agg(*named(init_time="max(init_time)", **newest))
+    return top_rows(rows, keys, "init_time DESC", 1).drop("place")

@@ -11,7 +11,7 @@ from ridgecast.box import GLOBAL_LAT_SPAN, GLOBAL_LON_SPAN
 from ridgecast.functions import derive, named
 from ridgecast.functions.numeric import clamp, nan_to_null, number
 from ridgecast.operators import cell_terrain, raster
-from ridgecast.operators.skew import lookup_table
+from ridgecast.operators.skew import join_lookup
 from ridgecast.operators.spatial import BOX, IS_REVERSED, points_in_boxes
 from ridgecast.schema import DEFAULT_RESOLUTION, TERRAIN_FIELDS
 
@@ -74,17 +74,17 @@ def raster_boxes(regions: DataFrame, slack: float = 0.0) -> DataFrame:
     return raster_plans(regions).selectExpr("region_id", *edges)
 
 
-def surveyed_cells(regions: DataFrame, cells: DataFrame, terrain: DataFrame) -> DataFrame:
+def cells_with_terrain(regions: DataFrame, cells: DataFrame, terrain: DataFrame) -> DataFrame:
     """Each region's cells with their precomputed terrain."""
     return cell_terrain.attach(cells_of(regions, cells), terrain)
 
 
-def coverage(regions: DataFrame, surveyed: DataFrame) -> DataFrame:
+def coverage(regions: DataFrame, region_cells: DataFrame) -> DataFrame:
     """Per region and listed resolution: how much precomputed terrain it has, and the source to use.
 
     A resolution falls back to the raster as a whole: when told to, or when none of its cells match.
     """
-    figures = surveyed.groupBy(*REGION_LEVEL).agg(
+    figures = region_cells.groupBy(*REGION_LEVEL).agg(
         *named(cells="count(*)", matched="count_if(matched)", mean_elev="avg(elev)"),
         *named(min_elev="min(elev)", max_elev="max(elev)", max_slope="max(slope)"),
     )
@@ -97,11 +97,12 @@ def coverage(regions: DataFrame, surveyed: DataFrame) -> DataFrame:
 
 
 def with_fallback(
-    surveyed: DataFrame, levels: DataFrame, dem: raster.Raster, fields: Sequence[str] = TERRAIN_FIELDS
+    region_cells: DataFrame, levels: DataFrame, dem: raster.Raster, fields: Sequence[str] = TERRAIN_FIELDS
 ) -> DataFrame:
     """The cells of the ``coverage`` rows ``levels``, each with terrain from its level's source."""
-    chosen = surveyed.join(lookup_table(levels.select(*REGION_LEVEL, "terrain_source")), [*REGION_LEVEL])
-    cell = ("region_id", "h3_index", "h3_res", "lat", "lon", "terrain_source")
+    carried = [name for name in ("terrain_source", "z_ref") if name in levels.columns]
+    chosen = join_lookup(region_cells, levels.select(*REGION_LEVEL, *carried), REGION_LEVEL, spread_by="h3_index")
+    cell = ("region_id", "h3_index", "h3_res", "lat", "lon", *carried)
     sampled = dem.sample(chosen.where("terrain_source = 'raster'").select(*cell), fields)
     precomputed = chosen.where("terrain_source = 'cells'").select(*cell, *fields)
     return precomputed.unionByName(sampled.select(*cell, *fields))
@@ -124,11 +125,12 @@ def reference_elevations(levels: DataFrame, pixels: DataFrame) -> DataFrame:
     )
 
 
-def targets(surveyed: DataFrame, levels: DataFrame, dem: raster.Raster) -> DataFrame:
+def targets(region_cells: DataFrame, levels: DataFrame, dem: raster.Raster) -> DataFrame:
     """The cells that each region interpolates, with its own terrain and reference elevation."""
-    cells = with_fallback(surveyed, levels.where("is_interpolated"), dem, ("elev", "slope", "aspect"))
-    z_refs = lookup_table(reference_elevations(levels, dem.pixels).select("region_id", "z_ref"))
-    return cells.join(z_refs, "region_id").select("region_id", *cell_terrain.TARGET_COLUMNS)
+    z_refs = reference_elevations(levels, dem.pixels).select("region_id", "z_ref")
+    interpolated = levels.where("is_interpolated").join(z_refs, "region_id")
+    cells = with_fallback(region_cells, interpolated, dem, ("elev", "slope", "aspect"))
+    return cells.select("region_id", *cell_terrain.TARGET_COLUMNS)
 
 
 def without_cells(levels: DataFrame) -> DataFrame:

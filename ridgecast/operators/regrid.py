@@ -1,11 +1,11 @@
 """Interpolate the quarter-degree grid onto scattered points, across the longitude seam."""
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from ridgecast.functions import derive, fence, named, stack
+from ridgecast.functions.angles import length
 from ridgecast.functions.numeric import finite, nan_to_null
 from ridgecast.operators.patches import PATCH, Tiling
 from ridgecast.schema import NODES_AROUND_GLOBE, NODES_PER_DEGREE, RUN, RUN_STEP, variables_among
@@ -81,7 +81,8 @@ def blend_corners(corners: DataFrame) -> DataFrame:
 
 def bilinear(grid: DataFrame, targets: DataFrame) -> DataFrame:
     """The grid's variables at every target (``lat``, ``lon``), per run and step."""
-    return blend_corners(with_corners(node_patches(grid), locate(targets))).drop(*PATCH)
+    blended = blend_corners(with_corners(node_patches(grid), locate(targets)))
+    return blended.select(*RUN_STEP, *targets.drop("lat", "lon").columns, *variables_among(grid.columns))
 
 
 def fill_report(grid: DataFrame, targets: DataFrame) -> DataFrame:
@@ -119,23 +120,29 @@ def gaussian(grid: DataFrame, targets: DataFrame, variable: str, tolerance: floa
     tiling = Tiling(bits=4, before=reach - 1, after=reach, period=NODES_AROUND_GLOBE)
     offsets = dict(enumerate(range(1 - reach, reach + 1)))
 
-    # The kernel is a product of one weight per column and one per row of nodes.
-    weights = {f"weight_{n}": f"exp(-pow({offset} - eastward, 2))" for n, offset in offsets.items()}
-    rows = tiling.dense(nodes, RUN_STEP, variable).join(derive(locate(targets, tiling), **weights), [*PATCH])
-    rows = derive(rows, row_offset=f"explode(sequence({1 - reach}, {reach}))")
-    rows = derive(
-        rows,
-        rise="(row_offset - northward) * (row_offset - northward)",
-        **{f"node_{n}": f"get(slots, slot + row_offset * {tiling.side} + {at})" for n, at in offsets.items()},
-    )
-    weighted = " + ".join(f"coalesce(weight_{n} * node_{n}, 0D)" for n in offsets)
-    weight = " + ".join(f"if(node_{n} IS NULL, 0D, weight_{n})" for n in offsets)
-    is_near = " OR ".join(
-        f"(node_{n} IS NOT NULL AND rise + ({at} - eastward) * ({at} - eastward) <= 1)"
-        for n, at in offsets.items()
-        if abs(at) <= 1
-    )
-    keys = [*RUN_STEP, *(name for name in targets.columns if name not in ("lat", "lon"))]
-    mean = f"try_divide(sum(row_weight * ({weighted})), sum(row_weight * ({weight})))"
-    smoothed = derive(rows, row_weight="exp(-rise)").groupBy(*keys)
-    return smoothed.agg(*named(near=f"bool_or({is_near})", **{variable: mean})).where("near").drop("near")
+    # The kernel is a product of one weight per row and one per column of nodes.
+    weights = {
+        f"{way}_{n}": f"coalesce(exp(-pow({offset} - {way}, 2)), 0D)"
+        for way in ("northward", "eastward")
+        for n, offset in offsets.items()
+    }
+    located = derive(locate(targets, tiling), **weights)
+    rows = tiling.dense(nodes, RUN_STEP, variable).join(located, [*PATCH])
+    rows = derive(rows, total="0D", weight="0D", is_near="false")
+    for row, up in offsets.items():
+        node = {n: f"get(slots, slot + {up * tiling.side + across})" for n, across in offsets.items()}
+        total = " + ".join(f"coalesce(eastward_{n} * {node[n]}, 0D)" for n in offsets)
+        weight = " + ".join(f"if({node[n]} IS NULL, 0D, eastward_{n})" for n in offsets)
+        near = [
+            f"({node[n]} IS NOT NULL AND {length(f'{across} - eastward', f'{up} - northward')} <= 1)"
+            for n, across in offsets.items()
+            if max(abs(up), abs(across)) <= 1
+        ]
+        rows = derive(
+            fence(rows, "is_near"),
+            total=f"total + northward_{row} * ({total})",
+            weight=f"weight + northward_{row} * ({weight})",
+            is_near=" OR ".join(["is_near", *near]),
+        )
+    smoothed = fence(rows, "is_near").where("is_near")
+    return smoothed.selectExpr(*RUN_STEP, *targets.drop("lat", "lon").columns, f"total / weight AS {variable}")

@@ -6,13 +6,12 @@ bounds it no matter how large a run or the archive is.
 
 from pyspark.sql import DataFrame
 
-from ridgecast.functions import derive, named
+from ridgecast.functions import derive, named, over
 from ridgecast.functions.angles import turn
 from ridgecast.functions.numeric import as_double, to_units
 from ridgecast.functions.times import EPOCH, plus_hours, run_time
 from ridgecast.operators.extracts import shear_above
-from ridgecast.operators.skew import over
-from ridgecast.schema import MEASURES, PARTITION, ROW_KEY, STEP_HOURS
+from ridgecast.schema import MEASURES, PARTITION, ROW_KEY, SAME_FORECAST, STEP_HOURS
 
 STRONG_SHEAR_MS = 10
 _CELL = (*PARTITION, "h3_index")
@@ -58,7 +57,7 @@ def run_to_run_change(rows: DataFrame) -> DataFrame:
         "rain": as_double("precipitation_mm_6hr"),
         "bearing": as_double("wind_direction_10m_deg"),
     }
-    by_run = over(["h3_index", "valid_time", "model", "h3_res"], "init_time")
+    by_run = over(SAME_FORECAST, "init_time")
     paired = derive(derive(rows, **now), **{f"previous_{name}": f"lag({name}) {by_run}" for name in now})
     return paired.where("previous_init_time IS NOT NULL").select(
         *ROW_KEY,

@@ -5,24 +5,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridgecast.functions import derive, named
+from ridgecast.functions import derive, named, over
 from ridgecast.session import checkpoint
 
 BROADCAST_LIMIT_BYTES = 64 * 1024**2
 MIN_SALTS = 32
 
 
+def _measured(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """Compute flat rows once, and tell whether they are small enough to broadcast."""
+    stored = checkpoint(rows)
+    texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind == "string"]
+    row_bytes = " + ".join([f"{8 * (len(rows.columns) + 1)}L", *texts])
+    return stored, stored.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= BROADCAST_LIMIT_BYTES
+
+
 def lookup_table(rows: DataFrame) -> DataFrame:
-    """Compute a flat join side once, measure it, and mark it for broadcast only if it is small.
+    """Compute a join side once, measure it, and mark it for broadcast only if it is small.
 
     A larger one is joined by shuffle. As both sides are then shuffled afresh, adaptive execution is
     free to split a hot key, which it cannot do against an aggregate already partitioned by that key.
     """
-    stored = checkpoint(rows)
-    texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind == "string"]
-    row_bytes = " + ".join([f"{8 * (len(rows.columns) + 1)}L", *texts])
-    size = stored.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
-    return F.broadcast(stored) if size <= BROADCAST_LIMIT_BYTES else stored
+    stored, is_small = _measured(rows)
+    return F.broadcast(stored) if is_small else stored
 
 
 def salted(rows: DataFrame, spread_by: str) -> DataFrame:
@@ -31,9 +36,19 @@ def salted(rows: DataFrame, spread_by: str) -> DataFrame:
     return derive(rows, salt=f"pmod(hash({spread_by}), {parts})")
 
 
-def over(keys: Sequence[str], order: str = "") -> str:
-    """A window clause."""
-    return f"OVER (PARTITION BY {', '.join(keys)}{f' ORDER BY {order}' if order else ''})"
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join rows with hot, non-null keys to a table that has each key at most once.
+
+    A small ``lookup`` is broadcast. A large one is repeated for the salts that each key's rows use.
+    """
+    stored, is_small = _measured(lookup)
+    if is_small:
+        return rows.join(F.broadcast(stored), [*keys], how)
+    rows = salted(rows, spread_by)
+    per_salt = rows.select(*keys, "salt").distinct().join(stored, [*keys], how)
+    return rows.join(per_salt, [*keys, "salt"]).drop("salt")
 
 
 def group_figures(rows: DataFrame, keys: Sequence[str], **figures: tuple[str, str]) -> DataFrame:

@@ -5,10 +5,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from ridgecast.functions import derive
+from ridgecast.functions import derive, over
 from ridgecast.functions.angles import EARTH_RADIUS_KM, great_circle_km
 from ridgecast.functions.numeric import clamp, number
-from ridgecast.operators.skew import over
 
 BOX = ("min_lat", "max_lat", "min_lon", "max_lon")
 IS_REVERSED = "(min_lat > max_lat OR min_lon > max_lon)"

@@ -2,13 +2,12 @@
 
 from pyspark.sql import DataFrame
 
-from ridgecast.functions import derive, named, stack
+from ridgecast.functions import derive, named, over, stack
 from ridgecast.functions.numeric import as_double
 from ridgecast.functions.times import run_time
 from ridgecast.operators.extracts import region_rows
 from ridgecast.operators.published import newest_rows, without_nan
-from ridgecast.operators.skew import over
-from ridgecast.schema import DIRECTIONS, PARTITION, PUBLISHED_RUN, measures_among
+from ridgecast.schema import DIRECTIONS, PARTITION, PUBLISHED_RUN, SAME_FORECAST, measures_among
 
 _TEMPERATURE = as_double("temperature_2m_c")
 _RAIN = as_double("precipitation_mm_6hr")
@@ -35,8 +34,8 @@ WEATHER_CLASSES = {
 COMPASS_SECTORS = ("N", "NE", "E", "SE", "S", "SW", "W", "NW")
 PERCENTILES = (1, 10, 50, 90, 99)
 
-# The percentile sketch is off by at most one position in this many.
-_SKETCH_ACCURACY = 4000
+# A KLL sketch of this size misplaces a percentile by under 0.03% of the values, 99 times in 100.
+_SKETCH_SIZE = 12_000
 
 
 def daily_mean(rows: DataFrame) -> DataFrame:
@@ -104,14 +103,15 @@ def quantiles(rows: DataFrame) -> DataFrame:
     fractions = ", ".join(f"{percent / 100}D" for percent in PERCENTILES)
     figures = {
         name: f"struct(count({name}) AS n_values, min({name}) AS min_value, max({name}) AS max_value,"
-        f" percentile_approx({name}, array({fractions}), {_SKETCH_ACCURACY}) AS estimates)"
+        f" kll_sketch_agg_float({name}, {_SKETCH_SIZE}) AS sketch)"
         for name in measures
     }
     sketched = without_nan(rows).groupBy("model", "h3_res").agg(*named(**figures))
     long = sketched.selectExpr("model", "h3_res", stack({name: [name] for name in measures}, "measure", "figures"))
-    return long.where("figures.n_values > 0").selectExpr(
+    estimates = f"kll_sketch_get_quantile_float(figures.sketch, array({fractions}))"
+    return derive(long.where("figures.n_values > 0"), estimates=estimates).selectExpr(
         *("model", "h3_res", "measure", "figures.n_values", "figures.min_value", "figures.max_value"),
-        *(f"figures.estimates[{at}] AS p{percent:02d}" for at, percent in enumerate(PERCENTILES)),
+        *(f"estimates[{at}] AS p{percent:02d}" for at, percent in enumerate(PERCENTILES)),
     )
 
 
@@ -119,7 +119,7 @@ def wind_rose(rows: DataFrame) -> DataFrame:
     """How often and how hard the wind blows from each sector, taking the latest run for every time."""
     cell = ("model", "h3_res", "h3_index")
     wind = {"speed": as_double("wind_speed_10m_ms"), "bearing": as_double("wind_direction_10m_deg")}
-    winds = newest_rows(rows.select(*cell, "valid_time", *named(init_time=run_time(), **wind)), [*cell, "valid_time"])
+    winds = newest_rows(rows.select(*SAME_FORECAST, *named(init_time=run_time(), **wind)), SAME_FORECAST)
     width = 360 / len(COMPASS_SECTORS)
     nearest = f"int(pmod(floor((bearing % 360 + {width / 2}) / {width}), {len(COMPASS_SECTORS)}))"
     sector = f"if(speed = 0, 'calm', array{COMPASS_SECTORS}[{nearest}])"

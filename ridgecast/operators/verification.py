@@ -8,10 +8,9 @@ from ridgecast.functions import derive, named, stack
 from ridgecast.functions.numeric import as_double
 from ridgecast.functions.times import hours_between, run_time
 from ridgecast.operators.published import without_nan
-from ridgecast.schema import ROW_KEY
+from ridgecast.schema import ROW_KEY, SAME_FORECAST
 
 SCORED_MEASURES = ("temperature_2m_c", "wind_speed_10m_ms", "pressure_msl_hpa", "geopotential_500hpa_m")
-_SAME_PLACE_AND_TIME = ("h3_index", "valid_time", "model", "h3_res")
 
 
 def with_analysis(rows: DataFrame, measures: Sequence[str], how: str = "inner") -> DataFrame:
@@ -21,9 +20,10 @@ def with_analysis(rows: DataFrame, measures: Sequence[str], how: str = "inner")
     """
     rows = derive(without_nan(rows.select(*ROW_KEY, *measures)), init_time=run_time())
     analyses = rows.where("valid_time = init_time")
-    analyses = analyses.select(*_SAME_PLACE_AND_TIME, *named(**{f"analysis_{name}": name for name in measures}))
-    forecasts = derive(rows.where("valid_time > init_time"), lead_hours=f"int({hours_between('init_time', 'valid_time')})")
-    return forecasts.join(analyses, [*_SAME_PLACE_AND_TIME], how)
+    analyses = analyses.select(*SAME_FORECAST, *named(**{f"analysis_{name}": name for name in measures}))
+    forecasts = rows.where("valid_time > init_time")
+    forecasts = derive(forecasts, lead_hours=f"int({hours_between('init_time', 'valid_time')})")
+    return forecasts.join(analyses, [*SAME_FORECAST], how)
 
 
 def errors_by_lead(rows: DataFrame, measures: Sequence[str] = SCORED_MEASURES) -> DataFrame:

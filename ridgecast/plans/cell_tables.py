@@ -1,38 +1,23 @@
-"""Build the tables of cells that forecasts are downscaled onto, one folder per resolution."""
+"""Build the tables of cells that forecasts are downscaled onto."""
 
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ridgecast.functions import cell_ids
+from ridgecast.functions import cell_ids, named
 from ridgecast.operators import cells, cover
-from ridgecast.sources.partitioned import in_ranges, replace_partitions
-
-# Files split only between blocks of 2^18 ids.
-_FILE_BLOCK_BITS = 18
-
-
-def _store(rows: DataFrame, output: str) -> DataFrame:
-    replace_partitions(rows, output, ["h3_res"], ["h3_index"])
-    return rows.sparkSession.read.schema(rows.schema).parquet(output).select(*rows.columns)
-
-
-def store_by_resolution(rows: DataFrame, output: str) -> DataFrame:
-    """Write a table of cells in id order, and return it as stored."""
-    return _store(in_ranges(rows, "h3_res", F.expr(cell_ids.id_block("h3_index", _FILE_BLOCK_BITS))), output)
+from ridgecast.sources.cell_folders import in_id_ranges, store_cells
 
 
 def store_global_ids(spark: SparkSession, resolutions: Iterable[int], output: str) -> DataFrame:
     """Write every cell id on the globe. They are generated in order, so nothing is shuffled."""
-    return _store(cells.all_cells(spark, resolutions), output)
+    return store_cells(cells.all_cells(spark, resolutions), output)
 
 
 def build_cell_table(ids: DataFrame, output: str) -> DataFrame:
-    """Write the true centre and area of each distinct ``h3_index``. The result can serve as ``hex_cells``."""
-    valid = ids.where(cell_ids.is_cell("h3_index")).selectExpr("h3_index", f"{cell_ids.resolution('h3_index')} AS h3_res")
-    arranged = in_ranges(valid, "h3_res", F.expr(cell_ids.id_block("h3_index", _FILE_BLOCK_BITS)))
-    return _store(cover.with_areas(cover.with_centres(arranged)), output)
+    """Write the true centre and area of distinct ``h3_index`` values. The result can serve as ``hex_cells``."""
+    valid = ids.where(cell_ids.is_cell("h3_index")).select("h3_index", *named(h3_res=cell_ids.resolution("h3_index")))
+    return store_cells(cover.with_areas(cover.with_centres(in_id_ranges(valid))), output)
 
 
 def build_region_cells(asked: DataFrame, output: str) -> DataFrame:

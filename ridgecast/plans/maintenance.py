@@ -6,14 +6,12 @@ from ridgecast.functions import derive
 from ridgecast.functions.times import run_time
 from ridgecast.operators import published
 from ridgecast.plans.publish import Publication
-from ridgecast.schema import MEASURES
+from ridgecast.schema import MEASURES, SAME_FORECAST
 from ridgecast.session import side_jobs
 from ridgecast.sources.archive import Archive
 from ridgecast.sources.reports import write_report
 from ridgecast.sources.versioned import VersionedTable
 
-SERVING_KEY = ("model", "h3_res", "h3_index", "valid_time")
-
 
 def _store_with_rejects(rows: DataFrame, legacy: DataFrame, archive: Archive) -> Publication:
     with side_jobs(archive.spark) as start:
@@ -45,8 +43,8 @@ class ServingTable:
     def deliver(self, rows: DataFrame) -> None:
         """Merge published rows in. A row replaces the stored one, whole, if its run is later."""
         rows = derive(published.without_nan(rows), init_time=run_time())
-        rows = rows.select(*SERVING_KEY, "init_time", *MEASURES)
-        self._table.merge(rows, lambda both: published.newest_rows(both, SERVING_KEY))
+        rows = rows.select("model", "h3_res", "h3_index", "valid_time", "init_time", *MEASURES)
+        self._table.merge(rows, lambda both: published.newest_rows(both, SAME_FORECAST))
 
     def read(self) -> DataFrame:
         """The table as of the last delivery that succeeded."""

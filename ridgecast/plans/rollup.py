@@ -6,10 +6,9 @@ from itertools import islice
 
 from pyspark.sql import DataFrame
 
-from ridgecast.functions import derive, named
+from ridgecast.functions import derive, named, over
 from ridgecast.operators import rollup
 from ridgecast.operators.published import Layouts
-from ridgecast.operators.skew import over
 from ridgecast.schema import COARSEST_ROLLUP, PARTITION, PUBLISHED_RUN
 from ridgecast.session import side_jobs
 from ridgecast.sources.archive import Archive

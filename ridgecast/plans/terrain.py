@@ -6,16 +6,16 @@ from typing import NamedTuple
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ridgecast.functions import cell_ids, derive
+from ridgecast.functions import derive
 from ridgecast.operators import mosaic, regions
 from ridgecast.operators.raster import Raster
 from ridgecast.operators.spatial import BOX, IS_REVERSED
 from ridgecast.schema import FINEST_CELL_TERRAIN, TERRAIN_FIELDS
 from ridgecast.session import checkpoint, empty_table, side_jobs
+from ridgecast.sources.cell_folders import in_id_ranges, store_cells
 from ridgecast.sources.folders import join_path
-from ridgecast.sources.partitioned import in_ranges, replace_partitions
+from ridgecast.sources.partitioned import replace_partitions
 from ridgecast.sources.reports import write_report
 from ridgecast.sources.tables import SCHEMAS, Tables
 
@@ -32,10 +32,10 @@ class RegionTerrain:
     def __init__(self, tables: Tables):
         asked, cells = tables["job_regions"], tables["hex_cells"]
         try:
-            self.cells = checkpoint(regions.surveyed_cells(asked, cells, tables["cell_terrain"]))
+            self.cells = checkpoint(regions.cells_with_terrain(asked, cells, tables["cell_terrain"]))
         except (PySparkException, Py4JJavaError) as error:
             nothing = empty_table(tables.spark, SCHEMAS["cell_terrain"])
-            self.cells = checkpoint(regions.surveyed_cells(asked, cells, nothing))
+            self.cells = checkpoint(regions.cells_with_terrain(asked, cells, nothing))
             log.warning("The cell terrain cannot be read, so rasters are used: %s", str(error).split("\n")[0])
         self.levels = regions.coverage(asked, self.cells)
 
@@ -72,6 +72,4 @@ def precompute_cell_terrain(tables: Tables, output: str, per_degree: int = mosai
     cells = derive(tables["hex_cells"].where(f"h3_res BETWEEN 1 AND {FINEST_CELL_TERRAIN}"), region_id="0")
     land = Raster(world, per_degree).sample(cells).where("elev IS NOT NULL AND NOT is_sea")
     table = land.selectExpr("h3_index", "h3_res", *(f"float({name}) AS {name}" for name in TERRAIN_FIELDS))
-    table = in_ranges(table, "h3_res", F.expr(cell_ids.id_block("h3_index", bits=21)))
-    replace_partitions(table, output, ["h3_res"], ["h3_index"])
-    return tables.replacing(cell_terrain=output)["cell_terrain"].select(*table.columns)
+    return store_cells(in_id_ranges(table), output)

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ridgecast.operators import published, rollup
-from ridgecast.operators.skew import lookup_table
+from ridgecast.operators.skew import join_lookup
 from ridgecast.plans import maintenance, publish
 from ridgecast.plans import rollup as rollup_job
 from ridgecast.queries import AS_OF
@@ -107,7 +107,7 @@ def forecast_scan(spark: SparkSession, data_dir: str, output: str | None = None)
     """Store each model with only the measures it has, and read the mixed tree back as one table."""
     rows, archive = published.without_nan(_published(spark, data_dir)), _archive(spark, output)
     archive.replace(rows, published.observed_layouts(rows))
-    scanned = archive.read().join(lookup_table(archive.stored_measures()), "model")
+    scanned = join_lookup(archive.read(), archive.stored_measures(), ["model"], spread_by="h3_index")
     return scanned.select(*ROW_KEY, *MEASURES, "stored_measures")
 
 

@@ -12,7 +12,7 @@ from ridgecast.sources.tables import Tables
 
 def _levels(tables: Tables) -> DataFrame:
     asked = tables["job_regions"]
-    return regions.coverage(asked, regions.surveyed_cells(asked, tables["hex_cells"], tables["cell_terrain"]))
+    return regions.coverage(asked, regions.cells_with_terrain(asked, tables["hex_cells"], tables["cell_terrain"]))
 
 
 def terrain_join(spark: SparkSession, data_dir: str, terrain_dir: str | None = None) -> DataFrame:

@@ -10,6 +10,9 @@ PUBLISHED_RUN = ("model", "run_date", "run_hour")
 PARTITION = (*PUBLISHED_RUN, "h3_res")
 ROW_KEY = (*PARTITION, "h3_index", "valid_time")
 
+# What the rows of successive runs have in common. The cell comes first because that makes sorting cheap.
+SAME_FORECAST = ("h3_index", "valid_time", "model", "h3_res")
+
 STEP_HOURS = 6
 LAST_STEP = 5 * 24 // STEP_HOURS
 NODES_PER_DEGREE = 4

@@ -7,19 +7,23 @@ import zipfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from io import BytesIO
 from pathlib import Path
 from weakref import WeakSet
 
-from pyspark import SparkContext, SparkFiles, inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ridgecast.sources.folders import create_file, qualified
+
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One application is one session, and it should compile each generated class once.
     "spark.sql.artifact.isolation.enabled": "false",
@@ -27,7 +31,7 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# On one machine the driver's JVM does all the work, so it is tuned for throughput.
+# On one machine a single JVM does all the work, so it is tuned for throughput.
 _LOCAL_SETTINGS = {"spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages"}
 _PACKAGE = Path(__file__).parent
 _shipped_to: WeakSet[SparkContext] = WeakSet()
@@ -46,36 +50,19 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return builder.config(map=settings or {}).getOrCreate()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python tasks, wherever the session was started from.
-
-    A package that was itself loaded from an archive has already been sent with ``--py-files``.
-    """
-    context = spark.sparkContext
-    with _shipping:
-        if context in _shipped_to or not _PACKAGE.is_dir():
-            return
-        archive = Path(tempfile.mkdtemp(dir=SparkFiles.getRootDirectory())) / f"{_PACKAGE.name}-tasks.zip"
-        with zipfile.ZipFile(archive, "w") as bundle:
-            for module in _PACKAGE.rglob("*.py"):
-                bundle.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-        context.addPyFile(str(archive))
-        _shipped_to.add(context)
-
-
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a single-machine session may leave the setting out; it gets a temporary folder.
+    Only a single-machine session may do without one; it gets a temporary folder.
     """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder:
-            if not _is_local(context.master):
-                raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-            folder = tempfile.mkdtemp(prefix="ridgecast-")
-        context.setCheckpointDir(folder)
+    context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
+    current = context.getCheckpointDir() or ""
+    if configured and not current.startswith(qualified(spark, configured)):
+        context.setCheckpointDir(configured)
+    elif not current:
+        if not _is_local(context.master):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="ridgecast-"))
     return context.getCheckpointDir()
 
 
@@ -84,6 +71,23 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python tasks, wherever the session was started from.
+
+    A package that was itself loaded from an archive has already been sent with ``--py-files``.
+    """
+    with _shipping:
+        if spark.sparkContext in _shipped_to or not _PACKAGE.is_dir():
+            return
+        content, path = BytesIO(), f"{scratch_folder(spark, _PACKAGE.name)}.zip"
+        with zipfile.ZipFile(content, "w") as bundle:
+            for module in _PACKAGE.rglob("*.py"):
+                bundle.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
+        create_file(spark, path, content.getvalue())
+        spark.sparkContext.addPyFile(path)
+        _shipped_to.add(spark.sparkContext)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where the loss of an executor cannot touch them."""
     shared_folder(rows.sparkSession)

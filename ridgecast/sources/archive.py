@@ -6,7 +6,7 @@ from collections.abc import Iterator, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgecast.functions import cell_ids, derive, named
+from ridgecast.functions import cell_ids, named
 from ridgecast.functions.object_keys import DATASET_FOLDER, partition_folder
 from ridgecast.schema import MEASURES, PARTITION, ROW_KEY, float_fields, measures_among
 from ridgecast.session import side_jobs

@@ -4,17 +4,17 @@ import json
 
 from pyspark.sql import SparkSession
 
-from ridgecast.sources.folders import create_text, join_path, last_match, literal_pattern, read_text
+from ridgecast.sources.folders import create_file, join_path, last_match, literal_pattern, read_file
 
 
 def load_document(spark: SparkSession, folder: str) -> dict:
     """The newest document in ``folder``, with its ``version``; just version 0 if there is none."""
     latest = last_match(spark, f"{literal_pattern(folder)}/*.json")
-    return json.loads(read_text(spark, latest)) if latest else {"version": 0}
+    return json.loads(read_file(spark, latest)) if latest else {"version": 0}
 
 
 def save_document(spark: SparkSession, folder: str, document: dict, after: int | None = None) -> None:
     """Add the next version. Given the version it builds on as ``after``, a rival writer is an error."""
     version = (load_document(spark, folder)["version"] if after is None else after) + 1
     content = json.dumps({**document, "version": version}, indent=1)
-    create_text(spark, join_path(folder, f"{version:010d}.json"), content)
+    create_file(spark, join_path(folder, f"{version:010d}.json"), content.encode())

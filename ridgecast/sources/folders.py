@@ -1,6 +1,7 @@
 """Paths and small files, through whichever file system Spark is configured with."""
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -52,23 +53,23 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return matches[len(matches) - 1].getPath().toString() if matches else None
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small text file."""
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small text file that readers see whole or not at all. An existing file is an error."""
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that readers see whole or not at all. An existing file is an error."""
     file_system, location = _locate(spark, path)
-    draft = location.suffix(".draft")
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if file_system.exists(location) or not file_system.rename(draft, location):

@@ -45,7 +45,7 @@ def read_run_folders(
     """The ``columns`` of the data files in a tree of typed ``folders``, with their ``file_path``.
 
     Hidden files, other endings and whatever lies outside the deepest folders are ignored. ``only`` lists
-    the wanted partitions. That list passes through the driver, like the list of files that it shortens.
+    the wanted partitions. That list passes through Spark's driver, like the list of files that it shortens.
     """
     levels, is_wanted = [f"{name}=*" for name in folders], "true"
     if only is not None:

@@ -6,7 +6,7 @@ from copy import copy
 from pyspark.sql import DataFrame, SparkSession
 
 from ridgecast.schema import MEASURES, TERRAIN_FIELDS, VARIABLES, float_fields
-from ridgecast.sources.folders import is_folder, join_path, literal_pattern
+from ridgecast.sources.folders import is_folder, join_path, last_match, literal_pattern
 from ridgecast.sources.listings import stream_options
 
 _BOX = "min_lat double, max_lat double, min_lon double, max_lon double"
@@ -89,5 +89,7 @@ class Tables:
         if not is_folder(self.spark, source):
             # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
             source = f"{literal_pattern(source[:-1])}[{source[-1]}]"
+            if last_match(self.spark, source) is None:
+                raise FileNotFoundError(f"There is no table at {self._source(name)}.")
         reader = self.spark.readStream.schema(SCHEMAS[name])
         return reader.options(**stream_options(bytes_per_batch)).parquet(source)

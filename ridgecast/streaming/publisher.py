@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from ridgecast.functions import derive, named
 from ridgecast.functions.times import run_time
 from ridgecast.operators import runs
-from ridgecast.operators.skew import lookup_table
+from ridgecast.operators.skew import join_lookup, lookup_table
 from ridgecast.plans.publish import Request, publish_chunks
 from ridgecast.schema import PUBLISHED_RUN, RUN
 from ridgecast.sources.archive import Archive
@@ -42,7 +42,7 @@ class RunPublisher:
     def read(self) -> DataFrame:
         """The rows of the finished runs. A run whose newest file gave none is withdrawn."""
         finished = derive(self.ledger().where("has_rows"), run_date="date(init_time)", run_hour="hour(init_time)")
-        return self._archive.read(finished.select(*PUBLISHED_RUN))
+        return join_lookup(self._archive.read(), finished.select(*PUBLISHED_RUN), PUBLISHED_RUN, "h3_index")
 
     def absorb(self, listed: DataFrame, batch: int) -> None:
         """Publish the files of one batch that have chunks and outdo what their run was published from."""

@@ -34,7 +34,8 @@ def netcdf(variables: dict[str, tuple], version: int = 1, unlimited: str | None
     lengths = {axis: n for axes, values, _ in variables.values() for axis, n in zip(axes, values.shape)}
     records = [name for name, (axes, _, _) in variables.items() if axes[0] == unlimited]
     pieces = [(name, _big_endian(values)) for name, (_, values, _) in variables.items() if name not in records]
-    pieces += [(name, _big_endian(variables[name][1][at])) for at in range(lengths.get(unlimited, 0)) for name in records]
+    for at in range(lengths.get(unlimited, 0)):
+        pieces += [(name, _big_endian(variables[name][1][at])) for name in records]
 
     def header(begin: int) -> bytes:
         entries = {}
@@ -85,7 +86,8 @@ def geotiff(posts, north, west, step, order="<", tile=None, predictor=1, is_poin
                 content, body = struct.pack(f"{order}I", 8 + len(body)), body + content
             entries[tag] = struct.pack(f"{order}HHI", tag, kind, len(values)) + content
     start = (b"II" if order == "<" else b"MM") + struct.pack(f"{order}HI", 42, 8 + len(body))
-    return start + body + struct.pack(f"{order}H", len(entries)) + b"".join(map(entries.get, sorted(entries))) + bytes(4)
+    directory = struct.pack(f"{order}H", len(entries)) + b"".join(map(entries.get, sorted(entries))) + bytes(4)
+    return start + body + directory
 
 
 def save(path, content: bytes) -> None:

@@ -16,7 +16,8 @@ from tests.support import assert_same_rows, at_hour, by_key, cell, data_files, p
 
 
 def forecast(spark, *rows):
-    return table(spark, "published_forecast", [{"h3_index": cell(8, *[0] * row.get("h3_res", 5))} | row for row in rows])
+    rows = [{"h3_index": cell(8, *[0] * row.get("h3_res", 5))} | row for row in rows]
+    return table(spark, "published_forecast", rows)
 
 
 def temperatures(archive):
@@ -28,7 +29,8 @@ def test_the_sink_writes_sorted_compressed_files_and_describes_them(spark, small
     assert_same_rows(described.drop_columns(["files", "compressed_bytes"]), stated("partition_extents", small_data_dir))
     for partition in described.to_pylist():
         files = [pq.ParquetFile(path) for path in (tmp_path / "lake/v1" / partition["folder"]).glob("*.parquet")]
-        chunks = [chunk for file in files for group in file.metadata.to_dict()["row_groups"] for chunk in group["columns"]]
+        groups = [group for file in files for group in file.metadata.to_dict()["row_groups"]]
+        chunks = [chunk for group in groups for chunk in group["columns"]]
         assert len(files) == partition["files"]
         assert sum(chunk["total_compressed_size"] for chunk in chunks) == partition["compressed_bytes"]
         assert {chunk["compression"] for chunk in chunks} == {"ZSTD"}

@@ -86,5 +86,6 @@ def test_the_nearest_cell_may_lie_over_the_date_line_or_the_pole(spark):
     centres = [(0, -179.95), (0, 179.8), (89.95, -170), (89.7, 10), (40, 5.1), (40, 4.9), (-30, 0.32)]
     known = table(spark, "hex_cells", [{"h3_index": n, "lat": y, "lon": x} for n, (y, x) in enumerate(centres)])
     spots = [(0, 179.99), (89.95, 10), (40, 5), (-30, 0)]
-    places = table(spark, "id int, lat double, lon double", [{"id": n, "lat": y, "lon": x} for n, (y, x) in enumerate(spots)])
+    rows = [{"id": number, "lat": lat, "lon": lon} for number, (lat, lon) in enumerate(spots)]
+    places = table(spark, "id int, lat double, lon double", rows)
     assert dict(spatial.nearest_cells(places, known, "id", 30).select("id", "h3_index").collect()) == {0: 0, 1: 2, 2: 4}

@@ -41,7 +41,8 @@ def test_from_raw_files_to_the_catalog(spark, tmp_path, capsys):
     assert (run_on_store("gaps", *today), capsys.readouterr().out.split()) == (0, [keys[1]])
     run_on_store("backfill", *today)
     assert run_on_store("gaps", *today) == cli.NOTHING_TO_DO
-    assert run_on_store("catalog", *today, "--bucket", "b", "--store-host", "s.example", "--proxy-host", "p.example") == 0
+    site = ("--bucket", "b", "--store-host", "s.example", "--proxy-host", "p.example")
+    assert run_on_store("catalog", *today, *site) == 0
 
     assert monitoring.read_catalog(spark, str(lake / "v1")).where("size_bytes > 0").count() == 3
     finest = Archive(spark, str(lake), "v1").read().where("h3_res = 5").toArrow().to_pandas()

@@ -76,13 +76,13 @@ def test_no_older_file_stands_in_for_an_unusable_latest(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("source", "surveyed", "elev"), [("cells", True, 50), ("auto", True, 50), ("auto", False, 700), ("raster", True, 700)]
+    ("source", "known", "elev"), [("cells", True, 50), ("auto", True, 50), ("auto", False, 700), ("raster", True, 700)]
 )
-def test_a_request_picks_its_box_and_terrain_source(spark, source, surveyed, elev):
+def test_a_request_picks_its_box_and_terrain_source(spark, source, known, elev):
     tables = small_world(
         spark,
         hex_cells=[{"h3_index": cell(8, 0, digit), "h3_res": 2, "lat": 0.1 + digit, "lon": 0.1} for digit in (0, 1)],
-        cell_terrain=[{"h3_index": CELL, "h3_res": 2, "elev": 50}] * surveyed,
+        cell_terrain=[{"h3_index": CELL, "h3_res": 2, "elev": 50}] * known,
         dem_tiles=[dict(tile_id=1, min_lat=0, max_lat=0.5, min_lon=0, max_lon=0.5, ny=2, nx=2, posts=[700] * 4)],
     )
     (target,) = publish.job_targets(tables, publish.Request((2,), Box(0, 0.2, 0, 0.2), source)).collect()
@@ -113,7 +113,8 @@ def test_landing_merges_overlaps_and_replaces_a_run(spark, tmp_path):
 def test_backfilled_runs_are_no_longer_gaps(spark, small_data_dir, tmp_path):
     tables = Tables(spark, small_data_dir)
     gaps = set(by_key(monitoring.gaps(tables, AS_OF), "model", "init_time"))
-    without_grid = set(by_key(publish.backfill(tables, Archive(spark, str(tmp_path)), AS_OF).skipped, "model", "init_time"))
+    publication = publish.backfill(tables, Archive(spark, str(tmp_path)), AS_OF)
+    without_grid = set(by_key(publication.skipped, "model", "init_time"))
     written = by_key(monitoring_queries.output_manifest(spark, small_data_dir, str(tmp_path)), "model", "init_time")
     assert written and all(run.is_complete for run in written.values())
     assert set(written) == gaps - without_grid
@@ -129,7 +130,8 @@ def test_gap_keys_come_oldest_first_from_a_real_tree(spark, tmp_path, caplog):
         (tmp_path / key).write_text("abc")
     tables = monitoring.with_stores(small_world(spark), str(tmp_path), str(tmp_path / "no-output-yet"))
     assert list(monitoring.keys_to_publish(tables, date(2026, 4, 2), days=1)) == keys[1:4]
-    assert {row.size_bytes for row in runs.source_manifest(tables["source_listing"], tables["forecast_models"]).collect()} == {3}
+    manifest = runs.source_manifest(tables["source_listing"], tables["forecast_models"])
+    assert {row.size_bytes for row in manifest.collect()} == {3}
     with caplog.at_level(logging.INFO, "ridgecast"):
         assert not list(monitoring.keys_to_publish(tables, date(2026, 4, 2), model="Beta"))
     assert "No gaps" in caplog.text
@@ -137,7 +139,8 @@ def test_gap_keys_come_oldest_first_from_a_real_tree(spark, tmp_path, caplog):
 
 def test_the_catalog_is_stac_geoparquet(spark, data_dir, tmp_path):
     items = monitoring_queries.build_catalog(spark, data_dir, str(tmp_path))
-    assert_same_rows(items.selectExpr("model", "datetime AS init_time", "id", "size_bytes"), stated("cataloged_runs", data_dir))
+    listed = items.selectExpr("model", "datetime AS init_time", "id", "size_bytes")
+    assert_same_rows(listed, stated("cataloged_runs", data_dir))
     (name,) = data_files(tmp_path)
     stored = pq.ParquetFile(tmp_path / name)
     assert json.loads(stored.metadata.metadata[b"geo"])["columns"]["geometry"]["encoding"] == "WKB"
@@ -172,12 +175,13 @@ def test_precomputed_terrain_serves_later_jobs(spark, small_data_dir, tmp_path):
     stored = terrain.precompute_cell_terrain(tables, str(tmp_path))
     assert stored.dtypes == tables["cell_terrain"].dtypes
     assert (tmp_path / "h3_res=5").is_dir()
-    assert terrain_join(spark, small_data_dir, str(tmp_path)).where("matched AND h3_res > 0").count() == stored.count() > 0
+    joined = terrain_join(spark, small_data_dir, str(tmp_path))
+    assert joined.where("matched AND h3_res > 0").count() == stored.count() > 0
 
 
 def test_building_rasters_reports_broken_tiles_and_bare_regions(spark, tmp_path):
     boxes = [{"min_lat": lat, "max_lat": lat + 0.5, "min_lon": 0, "max_lon": 0.5} for lat in (0, 10)]
-    tiles = [box | {"tile_id": number, "ny": 2, "nx": 2, "posts": [5] * (4 - number)} for number, box in enumerate(boxes)]
+    tiles = [box | {"tile_id": n, "ny": 2, "nx": 2, "posts": [5] * (4 - n)} for n, box in enumerate(boxes)]
     tables = small_world(spark, dem_tiles=tiles, job_regions=[box | {"region_id": n} for n, box in enumerate(boxes)])
     built = terrain.build_rasters(tables, str(tmp_path))
     assert {(row.region_id, *row[3:]) for row in built.rasters.collect()} == {(0, 5, 0, 180, 0, 0)}

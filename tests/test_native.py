@@ -71,7 +71,8 @@ def test_forecast_files_become_chunks_of_the_wanted_slabs(spark, tmp_path):
 def test_a_large_elevation_file_becomes_tiles_that_share_their_edges(spark, tmp_path):
     posts = np.arange(600 * 3, dtype=np.float32).reshape(600, 3)
     save(tmp_path / "backup/n47.tif", geotiff(posts, 47, 8, 1 / 1024, tile=16, predictor=3))
-    upper, lower = native.decode_elevation(list_files(spark, str(tmp_path))).rows.orderBy("ny", ascending=False).collect()
+    tiles = native.decode_elevation(list_files(spark, str(tmp_path))).rows
+    upper, lower = tiles.orderBy("ny", ascending=False).collect()
     assert (upper.provider, upper.max_lat, upper.min_lat, lower.max_lat) == ("backup", 47, 46.5, 46.5)
     assert (upper.posts, lower.posts) == (posts[:513].ravel().tolist(), posts[512:].ravel().tolist())
     assert upper.tile_id != lower.tile_id

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from ridgecast import queries
+from tests.rough_tables import write_rough_tables
 from tests.support import assert_same_rows, stated
 
 
@@ -18,6 +19,13 @@ def stated_queries():
                 yield getattr(module, script.stem)
 
 
+@pytest.fixture(scope="module")
+def rough_dir(spark, data_dir, tmp_path_factory):
+    return write_rough_tables(data_dir, tmp_path_factory.mktemp("rough"))
+
+
 @pytest.mark.parametrize("query", list(stated_queries()))
-def test_query_matches_its_sql(spark, data_dir, query):
-    assert_same_rows(query(spark, data_dir), stated(query.__name__, data_dir))
+def test_query_matches_its_sql(spark, rough_dir, query):
+    expected = stated(query.__name__, rough_dir)
+    assert len(expected) > 0
+    assert_same_rows(query(spark, rough_dir), expected)

@@ -10,7 +10,17 @@ from ridgecast import session
 from ridgecast.operators import grid, patches, skew
 from ridgecast.operators.downscale import downscale, to_published
 from ridgecast.plans.publish import job_targets
-from ridgecast.queries import analytics, cells, downscaling, ingestion, monitoring, publishing, rasters, reading, terrain
+from ridgecast.queries import (
+    analytics,
+    cells,
+    downscaling,
+    ingestion,
+    monitoring,
+    publishing,
+    rasters,
+    reading,
+    terrain,
+)
 from ridgecast.sources.tables import Tables
 from tests.support import assert_same_rows, plan_of, stated
 
@@ -38,7 +48,7 @@ def without_broadcasts(spark, monkeypatch):
         monitoring.detect_gaps,
     ],
 )
-def test_too_large_to_broadcast_still_means_equi_joins_and_the_same_rows(spark, small_data_dir, without_broadcasts, query):
+def test_large_sides_get_equi_joins_and_the_same_rows(spark, small_data_dir, without_broadcasts, query):
     rows = query(spark, small_data_dir)
     assert not re.search("Broadcast|Cartesian|Python|Arrow|SinglePartition", plan_of(rows))
     assert_same_rows(rows, stated(query.__name__, small_data_dir))
@@ -68,7 +78,8 @@ def test_the_widest_plan_stays_small_enough_for_the_jit(spark, small_data_dir):
 def test_one_huge_group_is_spread_over_all_tasks(spark, without_broadcasts):
     rows = spark.range(400_000).selectExpr("id", "if(id < 10, id, 10) AS key", "sha2(string(id), 256) AS payload")
     joined = skew.with_group_figures(rows, ["key"], "id", greatest=("max", "id"))
-    tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("payload"), F.max("greatest"), F.max("payload")).collect()
+    per_task = joined.groupBy(F.spark_partition_id())
+    tasks = per_task.agg(F.count("payload"), F.max("greatest"), F.max("payload")).collect()
     assert max(task[1] for task in tasks) < 400_000 / 3
     assert {task[2] for task in tasks} == {399_999}
 

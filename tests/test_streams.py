@@ -56,7 +56,7 @@ def test_shuffled_arrivals_and_a_replayed_batch(spark, data_dir, tmp_path, monke
 def test_the_publisher_keeps_the_greatest_file_of_a_run(spark, tmp_path, monkeypatch):
     keys = {hours: f"ALPH/A_2026040100_f000_f{hours}_06.nc" for hours in (100, 200, 300, 400, 500)}
     shape = {"var_name": "t2", "lat0": 0, "lon0": 0, "ny": 1, "nx": 1}
-    chunks = [shape | {"object_key": keys[hours], "step": hours // 100, "node_values": [hours / 10]} for hours in (100, 200, 300)]
+    chunks = [shape | {"object_key": keys[100 * n], "step": n, "node_values": [10 * n]} for n in (1, 2, 3)]
     inputs, output = tmp_path / "in", tmp_path / "out"
     write_tables(
         inputs,
@@ -82,3 +82,8 @@ def test_the_publisher_keeps_the_greatest_file_of_a_run(spark, tmp_path, monkeyp
         announce(keys[300])
     assert announce() == [(1, 30), (2, 30)]
     assert announce(keys[400]) == []
+
+
+def test_a_missing_table_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="forecast_grid"):
+        Tables(spark, str(tmp_path)).stream("forecast_grid")
