@@ -34,6 +34,12 @@ def _prepare(targets: DataFrame, physics: Physics) -> DataFrame:
     return salted(located, ", ".join(PATCH)).drop("slope")
 
 
+def _stored_patches(grid: DataFrame) -> DataFrame:
+    """A small box at a fine resolution has few patches but many cells in each, so even few are spread."""
+    patches, cores = checkpoint(regrid.node_patches(grid)), grid.sparkSession.sparkContext.defaultParallelism
+    return patches if patches.rdd.getNumPartitions() * 2 >= cores else checkpoint(patches.repartition(cores))
+
+
 def _interpolate(patches: DataFrame, located: DataFrame, physics: Physics) -> DataFrame:
     regridded = regrid.blend_corners(regrid.with_corners(patches, located))
     return corrections.scale_for_terrain(regridded, physics)
@@ -77,7 +83,7 @@ def corrected(grid: DataFrame, targets: DataFrame, physics: Physics = Physics())
         return corrections.correct_measures(units.to_measures(rows))
 
     with side_jobs(grid.sparkSession) as start:
-        patches = start(checkpoint, regrid.node_patches(grid))
+        patches = start(_stored_patches, grid)
         located = lookup_table(_prepare(targets, physics))
     rows = _interpolate(patches.result(), located, physics)
     keys = [*_area(targets), *RUN_STEP, "salt"]

@@ -1,17 +1,18 @@
 """Terrain from elevation rasters: slope, aspect, ruggedness and position index."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import product
 
 from pyspark.sql import DataFrame
 
-from ridgecast.functions import derive, named
+from ridgecast.functions import derive, fence, named
 from ridgecast.functions.angles import direction, length
 from ridgecast.functions.numeric import nan_to_null, number
 from ridgecast.operators.patches import PATCH, Tiling
 from ridgecast.operators.skew import group_figures, salted
 from ridgecast.schema import TERRAIN_FIELDS
+from ridgecast.session import task_count
 
 METRES_PER_DEGREE = 111320.0
 
@@ -29,16 +30,20 @@ def _rise(behind: str, ahead: str, spacing: str) -> str:
     )
 
 
-def _window(tiling: Tiling, reach: int) -> list[str]:
-    """The elevations within ``reach`` of a pixel. Past the raster's edge, the edge pixel repeats."""
+def _with_window_sum(rows: DataFrame, tiling: Tiling, reach: int, term: Callable[[str], str]) -> DataFrame:
+    """Add ``total``, the sum of ``term`` over the elevations within ``reach`` of each pixel.
 
-    def held(axis: str, steps: int) -> str:
-        if steps < 0:
-            return f"greatest({steps}, min_{axis} - {axis})"
-        return f"least({steps}, max_{axis} - {axis})" if steps else "0"
+    Past the raster's edge, the edge pixel repeats.
+    """
+    steps = dict(enumerate(range(-reach, reach + 1)))
+
+    def held(axis: str, step: int) -> str:
+        return f"greatest({step}, min_{axis} - {axis})" if step <= 0 else f"least({step}, max_{axis} - {axis})"
 
-    offsets = product(range(-reach, reach + 1), repeat=2)
-    return [f"get(slots, slot + {held('iy', dy)} * {tiling.side} + {held('ix', dx)})" for dy, dx in offsets]
+    lines = {f"line_{n}": f"slot + {held('iy', step)} * {tiling.side}" for n, step in steps.items()}
+    columns = {f"column_{n}": held("ix", step) for n, step in steps.items()}
+    total = " + ".join(term(f"get(slots, {line} + {column})") for line, column in product(lines, columns))
+    return derive(fence(derive(rows, **lines, **columns), "own"), total=total).drop(*lines, *columns)
 
 
 @dataclass(frozen=True)
@@ -58,6 +63,8 @@ class Raster:
         marked = derive(self.pixels, elev="coalesce(double(elev), double('NaN'))")
         patches = salted(tiling.dense(marked, ["region_id"], "elev"), "patch_y, patch_x")
         owners = salted(derive(self.pixels, **tiling.owner("iy", "ix")), "patch_y, patch_x")
+        # Patches are far smaller than the work they hold, so their size must not set the number of tasks.
+        patches = patches.repartition(task_count(patches), "region_id", "salt")
         return patches.join(group_figures(owners, ["region_id"], **_EXTENT), ["region_id", "salt"])
 
     def _with_fields(self, rows: DataFrame, tiling: Tiling, fields: Sequence[str]) -> DataFrame:
@@ -71,16 +78,13 @@ class Raster:
             **{name: f"get(slots, slot + {offset})" for name, offset in offsets.items()},
         )
         rows = derive(rows, gx=_rise("west", "east", "width"), gy=_rise("south", "north", height))
-        formulas = {
-            "elev": "own",
-            "gx": "gx",
-            "gy": "gy",
-            "slope": f"degrees(atan({length('gx', 'gy')}))",
-            "aspect": direction("gx", "gy"),
-            "tri": f"sqrt(({' + '.join(f'({z} - own) * ({z} - own)' for z in _window(tiling, 1))}) / 9)",
-            "tpi": f"own - ({' + '.join(_window(tiling, 2))}) / 25",
-        }
-        return derive(rows, **{name: nan_to_null(formulas[name]) for name in fields})
+        rows = derive(rows, elev="own", slope=f"degrees(atan({length('gx', 'gy')}))", aspect=direction("gx", "gy"))
+        if "tri" in fields:
+            rows = _with_window_sum(rows, tiling, _REACH["tri"], lambda elev: f"({elev} - own) * ({elev} - own)")
+            rows = derive(rows, tri="sqrt(total / 9)")
+        if "tpi" in fields:
+            rows = derive(_with_window_sum(rows, tiling, _REACH["tpi"], str), tpi="own - total / 25")
+        return derive(rows, **{name: nan_to_null(name) for name in fields})
 
     def _pixel_rows(self, fields: Sequence[str]) -> DataFrame:
         reach = max(_REACH[name] for name in fields)

@@ -5,9 +5,10 @@ and lists each file's pieces. Spark filters that list and spreads it over the cl
 pass fetches the byte ranges of the pieces that remain.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import partial
-from itertools import groupby, product
+from itertools import accumulate, groupby, product
 from typing import BinaryIO, NamedTuple
 
 import numpy as np
@@ -27,8 +28,8 @@ from ridgecast.sources.task_files import locate
 ROWS_PER_CHUNK = 8
 POSTS_PER_TILE = 512
 
-_FILE = "object_key string, file_path string, problem string"
-_SLAB = "var_name string, level_hpa int, step int, position array<int>"
+_FILE = "object_key string, file_path string, problem string, bundle int"
+_SLAB = "var_name string, level_hpa int, step int, position array<int>, ny int, nx int"
 _WINDOW = "first_row int, first_column int, ny int, nx int"
 _FOOTPRINT = "min_lat double, max_lat double, min_lon double, max_lon double"
 _VALUES_PER_BATCH = 2_000_000
@@ -47,16 +48,28 @@ class Decoded(NamedTuple):
     unreadable: DataFrame
 
 
+def _lattices(variables: Mapping[str, netcdf.Variable]) -> dict[tuple[str, str], dict]:
+    """The first node and the spacing of each pair of horizontal axes that a file has."""
+    lattices = {}
+    for horizontal in (pair for pair in _HORIZONTALS if all(axis in variables for axis in pair)):
+        lat, lon = (np.asarray(variables[axis][()], float) for axis in horizontal)
+        dlat, dlon = (math.copysign(1 / NODES_PER_DEGREE, axis[-1] - axis[0]) for axis in (lat, lon))
+        if not (np.allclose(np.diff(lat), dlat) and np.allclose(np.diff(lon), dlon)):
+            raise ValueError(f"The nodes are not {1 / NODES_PER_DEGREE} degrees apart.")
+        lattices[horizontal] = {"lat0": float(lat[0]), "lon0": float(lon[0]), "dlat": dlat, "dlon": dlon}
+    return lattices
+
+
 def _slabs(stream: BinaryIO) -> Iterator[dict]:
+    """One piece per variable, level and step. Variables with other axes are passed over."""
     variables = netcdf.open_variables(stream)
+    lattices = _lattices(variables)
+    levels = {axis: variables[axis][()].tolist() for axis in _LEVELS if axis in variables}
     for name, variable in variables.items():
         leading, horizontal = variable.dimensions[:-2], variable.dimensions[-2:]
-        if horizontal in _HORIZONTALS and set(leading) <= {*_TIMES, *_LEVELS}:
-            if any(not np.allclose(abs(np.diff(variables[axis][()])) * NODES_PER_DEGREE, 1) for axis in horizontal):
-                raise ValueError(f"The nodes of {name} are not {1 / NODES_PER_DEGREE} degrees apart.")
-            levels = {axis: variables[axis][()] for axis in leading if axis in _LEVELS}
-            for position in np.ndindex(variable.shape[:-2]):
-                slab = {"var_name": name, "position": position}
+        if horizontal in lattices and set(leading) <= {*_TIMES, *levels}:
+            for position in product(*map(range, variable.shape[:-2])):
+                slab = {"var_name": name, "position": position, "ny": variable.shape[-2], "nx": variable.shape[-1]}
                 for axis, at in zip(leading, position):
                     slab |= {"level_hpa": int(levels[axis][at])} if axis in levels else {"step": at}
                 yield slab
@@ -64,15 +77,13 @@ def _slabs(stream: BinaryIO) -> Iterator[dict]:
 
 def _chunks(stream: BinaryIO, slabs: Iterable[dict]) -> Iterator[dict]:
     variables = netcdf.open_variables(stream)
+    lattices = _lattices(variables)
     for slab in slabs:
         variable = variables[slab["var_name"]]
-        lat, lon = (np.asarray(variables[axis][()], float) for axis in variable.dimensions[-2:])
-        dlat, dlon = (axis[1] - axis[0] if len(axis) > 1 else 1 / NODES_PER_DEGREE for axis in (lat, lon))
-        values = netcdf.unpacked(variable, tuple(slab["position"]))
-        for top in range(0, len(lat), ROWS_PER_CHUNK):
-            band = values[top : top + ROWS_PER_CHUNK]
-            shape = {"lat0": lat[top], "lon0": lon[0], "dlat": dlat, "dlon": dlon, "ny": len(band), "nx": len(lon)}
-            yield slab | shape | {"node_values": band.ravel()}
+        lattice, values = lattices[variable.dimensions[-2:]], netcdf.unpacked(variable, tuple(slab["position"]))
+        for top in range(0, len(values), ROWS_PER_CHUNK):
+            band, lat0 = values[top : top + ROWS_PER_CHUNK], lattice["lat0"] + top * lattice["dlat"]
+            yield slab | lattice | {"lat0": lat0, "ny": len(band), "node_values": band.ravel()}
 
 
 def _windows(stream: BinaryIO) -> Iterator[dict]:
@@ -102,13 +113,16 @@ def _open(uri: str) -> BinaryIO:
 
 
 def _list_pieces(pieces_of: Callable[[BinaryIO], Iterator[dict]], files: Iterable[dict]) -> Iterator[dict]:
+    """Each file's pieces, in bundles that are worth opening the file for."""
     for file in files:
         try:
             with _open(file["file_path"]) as stream:
                 pieces = list(pieces_of(stream))
         except (FileNotFoundError, LookupError, ValueError) as error:
-            pieces = [{"problem": f"{type(error).__name__}: {error}"}]
-        yield from (file | piece for piece in pieces)
+            yield file | {"problem": f"{type(error).__name__}: {error}"}
+            continue
+        for piece, values_so_far in zip(pieces, accumulate(piece["ny"] * piece["nx"] for piece in pieces)):
+            yield file | piece | {"bundle": values_so_far // _VALUES_PER_BATCH}
 
 
 def _read_pieces(read: Reader, pieces: Iterable[dict]) -> Iterator[dict]:
@@ -120,12 +134,13 @@ def _read_pieces(read: Reader, pieces: Iterable[dict]) -> Iterator[dict]:
 def _map_rows(rows: DataFrame, expand: Callable[[Iterable[dict]], Iterator[dict]], schema: str) -> DataFrame:
     """Run a row generator in every task, cutting its output into batches of bounded size."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    arrays = [field.name for field in arrow_schema if pa.types.is_list(field.type)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, values = [], 0
         for row in expand(row for batch in batches for row in batch.to_pylist()):
             pending.append(row)
-            values += len(row) + sum(field.size for field in row.values() if isinstance(field, np.ndarray))
+            values += len(row) + sum(len(row.get(name, ())) for name in arrays)
             if values >= _VALUES_PER_BATCH:
                 yield pa.RecordBatch.from_pylist(pending, arrow_schema)
                 pending, values = [], 0
@@ -138,7 +153,7 @@ def _decode(files: DataFrame, pieces_of: Callable, piece: str, wanted: str, read
     ship_package(files.sparkSession)
     files = files.select("object_key", "file_path").repartition(task_count(files), "file_path")
     pieces = checkpoint(_map_rows(files, partial(_list_pieces, pieces_of), f"{_FILE}, {piece}"))
-    work = pieces.where(f"problem IS NULL AND ({wanted})").repartition(task_count(files), *pieces.columns)
+    work = pieces.where(f"problem IS NULL AND ({wanted})").repartition(task_count(files), "file_path", "bundle")
     rows = _map_rows(work.sortWithinPartitions("file_path"), partial(_read_pieces, read), schema)
     return Decoded(rows, pieces.where("problem IS NOT NULL").select("object_key", "problem"))
 

@@ -98,6 +98,9 @@ def open_variables(stream: BinaryIO) -> Mapping[str, Variable]:
 def unpacked(variable: Variable, leading: tuple[int, ...]) -> np.ndarray:
     """One slab as floats in its real units, with NaN for fill values."""
     stored, attrs = np.asarray(variable[leading]), variable.attrs
-    fills = [fill for key in ("_FillValue", "missing_value") if key in attrs for fill in np.ravel(attrs[key])]
-    real = stored * attrs.get("scale_factor", 1) + attrs.get("add_offset", 0)
-    return np.where(np.isin(stored, fills), np.nan, real).astype(np.float32)
+    is_packed = "scale_factor" in attrs or "add_offset" in attrs
+    real = stored * attrs.get("scale_factor", 1.0) + attrs.get("add_offset", 0.0) if is_packed else stored
+    real = real.astype(np.float32)
+    for key in attrs.keys() & {"_FillValue", "missing_value"}:
+        real[np.isin(stored, attrs[key])] = np.nan
+    return real
