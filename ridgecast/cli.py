@@ -7,9 +7,11 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
 
+from ridgecast import queries
 from ridgecast.box import Box
-from ridgecast.operators import catalog, chunks, runs
+from ridgecast.operators import catalog, chunks, mosaic, runs
 from ridgecast.plans import cell_tables, decode, ingest, maintenance, monitoring, publish, rollup, terrain
+from ridgecast.plans.request import TERRAIN_SOURCES, Request
 from ridgecast.schema import DEFAULT_RESOLUTION, LAST_STEP, VARIABLE_LEVELS
 from ridgecast.session import build_session
 from ridgecast.sources.archive import Archive
@@ -32,6 +34,7 @@ def _integers(text: str) -> tuple[int, ...]:
 
 _EVERY_JOB = {
     "--tables": {"required": True, "help": "folder of input tables, each named <table>.parquet"},
+    "--table": {"action": "append", "default": [], "metavar": "NAME=PATH", "help": "a table kept elsewhere"},
     "--output": {"required": True, "help": "folder or bucket that the job writes to"},
     "--prefix": {"default": "", "help": "folders between the output and the dataset"},
     "--source-root": {"help": "store of NetCDF files, in place of the source_listing and source_chunks tables"},
@@ -41,12 +44,13 @@ _EVERY_JOB = {
 _REQUEST = {
     "--resolutions": {"type": _integers, "default": (DEFAULT_RESOLUTION,), "help": "for instance 5,7"},
     "--box": {"type": Box.parse, "default": Box(), "help": "min_lat,max_lat,min_lon,max_lon"},
-    "--terrain": {"choices": publish.TERRAIN_SOURCES, "default": "cells"},
+    "--terrain": {"choices": TERRAIN_SOURCES, "default": "auto"},
+    "--points-per-degree": {"type": int, "help": "of a terrain raster; default: by the size of the box"},
     "--last-step": {"type": int, "default": LAST_STEP},
     "--humidity-level": {"type": int, "default": VARIABLE_LEVELS["q"], "help": "in hPa"},
     "--one-file": {"action": "store_true", "help": "keep each partition in a single file"},
 }
-_RASTER = {"--points-per-degree": {"type": int, "default": publish.Request.raster_points_per_degree}}
+_RASTER = {"--points-per-degree": {"type": int, "default": mosaic.POINTS_PER_DEGREE}}
 _MODEL = {"--model": {"help": "only this model"}}
 
 
@@ -58,8 +62,8 @@ def _lookback(days: int) -> dict[str, dict]:
     }
 
 
-def _request(args: argparse.Namespace) -> publish.Request:
-    return publish.Request(
+def _request(args: argparse.Namespace) -> Request:
+    return Request(
         args.resolutions, args.box, args.terrain, args.points_per_degree, args.last_step, args.humidity_level
     )
 
@@ -140,7 +144,13 @@ def _rasters(tables: Tables, args: argparse.Namespace) -> None:
 
 def _upgrade(tables: Tables, args: argparse.Namespace) -> None:
     """Rewrite old-schema forecasts in the current schema."""
-    maintenance.upgrade_legacy(tables["legacy_forecast"], _archive(tables, args))
+    legacy = Archive(tables.spark, args.legacy_root).read_legacy() if args.legacy_root else tables["legacy_forecast"]
+    maintenance.upgrade_legacy(legacy, _archive(tables, args))
+
+
+def _query(tables: Tables, args: argparse.Namespace) -> None:
+    """Run one of ridgecast.queries on the folder of tables, and write its rows to a new folder."""
+    queries.by_name()[args.name](tables.spark, args.tables).write.parquet(args.root)
 
 
 def _watch(tables: Tables, args: argparse.Namespace) -> None:
@@ -154,17 +164,16 @@ def _watch(tables: Tables, args: argparse.Namespace) -> None:
 _JOBS: dict[Callable[[Tables, argparse.Namespace], int | None], dict[str, dict]] = {
     _publish: {
         **_REQUEST,
-        **_RASTER,
         **_MODEL,
         "--source-file": {"help": "key of the one file to publish"},
         "--all": {"action": "store_true", "help": "publish every source file"},
     },
-    _publish_grid: _REQUEST | _RASTER,
+    _publish_grid: _REQUEST,
     _publish_regions: {},
     _ingest: {},
     _rollup: {},
     _gaps: _lookback(runs.GAP_LOOKBACK_DAYS) | _MODEL,
-    _backfill: _lookback(runs.GAP_LOOKBACK_DAYS) | _MODEL | _REQUEST | _RASTER,
+    _backfill: _lookback(runs.GAP_LOOKBACK_DAYS) | _MODEL | _REQUEST,
     _catalog: {
         **_lookback(catalog.CATALOG_LOOKBACK_DAYS),
         **dict.fromkeys(("--bucket", "--store-host", "--proxy-host"), {"required": True}),
@@ -174,12 +183,12 @@ _JOBS: dict[Callable[[Tables, argparse.Namespace], int | None], dict[str, dict]]
     _cells: {},
     _cell_terrain: _RASTER,
     _rasters: _RASTER,
-    _upgrade: {},
+    _upgrade: {"--legacy-root": {"help": "old dataset to read, in place of the legacy_forecast table"}},
+    _query: {"name": {"choices": sorted(queries.by_name()), "metavar": "name"}},
     _watch: {
         "stream": {"choices": ("publish", *_WATCHERS)},
         "--every": {"help": "poll at an interval such as '10 minutes'; default: catch up and stop"},
         **_REQUEST,
-        **_RASTER,
     },
 }
 
@@ -199,12 +208,12 @@ def _parser() -> argparse.ArgumentParser:
 def _tables(spark: SparkSession, args: argparse.Namespace) -> Tables:
     tables = Tables(spark, args.tables)
     if args.source_root:
-        request = _request(args) if "resolutions" in args else publish.Request()
+        request = _request(args) if "resolutions" in args else Request()
         wanted = chunks.is_used(request.levels, request.last_step)
         tables = decode.FileStoreTables(spark, args.tables, args.source_root, args.root, wanted)
     if args.elevation_root:
         tables = tables.replacing(dem_tiles=decode.decode_elevation_files(spark, args.elevation_root, args.root))
-    return tables
+    return tables.replacing(**dict(entry.split("=", 1) for entry in args.table))
 
 
 def main(argv: Sequence[str] | None = None) -> int:

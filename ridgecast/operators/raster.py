@@ -128,7 +128,8 @@ class Raster:
         y, x = f"lat * {self.pixels_per_degree}", f"lon * {self.pixels_per_degree}"
         located = derive(cells, iy=f"int(floor({y}))", ix=f"int(floor({x}))")
         located = derive(located, northward=f"{y} - iy", eastward=f"{x} - ix", **tiling.owner("iy", "ix"))
-        corners = located.join(self._patches(tiling), [*PATCH, "region_id"], "left")
+        # Spark's size estimate misses how much resampling grew the raster, so it must not broadcast on it.
+        corners = located.join(self._patches(tiling).hint("merge"), [*PATCH, "region_id"], "left")
         corners = derive(
             corners.selectExpr("*", "stack(4, 0, 0, 0, 1, 1, 0, 1, 1) AS (up, across)"),
             iy="iy + up",

@@ -7,15 +7,31 @@ The ``.sql`` files beside the queries state the same results in DuckDB's SQL, in
 with no regard for scale. They document the semantics, and the tests hold the queries to them.
 """
 
+import inspect
+import pkgutil
 import re
+from collections.abc import Callable
 from datetime import date
 from functools import cache
+from importlib import import_module
 from importlib.resources import files
 
+from pyspark.sql import DataFrame
+
 # The day on which the gap check and the catalog look back, unless they are given another.
 AS_OF = date(2026, 4, 20)
 
 
+def by_name() -> dict[str, Callable[..., DataFrame]]:
+    """The queries of all topics."""
+    return {
+        name: function
+        for topic in pkgutil.iter_modules(__path__, f"{__name__}.")
+        for name, function in inspect.getmembers(import_module(topic.name), inspect.isfunction)
+        if function.__module__ == topic.name and not name.startswith("_")
+    }
+
+
 @cache
 def _statements() -> dict[str, str]:
     topics = (entry for entry in files(__name__).iterdir() if entry.is_dir())

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ridgecast.operators import downscale as chain
 from ridgecast.operators import grid, regrid, units
 from ridgecast.operators.derived import with_derived_measures
-from ridgecast.plans.publish import job_targets
+from ridgecast.plans.request import job_targets
 from ridgecast.schema import DEFAULT_RESOLUTION, GRID_KEY, RUN_STEP, VARIABLES, measures_among
 from ridgecast.sources.tables import Tables
 

@@ -8,6 +8,7 @@ from ridgecast.operators import published, rollup
 from ridgecast.operators.skew import join_lookup
 from ridgecast.plans import maintenance, publish
 from ridgecast.plans import rollup as rollup_job
+from ridgecast.plans.request import Request
 from ridgecast.queries import AS_OF
 from ridgecast.schema import MEASURES, PUBLISHED_RESOLUTIONS, ROW_KEY
 from ridgecast.session import scratch_folder
@@ -33,7 +34,7 @@ def downscale_publish(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    request: publish.Request = publish.Request(),
+    request: Request = Request(),
     source_file: str | None = None,
     model: str | None = None,
 ) -> DataFrame:
@@ -50,7 +51,7 @@ def latest_run_publish(spark: SparkSession, data_dir: str, output: str | None =
 def resolution_pyramid(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish every landed run at resolutions 0 to 5, with the reference elevation of resolution 0."""
     tables, archive = Tables(spark, data_dir), _archive(spark, output)
-    publish.publish_grid(tables["forecast_grid"], tables, archive, publish.Request((0, *PUBLISHED_RESOLUTIONS)))
+    publish.publish_grid(tables["forecast_grid"], tables, archive, Request((0, *PUBLISHED_RESOLUTIONS)))
     return archive.read()
 
 
@@ -68,7 +69,7 @@ def backfill_runs(spark: SparkSession, data_dir: str, output: str | None = None,
 def republish_runs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the archive, then replace the finest partition of every landed run with a recomputed one."""
     tables, archive = Tables(spark, data_dir), _stored_copy(spark, data_dir, output)
-    publish.publish_grid(tables["forecast_grid"], tables, archive, publish.Request(roll_up=False))
+    publish.publish_grid(tables["forecast_grid"], tables, archive, Request(roll_up=False))
     return archive.read()
 
 

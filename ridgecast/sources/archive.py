@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from ridgecast.functions import cell_ids, named
 from ridgecast.functions.object_keys import DATASET_FOLDER, partition_folder
-from ridgecast.schema import MEASURES, PARTITION, ROW_KEY, float_fields, measures_among
+from ridgecast.schema import MEASURES, PARTITION, ROW_KEY, measures_among
 from ridgecast.session import side_jobs
 from ridgecast.sources.folders import join_path
 from ridgecast.sources.footers import with_footers
 from ridgecast.sources.listings import BINARY_FILES
 from ridgecast.sources.partitioned import RUN_FOLDERS, in_ranges, read_run_folders, replace_partitions
+from ridgecast.sources.tables import FORECAST_FILE, LEGACY_FILE, column_names
 
 _FOLDERS = RUN_FOLDERS | {"h3_res": "int"}
 
@@ -80,9 +81,8 @@ class Archive:
         return stored.withColumnsRenamed({"date": "run_date", "hour": "run_hour"})
 
     def _scan(self, partitions: DataFrame | None = None) -> DataFrame:
-        labels = "".join(f"{name} {kind}, " for name, kind in self._labels.items())
-        columns = f"h3_index bigint, valid_time timestamp_ntz, {labels}{float_fields(MEASURES)}"
-        return self._load("parquet", columns, partitions)
+        labels = (f"{name} {kind}" for name, kind in self._labels.items())
+        return self._load("parquet", ", ".join([FORECAST_FILE, *labels]), partitions)
 
     def read(self, partitions: DataFrame | None = None) -> DataFrame:
         """The dataset under one schema; a measure that a file lacks is null.
@@ -92,6 +92,10 @@ class Archive:
         """
         return self._scan(partitions).select(*ROW_KEY, *MEASURES, *self._labels)
 
+    def read_legacy(self) -> DataFrame:
+        """A dataset that was written in the old schema, with cell ids as text and with geometry."""
+        return self._load("parquet", LEGACY_FILE).select(*column_names("legacy_forecast"))
+
     def files(self) -> DataFrame:
         """One row per data file that has rows: its partition, ``file_path`` and what its footer says."""
         return with_footers(self._scan().select(*PARTITION, "file_path").distinct())

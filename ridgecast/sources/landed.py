@@ -1,10 +1,9 @@
-"""The landed grid: ``model=M/date=YYYY-MM-DD/hour=H/*.parquet``."""
+"""The landed grid: ``model=M/date=YYYY-MM-DD/hour=H/*.parquet``, which can serve as ``forecast_grid``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ridgecast.functions import derive
-from ridgecast.functions.times import run_time
-from ridgecast.schema import VARIABLES, float_fields
+from ridgecast.schema import RUN, VARIABLES, float_fields
 from ridgecast.sources.folders import is_folder
 from ridgecast.sources.partitioned import (
     PARQUET_OPTIONS,
@@ -15,7 +14,7 @@ from ridgecast.sources.partitioned import (
 )
 
 _NODE = ("step", "lat", "lon")
-_COLUMNS = f"step int, lat double, lon double, {float_fields(VARIABLES)}"
+_COLUMNS = f"init_time timestamp_ntz, step int, lat double, lon double, {float_fields(VARIABLES)}"
 
 
 def _with_folders(grid: DataFrame) -> DataFrame:
@@ -31,7 +30,7 @@ class LandedGrid:
 
     @staticmethod
     def _arranged(grid: DataFrame) -> DataFrame:
-        return in_ranges(_with_folders(grid).drop("init_time"), *RUN_FOLDERS, "step")
+        return in_ranges(_with_folders(grid), *RUN_FOLDERS, "step")
 
     def replace(self, grid: DataFrame) -> None:
         """Store whole runs, replacing what was stored for them."""
@@ -50,4 +49,4 @@ class LandedGrid:
         """The stored rows; with ``runs`` (``model``, ``init_time``), only the folders of those."""
         only = None if runs is None else _with_folders(runs).select(*RUN_FOLDERS)
         stored = read_run_folders(self.spark, self.path, _COLUMNS, only=only)
-        return stored.selectExpr("model", f"{run_time('date', 'hour')} AS init_time", *_NODE, *VARIABLES)
+        return stored.select(*RUN, *_NODE, *VARIABLES)

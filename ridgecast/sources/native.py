@@ -22,7 +22,7 @@ from ridgecast.schema import NODES_PER_DEGREE
 from ridgecast.session import checkpoint, ship_package, task_count
 from ridgecast.sources import netcdf
 from ridgecast.sources.geotiff import GeoTiff
-from ridgecast.sources.tables import SCHEMAS
+from ridgecast.sources.tables import SCHEMAS, column_names
 from ridgecast.sources.task_files import locate
 
 ROWS_PER_CHUNK = 8
@@ -172,4 +172,4 @@ def decode_elevation(files: DataFrame) -> Decoded:
     tiles, unreadable = _decode(files, _windows, _WINDOW, "true", _tiles, schema)
     tile_id = "shiftrightunsigned(xxhash64(object_key, first_row, first_column), 1)"
     tiles = derive(tiles, tile_id=tile_id, provider="substring_index(object_key, '/', 1)")
-    return Decoded(tiles.select(*StructType.fromDDL(SCHEMAS["dem_tiles"]).names, "object_key"), unreadable)
+    return Decoded(tiles.select(*column_names("dem_tiles"), "object_key"), unreadable)

@@ -11,10 +11,13 @@ from ridgecast.sources.listings import stream_options
 
 _BOX = "min_lat double, max_lat double, min_lon double, max_lon double"
 _LISTING = "object_key string, modified timestamp_ntz, size_bytes bigint"
-_FORECAST = (
-    f"valid_time timestamp_ntz, {float_fields(MEASURES)},"
-    " model string, run_date date, run_hour int, h3_res int"
-)
+_MEASURES = f"valid_time timestamp_ntz, {float_fields(MEASURES)}"
+_PARTITION = "model string, run_date date, run_hour int, h3_res int"
+_GEOMETRY = "geometry_wkb binary, lat float, lon float, area_km2 float"
+
+# What the files of a published folder tree hold, in the current schema and in the old one.
+FORECAST_FILE = f"h3_index bigint, {_MEASURES}"
+LEGACY_FILE = f"h3_index string, {_MEASURES}, {_GEOMETRY}"
 
 SCHEMAS = {
     "forecast_models": "model string, code string, interval_hours int, skip_vars array<string>",
@@ -34,15 +37,24 @@ SCHEMAS = {
     "cell_terrain": f"h3_index bigint, h3_res int, {float_fields(TERRAIN_FIELDS)}",
     "dem_tiles": f"tile_id bigint, provider string, {_BOX}, ny int, nx int, posts array<float>",
     "dem_pixels": "region_id bigint, iy int, ix int, elev float",
-    "published_forecast": f"h3_index bigint, {_FORECAST}",
-    "legacy_forecast": (
-        f"h3_index string, {_FORECAST}, geometry_wkb binary, lat float, lon float, area_km2 float"
-    ),
+    "published_forecast": f"{FORECAST_FILE}, {_PARTITION}",
+    "legacy_forecast": f"h3_index string, {_MEASURES}, {_PARTITION}, {_GEOMETRY}",
 }
 
 BYTES_PER_BATCH = 64 * 1024**3
 
 
+def column_names(table: str) -> list[str]:
+    """The columns of an input table, in order."""
+    return [field.split()[0] for field in SCHEMAS[table].split(",")]
+
+
+def _known(tables: dict[str, str | DataFrame]) -> dict[str, str | DataFrame]:
+    if unknown := sorted(tables.keys() - SCHEMAS.keys()):
+        raise ValueError(f"Unknown tables: {', '.join(unknown)}.")
+    return tables
+
+
 class Tables:
     """The inputs of a job, looked up by name: ``tables["hex_cells"]``.
 
@@ -51,17 +63,14 @@ class Tables:
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, **elsewhere: str | DataFrame):
-        unknown = sorted(set(elsewhere) - set(SCHEMAS))
-        if unknown:
-            raise ValueError(f"Unknown tables: {', '.join(unknown)}.")
         self.spark = spark
         self._folder = folder
-        self._elsewhere = elsewhere
+        self._elsewhere = _known(elsewhere)
 
     def replacing(self, **elsewhere: str | DataFrame) -> "Tables":
         """The same tables, with some taken from elsewhere."""
         tables = copy(self)
-        tables._elsewhere = self._elsewhere | elsewhere
+        tables._elsewhere = self._elsewhere | _known(elsewhere)
         return tables
 
     def _source(self, name: str) -> str | DataFrame:
@@ -75,7 +84,8 @@ class Tables:
         source = self._source(name)
         if isinstance(source, DataFrame):
             return source
-        return self.spark.read.schema(SCHEMAS[name]).parquet(source)
+        rows = self.spark.read.schema(SCHEMAS[name]).parquet(source)
+        return rows if rows.columns == column_names(name) else rows.select(*column_names(name))
 
     def chunks(self, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The source chunks of some files. ``choose`` filters any table by its ``object_key``."""

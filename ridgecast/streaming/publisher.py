@@ -6,7 +6,8 @@ from ridgecast.functions import derive, named
 from ridgecast.functions.times import run_time
 from ridgecast.operators import runs
 from ridgecast.operators.skew import join_lookup, lookup_table
-from ridgecast.plans.publish import Request, publish_chunks
+from ridgecast.plans.publish import publish_chunks
+from ridgecast.plans.request import Request
 from ridgecast.schema import PUBLISHED_RUN, RUN
 from ridgecast.sources.archive import Archive
 from ridgecast.sources.folders import join_path

@@ -1,13 +1,15 @@
 """A whole deployment through the command line, from raw files to the catalog."""
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from ridgecast import cli
 from ridgecast.plans import monitoring
 from ridgecast.sources.archive import Archive
 from tests.native_files import geotiff, netcdf, save
-from tests.support import write_tables
+from tests.support import assert_same_rows, stated, write_tables
 
 
 def forecast_file(kelvin: float) -> bytes:
@@ -54,3 +56,18 @@ def test_from_raw_files_to_the_catalog(spark, tmp_path, capsys):
 def test_a_malformed_box_stops_before_spark_starts():
     with pytest.raises(SystemExit):
         cli.main(["publish", "--tables", "in", "--output", "out", "--box", "1,2,3"])
+
+
+def test_an_old_folder_tree_is_upgraded(spark, tmp_path):
+    partition = tmp_path / "old/weather/model=Alpha/date=2026-03-01/hour=6/h3_res=5"
+    partition.mkdir(parents=True)
+    old_rows = {"h3_index": ["85283473fffffff"], "temperature_2m_c": np.float32([1.26]), "area_km2": np.float32([265])}
+    pq.write_table(pa.table(old_rows), partition / "data.parquet")
+    cli.main(["upgrade", "--tables", "unused", "--legacy-root", str(tmp_path / "old"), "--output", str(tmp_path)])
+    (row,) = Archive(spark, str(tmp_path)).read().collect()
+    assert (row.run_hour, row.h3_index, row.temperature_2m_c) == (6, 0x85283473FFFFFFF, pytest.approx(1.3))
+
+
+def test_a_query_is_written_to_a_new_folder(spark, small_data_dir, tmp_path):
+    cli.main(["query", "daily_mean", "--tables", small_data_dir, "--output", str(tmp_path / "means")])
+    assert_same_rows(pq.read_table(tmp_path / "means"), stated("daily_mean", small_data_dir))

@@ -11,6 +11,7 @@ import pytest
 from ridgecast.box import Box
 from ridgecast.operators import catalog, runs
 from ridgecast.plans import ingest, monitoring, publish, terrain
+from ridgecast.plans.request import Request, job_targets
 from ridgecast.queries import AS_OF
 from ridgecast.queries import monitoring as monitoring_queries
 from ridgecast.queries.terrain import terrain_join
@@ -38,7 +39,7 @@ def small_world(spark, **rows):
 def test_publishing_refuses_bad_files_and_omits_what_a_model_lacks(spark, tmp_path):
     keys = ["ALPH/b_2026040106.nc", "BETA/2026040106.nc", "ALPH/a_2026040106.nc", "ALPH/latest.nc", "X/2026040106.nc"]
     tables = small_world(spark, source_chunks=[chunk(key) for key in keys])
-    archive, request = Archive(spark, str(tmp_path)), publish.Request((2,))
+    archive, request = Archive(spark, str(tmp_path)), Request((2,))
     refused = publish.publish_files(tables, archive, request).skipped
     assert dict(refused.collect()) == dict(zip(keys[2:], ("superseded", "bad_time", "unknown_model")))
     widths = {name.rpartition("/")[0]: len(pq.read_schema(tmp_path / name)) for name in data_files(tmp_path)}
@@ -62,7 +63,7 @@ def test_impossible_requests_are_refused(spark, tmp_path):
         publish.publish_files(tables, archive, source_file="ALPH/2026040100.nc")
     for fields in ({"resolutions": ()}, {"resolutions": (11,)}, {"terrain_source": "guess"}):
         with pytest.raises(ValueError):
-            publish.Request(**fields)
+            Request(**fields)
 
 
 def test_no_older_file_stands_in_for_an_unusable_latest(spark, tmp_path):
@@ -70,7 +71,7 @@ def test_no_older_file_stands_in_for_an_unusable_latest(spark, tmp_path):
     listing = [{"object_key": key, "modified": at_hour(hour)} for hour, key in enumerate(keys)]
     chunks = [chunk(keys[0]), chunk(keys[1]), chunk(keys[2], values=[1]), chunk(keys[2], "apcp")]
     tables = small_world(spark, source_listing=listing, source_chunks=chunks)
-    archive, skipped = publish.publish_latest(tables, Archive(spark, str(tmp_path)), publish.Request((2,)))
+    archive, skipped = publish.publish_latest(tables, Archive(spark, str(tmp_path)), Request((2,)))
     assert {row.model: row.reason for row in skipped.collect()} == {"Alpha": "bad_time", "Beta": "no_usable_chunk"}
     assert archive.read().isEmpty()
 
@@ -85,7 +86,7 @@ def test_a_request_picks_its_box_and_terrain_source(spark, source, known, elev):
         cell_terrain=[{"h3_index": CELL, "h3_res": 2, "elev": 50}] * known,
         dem_tiles=[dict(tile_id=1, min_lat=0, max_lat=0.5, min_lon=0, max_lon=0.5, ny=2, nx=2, posts=[700] * 4)],
     )
-    (target,) = publish.job_targets(tables, publish.Request((2,), Box(0, 0.2, 0, 0.2), source)).collect()
+    (target,) = job_targets(tables, Request((2,), Box(0, 0.2, 0, 0.2), source)).collect()
     assert (target.h3_index, target.elev, target.z_ref) == (CELL, elev, elev)
 
 
@@ -108,6 +109,7 @@ def test_landing_merges_overlaps_and_replaces_a_run(spark, tmp_path):
 
     again = ingest.land_files(small_world(spark, source_chunks=[chunk(key, lat0=50)]), str(tmp_path))
     assert {row.lat for row in again.grid.read().collect()} == {50, 50.25}
+    assert_same_rows(Tables(spark, forecast_grid=again.grid.path)["forecast_grid"], again.grid.read())
 
 
 def test_backfilled_runs_are_no_longer_gaps(spark, small_data_dir, tmp_path):

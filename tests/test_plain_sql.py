@@ -1,7 +1,5 @@
 """Every query that has a plain SQL statement must return exactly its rows."""
 
-import importlib
-import pkgutil
 from pathlib import Path
 
 import pytest
@@ -12,11 +10,8 @@ from tests.support import assert_same_rows, stated
 
 
 def stated_queries():
-    for topic in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
-        module = importlib.import_module(topic.name)
-        for script in sorted(Path(module.__file__).parent.glob("*.sql")):
-            if hasattr(module, script.stem):
-                yield getattr(module, script.stem)
+    scripts = {script.stem for script in Path(queries.__file__).parent.glob("*/*.sql")}
+    return [query for name, query in queries.by_name().items() if name in scripts]
 
 
 @pytest.fixture(scope="module")
@@ -24,7 +19,7 @@ def rough_dir(spark, data_dir, tmp_path_factory):
     return write_rough_tables(data_dir, tmp_path_factory.mktemp("rough"))
 
 
-@pytest.mark.parametrize("query", list(stated_queries()))
+@pytest.mark.parametrize("query", stated_queries())
 def test_query_matches_its_sql(spark, rough_dir, query):
     expected = stated(query.__name__, rough_dir)
     assert len(expected) > 0

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ridgecast import session
 from ridgecast.operators import grid, patches, skew
 from ridgecast.operators.downscale import downscale, to_published
-from ridgecast.plans.publish import job_targets
+from ridgecast.plans.request import job_targets
 from ridgecast.queries import (
     analytics,
     cells,

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from ridgecast.plans.publish import Request
+from ridgecast.plans.request import Request
 from ridgecast.queries import streams
 from ridgecast.sources.archive import Archive
 from ridgecast.sources.tables import SCHEMAS, Tables
