@@ -8,7 +8,6 @@ from ridgecast.functions import derive, named, object_keys
 from ridgecast.functions.numeric import nan_to_null, number
 from ridgecast.operators.grid import is_skipped
 from ridgecast.schema import LAST_STEP, NODES_AROUND_GLOBE, NODES_PER_DEGREE, RUN, RUN_STEP, VARIABLE_LEVELS
-from ridgecast.session import task_count
 
 CHUNK_KEY = ("object_key", "var_name", "level_hpa", "step", "lat0", "lon0")
 IS_SOUND = "(size(node_values) <=> bigint(ny) * nx)"
@@ -79,7 +78,7 @@ def unpack(chunks: DataFrame) -> DataFrame:
     """
     slab = ("object_key", "var_name", "level_hpa", "step")
     sound = chunks.where(IS_SOUND).distinct()
-    sound = derive(sound, var_name="lower(var_name)", step="coalesce(step, 0)").repartition(task_count(chunks), *slab)
+    sound = derive(sound, var_name="lower(var_name)", step="coalesce(step, 0)").repartition(*slab)
     entries = _with_nodes(sound.selectExpr("*", "posexplode(node_values) AS (entry, node_value)"))
     nodes = entries.groupBy(*slab, "iy", "ix")
     return nodes.agg(*named(**_COORDINATES, node_value=f"max({nan_to_null('node_value')})"))

@@ -10,8 +10,9 @@ from ridgecast.functions import derive, named, over
 from ridgecast.functions.times import run_time
 from ridgecast.operators.ordered import top_rows
 from ridgecast.operators.published import newest_rows, without_nan
+from ridgecast.operators.skew import join_lookup, lookup_table
 from ridgecast.operators.spatial import BOX, nearest_cells, points_in_boxes
-from ridgecast.schema import DEFAULT_RESOLUTION, PUBLISHED_RUN
+from ridgecast.schema import DEFAULT_RESOLUTION, PUBLISHED_RUN, RUN
 
 EVERYDAY_MEASURES = ("temperature_2m_c", "wind_speed_10m_ms", "precipitation_mm_6hr", "pressure_msl_hpa")
 SEVERE_SHEAR_MS = 20
@@ -29,9 +30,12 @@ def shear_above(rows: DataFrame, limit: int) -> DataFrame:
 
 
 def cells_in_boxes(regions: DataFrame, cells: DataFrame, res: int = DEFAULT_RESOLUTION) -> DataFrame:
-    """The cells of one resolution whose centre lies in each region's box, whatever the region lists."""
+    """The cells of one resolution whose centre lies in each region's box, whatever the region lists.
+
+    They are measured first, so that a few boxes never cause the whole archive to be shuffled.
+    """
     centres = cells.where(f"h3_res = {res}").select("h3_index", "lat", "lon")
-    return points_in_boxes(centres, regions.select("region_id", *BOX))
+    return lookup_table(points_in_boxes(centres, regions.select("region_id", *BOX)))
 
 
 def partition_slice(
@@ -78,10 +82,18 @@ def region_rows(rows: DataFrame, members: DataFrame, measures: Sequence[str]) ->
     return joined.select("region_id", *PUBLISHED_RUN, *_CELL_TIME, "lat", "lon", *measures)
 
 
+def _latest_somewhere(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """The few runs that are a model's latest in some region, found from the key columns alone."""
+    per_cell = at_resolution(rows, []).groupBy("h3_index", "model").agg(*named(init_time=f"max({run_time()})"))
+    per_region = per_cell.join(members, "h3_index").groupBy("region_id", "model")
+    return per_region.agg(*named(init_time="max(init_time)")).select(*RUN).distinct()
+
+
 def latest_region_forecast(rows: DataFrame, members: DataFrame, count: int = 100) -> DataFrame:
     """The first rows, by time and cell, of the latest run that each model has in each region."""
     keys = ("region_id", "model")
-    candidates = derive(region_rows(rows, members, EVERYDAY_MEASURES), init_time=run_time())
+    recent = join_lookup(derive(rows, init_time=run_time()), _latest_somewhere(rows, members), RUN, "h3_index")
+    candidates = derive(region_rows(recent, members, EVERYDAY_MEASURES), init_time=run_time())
     top = top_rows(candidates, keys, "init_time DESC, valid_time, h3_index", count)
     latest = derive(top, latest=f"max(init_time) {over(keys)}").where("init_time = latest")
     return latest.select(*keys, "place", "run_date", "run_hour", *_CELL_TIME, "lat", "lon", *EVERYDAY_MEASURES)
@@ -91,6 +103,6 @@ def point_forecast(rows: DataFrame, regions: DataFrame, cells: DataFrame, radius
     """The newest values per model and time at the cell nearest to the middle of each region's box."""
     places = regions.selectExpr("region_id", "(min_lat + max_lat) / 2 AS lat", "(min_lon + max_lon) / 2 AS lon")
     nearest = nearest_cells(places, cells.where(f"h3_res = {DEFAULT_RESOLUTION}"), "region_id", radius_km)
-    series = at_resolution(rows, EVERYDAY_MEASURES).join(nearest, "h3_index")
+    series = at_resolution(rows, EVERYDAY_MEASURES).join(lookup_table(nearest), "h3_index")
     keys = ("region_id", "model", "valid_time", "h3_index", "distance_km")
     return newest_rows(series.select(*keys, *named(init_time=run_time()), *EVERYDAY_MEASURES), keys)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from ridgecast.functions import derive, named
 from ridgecast.functions.numeric import between_values, nan_to_null, number
 from ridgecast.operators.regions import raster_boxes
+from ridgecast.operators.skew import lookup_table
 from ridgecast.operators.spatial import BOX, footprints_in_boxes, points_in_boxes
 from ridgecast.session import task_count
 
@@ -26,7 +27,7 @@ def tiles_of(regions: DataFrame, tiles: DataFrame) -> DataFrame:
 def needed_tiles(regions: DataFrame, tiles: DataFrame) -> DataFrame:
     """The tiles that can contribute a point to some region's raster."""
     pairs = footprints_in_boxes(tiles.select("tile_id", *BOX), raster_boxes(regions, 2 * _SLACK))
-    return tiles.join(pairs.select("tile_id").distinct(), "tile_id", "left_semi")
+    return tiles.join(lookup_table(pairs.select("tile_id").distinct()), "tile_id", "left_semi")
 
 
 def _resample(tiles: DataFrame, per_degree: int) -> DataFrame:

@@ -96,6 +96,12 @@ def coverage(regions: DataFrame, region_cells: DataFrame) -> DataFrame:
     return derive(levels, filled="cells - matched", terrain_source=source).drop("force_raster")
 
 
+def needed_pixels(levels: DataFrame, pixels: DataFrame) -> DataFrame:
+    """The pixels of the regions that have a level on the raster. The others need not be shuffled."""
+    on_raster = levels.where("terrain_source = 'raster'").select("region_id").distinct()
+    return join_lookup(pixels, on_raster, ["region_id"], spread_by="shiftright(iy, 4), shiftright(ix, 4)")
+
+
 def with_fallback(
     region_cells: DataFrame, levels: DataFrame, dem: raster.Raster, fields: Sequence[str] = TERRAIN_FIELDS
 ) -> DataFrame:

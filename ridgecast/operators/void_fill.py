@@ -12,6 +12,7 @@ from ridgecast.functions import derive
 from ridgecast.functions.numeric import as_double
 from ridgecast.operators.patch_arrays import PatchPoints
 from ridgecast.operators.patches import Tiling
+from ridgecast.operators.skew import lookup_table
 from ridgecast.session import checkpoint, ship_package
 
 _PIXEL = ("region_id", "iy", "ix")
@@ -63,7 +64,7 @@ def fill_voids(pixels: DataFrame, rounds_per_pass: int = 32) -> DataFrame:
     beside_void = voids.selectExpr("region_id", f"stack({len(_STEPS)}, {neighbours}) AS (iy, ix)").distinct()
 
     settled = [derive(known.dropDuplicates([*_PIXEL]), fill_round="0")]
-    active = voids.unionByName(known.join(beside_void, [*_PIXEL], "left_semi"))
+    active = voids.unionByName(known.join(lookup_table(beside_void), [*_PIXEL], "left_semi"))
     for rounds_done in count(step=rounds_per_pass):
         patches = tiling.sparse(active, ["region_id"], ["elev"])
         played = checkpoint(patches.mapInArrow(partial(_fill_patches, tiling, rounds_done), _FILLED))

@@ -37,7 +37,7 @@ class RegionTerrain:
             nothing = empty_table(tables.spark, SCHEMAS["cell_terrain"])
             self.cells = checkpoint(regions.cells_with_terrain(asked, cells, nothing))
             log.warning("The cell terrain cannot be read, so rasters are used: %s", str(error).split("\n")[0])
-        self.levels = regions.coverage(asked, self.cells)
+        self.levels = checkpoint(regions.coverage(asked, self.cells))
 
 
 class StoredRasters(NamedTuple):

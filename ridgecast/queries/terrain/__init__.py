@@ -6,7 +6,7 @@ from ridgecast.operators import cell_terrain, regions
 from ridgecast.operators.raster import Raster
 from ridgecast.plans.terrain import RegionTerrain, precompute_cell_terrain
 from ridgecast.schema import FINEST_CELL_TERRAIN, TERRAIN_FIELDS
-from ridgecast.session import scratch_folder
+from ridgecast.session import checkpoint, scratch_folder
 from ridgecast.sources.tables import Tables
 
 
@@ -37,13 +37,15 @@ def terrain_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every region's cells with terrain from the precomputed table, or else from the region's raster."""
     tables = Tables(spark, data_dir)
     terrain = RegionTerrain(tables)
-    return regions.with_fallback(terrain.cells, terrain.levels, Raster(tables["dem_pixels"])).drop("lat", "lon")
+    dem = Raster(regions.needed_pixels(terrain.levels, tables["dem_pixels"]))
+    return regions.with_fallback(terrain.cells, terrain.levels, dem).drop("lat", "lon")
 
 
 def reference_elevation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's mean elevation, against which its corrections are measured."""
     tables = Tables(spark, data_dir)
-    return regions.reference_elevations(_levels(tables), tables["dem_pixels"])
+    first_levels = checkpoint(_levels(tables).where("position = 0"))
+    return regions.reference_elevations(first_levels, regions.needed_pixels(first_levels, tables["dem_pixels"]))
 
 
 def raster_sample(spark: SparkSession, data_dir: str) -> DataFrame:

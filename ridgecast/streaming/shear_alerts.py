@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridgecast.functions import named
 from ridgecast.operators import extracts
-from ridgecast.operators.skew import lookup_table
 from ridgecast.schema import PUBLISHED_RUN
 from ridgecast.sources.folders import join_path
 from ridgecast.sources.tables import Tables
@@ -43,7 +42,7 @@ class ShearAlerts:
 
     def run(self, tables: Tables, every: str | None = None) -> None:
         """Catch up with the forecasts, or keep polling them at an interval."""
-        members = lookup_table(extracts.cells_in_boxes(tables["job_regions"], tables["hex_cells"]))
+        members = extracts.cells_in_boxes(tables["job_regions"], tables["hex_cells"])
         severe = extracts.shear_above(tables.stream("published_forecast"), self._above)
         hits = extracts.region_rows(severe, members, ["wind_shear_magnitude_ms"]).select(
             *_ALERT_KEY,
