@@ -8,10 +8,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridgecast.functions import derive, named, object_keys
+from ridgecast.functions import derive, named, object_keys, over
 from ridgecast.functions.times import EPOCH, hours_between, in_lookback, plus_hours, seconds_between
 from ridgecast.operators.ordered import exact_medians, gaps_between
-from ridgecast.schema import DEFAULT_RESOLUTION, PUBLISHED_RESOLUTIONS, RUN
+from ridgecast.schema import COARSEST_ROLLUP, DEFAULT_RESOLUTION, PUBLISHED_RESOLUTIONS, RUN
 
 GAP_LOOKBACK_DAYS = 7
 HOURS_BETWEEN_RUNS = 12
@@ -84,6 +84,16 @@ def partition_sizes(listing: DataFrame) -> DataFrame:
     )
 
 
+def stale_levels(listing: DataFrame) -> DataFrame:
+    """The rolled-up partitions that were last written before the finest level of their run.
+
+    A job that stops after replacing the finest level leaves these behind, and the run still looks complete.
+    """
+    levels = data_files(listing).where(f"h3_res >= {COARSEST_ROLLUP}").groupBy(*RUN, "h3_res")
+    levels = levels.agg(*named(modified="max(modified)"))
+    return derive(levels, finest_modified=f"max_by(modified, h3_res) {over(RUN)}").where("modified < finest_modified")
+
+
 def recent_runs(listing: DataFrame, models: DataFrame, as_of: date, days: int) -> DataFrame:
     """The runs of the look-back window, each with its greatest source key."""
     recent = source_files(listing, models).where(in_lookback("init_time", as_of, days))

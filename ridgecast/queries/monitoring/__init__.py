@@ -47,6 +47,12 @@ def detect_gaps(
     return monitoring.gaps(Tables(spark, data_dir), as_of, days, model)
 
 
+def stale_rollups(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """The coarser levels that are older than their run's finest one, which the gap check cannot see."""
+    tables = monitoring.with_stores(Tables(spark, data_dir), output_root=output_root)
+    return runs.stale_levels(tables["output_listing"])
+
+
 def build_catalog(
     spark: SparkSession,
     data_dir: str,

@@ -66,6 +66,13 @@ def backfill_runs(spark: SparkSession, data_dir: str, output: str | None = None,
     return publish.backfill(Tables(spark, data_dir), _archive(spark, output), as_of).archive.read()
 
 
+def backfill_source_files(
+    spark: SparkSession, data_dir: str, output: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
+    """Publish the runs that the gap check finds straight from their source files, landed or not."""
+    return publish.backfill_files(Tables(spark, data_dir), _archive(spark, output), as_of).archive.read()
+
+
 def republish_runs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the archive, then replace the finest partition of every landed run with a recomputed one."""
     tables, archive = Tables(spark, data_dir), _stored_copy(spark, data_dir, output)

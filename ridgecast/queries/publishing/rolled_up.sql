@@ -1,5 +1,6 @@
 -- The rows of finest_level at depth 0, and every coarser level down to resolution 1.
--- Means are taken in whole numbers of each measure's last decimal place.
+-- Means are taken in whole numbers of each measure's last decimal place. Lengths are first cut to nine
+-- further places, so that an exact half is not lost to floating-point noise.
 WITH RECURSIVE levels AS (
     SELECT 0 AS depth, 1::BIGINT AS children, region_id, model, run_date, run_hour, h3_res, h3_index, valid_time,
            temperature_2m_c, temperature_850hpa_c, temp_diff_850hpa_2m_c,
@@ -13,11 +14,12 @@ WITH RECURSIVE levels AS (
     UNION ALL
     SELECT depth + 1, children, region_id, model, run_date, run_hour, h3_res - 1, parent, valid_time,
            round(t2) / 10, round(t) / 10, round(stability) / 10,
-           round(sqrt(u10 * u10 + v10 * v10)) / 10, round((degrees(atan2(u10, v10)) + 180) % 360),
-           round(sqrt(u * u + v * v)) / 10, round((degrees(atan2(u, v)) + 180) % 360),
-           round(sqrt((u - u10) ** 2 + (v - v10) ** 2)) / 10, round((degrees(atan2(u - u10, v - v10)) + 180) % 360),
+           round(round(sqrt(u10 * u10 + v10 * v10), 9)) / 10, round((degrees(atan2(u10, v10)) + 180) % 360),
+           round(round(sqrt(u * u + v * v), 9)) / 10, round((degrees(atan2(u, v)) + 180) % 360),
+           round(round(sqrt((u - u10) ** 2 + (v - v10) ** 2), 9)) / 10,
+           round((degrees(atan2(u - u10, v - v10)) + 180) % 360),
            round(u10) / 10, round(v10) / 10, round(u) / 10, round(v) / 10,
-           round(q) / 1000, round(sqrt(qu * qu + qv * qv)) / 10000, round(qu) / 10000, round(qv) / 10000,
+           round(q) / 1000, round(round(sqrt(qu * qu + qv * qv), 9)) / 10000, round(qu) / 10000, round(qv) / 10000,
            round(msl) / 10, round(rain) / 100, round(w) / 1000, round(z) / 10, round(anomaly) / 10
     FROM (
         SELECT depth, region_id, model, run_date, run_hour, h3_res, parent, valid_time, count(*) AS children,

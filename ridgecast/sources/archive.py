@@ -97,8 +97,8 @@ class Archive:
         return self._load("parquet", LEGACY_FILE).select(*column_names("legacy_forecast"))
 
     def files(self) -> DataFrame:
-        """One row per data file that has rows: its partition, ``file_path`` and what its footer says."""
-        return with_footers(self._scan().select(*PARTITION, "file_path").distinct())
+        """One row per data file: its partition, ``file_path`` and what its footer says."""
+        return with_footers(self._load("binaryFile", BINARY_FILES).select(*PARTITION, "file_path"))
 
     def describe(self) -> DataFrame:
         """One row per partition, from the stored files: its folder, extent and compressed size."""

@@ -7,6 +7,7 @@ pass fetches the byte ranges of the pieces that remain.
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import AbstractContextManager, nullcontext
 from functools import partial
 from itertools import accumulate, groupby, product
 from typing import BinaryIO, NamedTuple
@@ -38,7 +39,16 @@ _VALUES_PER_BATCH = 2_000_000
 _HORIZONTALS = (("latitude", "longitude"), ("lat", "lon"))
 _TIMES, _LEVELS = ("time", "valid_time", "step"), ("level", "pressure_level", "isobaricInhPa")
 
-Reader = Callable[[BinaryIO, Iterable[dict]], Iterator[dict]]
+Variables = Mapping[str, netcdf.Variable]
+
+
+class _Format(NamedTuple):
+    """How to open one kind of file, list its pieces with the ``piece_columns``, and read some of them."""
+
+    open: Callable[[BinaryIO], AbstractContextManager]
+    pieces: Callable[..., Iterator[dict]]
+    piece_columns: str
+    read: Callable[..., Iterator[dict]]
 
 
 class Decoded(NamedTuple):
@@ -48,7 +58,7 @@ class Decoded(NamedTuple):
     unreadable: DataFrame
 
 
-def _lattices(variables: Mapping[str, netcdf.Variable]) -> dict[tuple[str, str], dict]:
+def _lattices(variables: Variables) -> dict[tuple[str, str], dict]:
     """The first node and the spacing of each pair of horizontal axes that a file has."""
     lattices = {}
     for horizontal in (pair for pair in _HORIZONTALS if all(axis in variables for axis in pair)):
@@ -60,9 +70,8 @@ def _lattices(variables: Mapping[str, netcdf.Variable]) -> dict[tuple[str, str],
     return lattices
 
 
-def _slabs(stream: BinaryIO) -> Iterator[dict]:
+def _slabs(variables: Variables) -> Iterator[dict]:
     """One piece per variable, level and step. Variables with other axes are passed over."""
-    variables = netcdf.open_variables(stream)
     lattices = _lattices(variables)
     levels = {axis: variables[axis][()].tolist() for axis in _LEVELS if axis in variables}
     for name, variable in variables.items():
@@ -75,8 +84,7 @@ def _slabs(stream: BinaryIO) -> Iterator[dict]:
                 yield slab
 
 
-def _chunks(stream: BinaryIO, slabs: Iterable[dict]) -> Iterator[dict]:
-    variables = netcdf.open_variables(stream)
+def _chunks(variables: Variables, slabs: Iterable[dict]) -> Iterator[dict]:
     lattices = _lattices(variables)
     for slab in slabs:
         variable = variables[slab["var_name"]]
@@ -86,16 +94,14 @@ def _chunks(stream: BinaryIO, slabs: Iterable[dict]) -> Iterator[dict]:
             yield slab | lattice | {"lat0": lat0, "ny": len(band), "node_values": band.ravel()}
 
 
-def _windows(stream: BinaryIO) -> Iterator[dict]:
+def _windows(image: GeoTiff) -> Iterator[dict]:
     """Windows that share their edge posts, so that no ground lies between two of them."""
-    image = GeoTiff(stream)
     for top, left in product(range(0, image.height - 1, POSTS_PER_TILE), range(0, image.width - 1, POSTS_PER_TILE)):
         ny, nx = min(POSTS_PER_TILE + 1, image.height - top), min(POSTS_PER_TILE + 1, image.width - left)
         yield {"first_row": top, "first_column": left, "ny": ny, "nx": nx}
 
 
-def _tiles(stream: BinaryIO, windows: Iterable[dict]) -> Iterator[dict]:
-    image = GeoTiff(stream)
+def _tiles(image: GeoTiff, windows: Iterable[dict]) -> Iterator[dict]:
     for window in windows:
         top, left, ny, nx = (window[name] for name in ("first_row", "first_column", "ny", "nx"))
         yield window | {
@@ -112,12 +118,12 @@ def _open(uri: str) -> BinaryIO:
     return file_system.open_input_file(path)
 
 
-def _list_pieces(pieces_of: Callable[[BinaryIO], Iterator[dict]], files: Iterable[dict]) -> Iterator[dict]:
+def _list_pieces(kind: _Format, files: Iterable[dict]) -> Iterator[dict]:
     """Each file's pieces, in bundles that are worth opening the file for."""
     for file in files:
         try:
-            with _open(file["file_path"]) as stream:
-                pieces = list(pieces_of(stream))
+            with _open(file["file_path"]) as stream, kind.open(stream) as content:
+                pieces = list(kind.pieces(content))
         except (FileNotFoundError, LookupError, ValueError) as error:
             yield file | {"problem": f"{type(error).__name__}: {error}"}
             continue
@@ -125,10 +131,10 @@ def _list_pieces(pieces_of: Callable[[BinaryIO], Iterator[dict]], files: Iterabl
             yield file | piece | {"bundle": values_so_far // _VALUES_PER_BATCH}
 
 
-def _read_pieces(read: Reader, pieces: Iterable[dict]) -> Iterator[dict]:
+def _read_pieces(kind: _Format, pieces: Iterable[dict]) -> Iterator[dict]:
     for uri, of_one_file in groupby(pieces, lambda piece: piece["file_path"]):
-        with _open(uri) as stream:
-            yield from read(stream, of_one_file)
+        with _open(uri) as stream, kind.open(stream) as content:
+            yield from kind.read(content, of_one_file)
 
 
 def _map_rows(rows: DataFrame, expand: Callable[[Iterable[dict]], Iterator[dict]], schema: str) -> DataFrame:
@@ -149,12 +155,12 @@ def _map_rows(rows: DataFrame, expand: Callable[[Iterable[dict]], Iterator[dict]
     return rows.mapInArrow(run, schema)
 
 
-def _decode(files: DataFrame, pieces_of: Callable, piece: str, wanted: str, read: Reader, schema: str) -> Decoded:
+def _decode(files: DataFrame, kind: _Format, wanted: str, schema: str) -> Decoded:
     ship_package(files.sparkSession)
     files = files.select("object_key", "file_path").repartition(task_count(files), "file_path")
-    pieces = checkpoint(_map_rows(files, partial(_list_pieces, pieces_of), f"{_FILE}, {piece}"))
+    pieces = checkpoint(_map_rows(files, partial(_list_pieces, kind), f"{_FILE}, {kind.piece_columns}"))
     work = pieces.where(f"problem IS NULL AND ({wanted})").repartition(task_count(files), "file_path", "bundle")
-    rows = _map_rows(work.sortWithinPartitions("file_path"), partial(_read_pieces, read), schema)
+    rows = _map_rows(work.sortWithinPartitions("file_path"), partial(_read_pieces, kind), schema)
     return Decoded(rows, pieces.where("problem IS NOT NULL").select("object_key", "problem"))
 
 
@@ -163,13 +169,14 @@ def decode_forecasts(files: DataFrame, wanted: str = "true") -> Decoded:
 
     ``wanted`` is a condition on ``var_name``, ``level_hpa`` and ``step``.
     """
-    return _decode(files, _slabs, _SLAB, wanted, _chunks, SCHEMAS["source_chunks"])
+    return _decode(files, _Format(netcdf.open_variables, _slabs, _SLAB, _chunks), wanted, SCHEMAS["source_chunks"])
 
 
 def decode_elevation(files: DataFrame) -> Decoded:
     """Tiles of the files (``object_key``, ``file_path``). A key's top folder names the provider."""
     schema = f"object_key string, {_WINDOW}, {_FOOTPRINT}, posts array<float>"
-    tiles, unreadable = _decode(files, _windows, _WINDOW, "true", _tiles, schema)
+    kind = _Format(lambda stream: nullcontext(GeoTiff(stream)), _windows, _WINDOW, _tiles)
+    tiles, unreadable = _decode(files, kind, "true", schema)
     tile_id = "shiftrightunsigned(xxhash64(object_key, first_row, first_column), 1)"
     tiles = derive(tiles, tile_id=tile_id, provider="substring_index(object_key, '/', 1)")
     return Decoded(tiles.select(*column_names("dem_tiles"), "object_key"), unreadable)

@@ -6,12 +6,18 @@ are HDF5 and need the optional ``h5netcdf`` package on the executors.
 
 import math
 import os
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import BinaryIO
 
 import numpy as np
 
+try:
+    import h5netcdf
+except ImportError:
+    h5netcdf = None
+
 # The classic format's type codes.
 _TYPES = {1: "i1", 2: "S1", 3: ">i2", 4: ">i4", 5: ">f4", 6: ">f8"}
 
@@ -80,19 +86,20 @@ def _classic_variables(stream: BinaryIO, offset_type: str) -> dict[str, Variable
     return variables
 
 
-def open_variables(stream: BinaryIO) -> Mapping[str, Variable]:
+@contextmanager
+def open_variables(stream: BinaryIO) -> Iterator[Mapping[str, Variable]]:
     """A file's variables by name, without reading their values."""
     magic = stream.read(4)
     if magic in (b"CDF\x01", b"CDF\x02"):
-        return _classic_variables(stream, ">u4" if magic[3] == 1 else ">u8")
-    if magic != b"\x89HDF":
+        yield _classic_variables(stream, ">u4" if magic[3] == 1 else ">u8")
+    elif magic != b"\x89HDF":
         raise ValueError("This is not a NetCDF file.")
-    try:
-        import h5netcdf
-    except ImportError as error:
-        raise ImportError("Reading NetCDF-4 needs the h5netcdf package on every executor.") from error
-    stream.seek(0)
-    return h5netcdf.File(stream, "r").variables
+    elif h5netcdf is None:
+        raise ImportError("Reading NetCDF-4 needs the h5netcdf package on every executor.")
+    else:
+        stream.seek(0)
+        with h5netcdf.File(stream, "r") as file:
+            yield file.variables
 
 
 def unpacked(variable: Variable, leading: tuple[int, ...]) -> np.ndarray:

@@ -75,6 +75,16 @@ def test_awkward_names_and_stray_files_do_not_disturb_reading(spark, tmp_path):
     assert archive.read(archive.read().select("model", "run_date", "run_hour")).count() == len(models)
 
 
+@pytest.mark.parametrize("folder", ["hour=0/h3_res=unknown", "hour=0/backup", "old"])
+def test_folders_that_are_no_partitions_are_passed_over(spark, tmp_path, folder):
+    archive = Archive(spark, str(tmp_path))
+    archive.replace(forecast(spark, {"temperature_2m_c": 1}))
+    stray = tmp_path / "weather/model=Alpha/date=2026-04-01" / folder
+    stray.mkdir()
+    (stray / "data.parquet").write_text("not data")
+    assert temperatures(archive) == {5: 1}
+
+
 def test_a_slice_opens_no_file_of_another_partition(spark, tmp_path):
     archive = Archive(spark, str(tmp_path))
     others = [{"model": "Beta"}, {"h3_res": 4}, {"run_date": date(2026, 3, 31)}, {"run_hour": 12}]

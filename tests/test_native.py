@@ -29,18 +29,19 @@ VARIABLES = {
 @pytest.mark.parametrize("version", [1, 2])
 @pytest.mark.parametrize("unlimited", [None, "time"])
 def test_netcdf_variables_read_back(version, unlimited):
-    variables = open_variables(BytesIO(netcdf(VARIABLES, version, unlimited)))
-    for name, (axes, values, _) in VARIABLES.items():
-        assert variables[name].dimensions == axes
-        np.testing.assert_array_equal(variables[name][()], values)
-    np.testing.assert_array_equal(unpacked(variables["T2"], (0,))[0], [200, np.nan, 201])
+    with open_variables(BytesIO(netcdf(VARIABLES, version, unlimited))) as variables:
+        for name, (axes, values, _) in VARIABLES.items():
+            assert variables[name].dimensions == axes
+            np.testing.assert_array_equal(variables[name][()], values)
+        np.testing.assert_array_equal(unpacked(variables["T2"], (0,))[0], [200, np.nan, 201])
 
 
 def test_the_example_in_the_netcdf_specification():
     header = "43444601 00000000 0000000a 00000001 00000003 64696d00 00000005 00000000 00000000 0000000b 00000001"
     variable = "00000002 76780000 00000001 00000000 00000000 00000000 00000003 0000000c 00000050"
     content = bytes.fromhex(f"{header} {variable} 0003 0001 0004 0001 0005 8001")
-    assert open_variables(BytesIO(content))["vx"][()].tolist() == [3, 1, 4, 1, 5]
+    with open_variables(BytesIO(content)) as variables:
+        assert variables["vx"][()].tolist() == [3, 1, 4, 1, 5]
 
 
 @pytest.mark.parametrize("order", "<>")

@@ -1,5 +1,6 @@
 """Every query that has a plain SQL statement must return exactly its rows."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -15,12 +16,20 @@ def stated_queries():
 
 
 @pytest.fixture(scope="module")
-def rough_dir(spark, data_dir, tmp_path_factory):
-    return write_rough_tables(data_dir, tmp_path_factory.mktemp("rough"))
+def outcomes(request, spark, data_dir, tmp_path_factory):
+    """Both results of each selected query. They run side by side, as one alone leaves most cores idle."""
+    folder = write_rough_tables(data_dir, tmp_path_factory.mktemp("rough"))
+    selected = [item.callspec.params["query"] for item in request.session.items if item.module is request.module]
+
+    def both(query):
+        return query(spark, folder).toArrow(), stated(query.__name__, folder)
+
+    with ThreadPoolExecutor(4) as pool:
+        yield {query: pool.submit(both, query) for query in selected}
 
 
 @pytest.mark.parametrize("query", stated_queries())
-def test_query_matches_its_sql(spark, rough_dir, query):
-    expected = stated(query.__name__, rough_dir)
+def test_query_matches_its_sql(outcomes, query):
+    actual, expected = outcomes[query].result()
     assert len(expected) > 0
-    assert_same_rows(query(spark, rough_dir), expected)
+    assert_same_rows(actual, expected)
