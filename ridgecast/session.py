@@ -33,6 +33,7 @@ _SETTINGS = {
 
 # On one machine a single JVM does all the work, so it is tuned for throughput.
 _LOCAL_SETTINGS = {"spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages"}
+
 _PACKAGE = Path(__file__).parent
 _shipped_to: WeakSet[SparkContext] = WeakSet()
 _shipping = threading.Lock()

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridgecast import session
-from ridgecast.operators import grid, patches, skew
+from ridgecast.operators import grid, patches, published, regrid, rollup, skew
 from ridgecast.operators.downscale import downscale, to_published
+from ridgecast.operators.raster import Raster
 from ridgecast.plans.request import job_targets
 from ridgecast.queries import (
     analytics,
@@ -67,9 +68,19 @@ def test_filters_and_column_choices_reach_the_scan(spark, small_data_dir):
     assert "wind" not in plan_of(analytics.daily_mean(spark, small_data_dir))
 
 
-def test_the_widest_plan_stays_small_enough_for_the_jit(spark, small_data_dir):
-    tables = Tables(spark, small_data_dir)
-    rows = to_published(downscale(grid.without_nan(tables["forecast_grid"]), job_targets(tables)))
+WIDE_PLANS = {
+    "publish": lambda tables: to_published(downscale(grid.without_nan(tables["forecast_grid"]), job_targets(tables))),
+    "rollup": lambda tables: rollup.to_parents(tables["published_forecast"]),
+    "upgrade": lambda tables: published.upgrade_legacy(tables["legacy_forecast"]),
+    "terrain": lambda tables: Raster(tables["dem_pixels"]).terrain(),
+    "sample": lambda tables: Raster(tables["dem_pixels"]).sample(tables["hex_cells"].withColumn("region_id", F.lit(1))),
+    "gaussian": lambda tables: regrid.gaussian(tables["forecast_grid"], tables["hex_cells"], "t2"),
+}
+
+
+@pytest.mark.parametrize("name", WIDE_PLANS)
+def test_wide_plans_stay_small_enough_for_the_jit(spark, small_data_dir, name):
+    rows = WIDE_PLANS[name](Tables(spark, small_data_dir))
     rows.collect()
     sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", plan_of(rows, "codegen"))]
     assert 1000 < max(sizes) < JIT_LIMIT_BYTES
