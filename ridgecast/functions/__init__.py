@@ -44,7 +44,7 @@ def fence(rows: DataFrame, column: str) -> DataFrame:
     Unpivoting one column into itself has two effects. A later filter on that column is not pushed
     back into its formula, where the formula would be evaluated once per mention. And the generated
     code starts a new method, which matters because the JVM interprets methods over 8000 bytes, some
-    fifty times slower.
+    twenty times slower.
     """
     others = [name for name in rows.columns if name != column]
     return rows.unpivot(others, column, "fenced_column", column).select(*rows.columns)

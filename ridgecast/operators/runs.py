@@ -15,6 +15,7 @@ from ridgecast.schema import COARSEST_ROLLUP, DEFAULT_RESOLUTION, PUBLISHED_RESO
 
 GAP_LOOKBACK_DAYS = 7
 HOURS_BETWEEN_RUNS = 12
+SCHEDULED_HOURS = tuple(range(0, 24, HOURS_BETWEEN_RUNS))
 _EXPECTED = f"array{PUBLISHED_RESOLUTIONS}"
 
 
@@ -122,7 +123,7 @@ def find_gaps(
 
 def outages(listing: DataFrame, models: DataFrame) -> DataFrame:
     """Stretches of twice-daily runs that a model never issued, between two that it did."""
-    scheduled = source_files(listing, models).where(f"hour(init_time) % {HOURS_BETWEEN_RUNS} = 0")
+    scheduled = source_files(listing, models).where(f"hour(init_time) IN {SCHEDULED_HOURS}")
     slots = derive(scheduled, slot=f"{hours_between(EPOCH, 'init_time')} div {HOURS_BETWEEN_RUNS}")
     ends = {f"{end}_missing": plus_hours(EPOCH, f"{end} * {HOURS_BETWEEN_RUNS}") for end in ("first", "last")}
     return gaps_between(slots, ["model"], "slot").select("model", *named(**ends, missed_runs="last - first + 1"))

@@ -10,7 +10,7 @@ from ridgecast.functions import derive, named, over
 from ridgecast.operators import rollup
 from ridgecast.operators.published import Layouts
 from ridgecast.schema import COARSEST_ROLLUP, PARTITION, PUBLISHED_RUN
-from ridgecast.session import side_jobs
+from ridgecast.session import checkpoint, side_jobs
 from ridgecast.sources.archive import Archive
 from ridgecast.sources.folders import is_folder, join_path
 from ridgecast.sources.reports import write_report
@@ -66,8 +66,9 @@ def advance(archive: Archive, levels: int | None = None) -> None:
     A stored level counts as finished only if a receipt ties its present files to the present files
     of the run's finest level. So one left from an earlier version of the run is always redone.
     """
-    start_rows = archive.read(_resume_points(archive))
-    stored = [level.select(*PARTITION) for level in store_cascade(start_rows, archive, levels=levels)]
+    points = checkpoint(_resume_points(archive))
+    new_levels = store_cascade(archive.read(points), archive, archive.layouts(points), levels)
+    stored = [level.select(*PARTITION) for level in new_levels]
     if stored:
         receipts = _stamps(archive).join(reduce(DataFrame.union, stored).distinct(), [*PARTITION], "left_semi")
         receipts.write.parquet(join_path(archive.root, _RECEIPTS), mode="append")

@@ -96,9 +96,9 @@ class Archive:
         """A dataset that was written in the old schema, with cell ids as text and with geometry."""
         return self._load("parquet", LEGACY_FILE).select(*column_names("legacy_forecast"))
 
-    def files(self) -> DataFrame:
+    def files(self, partitions: DataFrame | None = None) -> DataFrame:
         """One row per data file: its partition, ``file_path`` and what its footer says."""
-        return with_footers(self._load("binaryFile", BINARY_FILES).select(*PARTITION, "file_path"))
+        return with_footers(self._load("binaryFile", BINARY_FILES, partitions).select(*PARTITION, "file_path"))
 
     def describe(self) -> DataFrame:
         """One row per partition, from the stored files: its folder, extent and compressed size."""
@@ -112,11 +112,18 @@ class Archive:
         sizes = self.files().groupBy(*PARTITION)
         return extent.join(sizes.agg(*named(files="count(*)", compressed_bytes=f"sum({file_bytes})")), [*PARTITION])
 
+    def _measure_names(self, partitions: DataFrame | None = None) -> DataFrame:
+        columns = self.files(partitions).selectExpr("model", "explode(column_names) AS name")
+        names = f"array_intersect(array{tuple(MEASURES)}, collect_set(name))"
+        return columns.groupBy("model").agg(*named(names=names))
+
     def stored_measures(self) -> DataFrame:
         """For each model, how many different measures its files hold."""
-        columns = self.files().selectExpr("model", "explode(column_names) AS name")
-        count = f"int(count(DISTINCT name) FILTER (WHERE name IN {tuple(MEASURES)}))"
-        return columns.groupBy("model").agg(*named(stored_measures=count))
+        return self._measure_names().selectExpr("model", "size(names) AS stored_measures")
+
+    def layouts(self, partitions: DataFrame | None = None) -> dict[str, tuple[str, ...]]:
+        """The measures in each model's files, as ``replace`` takes them. One row per model is collected."""
+        return {model: tuple(names) for model, names in self._measure_names(partitions).collect()}
 
     def fingerprints(self) -> DataFrame:
         """For each partition, a number that changes whenever its files do. No file is opened."""

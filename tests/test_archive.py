@@ -128,6 +128,13 @@ def test_a_resumed_rollup_keeps_finished_levels_and_redoes_stale_ones(spark, tmp
     assert temperatures(archive) == {3: 9, 2: 9, 1: 9, 0: 0}
 
 
+def test_a_resumed_rollup_stores_the_measures_that_the_finest_files_have(spark, tmp_path):
+    archive = Archive(spark, str(tmp_path))
+    archive.replace(forecast(spark, {"h3_res": 2}), {"Alpha": ("pressure_msl_hpa",)})
+    rollup_job.advance(archive)
+    assert [pq.read_schema(tmp_path / name).names[2:] for name in data_files(tmp_path)] == [["pressure_msl_hpa"]] * 2
+
+
 def test_a_rollup_reports_its_rows_per_level(spark, tmp_path):
     rows = forecast(spark, {"h3_res": 3}, {"h3_res": 2}, {"h3_res": 2, "run_hour": 6}, {"h3_res": 1, "run_hour": 12})
     assert dict(rollup_job.roll_up(rows, Archive(spark, str(tmp_path))).collect()) == {2: 1, 1: 2}

@@ -90,6 +90,27 @@ def test_a_request_picks_its_box_and_terrain_source(spark, source, known, elev):
     assert (target.h3_index, target.elev, target.z_ref) == (CELL, elev, elev)
 
 
+def test_each_region_is_a_job_of_its_own(spark, tmp_path):
+    boxes = {1: (0, 0.2), 2: (0, 0.05), 3: (0.2, 0), 4: (50, 51)}
+    corners = [{"lat": lat, "lon": lon, "t2": 10} for lat in (0, 0.25) for lon in (0, 0.25)]
+    tables = small_world(
+        spark,
+        job_regions=[
+            dict(region_id=number, min_lat=south, max_lat=north, min_lon=0, max_lon=1, resolutions=[2])
+            for number, (south, north) in boxes.items()
+        ],
+        hex_cells=[{"h3_index": cell(8, 0, digit), "h3_res": 2, "lat": digit / 10, "lon": 0.1} for digit in (0, 1)],
+        cell_terrain=[{"h3_index": CELL, "h3_res": 2, "elev": 2000}],
+        forecast_grid=corners,
+        dem_pixels=[],
+    )
+    for _ in range(2):
+        archive, skipped = publish.publish_regions(tables, str(tmp_path))
+    assert dict(skipped.collect()) == {3: "reversed_box", 4: "no_cells"}
+    found = {key: row.temperature_2m_c for key, row in by_key(archive.read(), "region_id", "h3_index").items()}
+    assert found == {(1, CELL): 3.5, (1, cell(8, 0, 1)): 16.5, (1, cell(8, 0)): 10, (2, CELL): 10, (2, cell(8, 0)): 10}
+
+
 def test_landing_merges_overlaps_and_replaces_a_run(spark, tmp_path):
     key = "ALPH/2026040100.nc"
     chunks = [
