@@ -16,7 +16,7 @@ from ridgecast.schema import DEFAULT_RESOLUTION, LAST_STEP, VARIABLE_LEVELS
 from ridgecast.session import build_session
 from ridgecast.sources.archive import Archive
 from ridgecast.sources.folders import join_path
-from ridgecast.sources.tables import Tables
+from ridgecast.sources.tables import SCHEMAS, Tables
 from ridgecast.streaming.arrivals import ArrivalDetector
 from ridgecast.streaming.grid_landing import GridLanding
 from ridgecast.streaming.publisher import RunPublisher
@@ -32,9 +32,23 @@ def _integers(text: str) -> tuple[int, ...]:
     return tuple(map(int, text.split(",")))
 
 
+def _box(text: str) -> Box:
+    try:
+        return Box.parse(text)
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
+def _table(text: str) -> tuple[str, str]:
+    name, _, path = text.partition("=")
+    if name not in SCHEMAS or not path:
+        raise argparse.ArgumentTypeError(f"Expected NAME=PATH with one of the names {', '.join(SCHEMAS)}.")
+    return name, path
+
+
 _EVERY_JOB = {
     "--tables": {"required": True, "help": "folder of input tables, each named <table>.parquet"},
-    "--table": {"action": "append", "default": [], "metavar": "NAME=PATH", "help": "a table kept elsewhere"},
+    "--table": {"type": _table, "action": "append", "default": [], "help": "NAME=PATH of a table kept elsewhere"},
     "--output": {"required": True, "help": "folder or bucket that the job writes to"},
     "--prefix": {"default": "", "help": "folders between the output and the dataset"},
     "--source-root": {"help": "store of NetCDF files, in place of the source_listing and source_chunks tables"},
@@ -43,7 +57,7 @@ _EVERY_JOB = {
 }
 _REQUEST = {
     "--resolutions": {"type": _integers, "default": (DEFAULT_RESOLUTION,), "help": "for instance 5,7"},
-    "--box": {"type": Box.parse, "default": Box(), "help": "min_lat,max_lat,min_lon,max_lon"},
+    "--box": {"type": _box, "default": Box(), "help": "min_lat,max_lat,min_lon,max_lon, as in --box=-20,-10,170,180"},
     "--terrain": {"choices": TERRAIN_SOURCES, "default": "auto"},
     "--points-per-degree": {"type": int, "help": "of a terrain raster; default: by the size of the box"},
     "--last-step": {"type": int, "default": LAST_STEP},
@@ -79,14 +93,14 @@ def _with_output(tables: Tables, args: argparse.Namespace) -> Tables:
 def _publish(tables: Tables, args: argparse.Namespace) -> None:
     """Downscale and publish one source file, all of them, or by default each model's latest."""
     if args.source_file or args.all:
-        publish.publish_files(tables, _archive(tables, args), _request(args), args.source_file, args.model)
+        publish.publish_files(tables, _archive(tables, args), args.request, args.source_file, args.model)
     else:
-        publish.publish_latest(tables, _archive(tables, args), _request(args), args.model)
+        publish.publish_latest(tables, _archive(tables, args), args.request, args.model)
 
 
 def _publish_grid(tables: Tables, args: argparse.Namespace) -> None:
     """Downscale and publish every run of the landed grid."""
-    publish.publish_grid(tables["forecast_grid"], tables, _archive(tables, args), _request(args))
+    publish.publish_grid(tables["forecast_grid"], tables, _archive(tables, args), args.request)
 
 
 def _publish_regions(tables: Tables, args: argparse.Namespace) -> None:
@@ -116,7 +130,7 @@ def _gaps(tables: Tables, args: argparse.Namespace) -> int:
 def _backfill(tables: Tables, args: argparse.Namespace) -> None:
     """Publish the missing and unfinished runs, from the source store if given and else from the grid."""
     job = publish.backfill_files if args.source_root else publish.backfill
-    job(_with_output(tables, args), _archive(tables, args), args.as_of, args.days, _request(args), args.model)
+    job(_with_output(tables, args), _archive(tables, args), args.as_of, args.days, args.request, args.model)
 
 
 def _catalog(tables: Tables, args: argparse.Namespace) -> int:
@@ -156,7 +170,7 @@ def _query(tables: Tables, args: argparse.Namespace) -> None:
 def _watch(tables: Tables, args: argparse.Namespace) -> None:
     """Follow an input as a stream, carrying on from where the last start stopped."""
     if args.stream == "publish":
-        RunPublisher(tables, _archive(tables, args), _request(args)).run(args.every)
+        RunPublisher(tables, _archive(tables, args), args.request).run(args.every)
     else:
         _WATCHERS[args.stream](tables.spark, args.root).run(tables, args.every)
 
@@ -208,18 +222,22 @@ def _parser() -> argparse.ArgumentParser:
 def _tables(spark: SparkSession, args: argparse.Namespace) -> Tables:
     tables = Tables(spark, args.tables)
     if args.source_root:
-        request = _request(args) if "resolutions" in args else Request()
-        wanted = chunks.is_used(request.levels, request.last_step)
+        wanted = chunks.is_used(args.request.levels, args.request.last_step)
         tables = decode.FileStoreTables(spark, args.tables, args.source_root, args.root, wanted)
     if args.elevation_root:
         tables = tables.replacing(dem_tiles=decode.decode_elevation_files(spark, args.elevation_root, args.root))
-    return tables.replacing(**dict(entry.split("=", 1) for entry in args.table))
+    return tables.replacing(**dict(args.table))
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job and return the process's exit status."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
     args.root = join_path(args.output, args.prefix)
+    try:
+        args.request = _request(args) if "resolutions" in args else Request()
+    except ValueError as error:
+        parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ridgecast").setLevel(logging.INFO)
     return args.job(_tables(build_session(args.master), args), args) or 0

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from ridgecast.functions import derive, named, object_keys
 from ridgecast.functions.numeric import nan_to_null, number
 from ridgecast.operators.grid import is_skipped
+from ridgecast.operators.skew import join_lookup
 from ridgecast.schema import LAST_STEP, NODES_AROUND_GLOBE, NODES_PER_DEGREE, RUN, RUN_STEP, VARIABLE_LEVELS
 
 CHUNK_KEY = ("object_key", "var_name", "level_hpa", "step", "lat0", "lon0")
@@ -96,13 +97,9 @@ def is_used(levels: Mapping[str, int | None] = VARIABLE_LEVELS, last_step: int =
 def _kept_chunks(
     chunks: DataFrame, files: DataFrame, models: DataFrame, levels: Mapping[str, int | None], last_step: int
 ) -> DataFrame:
-    return (
-        derive(chunks, name="lower(var_name)")
-        .where(f"{is_used(levels, last_step)} AND {IS_SOUND}")
-        .join(files, "object_key")
-        .join(models.select("model", "skip_vars"), "model")
-        .where(f"NOT {is_skipped('name')}")
-    )
+    used = derive(chunks.where(f"{is_used(levels, last_step)} AND {IS_SOUND}"), name="lower(var_name)")
+    of_files = join_lookup(used, files.select("object_key", *RUN), ["object_key"], spread_by="step, lat0, lon0")
+    return of_files.join(models.select("model", "skip_vars"), "model").where(f"NOT {is_skipped('name')}")
 
 
 def unusable_files(files: DataFrame, chunks: DataFrame, models: DataFrame) -> DataFrame:

@@ -5,7 +5,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from ridgecast.operators import chunks
-from ridgecast.operators.skew import lookup_table
 from ridgecast.session import side_jobs
 from ridgecast.sources.folders import join_path
 from ridgecast.sources.landed import LandedGrid
@@ -28,5 +27,5 @@ def land_files(tables: Tables, output: str) -> Landing:
     with side_jobs(tables.spark) as start:
         refused = start(write_report, chunks.refused_files(arrays, models), output, "refused_files")
         broken = start(write_report, chunks.broken_chunks(arrays), output, "broken_chunks")
-        landed.replace(chunks.to_grid(arrays, lookup_table(chunks.accepted_files(arrays, models)), models))
+        landed.replace(chunks.to_grid(arrays, chunks.accepted_files(arrays, models), models))
     return Landing(landed, refused.result(), broken.result())

@@ -46,11 +46,17 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob."""
+    file_system, location = _locate(spark, pattern)
+    return [entry.getPath().toString() for entry in file_system.globStatus(location) or []]
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The last path, in name order, that matches a glob; None if nothing does."""
     file_system, location = _locate(spark, pattern)
-    matches = file_system.globStatus(location)
-    return matches[len(matches) - 1].getPath().toString() if matches else None
+    found = file_system.globStatus(location)
+    return found[len(found) - 1].getPath().toString() if found else None
 
 
 def read_file(spark: SparkSession, path: str) -> bytes:

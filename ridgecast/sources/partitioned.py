@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from ridgecast.functions import derive, text
 from ridgecast.session import empty_table, task_count
-from ridgecast.sources.folders import last_match, literal_pattern
+from ridgecast.sources.folders import literal_pattern, matches
 
 RUN_FOLDERS = {"model": "string", "date": "date", "hour": "int"}
 
@@ -56,13 +56,13 @@ def read_run_folders(
     schema = ", ".join([columns, *(f"{name} {kind}" for name, kind in folders.items())])
 
     def load(depth: int) -> DataFrame:
-        pattern = "/".join([literal_pattern(path), *levels[:depth]])
-        if last_match(spark, pattern) is None:
+        tops = [literal_pattern(top) for top in matches(spark, "/".join([literal_pattern(path), *levels[:depth]]))]
+        if not tops:
             return empty_table(spark, f"{schema}, file_path string")
         reader = spark.read.format(file_format).schema(schema)
         reader = reader.options(basePath=path, pathGlobFilter="*.parquet", ignoreInvalidPartitionPaths=True)
         # Spark stores an empty name as it does a null one.
-        stored = derive(reader.load(pattern), file_path="_metadata.file_path", model="coalesce(model, '')")
+        stored = derive(reader.load(tops), file_path="_metadata.file_path", model="coalesce(model, '')")
         return stored.where(is_wanted)
 
     try:

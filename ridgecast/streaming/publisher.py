@@ -9,6 +9,7 @@ from ridgecast.operators.skew import join_lookup, lookup_table
 from ridgecast.plans.publish import publish_chunks
 from ridgecast.plans.request import Request
 from ridgecast.schema import PUBLISHED_RUN, RUN
+from ridgecast.session import checkpoint
 from ridgecast.sources.archive import Archive
 from ridgecast.sources.folders import join_path
 from ridgecast.sources.tables import Tables
@@ -49,10 +50,10 @@ class RunPublisher:
         """Publish the files of one batch that have chunks and outdo what their run was published from."""
         ledger = self.ledger().selectExpr(*RUN, "object_key AS current_key")
         compared = listed.select(*RUN, "object_key").distinct().join(ledger, [*RUN], "left")
-        offered = lookup_table(compared.where("current_key IS NULL OR object_key > current_key"))
-        arrays = self._tables.chunks(lambda keys: keys.join(offered, "object_key", "left_semi"))
+        offered = compared.where("current_key IS NULL OR object_key > current_key")
+        arrays = self._tables.chunks(lambda keys: keys.join(lookup_table(offered), "object_key", "left_semi"))
         decoded = offered.join(arrays.select("object_key").distinct(), "object_key", "left_semi")
-        due = lookup_table(decoded.groupBy(*RUN).agg(*named(object_key="max(object_key)")))
+        due = checkpoint(decoded.groupBy(*RUN).agg(*named(object_key="max(object_key)")))
         if due.isEmpty():
             return
         published = publish_chunks(arrays, due, self._tables, self._archive, self._request)
