@@ -11,14 +11,14 @@ twice. Rather than storing them, the much smaller grid patches are stored and bl
 
 from pyspark.sql import DataFrame
 
-from ridgecast.functions import derive, fence, named
+from ridgecast.functions import derive, fence, named, over
 from ridgecast.functions.numeric import round_half_away
 from ridgecast.functions.times import valid_time
 from ridgecast.operators import corrections, regrid, units
 from ridgecast.operators.corrections import Physics
 from ridgecast.operators.derived import with_derived_measures
 from ridgecast.operators.patches import PATCH
-from ridgecast.operators.skew import lookup_table, over, salted
+from ridgecast.operators.skew import join_lookup, lookup_table
 from ridgecast.schema import MEASURES, RUN, RUN_STEP, measures_among
 from ridgecast.session import checkpoint, side_jobs
 
@@ -30,8 +30,7 @@ def _area(rows: DataFrame) -> list[str]:
 
 
 def _prepare(targets: DataFrame, physics: Physics) -> DataFrame:
-    located = regrid.locate(corrections.with_terrain_factors(targets, physics))
-    return salted(located, ", ".join(PATCH)).drop("slope")
+    return regrid.locate(corrections.with_terrain_factors(targets, physics)).drop("slope")
 
 
 def _stored_patches(grid: DataFrame) -> DataFrame:
@@ -46,25 +45,18 @@ def _interpolate(patches: DataFrame, located: DataFrame, physics: Physics) -> Da
 
 
 def _step_figures(interpolated: DataFrame, physics: Physics) -> DataFrame:
-    """Per area, run, step and salt: the run's field means and the step's lapse rate."""
+    """Per area, run and step: the run's field means and the step's lapse rate."""
     area, probed = _area(interpolated), units.probed_variables(interpolated)
     has_both = {"t", "t2"} <= set(probed)
-    summed = {name: name for name in probed} | {"diff": "t - t2" if has_both else "double(NULL)"}
-    parts = interpolated.groupBy(*area, *RUN_STEP, "salt").agg(
-        *named(z_ref="max(z_ref)"),
-        *named(**{f"sum_{name}": f"sum({value})" for name, value in summed.items()}),
-        *named(**{f"count_{name}": f"count({value})" for name, value in summed.items()}),
+    difference = "t - t2" if has_both else "double(NULL)"
+    steps = interpolated.groupBy(*area, *RUN_STEP).agg(
+        *named(z_ref="max(z_ref)", cells=f"count({difference})", mean_diff=f"avg({difference})"),
+        *named(**{f"{how}_{name}": f"{how}({name})" for name in probed for how in ("sum", "count")}),
     )
-
-    def mean(name: str, window: str) -> str:
-        return f"try_divide(sum(sum_{name}) {window}, sum(count_{name}) {window})"
-
-    run, step = over([*area, *RUN]), over([*area, *RUN_STEP])
-    figures = derive(parts, **{f"mean_{name}": mean(name, run) for name in probed})
+    run = over([*area, *RUN])
+    means = {f"mean_{name}": f"try_divide(sum(sum_{name}) {run}, sum(count_{name}) {run})" for name in probed}
     unit_gap = f"{units.converted('t', '0D')} - {units.converted('t2', '0D')}" if has_both else "0D"
-    mean_diff = f"{mean('diff', step)} + ({unit_gap})"
-    figures = derive(figures, cells=f"sum(count_diff) {step}", mean_diff_c=mean_diff)
-    return corrections.with_lapse_rate(figures, physics)
+    return corrections.with_lapse_rate(derive(derive(steps, **means), mean_diff_c=f"mean_diff + ({unit_gap})"), physics)
 
 
 def lapse_rates(grid: DataFrame, targets: DataFrame, physics: Physics = Physics()) -> DataFrame:
@@ -72,7 +64,7 @@ def lapse_rates(grid: DataFrame, targets: DataFrame, physics: Physics = Physics(
     patches, located = regrid.node_patches(grid), _prepare(targets, physics)
     figures = _step_figures(_interpolate(patches, located, physics), physics)
     columns = ("z_ref", "cells", "mean_diff_c", "lapse_rate", "is_default")
-    return figures.select(*_area(targets), *RUN_STEP, *columns).dropDuplicates([*_area(targets), *RUN_STEP])
+    return figures.select(*_area(targets), *RUN_STEP, *columns)
 
 
 def corrected(grid: DataFrame, targets: DataFrame, physics: Physics = Physics()) -> DataFrame:
@@ -86,9 +78,9 @@ def corrected(grid: DataFrame, targets: DataFrame, physics: Physics = Physics())
         patches = start(_stored_patches, grid)
         located = lookup_table(_prepare(targets, physics))
     rows = _interpolate(patches.result(), located, physics)
-    keys = [*_area(targets), *RUN_STEP, "salt"]
+    keys = [*_area(targets), *RUN_STEP]
     figures = _step_figures(rows, physics).select(*keys, "lapse_rate", *(f"mean_{name}" for name in probed))
-    return corrections.correct_measures(units.to_measures(rows.join(lookup_table(figures), keys)))
+    return corrections.correct_measures(units.to_measures(join_lookup(rows, figures, keys, spread_by=", ".join(PATCH))))
 
 
 def downscale(grid: DataFrame, targets: DataFrame, physics: Physics = Physics()) -> DataFrame:

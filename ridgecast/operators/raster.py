@@ -10,7 +10,7 @@ from ridgecast.functions import derive, fence, named
 from ridgecast.functions.angles import direction, length
 from ridgecast.functions.numeric import nan_to_null, number
 from ridgecast.operators.patches import PATCH, Tiling
-from ridgecast.operators.skew import group_figures, salted
+from ridgecast.operators.skew import figures_per_salt, salted
 from ridgecast.schema import TERRAIN_FIELDS
 from ridgecast.session import task_count
 
@@ -65,7 +65,7 @@ class Raster:
         owners = salted(derive(self.pixels, **tiling.owner("iy", "ix")), "patch_y, patch_x")
         # Patches are far smaller than the work they hold, so their size must not set the number of tasks.
         patches = patches.repartition(task_count(patches), "region_id", "salt")
-        return patches.join(group_figures(owners, ["region_id"], **_EXTENT), ["region_id", "salt"])
+        return patches.join(figures_per_salt(owners, ["region_id"], **_EXTENT), ["region_id", "salt"])
 
     def _with_fields(self, rows: DataFrame, tiling: Tiling, fields: Sequence[str]) -> DataFrame:
         """Evaluate ``fields`` for rows that hold a pixel's position and its patch."""

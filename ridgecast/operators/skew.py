@@ -31,8 +31,11 @@ def lookup_table(rows: DataFrame) -> DataFrame:
 
 
 def salted(rows: DataFrame, spread_by: str) -> DataFrame:
-    """Add a ``salt`` that splits every group into at least as many parts as the cluster has cores."""
-    parts = max(MIN_SALTS, rows.sparkSession.sparkContext.defaultParallelism)
+    """Add a ``salt`` that splits every group into at least as many parts as a shuffle has partitions.
+
+    The number must not follow the cores, which come and go, as both sides of a join have to agree on it.
+    """
+    parts = max(MIN_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     return derive(rows, salt=f"pmod(hash({spread_by}), {parts})")
 
 
@@ -51,27 +54,18 @@ def join_lookup(
     return rows.join(per_salt, [*keys, "salt"]).drop("salt")
 
 
-def group_figures(rows: DataFrame, keys: Sequence[str], **figures: tuple[str, str]) -> DataFrame:
+def figures_per_salt(rows: DataFrame, keys: Sequence[str], **figures: tuple[str, str]) -> DataFrame:
     """Figures of whole groups of salted rows, repeated for each salt that the group uses.
 
-    Each figure is ``(function, expression)`` with the function ``min``, ``max``, ``sum`` or ``avg``.
-    Joining the result back on the keys and the salt spreads a large group over many tasks, while a
-    small group is not repeated needlessly. The window only ever sees one row per salt.
+    Each figure is ``(function, expression)`` with the function ``min``, ``max`` or ``sum``. Joining the
+    result back on the keys and the salt spreads a large group over many tasks, while a small group is
+    not repeated needlessly. The window only ever sees one row per salt.
     """
-    parts, totals = {}, {}
-    for name, (function, expression) in figures.items():
-        if function == "avg":
-            parts |= {f"{name}_sum": f"sum({expression})", f"{name}_count": f"count({expression})"}
-            totals[name] = f"try_divide(sum({name}_sum) {over(keys)}, sum({name}_count) {over(keys)})"
-        else:
-            parts[f"{name}_part"] = f"{function}({expression})"
-            totals[name] = f"{function}({name}_part) {over(keys)}"
-    return rows.groupBy(*keys, "salt").agg(*named(**parts)).select(*keys, "salt", *named(**totals))
-
-
-def with_group_figures(
-    rows: DataFrame, keys: Sequence[str], spread_by: str, **figures: tuple[str, str]
-) -> DataFrame:
-    """Give every row the ``group_figures`` of its group, without gathering any group in one task."""
-    rows = salted(rows, spread_by)
-    return rows.join(lookup_table(group_figures(rows, keys, **figures)), [*keys, "salt"]).drop("salt")
+    parts = {name: f"{function}({expression})" for name, (function, expression) in figures.items()}
+    totals = {name: f"{function}({name}) {over(keys)}" for name, (function, _) in figures.items()}
+    return derive(rows.groupBy(*keys, "salt").agg(*named(**parts)), **totals)
+
+
+def with_group_figures(rows: DataFrame, keys: Sequence[str], spread_by: str, **aggregates: str) -> DataFrame:
+    """Give every row some aggregates of its group, without gathering any group in one task."""
+    return join_lookup(rows, rows.groupBy(*keys).agg(*named(**aggregates)), keys, spread_by)

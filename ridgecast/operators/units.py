@@ -59,5 +59,5 @@ def to_measures(rows: DataFrame) -> DataFrame:
 
 def convert_nodes(nodes: DataFrame) -> DataFrame:
     """Convert distinct grid rows, deciding the units run by run."""
-    means = {f"mean_{name}": ("avg", name) for name in probed_variables(nodes)}
+    means = {f"mean_{name}": f"avg({name})" for name in probed_variables(nodes)}
     return to_measures(with_group_figures(nodes, RUN, "step, lat, lon", **means) if means else nodes)

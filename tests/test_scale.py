@@ -88,7 +88,7 @@ def test_wide_plans_stay_small_enough_for_the_jit(spark, small_data_dir, name):
 
 def test_one_huge_group_is_spread_over_all_tasks(spark, without_broadcasts):
     rows = spark.range(400_000).selectExpr("id", "if(id < 10, id, 10) AS key", "sha2(string(id), 256) AS payload")
-    joined = skew.with_group_figures(rows, ["key"], "id", greatest=("max", "id"))
+    joined = skew.with_group_figures(rows, ["key"], "id", greatest="max(id)")
     per_task = joined.groupBy(F.spark_partition_id())
     tasks = per_task.agg(F.count("payload"), F.max("greatest"), F.max("payload")).collect()
     assert max(task[1] for task in tasks) < 400_000 / 3
