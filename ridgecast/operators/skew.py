@@ -1,23 +1,38 @@
 """Joins that stay balanced when one run or region holds a large share of the rows."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridgecast.functions import derive, named, over
-from ridgecast.session import checkpoint
+from ridgecast.session import checkpoint, observed
 
 BROADCAST_LIMIT_BYTES = 64 * 1024**2
 MIN_SALTS = 32
 
 
-def _measured(rows: DataFrame) -> tuple[DataFrame, bool]:
-    """Compute flat rows once, and tell whether they are small enough to broadcast."""
-    stored = checkpoint(rows)
-    texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind == "string"]
-    row_bytes = " + ".join([f"{8 * (len(rows.columns) + 1)}L", *texts])
-    return stored, stored.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= BROADCAST_LIMIT_BYTES
+class Lookup(NamedTuple):
+    """Rows that are computed once, whether they are small enough to broadcast, and other figures of them."""
+
+    rows: DataFrame
+    is_small: bool
+    figures: dict
+
+    @classmethod
+    def of(cls, rows: DataFrame, **figures: str) -> "Lookup":
+        """Compute and measure flat rows."""
+        texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind == "string"]
+        row_bytes = " + ".join([f"{8 * (len(rows.columns) + 1)}L", *texts])
+        rows, seen = observed(rows, bytes=f"coalesce(sum({row_bytes}), 0)", **figures)
+        stored, found = checkpoint(rows), seen.get
+        return cls(stored, found["bytes"] <= BROADCAST_LIMIT_BYTES, found)
+
+    @property
+    def side(self) -> DataFrame:
+        """The rows as the side of a join."""
+        return F.broadcast(self.rows) if self.is_small else self.rows
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
@@ -26,8 +41,7 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     A larger one is joined by shuffle. As both sides are then shuffled afresh, adaptive execution is
     free to split a hot key, which it cannot do against an aggregate already partitioned by that key.
     """
-    stored, is_small = _measured(rows)
-    return F.broadcast(stored) if is_small else stored
+    return Lookup.of(rows).side
 
 
 def salted(rows: DataFrame, spread_by: str) -> DataFrame:
@@ -40,17 +54,17 @@ def salted(rows: DataFrame, spread_by: str) -> DataFrame:
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+    rows: DataFrame, lookup: DataFrame | Lookup, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
     """Join rows with hot, non-null keys to a table that has each key at most once.
 
     A small ``lookup`` is broadcast. A large one is repeated for the salts that each key's rows use.
     """
-    stored, is_small = _measured(lookup)
-    if is_small:
-        return rows.join(F.broadcast(stored), [*keys], how)
+    lookup = lookup if isinstance(lookup, Lookup) else Lookup.of(lookup)
+    if lookup.is_small:
+        return rows.join(lookup.side, [*keys], how)
     rows = salted(rows, spread_by)
-    per_salt = rows.select(*keys, "salt").distinct().join(stored, [*keys], how)
+    per_salt = rows.select(*keys, "salt").distinct().join(lookup.rows, [*keys], how)
     return rows.join(per_salt, [*keys, "salt"]).drop("salt")
 
 

@@ -12,9 +12,10 @@ from pathlib import Path
 from weakref import WeakSet
 
 from pyspark import SparkContext, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
+from ridgecast.functions import named
 from ridgecast.sources.folders import create_file, qualified
 
 _SETTINGS = {
@@ -95,6 +96,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def observed(rows: DataFrame, **figures: str) -> tuple[DataFrame, Observation]:
+    """The rows, set up so that the first action on them also yields these aggregates, at no extra job."""
+    observation = Observation()
+    return rows.observe(observation, *named(**figures)), observation
+
+
 def task_count(rows: DataFrame) -> int:
     """How many tasks to use where a row's size says nothing about the work it causes."""
     spark = rows.sparkSession

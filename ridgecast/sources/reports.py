@@ -6,7 +6,8 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
-from ridgecast.sources.folders import join_path
+from ridgecast.session import observed
+from ridgecast.sources.folders import join_path, literal_pattern
 
 log = logging.getLogger(__name__)
 
@@ -14,9 +15,8 @@ log = logging.getLogger(__name__)
 def write_report(rows: DataFrame, output: str, name: str, level: int = logging.WARNING) -> DataFrame:
     """Store rows in a new folder under ``<output>/_reports/<name>``, log if there are any, return them."""
     folder = join_path(output, "_reports", name, f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}")
-    rows.write.parquet(folder)
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
-    count = stored.count()
-    if count:
+    counted, seen = observed(rows, count="count(*)")
+    counted.write.parquet(folder)
+    if count := seen.get["count"]:
         log.log(level, "%s: %d rows in %s", name.replace("_", " "), count, folder)
-    return stored
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_pattern(folder))
