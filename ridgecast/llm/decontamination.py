@@ -14,9 +14,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridgecast.functions import derive, named
+from ridgecast.functions import named
 from ridgecast.llm.arrays import bounds_of
-from ridgecast.llm.frames import TextChunks, identified, lists, map_texts, numbers, with_text_columns
+from ridgecast.llm.frames import TextChunks, identified, lists, map_texts, matching_ids, numbers, with_text_columns
 from ridgecast.llm.text import Words, folded_alphabet
 from ridgecast.operators.skew import lookup_table
 from ridgecast.session import checkpoint
@@ -97,7 +97,7 @@ def find_benchmark_items(
     promising = hits.groupBy("doc_id", "item", "needs").count().where("count >= needs")
     candidates = checkpoint(promising.select("doc_id", "item"))
 
-    suspects = documents.join(lookup_table(candidates.select("doc_id").distinct()), "doc_id", "left_semi")
+    suspects = matching_ids(documents, candidates, "left_semi")
     sought = items.join(candidates, "item", "left_semi").selectExpr(
         "item", "item_id", "needs", "size(shingles) AS n_shingles", "explode(shingles) AS hash"
     )
@@ -110,4 +110,4 @@ def find_benchmark_items(
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """The documents, with all their columns, in which ``find_benchmark_items`` finds nothing."""
     leaks = find_benchmark_items(documents := identified(documents), benchmark, width, threshold)
-    return documents.join(lookup_table(leaks.select("doc_id").distinct()), "doc_id", "left_anti")
+    return matching_ids(documents, leaks, "left_anti")

@@ -40,6 +40,12 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def matching_ids(documents: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """The documents, unchanged, whose id is (``left_semi``) or is not (``left_anti``) among ``ids``."""
+    name = unused_name(documents, "listed_id")
+    return documents.join(lookup_table(ids.selectExpr(f"doc_id AS {name}").distinct()), F.expr(f"doc_id = {name}"), how)
+
+
 def identified(documents: DataFrame) -> DataFrame:
     """One row per non-null ``doc_id``. Of rows that share an id, the least as JSON stays.
 
@@ -49,10 +55,9 @@ def identified(documents: DataFrame) -> DataFrame:
     repeated = documents.groupBy("doc_id").count().where("count > 1").select("doc_id")
     if repeated.isEmpty():
         return documents
-    repeated = lookup_table(repeated)
-    copies = documents.join(repeated, "doc_id", "left_semi").select("doc_id", F.struct("*").alias("row"))
+    copies = matching_ids(documents, repeated, "left_semi").select("doc_id", F.struct("*").alias("row"))
     chosen = copies.groupBy("doc_id").agg(F.min_by("row", F.to_json("row")).alias("row")).select("row.*")
-    return documents.join(repeated, "doc_id", "left_anti").union(chosen)
+    return matching_ids(documents, repeated, "left_anti").union(chosen)
 
 
 def in_fold(folds: int, remainder: int) -> Column:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ridgecast.functions import derive, named, over
 from ridgecast.llm.arrays import mix, reduce_runs
 from ridgecast.llm.components import connect
-from ridgecast.llm.frames import TextChunks, identified, lists, map_texts, most_frequent, numbers, stored
+from ridgecast.llm.frames import TextChunks, identified, lists, map_texts, matching_ids, most_frequent, numbers, stored
 from ridgecast.llm.parcels import pooled
 from ridgecast.llm.parity_sketch import Similarity, merge_linked, pigeonholes, sketch
 from ridgecast.operators.skew import join_lookup, lookup_table
@@ -179,7 +179,7 @@ def near_duplicate_groups(
 
     sizes = members.groupBy("hub").agg(*named(n="count(*)", least="min(doc_id)", blocks=_blocks(tile_rows)))
     members = join_lookup(members, sizes.where("n > 1"), ["hub"], "doc_id")
-    texts = stored(documents.join(lookup_table(members.select("doc_id").distinct()), "doc_id", "left_semi"))
+    texts = stored(matching_ids(documents, members, "left_semi"))
     components = connect(_verified_links(_own_tiles(members), texts, similarity))
     if not (crowded := members.where("blocks > 1")).isEmpty():
         tiles = _remaining_tiles(crowded, components, tile_rows)
@@ -193,5 +193,4 @@ def near_duplicate_groups(
 def drop_near_duplicates(documents: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """The row with the least id of each group of ``near_duplicate_groups``, with all its columns."""
     groups = near_duplicate_groups(documents := identified(documents), width, threshold)
-    surplus = lookup_table(groups.where("doc_id != component_id").select("doc_id"))
-    return documents.join(surplus, "doc_id", "left_anti")
+    return matching_ids(documents, groups.where("doc_id != component_id"), "left_anti")
