@@ -15,7 +15,7 @@ from ridgecast.llm.parcels import pooled
 from ridgecast.llm.text import Words, spaced_alphabet
 
 # Ends every text, and is the context of every first word. So each word is a context as often as it is a token.
-BOUNDARY = 0
+BOUNDARY = -1
 TOKENS_PER_POOL = 1 << 21
 SHORT_KEYS = 1 << 19
 MIN_SHARDS = 8
