@@ -17,8 +17,7 @@ from statistics import NormalDist
 from pyspark.sql import DataFrame
 
 from ridgecast.functions import derive, named, over
-from ridgecast.operators.skew import join_lookup
-from ridgecast.session import checkpoint
+from ridgecast.operators.skew import Lookup, join_lookup
 
 SHELLS_PER_E_FOLD = 32
 SETTLED_LOG_DETERMINANT = 0.01
@@ -61,20 +60,19 @@ class RobustCovariance:
     def fit(self, rows: DataFrame) -> DataFrame:
         """Per group, the centre ``m<i>``, the Cholesky factor ``l<i>_<j>`` and ``log_determinant``.
 
-        A fit leaves the loop once a step no longer lowers its determinant. Warns if some never do.
+        The steps go on until every fit's determinant has stopped falling, or with a warning until ``max_steps``.
         """
-        fits = checkpoint(self._starts(rows))
-        per_start = derive(rows, start="explode(array('median', 'mean'))")
+        fits, per_start = Lookup.of(self._starts(rows)), derive(rows, start="explode(array('median', 'mean'))")
         for _ in range(self._max_steps):
-            if fits.where("moving").isEmpty():
+            fits = Lookup.of(self._concentrate(per_start, fits), moving="any(moving)")
+            if not fits.figures["moving"]:
                 break
-            fits = checkpoint(self._concentrate(per_start, fits.where("moving")).unionByName(fits.where("NOT moving")))
         else:
-            warnings.warn(f"Some covariance estimates may not have settled in {self._max_steps} steps.", stacklevel=2)
-        ranked = derive(fits, place=f"row_number() {over(['fit_group'], 'log_determinant, start')}")
+            warnings.warn(f"Some covariance estimates had not settled after {self._max_steps} steps.", stacklevel=2)
+        ranked = derive(fits.rows, place=f"row_number() {over(['fit_group'], 'log_determinant, start')}")
         return ranked.where("place = 1").drop("place", "start", "moving")
 
-    def distances(self, rows: DataFrame, fits: DataFrame, keys: Sequence[str] = ("fit_group",)) -> DataFrame:
+    def distances(self, rows: DataFrame, fits: DataFrame | Lookup, keys: Sequence[str] = ("fit_group",)) -> DataFrame:
         """The rows with their fit and ``squared_distance``, which is null where a group has no fit."""
         joined = join_lookup(rows, fits, keys, "row_key", "left")
         whitened = [
@@ -95,13 +93,13 @@ class RobustCovariance:
             columns[f"l{i}_{j}"] = f"sqrt({variance} + {self._floors[i] ** 2}D)" if i == j else "0D"
         return summary.select(*_FIT, *named(**columns, log_determinant="double('infinity')", moving="true"))
 
-    def _concentrate(self, rows: DataFrame, fits: DataFrame) -> DataFrame:
+    def _concentrate(self, rows: DataFrame, fits: Lookup) -> DataFrame:
         """One step. The outermost shell that is needed counts in part, which also settles ties."""
         moments = {f"m{i}": f"x{i}" for i in self._axes} | {f"s{i}_{j}": f"x{i} * x{j}" for i, j in self._pairs}
-        measured = self.distances(rows, fits, _FIT).where("moving")
-        shells = measured.groupBy(*_FIT, *named(shell=f"floor({SHELLS_PER_E_FOLD} * log1p(squared_distance))")).agg(
-            *named(n="count(*)", before="max(log_determinant)", **{name: f"sum({x})" for name, x in moments.items()})
-        )
+        shell = f"floor({SHELLS_PER_E_FOLD} * log1p(squared_distance))"
+        sums = {name: f"sum({moment})" for name, moment in moments.items()}
+        shells = self.distances(rows, fits, _FIT).groupBy(*_FIT, *named(shell=shell))
+        shells = shells.agg(*named(n="count(*)", before="max(if(moving, log_determinant, NULL))", **sums))
         wanted = f"ceil({self._support} * sum(n) {over(_FIT)}) - (sum(n) {over(_FIT, 'shell')} - n)"
         inner = derive(shells, weight=f"greatest(0D, least(1D, double({wanted}) / n))")
         means = {name: f"sum(weight * {name}) / sum(weight * n)" for name in moments}
@@ -120,5 +118,5 @@ class RobustCovariance:
             *(f"m{i}" for i in self._axes),
             *entries,
             f"2 * ({' + '.join(f'ln(l{i}_{i})' for i in self._axes)}) AS log_determinant",
-            f"before - log_determinant > {SETTLED_LOG_DETERMINANT} AS moving",
+            f"coalesce(before - log_determinant > {SETTLED_LOG_DETERMINANT}, false) AS moving",
         )
