@@ -41,11 +41,17 @@ def reduce_runs(operation: np.ufunc, values: np.ndarray, sizes: np.ndarray) -> n
     return result
 
 
+def sorted_in_runs(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Each run in ascending order."""
+    ordered = values.copy()
+    for run in np.split(ordered, bounds_of(sizes)[1:-1]):
+        run.sort()
+    return ordered
+
+
 def distinct_in_runs(values: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each run sorted and without repeats, and the new sizes."""
-    ordered, bounds = values.copy(), bounds_of(sizes)
-    for run in np.split(ordered, bounds[1:-1]):
-        run.sort()
+    ordered, bounds = sorted_in_runs(values, sizes), bounds_of(sizes)
     is_new = np.ones(len(ordered), bool)
     is_new[1:] = ordered[1:] != ordered[:-1]
     is_new[bounds[:-1][sizes > 0]] = True

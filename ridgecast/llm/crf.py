@@ -5,15 +5,13 @@ such tokens in a row. With two tags, that expresses every table of transition sc
 All sequences lie end to end in one array, with no coupling across their borders.
 """
 
-from collections import deque
-from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
-from warnings import warn
 
 import numpy as np
 
 from ridgecast.llm.arrays import bounds_of
+from ridgecast.llm.lbfgs import minimise
 
 FEATURE_BITS = 22
 _MAX_SCORE = 40.0
@@ -63,29 +61,6 @@ def forward_backward(scores: np.ndarray, coupling: float, sizes: np.ndarray) ->
     return Posterior((backward + both) / total, both / total * is_joined[:-1], np.log1p(forward))
 
 
-def _minimise(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, steps: int) -> np.ndarray:
-    """L-BFGS with backtracking, for a strictly convex ``loss`` that also returns its gradient."""
-    history = deque(maxlen=10)
-    value, gradient = loss(point)
-    for _ in range(steps):
-        direction, shares = -gradient, []
-        for moved, turned in reversed(history):
-            shares.append(moved @ direction / (moved @ turned))
-            direction = direction - shares[-1] * turned
-        moved, turned = history[-1] if history else (gradient, gradient * (1 + np.linalg.norm(gradient)))
-        direction = direction * (moved @ turned / max(turned @ turned, 1e-300))
-        for (moved, turned), share in zip(history, reversed(shares)):
-            direction = direction + (share - turned @ direction / (moved @ turned)) * moved
-        if -(gradient @ direction) < 1e-5 * max(1.0, value):
-            return point
-        while not (reached := loss(point + direction))[0] <= value + 1e-4 * (gradient @ direction):
-            direction = direction / 2
-        history.append((direction, reached[1] - gradient))
-        point, (value, gradient) = point + direction, reached
-    warn(f"The tagger's training did not converge in {steps} steps.", stacklevel=2)
-    return point
-
-
 @dataclass(frozen=True)
 class ChainTagger:
     """``weights`` belong to the hashed ``features``; feature 0 stands for none."""
@@ -111,9 +86,7 @@ class ChainTagger:
         scores = self.bias + table.take(tokens).sum(axis=0, dtype=float)
         return forward_backward(scores, self.coupling, sizes).tagged
 
-    def refit(
-        self, tokens: np.ndarray, tags: np.ndarray, sizes: np.ndarray, l2: float = 0.02, steps: int = 300
-    ) -> "ChainTagger":
+    def refit(self, tokens: np.ndarray, tags: np.ndarray, sizes: np.ndarray, l2: float = 0.05) -> "ChainTagger":
         """Maximise the conditional likelihood of ``tags``, starting here and shrinking towards no training."""
         features, slots = np.unique(tokens, return_inverse=True)
         is_pair = tags & np.roll(tags, 1)
@@ -131,5 +104,5 @@ class ChainTagger:
             return posterior.log_partition.sum() - gold + l2 / 2 * shift @ shift, gradient + l2 * shift
 
         start = np.append(self.weight_table()[features].astype(float), [self.bias, self.coupling])
-        point = _minimise(loss, start, steps)
+        point = minimise(loss, start)
         return ChainTagger(features, point[:-2], point[-2], point[-1])

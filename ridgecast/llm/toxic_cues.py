@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridgecast.functions import named
-from ridgecast.llm.arrays import distinct_in_runs, owners, reduce_runs
+from ridgecast.llm.arrays import owners, reduce_runs, sorted_in_runs
 from ridgecast.llm.frames import TextChunks, lists, map_texts, matrix, numbers, with_text_columns
 from ridgecast.llm.parcels import pooled
 from ridgecast.llm.text import Words, folded_alphabet
@@ -17,9 +17,11 @@ from ridgecast.llm.text import Words, folded_alphabet
 STEM_LENGTHS = range(3, 9)
 SPANS = "array<struct<start: int, end: int>>"
 MAX_CANDIDATES = 2048
-MIN_DOCUMENTS = 2
-# A clean document with a cue weighs as much against it as this many toxic ones weigh for it.
-CLEAN_PENALTY = 2
+# A text is explained by this many uses of cues, and no form counts more often in one text.
+ENOUGH_USES = 2
+# A cue must explain more than one text's worth, after its uses in clean texts are taken off.
+MIN_GAIN = ENOUGH_USES + 1
+BEYOND_CHANCE = 1e-7
 
 
 def word_forms(words: Words) -> np.ndarray:
@@ -27,19 +29,24 @@ def word_forms(words: Words) -> np.ndarray:
     return np.stack([words.hashes, *map(words.stems, STEM_LENGTHS)]).view(np.int64)
 
 
-def _distinct_forms(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+def _uses(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The forms in the texts, each at most ``ENOUGH_USES`` times per text, and the text of each."""
     words = Words(texts, folded_alphabet())
     forms = word_forms(words).T
-    return distinct_in_runs(forms[forms != 0], reduce_runs(np.add, (forms != 0).sum(axis=1), words.counts))
+    sizes = reduce_runs(np.add, (forms != 0).sum(axis=1), words.counts)
+    forms, text_of = sorted_in_runs(forms[forms != 0], sizes), owners(sizes)
+    counted, lag = np.ones(len(forms), bool), ENOUGH_USES
+    counted[lag:] = (forms[lag:] != forms[:-lag]) | (text_of[lag:] != text_of[:-lag])
+    return forms[counted], text_of[counted]
 
 
 def _candidates(examples: DataFrame) -> pa.Table:
-    """The forms most clearly tied to toxic documents, with the numbers of ``toxic`` and ``clean`` ones."""
+    """The forms most clearly tied to toxic documents, with their uses in ``toxic`` and in ``clean`` ones."""
 
     def per_document(pieces: TextChunks) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for rows, texts in pieces:
-            forms, sizes = _distinct_forms(texts)
-            yield forms, np.repeat(*numbers(rows, "label"), sizes)
+            forms, text_of = _uses(texts)
+            yield forms, np.asarray(rows["label"])[text_of]
 
     def count(pieces: TextChunks) -> Iterator[dict]:
         for forms, labels in pooled(per_document(pieces), 1 << 22):
@@ -49,43 +56,55 @@ def _candidates(examples: DataFrame) -> pa.Table:
 
     counts = map_texts(examples, count, "form long, toxic long, clean long")
     totals = counts.groupBy("form").agg(*named(toxic="sum(toxic)", clean="sum(clean)"))
-    worth = F.col("toxic") - CLEAN_PENALTY * F.col("clean")
-    return totals.where(worth >= MIN_DOCUMENTS).orderBy(worth.desc(), "form").limit(MAX_CANDIDATES).toArrow()
+    worth = F.col("toxic") - F.col("clean")
+    return totals.where(worth >= MIN_GAIN).orderBy(worth.desc(), "form").limit(MAX_CANDIDATES).toArrow()
 
 
 def _incidence(toxic: DataFrame, forms: np.ndarray) -> np.ndarray:
-    """A row per toxic document and a column per form: its number of distinct words with that form, up to 127."""
+    """The uses of each form, with a row per toxic document and a column per form."""
 
     def mark(pieces: TextChunks) -> Iterator[dict]:
         index = pd.Index(forms)
         for _, texts in pieces:
-            words = Words(texts, folded_alphabet())
-            found = index.get_indexer(word_forms(words).ravel()).reshape(1 + len(STEM_LENGTHS), -1)
-            kinds, places = np.nonzero(found >= 0)
-            uses = np.stack([owners(words.counts)[places], found[kinds, places], words.hashes.view(np.int64)[places]])
-            marks = np.zeros((len(texts), len(forms)), np.int64)
-            np.add.at(marks, tuple(np.unique(uses, axis=1)[:2]), 1)
-            yield {"marks": lists(np.minimum(marks, 127).astype(np.int8))}
+            used, text_of = _uses(texts)
+            found, marks = index.get_indexer(used), np.zeros((len(texts), len(forms)), np.int8)
+            np.add.at(marks, (text_of[found >= 0], found[found >= 0]), 1)
+            yield {"marks": lists(marks)}
 
     return matrix(map_texts(toxic, mark, "marks array<tinyint>").toArrow(), "marks", len(forms))
 
 
+def _greedy_cover(marks: np.ndarray, clean: np.ndarray) -> list[int]:
+    """Again and again, take the form that explains most of what the toxic documents still want explained."""
+    wanting, gains, chosen = np.full((len(marks), 1), ENOUGH_USES, np.int8), marks.sum(axis=0) - clean, []
+    holds = marks > 0
+    spread = holds.sum(axis=0)
+    while gains.max() >= MIN_GAIN:
+        chosen.append(best := int(gains.argmax()))
+        served = np.flatnonzero(np.minimum(marks[:, best], wanting[:, 0]))
+        before = np.minimum(marks[served], wanting[served])
+        wanting[served] -= before[:, [best]]
+        gains -= (before - np.minimum(marks[served], wanting[served])).sum(axis=0)
+        # A form that never occurs beyond the chosen one, as a longer stem does not, has nothing to add.
+        gains[holds[holds[:, best]].sum(axis=0) == spread] = 0
+    return chosen
+
+
 def _explaining(marks: np.ndarray, clean: np.ndarray, base_rate: float) -> list[int]:
-    """Cover the toxic documents greedily with forms, then add those that are beyond chance in their own right.
+    """A cover without needless forms, and then the forms that are beyond chance in their own right.
 
-    A form that mostly comes along with one chosen form is explained by it, as are the rare words of a
-    much-copied toxic text. Of forms that cover equally much, the one in most distinct words wins.
+    The rare words of a much-copied toxic text are neither: they only ever come along with its real cues.
     """
-    holds, chosen = marks > 0, []
-    variety = marks.sum(axis=0) / (1 + marks.sum(axis=0).max())
-    unexplained, gains = np.ones(len(holds), bool), holds.sum(axis=0) - CLEAN_PENALTY * clean
-    while gains.max() >= MIN_DOCUMENTS:
-        chosen.append(best := int(np.argmax(gains + variety)))
-        gains = gains - holds[unexplained & holds[:, best]].sum(axis=0)
-        unexplained &= ~holds[:, best]
-    for form in np.flatnonzero(base_rate ** (holds.sum(axis=0) - CLEAN_PENALTY * clean) < 1e-7):
+    chosen = _greedy_cover(marks, clean)
+    uses = marks[:, chosen].sum(axis=1)
+    for form in sorted(chosen, key=lambda form: marks[:, form].sum()):
+        if np.sum(np.minimum(uses, ENOUGH_USES) - np.minimum(uses - marks[:, form], ENOUGH_USES)) < MIN_GAIN:
+            uses -= marks[:, form]
+            chosen.remove(form)
+    holds = marks > 0
+    for form in np.flatnonzero((holds.sum(axis=0) - clean) * np.log(base_rate) < np.log(BEYOND_CHANCE)):
         own = holds[holds[:, form]]
-        if own[:, chosen].sum(axis=0).max(initial=0) < 0.75 * len(own):
+        if len(own) - own[:, chosen].sum(axis=0).max(initial=0) - clean[form] > len(own) / 10:
             chosen.append(form)
     return chosen
 

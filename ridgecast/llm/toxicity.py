@@ -9,16 +9,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridgecast.llm.arrays import bounds_of, mix, owners, ranges, reduce_runs
+from ridgecast.llm.arrays import bounds_of, mix, owners, ranges, reduce_runs, sigmoid
 from ridgecast.llm.crf import FEATURE_BITS, ChainTagger
-from ridgecast.llm.frames import TextChunks, labelled_sample, lists, map_texts, with_text_columns
+from ridgecast.llm.frames import TextChunks, labelled_sample, lists, map_texts, matrix, numbers, with_text_columns
+from ridgecast.llm.lbfgs import minimise
 from ridgecast.llm.text import Words, folded_alphabet
 from ridgecast.llm.toxic_cues import SPANS, STEM_LENGTHS, label_spans, word_forms
-from ridgecast.session import checkpoint
+from ridgecast.session import checkpoint, task_count
 
 PASSAGE_WORDS = 16
 # Smaller marginals are left out of a document's score, or a long clean text would add up to a toxic one.
 NEGLIGIBLE = 0.1
+# Before calibration, a text is as toxic as its most toxic word. These are weights for ``_summaries``.
+_UNCALIBRATED = np.array([-5.0, 10.0, 0.0, 0.0])
 _FORMS = 1 + len(STEM_LENGTHS)
 
 
@@ -26,14 +29,24 @@ def _features(words: Words) -> np.ndarray:
     return word_forms(words) & (1 << FEATURE_BITS) - 1
 
 
+def _summaries(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Per text: 1, the greatest marginal, and the logs of the expected number and percentage of toxic words."""
+    expected = reduce_runs(np.add, chances * (chances >= NEGLIGIBLE), sizes)
+    greatest, percentage = reduce_runs(np.maximum, chances, sizes), 100 * expected / np.maximum(sizes, 1)
+    return np.column_stack([np.ones(len(sizes)), greatest, np.log1p(expected), np.log1p(percentage)])
+
+
 class ToxicityModel:
-    """Tags the words of texts. A word is a run of letters and digits, known by itself and its stems."""
+    """Tags the words of texts, and weighs summaries of their marginals into a score.
+
+    A word is a run of letters and digits, known by itself and its stems.
+    """
 
-    def __init__(self, tagger: ChainTagger):
-        self.tagger = tagger
+    def __init__(self, tagger: ChainTagger, weights: np.ndarray = _UNCALIBRATED):
+        self.tagger, self.weights = tagger, weights
 
     def __reduce__(self):
-        return type(self), (self.tagger,)
+        return type(self), (self.tagger, self.weights)
 
     @cached_property
     def _table(self) -> np.ndarray:
@@ -47,9 +60,7 @@ class ToxicityModel:
         """Each text's score, and its runs of words that are more likely toxic than not."""
         words = Words(texts, folded_alphabet())
         chances = self.marginals(words)
-        evidence = np.log1p(-np.minimum(chances, 1 - 1e-15), where=chances >= NEGLIGIBLE, out=np.zeros(len(chances)))
-        any_toxic = -np.expm1(reduce_runs(np.add, evidence, words.counts))
-        scores = np.maximum(any_toxic, reduce_runs(np.maximum, chances, words.counts))
+        scores = sigmoid((_summaries(chances, words.counts) * self.weights).sum(axis=1)) * (words.counts > 0)
 
         tagged, text_of = np.flatnonzero(chances >= 0.5), owners(words.counts)
         # Adding the text's number keeps a run from crossing into the next text.
@@ -121,20 +132,42 @@ def fit_on_spans(examples: DataFrame, rounds: int = 3, passages_per_round: int =
     return model
 
 
+def _calibrated(model: ToxicityModel, examples: DataFrame, l2: float = 0.1) -> ToxicityModel:
+    """Fit the document scores to a bounded sample of ``text`` and ``label``, by logistic regression.
+
+    Where a toxic word also has harmless uses, this learns that one such word in a long text means little.
+    """
+
+    def summarise(texts: list[str]) -> list[pa.Array]:
+        words = Words(texts, folded_alphabet())
+        return [lists(_summaries(model.marginals(words), words.counts))]
+
+    table = with_text_columns(examples, summarise, "summaries array<double>").select("summaries", "label").toArrow()
+    summaries, (labels,) = matrix(table, "summaries", len(_UNCALIBRATED)), numbers(table, "label")
+
+    def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        margins, shift = summaries @ weights, weights - _UNCALIBRATED
+        misfit = np.sum(np.logaddexp(0, margins) - labels * margins)
+        return misfit + l2 / 2 * shift @ shift, (sigmoid(margins) - labels) @ summaries + l2 * shift
+
+    return ToxicityModel(model.tagger, minimise(loss, _UNCALIBRATED)) if 0 < labels.sum() < len(labels) else model
+
+
 def fit_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> ToxicityModel:
     """Train from ``labels`` (``doc_id``, ``label``: 1 toxic, 0 clean) on whole documents.
 
     At most ``max_examples`` labelled documents are used, chosen by a hash of the id, and copies count once.
     ``toxic_cues`` labels their words. Null labels are ignored; with no toxic example, nothing will be toxic.
     """
-    sample = labelled_sample(documents, labels, max_examples).select("text", "label").distinct()
-    return fit_on_spans(checkpoint(label_spans(checkpoint(sample))))
+    sample = labelled_sample(documents, labels, max_examples).select("text", "label")
+    sample = checkpoint(sample.distinct().repartition(task_count(sample), "text"))
+    return _calibrated(fit_on_spans(checkpoint(label_spans(sample))), sample)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """Tag every row's whole text, and add
 
-    * ``score``: the chance that some word is toxic, as the noisy-or of the words' marginals;
+    * ``score``: the chance that the text is toxic, from the greatest and the sum of its words' marginals;
     * ``spans``: the ``start`` and exclusive ``end``, in code points, of each run of toxic words;
     * ``predicted``: 1 if the score reaches ``threshold``.
 
