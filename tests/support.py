@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ridgecast.queries import plain_sql
-from ridgecast.sources.tables import SCHEMAS
+from ridgecast.sources.tables import SCHEMAS, Tables
 
 RUN_TIME = datetime(2026, 4, 1)
 
@@ -58,6 +58,21 @@ def table(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows), SCHEMAS.get(name, name))
 
 
+def chunk(key: str, name: str = "t2", values=(280,) * 4, **fields) -> dict:
+    """A source chunk of two by two nodes, by default from latitude and longitude 0."""
+    return {"object_key": key, "var_name": name, "lat0": 0, "lon0": 0, "ny": 2, "nx": 2, "node_values": values} | fields
+
+
+def small_world(spark: SparkSession, **rows: list[dict]) -> Tables:
+    """Two models and one cell at sea, unless other rows are given."""
+    rows = {
+        "forecast_models": [{}, {"model": "Beta", "code": "BETA", "skip_vars": ["q", "apcp", "w", None]}],
+        "hex_cells": [{"h3_index": cell(8, 0, 0), "h3_res": 2, "lat": 0.1, "lon": 0.1}],
+        "cell_terrain": [],
+    } | rows
+    return Tables(spark, **{name: table(spark, name, content) for name, content in rows.items()})
+
+
 def by_key(rows: DataFrame, *keys: str) -> dict:
     """Collected rows by their key, which must be unique."""
     collected = rows.collect()
@@ -68,10 +83,8 @@ def by_key(rows: DataFrame, *keys: str) -> dict:
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = os.path.join(data_dir, f"{name}.parquet")
-            if os.path.exists(path):
-                connection.read_parquet(f"{path}/*.parquet" if os.path.isdir(path) else path).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 
