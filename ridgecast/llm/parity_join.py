@@ -1,22 +1,23 @@
-"""An exact n-gram Jaccard self-join by parity sketches, reduced to groups of near duplicates.
+"""An exact n-gram Jaccard self-join by parity sketches, as groups of near duplicates or as pairs.
 
 1. Equal shingle sets collapse into one representative.
 2. Representatives are sketched per size band and joined on the cells that the pigeonhole principle
    requires (``parity_sketch``). Buckets with the same least member merge into one neighbourhood, so
    that near copies meet a few times and not once per shared cell.
 3. Neighbourhoods are cut into tiles of bounded size. A tile filters by Hamming distance, verifies on
-   the sets themselves, and emits only links that join two components. No pair is ever a row.
+   the sets themselves, and for groups emits only links that join two components. No candidate is a row.
 4. A neighbourhood of several tiles is finished by comparing its members outside its largest component
    with all the others. A group of mutual near copies has none, so it costs linear time.
 """
 
 from collections.abc import Iterator
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ridgecast.functions import derive, named, over
@@ -24,7 +25,7 @@ from ridgecast.llm.arrays import mix, reduce_runs
 from ridgecast.llm.components import connect
 from ridgecast.llm.frames import TextChunks, identified, lists, map_texts, matching_ids, most_frequent, numbers, stored
 from ridgecast.llm.parcels import pooled
-from ridgecast.llm.parity_sketch import Similarity, merge_linked, pigeonholes, sketch
+from ridgecast.llm.parity_sketch import Similarity, links_in_tile, pigeonholes, sketch
 from ridgecast.operators.skew import join_lookup, lookup_table
 from ridgecast.session import task_count
 
@@ -126,19 +127,10 @@ def _own_tiles(members: DataFrame) -> DataFrame:
     return tiles.selectExpr("hub", "row", "row AS column", "false AS side", "doc_id", "doc_id AS label")
 
 
-def _remaining_tiles(members: DataFrame, components: DataFrame, tile_rows: int) -> DataFrame:
-    """A tile per pair of blocks, except pairs within the neighbourhood's largest component.
-
-    The strays, which lie outside that component, fill the first blocks.
-    """
-    labelled = members.join(components, F.expr("doc_id = high"), "left")
-    labelled = stored(labelled.selectExpr("hub", "doc_id", "n_shingles", "coalesce(low, doc_id) AS label"))
-    largest = labelled.groupBy("hub", "label").count().groupBy("hub").agg(*named(main="max(struct(count, label)).label"))
-    placed = derive(join_lookup(labelled, largest, ["hub"], "doc_id"), is_stray="label != main")
-    parts = placed.groupBy("hub", "is_stray").agg(*named(blocks=_blocks(tile_rows)))
-    totals = parts.groupBy("hub").agg(*named(strays="max(if(is_stray, blocks, 0))", blocks="int(sum(blocks))"))
+def _paired_tiles(members: DataFrame) -> DataFrame:
+    """A tile per pair of ``blocks`` of which at least one is among the first, the ``strays``."""
     placed = derive(
-        join_lookup(placed, totals.where("strays > 0"), ["hub"], "doc_id"),
+        members,
         own="if(is_stray, pmod(hash(doc_id), strays), strays + pmod(hash(doc_id), blocks - strays))",
         other="explode(sequence(0, if(is_stray, blocks, strays) - 1))",
     )
@@ -147,17 +139,56 @@ def _remaining_tiles(members: DataFrame, components: DataFrame, tile_rows: int)
     )
 
 
+def _remaining_tiles(members: DataFrame, components: DataFrame, tile_rows: int) -> DataFrame:
+    """Tiles in which the strays, the members outside a neighbourhood's largest component, meet all members."""
+    labelled = members.join(components, F.expr("doc_id = high"), "left")
+    labelled = stored(labelled.selectExpr("hub", "doc_id", "n_shingles", "coalesce(low, doc_id) AS label"))
+    sizes = labelled.groupBy("hub", "label").count()
+    largest = sizes.groupBy("hub").agg(*named(main="max(struct(count, label)).label"))
+    placed = derive(join_lookup(labelled, largest, ["hub"], "doc_id"), is_stray="label != main")
+    parts = placed.groupBy("hub", "is_stray").agg(*named(blocks=_blocks(tile_rows)))
+    totals = parts.groupBy("hub").agg(*named(strays="max(if(is_stray, blocks, 0))", blocks="int(sum(blocks))"))
+    return _paired_tiles(join_lookup(placed, totals.where("strays > 0"), ["hub"], "doc_id"))
+
+
+def _filled(tiles: DataFrame, texts: DataFrame) -> GroupedData:
+    tile = ["hub", "row", "column"]
+    return texts.join(lookup_table(tiles), "doc_id").repartition(task_count(texts), *tile).groupBy(*tile)
+
+
 def _verified_links(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Links ``high``, ``low`` between labels, enough to connect all that each tile can connect."""
 
     def compare(tile: pa.Table) -> pa.Table:
         labels, sides = numbers(tile, "label", "side")
-        merged = merge_linked(tile["text"].to_pylist(), labels, sides, similarity)
+        merged = labels.copy()
+        for one, other, _ in links_in_tile(tile["text"].to_pylist(), merged, sides, similarity):
+            low, high = sorted(merged[[one, other]])
+            merged[merged == high] = low
         return pa.table({"high": labels[merged < labels], "low": merged[merged < labels]})
 
-    tile = ["hub", "row", "column"]
-    filled = texts.join(lookup_table(tiles), "doc_id").repartition(task_count(texts), *tile)
-    return stored(filled.groupBy(*tile).applyInArrow(compare, "high long, low long"))
+    return stored(_filled(tiles, texts).applyInArrow(compare, "high long, low long"))
+
+
+class _Candidates(NamedTuple):
+    """What the sketches find: the ``members`` of the neighbourhoods, and those members' ``texts``."""
+
+    similarity: Similarity
+    census: DataFrame
+    copies: DataFrame
+    members: DataFrame
+    texts: DataFrame
+
+
+def _search(documents: DataFrame, width: int, threshold: float, tile_rows: int) -> _Candidates:
+    similarity = Similarity(width, Fraction(threshold).limit_denominator(10_000))
+    documents = identified(documents.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text"))
+    census = stored(_census(documents, similarity))
+    copies = lookup_table(_copies(census))
+    members = stored(_neighbourhoods(documents, copies, _common_cells(census), similarity))
+    sizes = members.groupBy("hub").agg(*named(n="count(*)", least="min(doc_id)", blocks=_blocks(tile_rows)))
+    members = join_lookup(members, sizes.where("n > 1"), ["hub"], "doc_id")
+    return _Candidates(similarity, census, copies, members, stored(matching_ids(documents, members, "left_semi")))
 
 
 def near_duplicate_groups(
@@ -171,15 +202,7 @@ def near_duplicate_groups(
     an empty set and links with nothing. Rows without an id are left out, and a repeated id counts once.
     ``tile_rows`` sizes the tasks and does not change the result.
     """
-    similarity = Similarity(width, Fraction(threshold).limit_denominator(10_000))
-    documents = identified(documents.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text"))
-    census = stored(_census(documents, similarity))
-    copies = lookup_table(_copies(census))
-    members = stored(_neighbourhoods(documents, copies, _common_cells(census), similarity))
-
-    sizes = members.groupBy("hub").agg(*named(n="count(*)", least="min(doc_id)", blocks=_blocks(tile_rows)))
-    members = join_lookup(members, sizes.where("n > 1"), ["hub"], "doc_id")
-    texts = stored(matching_ids(documents, members, "left_semi"))
+    similarity, census, copies, members, texts = _search(documents, width, threshold, tile_rows)
     components = connect(_verified_links(_own_tiles(members), texts, similarity))
     if not (crowded := members.where("blocks > 1")).isEmpty():
         tiles = _remaining_tiles(crowded, components, tile_rows)
@@ -190,6 +213,32 @@ def near_duplicate_groups(
     return grouped.selectExpr("doc_id", "n_shingles", "coalesce(low, representative, doc_id) AS component_id")
 
 
+class SimilarPairs(NamedTuple):
+    """The ``links`` between representatives, and the ``representative`` of each document that is a copy."""
+
+    links: DataFrame
+    copies: DataFrame
+
+
+def similar_pairs(documents: DataFrame, width: int = 5, threshold: float = 0.8, tile_rows: int = 256) -> SimilarPairs:
+    """Every link of ``near_duplicate_groups`` between different sets: ``low`` and ``high`` id, and ``similarity``.
+
+    The least id with a set represents it. A crowd of mutual near copies has quadratically many links,
+    so prefer the groups unless the links themselves are needed.
+    """
+    similarity, _, copies, members, texts = _search(documents, width, threshold, tile_rows)
+
+    def compare(tile: pa.Table) -> pa.Table:
+        ids, sides = numbers(tile, "label", "side")
+        found = np.array(list(links_in_tile(tile["text"].to_pylist(), ids, sides, similarity))).reshape(-1, 3)
+        low, high = np.sort(ids[found[:, :2].astype(int)]).T
+        return pa.table({"low": low, "high": high, "similarity": found[:, 2]})
+
+    tiles = _paired_tiles(derive(members, is_stray="true", strays="blocks", label="doc_id"))
+    links = _filled(tiles, texts).applyInArrow(compare, "low long, high long, similarity double")
+    return SimilarPairs(links.distinct(), copies)
+
+
 def drop_near_duplicates(documents: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """The row with the least id of each group of ``near_duplicate_groups``, with all its columns."""
     groups = near_duplicate_groups(documents := identified(documents), width, threshold)

@@ -6,6 +6,7 @@ distance, is at most the size of their symmetric difference. That holds for cell
 uses few cells of 64 bits, which seldom agree by chance; the filter uses many cells of one bit.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from typing import NamedTuple
@@ -101,22 +102,23 @@ def parity_bits(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return bits.reshape(len(sizes), words)
 
 
-def merge_linked(texts: list[str], labels: np.ndarray, sides: np.ndarray, similarity: Similarity) -> np.ndarray:
-    """Give texts that are joined by links the least of their labels.
+def links_in_tile(
+    texts: list[str], labels: np.ndarray, sides: np.ndarray, similarity: Similarity
+) -> Iterator[tuple[int, int, float]]:
+    """The places of linked texts whose labels differ, with their similarity.
 
-    If there are two ``sides``, only texts on different sides are compared. Texts with equal labels never
-    are, so a tile of near copies costs about one exact comparison per text.
+    If there are two ``sides``, only texts on different sides are compared. The caller may merge labels as
+    the links come, and is then spared the comparisons within what it has merged.
     """
     shingles, sizes = similarity.sets(texts)
     sets, bits = np.split(shingles, bounds_of(sizes)[1:-1]), parity_bits(shingles, sizes)
-    labels, second = labels.copy(), np.flatnonzero(sides != sides[0])
+    second = np.flatnonzero(sides != sides[0])
     for one in np.flatnonzero(sides == sides[0]):
         others = second if len(second) else np.arange(one + 1, len(texts))
         others = others[labels[others] != labels[one]]
-        allowed = similarity.allowed(sizes[one] + sizes[others])
-        is_near = np.bitwise_count(bits[others] ^ bits[one]).sum(axis=1) <= allowed
-        for other, most in zip(others[is_near], allowed[is_near]):
-            low, high = sorted((labels[one], labels[other]))
-            if low != high and len(np.setxor1d(sets[one], sets[other], assume_unique=True)) <= most:
-                labels[labels == high] = low
-    return labels
+        distances = np.bitwise_count(bits[others] ^ bits[one]).sum(axis=1)
+        for other in others[distances <= similarity.allowed(sizes[one] + sizes[others])]:
+            if labels[one] != labels[other]:
+                apart, total = len(np.setxor1d(sets[one], sets[other], assume_unique=True)), sizes[one] + sizes[other]
+                if apart <= similarity.allowed(total):
+                    yield one, other, (total - apart) / (total + apart)
