@@ -5,6 +5,7 @@ result also shows how well they do on unseen texts.
 """
 
 import os
+from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,11 @@ from ridgecast.llm.toxicity import fit_toxicity, score_toxicity
 from ridgecast.sources.folders import join_path
 
 
+def plain_sql(name: str) -> str:
+    """The DuckDB statement in ``<name>.sql``, which gives that query's result with no regard for scale."""
+    return files(__package__).joinpath(f"{name}.sql").read_text()
+
+
 def outlier_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's counts, its robust distance within its language and source, and whether it stays."""
     leading = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed kept".split()
