@@ -1,5 +1,6 @@
 """The chance of rain, learned from the models that publish rain for the ones that do not."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
@@ -21,6 +22,8 @@ _UNUSED = {
 }
 FEATURES = tuple(name for name in MEASURES if name not in _UNUSED)
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class RainModel:
@@ -30,6 +33,7 @@ class RainModel:
     scaling: Scaling
     intercept: float = 0.0
     weights: tuple[float, ...] = ()
+    has_converged: bool = True
 
 
 def labelled(rows: DataFrame) -> DataFrame:
@@ -37,15 +41,17 @@ def labelled(rows: DataFrame) -> DataFrame:
     return derive(rows, is_wet=f"{nan_to_null('precipitation_mm_6hr')} >= {WET_MM}")
 
 
-def fit(training: DataFrame) -> RainModel:
+def fit(training: DataFrame, max_steps: int = 100) -> RainModel:
     """Fit on rows whose ``is_wet`` is known."""
     wet_share = training.selectExpr("avg(int(is_wet))").first()[0]
     scaling = fit_scaling(training, FEATURES)
     if wet_share in (None, 0, 1) or not scaling:
         return RainModel(wet_share, scaling)
     examples = training.select(feature_vector(scaling), *named(label="double(is_wet)"))
-    fitted = LogisticRegression(regParam=1e-3, maxIter=100, tol=1e-4).fit(examples)
-    return RainModel(wet_share, scaling, fitted.intercept, tuple(fitted.coefficients.toArray().tolist()))
+    fitted = LogisticRegression(regParam=1e-3, maxIter=max_steps, tol=1e-4).fit(examples)
+    if not (has_converged := fitted.summary.totalIterations < max_steps):
+        log.warning("The chance of rain had not converged after %d steps.", max_steps)
+    return RainModel(wet_share, scaling, fitted.intercept, tuple(fitted.coefficients.toArray().tolist()), has_converged)
 
 
 def predict(rows: DataFrame, model: RainModel) -> DataFrame:

@@ -1,5 +1,6 @@
 """Weather types: clusters of stability, shear, wind and upper-air pattern."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -20,6 +21,8 @@ FEATURES = (
 # Fitting stops once no centre moves by more than this many standard deviations.
 _SETTLED = 0.02
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Regimes:
@@ -27,6 +30,7 @@ class Regimes:
 
     scaling: Scaling
     centres: Sequence[Sequence[float]]
+    has_converged: bool = True
 
 
 def complete_rows(rows: DataFrame) -> DataFrame:
@@ -34,13 +38,15 @@ def complete_rows(rows: DataFrame) -> DataFrame:
     return rows.dropna(subset=[*FEATURES])
 
 
-def fit(rows: DataFrame, count: int = 8, seed: int = 1) -> Regimes:
+def fit(rows: DataFrame, count: int = 8, seed: int = 1, max_steps: int = 200) -> Regimes:
     """Find at most ``count`` centres by k-means, numbered from the least stable air upwards."""
     scaling = fit_scaling(rows, FEATURES)
     if not scaling:
         return Regimes(scaling, [[]])
-    fitted = KMeans(k=count, seed=seed, tol=_SETTLED, maxIter=200).fit(rows.select(feature_vector(scaling)))
-    return Regimes(scaling, sorted(centre.tolist() for centre in fitted.clusterCenters()))
+    fitted = KMeans(k=count, seed=seed, tol=_SETTLED, maxIter=max_steps).fit(rows.select(feature_vector(scaling)))
+    if not (has_converged := fitted.summary.numIter < max_steps):
+        log.warning("The weather types had not settled after %d steps.", max_steps)
+    return Regimes(scaling, sorted(centre.tolist() for centre in fitted.clusterCenters()), has_converged)
 
 
 def label(rows: DataFrame, regimes: Regimes) -> DataFrame:

@@ -123,3 +123,10 @@ def test_regimes_of_very_few_rows(spark, tmp_path, winds):
     labels = training.train_regimes(table(spark, "published_forecast", rows), str(tmp_path)).collect()
     assert [row.sq_distance for row in labels] == pytest.approx([0] * len(winds))
     assert len({row.regime for row in labels}) == len(set(winds))
+
+
+def test_fits_that_run_out_of_steps_say_so(spark, data_dir, caplog):
+    rows = Tables(spark, data_dir)["published_forecast"]
+    assert not regimes.fit(regimes.complete_rows(rows), max_steps=1).has_converged
+    assert not rain_chance.fit(rain_chance.labelled(rows).where("is_wet IS NOT NULL"), max_steps=1).has_converged
+    assert "had not settled" in caplog.text and "had not converged" in caplog.text
