@@ -55,6 +55,9 @@ def merge_generations(current: DataFrame, legacy: DataFrame) -> DataFrame:
     return derive(without_nan(current), origin="'current'").unionByName(older, allowMissingColumns=True)
 
 
-def newest_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For each key, the row with the latest ``init_time``, whole: its nulls are not filled from others."""
-    return top_rows(rows, keys, "init_time DESC", 1).drop("place")
+def newest_rows(rows: DataFrame, keys: Sequence[str], *ties: str) -> DataFrame:
+    """For each key, the row with the latest ``init_time``, whole: its nulls are not filled from others.
+
+    ``ties`` orders the rows of equal run time.
+    """
+    return top_rows(rows, keys, ", ".join(["init_time DESC", *ties]), 1).drop("place")

@@ -68,11 +68,13 @@ class VersionedTable:
     ) -> None:
         """Replace the periods that ``rows`` touch by ``combine`` of their stored and new rows.
 
-        Repeating the most recent numbered ``delivery`` does nothing, so a replayed batch is harmless.
+        ``combine`` can tell the two apart by ``is_stored``. Repeating the most recent numbered ``delivery``
+        does nothing, so a replayed batch is harmless.
         """
         manifest = load_document(self.spark, self._manifests)
         if delivery is not None and manifest.get("delivery") == delivery:
             return
+        both = derive(rows, is_stored="false")
         if touched := self._touched(manifest, rows):
-            rows = rows.unionByName(self._read(manifest, touched).select(*rows.columns))
-        self._commit(manifest, combine(rows), delivery)
+            both = both.unionByName(derive(self._read(manifest, touched).select(*rows.columns), is_stored="true"))
+        self._commit(manifest, combine(both).drop("is_stored"), delivery)
