@@ -27,16 +27,17 @@ def points_in_boxes(points: DataFrame, boxes: DataFrame, also_on: Sequence[str]
     """Pair each point (``lat``, ``lon``) with every box that holds it, edges included.
 
     A box is listed under the buckets it touches, at a bucket size that suits it, and a point under
-    its one bucket of each size. So a pair meets exactly once, a street-sized box is not compared with
+    its one bucket of each size in use. So a pair meets exactly once, a street-sized box is not compared with
     a whole country, and a continent is spread over many join keys. The box edges are dropped.
     """
     span = "greatest(max_lat - min_lat, max_lon - min_lon)"
     choices = " ".join(f"WHEN {span} <= {number(4 * size)} THEN {number(size)}" for size in _BUCKET_SIZES[:-1])
     boxes = boxes.where(f"NOT {IS_REVERSED}")
     boxes = derive(boxes, bucket_size=f"CASE {choices} ELSE {number(_BUCKET_SIZES[-1])} END")
+    in_use = boxes.selectExpr("sort_array(collect_set(bucket_size))").first()[0] or _BUCKET_SIZES[:1]
     boxes = derive(boxes, bucket_y=f"explode(sequence({_bucket('min_lat', 90)}, {_bucket('max_lat', 90)}))")
     boxes = derive(boxes, bucket_x=f"explode(sequence({_bucket('min_lon', 180)}, {_bucket('max_lon', 180)}))")
-    points = derive(points, bucket_size=f"explode(array({', '.join(map(number, _BUCKET_SIZES))}))")
+    points = derive(points, bucket_size=f"explode(array({', '.join(map(number, in_use))}))")
     points = derive(points, bucket_y=_bucket("lat", 90), bucket_x=_bucket("lon", 180))
     return points.join(boxes, [*_BUCKET, *also_on]).where(IS_INSIDE).drop(*_BUCKET, *BOX)
 
