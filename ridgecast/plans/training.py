@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridgecast.functions import derive
 from ridgecast.learning import lead_bias, rain_chance, regimes
+from ridgecast.operators import normals
 from ridgecast.schema import DEFAULT_RESOLUTION
 from ridgecast.sources.documents import load_document, save_document
 from ridgecast.sources.folders import join_path
@@ -25,6 +26,7 @@ class ModelStore:
         self._spark = spark
         self._folder = join_path(output, "models")
         self.lead_bias = VersionedTable(spark, join_path(self._folder, "lead_bias"))
+        self.normals = VersionedTable(spark, join_path(self._folder, "normals"))
 
     def save(self, model: rain_chance.RainModel | regimes.Regimes) -> None:
         """Store a new version of a model."""
@@ -73,3 +75,11 @@ def train_regimes(rows: DataFrame, output: str) -> DataFrame:
     model = regimes.fit(rows)
     ModelStore(rows.sparkSession, output).save(model)
     return regimes.label(rows, model)
+
+
+def compare_with_normals(rows: DataFrame, output: str) -> DataFrame:
+    """Store the normals of all that precedes each model's latest run, and return that run's anomalies."""
+    history, latest = normals.split_at_latest_run(rows)
+    table = ModelStore(rows.sparkSession, output).normals
+    table.write(normals.normals(history))
+    return normals.anomalies(latest, table.read())

@@ -81,6 +81,11 @@ def model_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     return verification.model_spread(_published(spark, data_dir))
 
 
+def forecast_anomalies(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store each cell's normal weather, and show how far every model's newest run departs from it."""
+    return training.compare_with_normals(_published(spark, data_dir), output or scratch_folder(spark, "normals"))
+
+
 def rain_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The connected areas of rain in every landed forecast step."""
     tables = Tables(spark, data_dir)
