@@ -1,6 +1,7 @@
 """The command line: one subcommand per job."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
@@ -9,13 +10,26 @@ from pyspark.sql import SparkSession
 
 from ridgecast import queries
 from ridgecast.box import Box
+from ridgecast.functions.times import lookback_days
 from ridgecast.operators import catalog, chunks, mosaic, runs
-from ridgecast.plans import cell_tables, decode, ingest, maintenance, monitoring, publish, rollup, terrain
-from ridgecast.plans.request import TERRAIN_SOURCES, Request
+from ridgecast.plans import (
+    cell_tables,
+    compaction,
+    decode,
+    ingest,
+    maintenance,
+    monitoring,
+    publish,
+    regional,
+    rollup,
+    terrain,
+)
+from ridgecast.plans.request import CELL_SOURCES, TERRAIN_SOURCES, Request
 from ridgecast.schema import DEFAULT_RESOLUTION, LAST_STEP, VARIABLE_LEVELS
 from ridgecast.session import build_session
 from ridgecast.sources.archive import Archive
 from ridgecast.sources.folders import join_path
+from ridgecast.sources.rasters import RasterStore
 from ridgecast.sources.tables import SCHEMAS, Tables
 from ridgecast.streaming.arrivals import ArrivalDetector
 from ridgecast.streaming.grid_landing import GridLanding
@@ -53,33 +67,41 @@ _EVERY_JOB = {
     "--prefix": {"default": "", "help": "folders between the output and the dataset"},
     "--source-root": {"help": "store of NetCDF files, in place of the source_listing and source_chunks tables"},
     "--elevation-root": {"help": "store of <provider>/*.tif files, in place of the dem_tiles table"},
+    "--allow-unreadable-tiles": {"action": "store_true", "help": "go on without them; their land counts as sea"},
     "--master": {"help": "Spark master, if spark-submit does not set it"},
 }
 _REQUEST = {
     "--resolutions": {"type": _integers, "default": (DEFAULT_RESOLUTION,), "help": "for instance 5,7"},
     "--box": {"type": _box, "default": Box(), "help": "min_lat,max_lat,min_lon,max_lon, as in --box=-20,-10,170,180"},
     "--terrain": {"choices": TERRAIN_SOURCES, "default": "auto"},
-    "--points-per-degree": {"type": int, "help": "of a terrain raster; default: by the size of the box"},
+    "--cells": {"choices": CELL_SOURCES, "default": "table", "help": "hex_cells, or the true cells of the box"},
+    "--points-per-degree": {"type": float, "help": "of a terrain raster; default: by the size of the box"},
     "--last-step": {"type": int, "default": LAST_STEP},
     "--humidity-level": {"type": int, "default": VARIABLE_LEVELS["q"], "help": "in hPa"},
     "--one-file": {"action": "store_true", "help": "keep each partition in a single file"},
 }
-_RASTER = {"--points-per-degree": {"type": int, "default": mosaic.POINTS_PER_DEGREE}}
+_RASTER = {"--points-per-degree": {"type": float, "default": mosaic.POINTS_PER_DEGREE}}
 _MODEL = {"--model": {"help": "only this model"}}
+_SOURCE_FILE = {"--source-file": {"help": "key of the one file to publish"}}
+_AS_OF = {"--as-of": {"type": date.fromisoformat, "default": datetime.now(UTC).date(), "help": "default: today"}}
 
 
 def _lookback(days: int) -> dict[str, dict]:
     return {
-        "--as-of": {"type": date.fromisoformat, "default": datetime.now(UTC).date(), "help": "default: today"},
+        **_AS_OF,
         "--days": {"type": int, "default": days, "help": "days to look back"},
         "--listed": {"action": "store_true", "help": "use the output_listing table instead of listing the output"},
     }
 
 
 def _request(args: argparse.Namespace) -> Request:
-    return Request(
-        args.resolutions, args.box, args.terrain, args.points_per_degree, args.last_step, args.humidity_level
-    )
+    terrain_and_steps = args.terrain, args.points_per_degree, args.last_step, args.humidity_level
+    return Request(args.resolutions, args.box, *terrain_and_steps, cell_source=args.cells)
+
+
+def _days(args: argparse.Namespace) -> list[date] | None:
+    """The run dates that a job looks at, so that it need not list the others."""
+    return lookback_days(args.as_of, args.days) if "days" in args else None
 
 
 def _archive(tables: Tables, args: argparse.Namespace) -> Archive:
@@ -87,7 +109,7 @@ def _archive(tables: Tables, args: argparse.Namespace) -> Archive:
 
 
 def _with_output(tables: Tables, args: argparse.Namespace) -> Tables:
-    return tables if args.listed else monitoring.with_stores(tables, output_root=args.root)
+    return tables if args.listed else monitoring.with_stores(tables, output_root=args.root, days=_days(args))
 
 
 def _publish(tables: Tables, args: argparse.Namespace) -> None:
@@ -105,7 +127,21 @@ def _publish_grid(tables: Tables, args: argparse.Namespace) -> None:
 
 def _publish_regions(tables: Tables, args: argparse.Namespace) -> None:
     """Publish the landed grid for every requested region."""
-    publish.publish_regions(tables, args.root)
+    rasters = RasterStore(tables.spark, args.rasters).read() if args.rasters else None
+    regional.publish_regions(tables, args.root, rasters=rasters)
+
+
+def _publish_boxes(tables: Tables, args: argparse.Namespace) -> None:
+    """Publish one box, or every requested region, from source files and elevation tiles alone."""
+    if args.box:
+        regional.publish_box(tables, args.root, args.box, args.resolutions, args.source_file, args.step, args.region_id)
+    else:
+        regional.publish_boxes(tables, args.root, args.step or 1 / mosaic.POINTS_PER_DEGREE, args.source_file)
+
+
+def _compact(tables: Tables, args: argparse.Namespace) -> None:
+    """Rewrite each partition of the stored dataset as one sorted data.parquet."""
+    compaction.compact(Archive(tables.spark, args.root, labels=regional.REGION_LABEL if args.regions else None))
 
 
 def _ingest(tables: Tables, args: argparse.Namespace) -> None:
@@ -136,7 +172,8 @@ def _backfill(tables: Tables, args: argparse.Namespace) -> None:
 def _catalog(tables: Tables, args: argparse.Namespace) -> int:
     """Write the STAC catalog of the recent runs. Exits with 3 if there are none."""
     if not args.listed:
-        tables = tables.replacing(output_listing=monitoring.list_output_with_footers(tables.spark, args.root))
+        listing = monitoring.list_output_with_footers(tables.spark, args.root, _days(args))
+        tables = tables.replacing(output_listing=listing)
     site = catalog.Site(args.bucket, args.prefix, args.store_host, args.proxy_host, args.collection, args.license)
     return NOTHING_TO_DO if monitoring.build_catalog(tables, args.root, site, args.as_of, args.days).isEmpty() else 0
 
@@ -164,7 +201,9 @@ def _upgrade(tables: Tables, args: argparse.Namespace) -> None:
 
 def _query(tables: Tables, args: argparse.Namespace) -> None:
     """Run one of ridgecast.queries on the folder of tables, and write its rows to a new folder."""
-    queries.by_name()[args.name](tables.spark, args.tables).write.parquet(args.root)
+    query = queries.by_name()[args.name]
+    dated = {"as_of": args.as_of} if "as_of" in inspect.signature(query).parameters else {}
+    query(tables.spark, args.tables, **dated).write.parquet(args.root)
 
 
 def _watch(tables: Tables, args: argparse.Namespace) -> None:
@@ -179,11 +218,19 @@ _JOBS: dict[Callable[[Tables, argparse.Namespace], int | None], dict[str, dict]]
     _publish: {
         **_REQUEST,
         **_MODEL,
-        "--source-file": {"help": "key of the one file to publish"},
+        **_SOURCE_FILE,
         "--all": {"action": "store_true", "help": "publish every source file"},
     },
     _publish_grid: _REQUEST,
-    _publish_regions: {},
+    _publish_regions: {"--rasters": {"help": "rasters folder written by the rasters job, in place of dem_pixels"}},
+    _publish_boxes: {
+        **_SOURCE_FILE,
+        "--box": _REQUEST["--box"] | {"default": None},
+        "--resolutions": _REQUEST["--resolutions"],
+        "--region-id": {"type": int, "default": 0, "help": "under which the box is stored"},
+        "--step": {"type": float, "help": "of the terrain raster, in degrees; default for one box: by its size"},
+    },
+    _compact: {"--regions": {"action": "store_true", "help": "the dataset has a region_id column"}},
     _ingest: {},
     _rollup: {},
     _gaps: _lookback(runs.GAP_LOOKBACK_DAYS) | _MODEL,
@@ -198,7 +245,7 @@ _JOBS: dict[Callable[[Tables, argparse.Namespace], int | None], dict[str, dict]]
     _cell_terrain: _RASTER,
     _rasters: _RASTER,
     _upgrade: {"--legacy-root": {"help": "old dataset to read, in place of the legacy_forecast table"}},
-    _query: {"name": {"choices": sorted(queries.by_name()), "metavar": "name"}},
+    _query: {"name": {"choices": sorted(queries.by_name()), "metavar": "name"}} | _AS_OF,
     _watch: {
         "stream": {"choices": ("publish", *_WATCHERS)},
         "--every": {"help": "poll at an interval such as '10 minutes'; default: catch up and stop"},
@@ -223,9 +270,10 @@ def _tables(spark: SparkSession, args: argparse.Namespace) -> Tables:
     tables = Tables(spark, args.tables)
     if args.source_root:
         wanted = chunks.is_used(args.request.levels, args.request.last_step)
-        tables = decode.FileStoreTables(spark, args.tables, args.source_root, args.root, wanted)
+        tables = decode.FileStoreTables(spark, args.tables, args.source_root, args.root, wanted, _days(args))
     if args.elevation_root:
-        tables = tables.replacing(dem_tiles=decode.decode_elevation_files(spark, args.elevation_root, args.root))
+        tiles = decode.decode_elevation_files(spark, args.elevation_root, args.root, args.allow_unreadable_tiles)
+        tables = tables.replacing(dem_tiles=tiles)
     return tables.replacing(**dict(args.table))
 
 
@@ -235,7 +283,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = parser.parse_args(argv)
     args.root = join_path(args.output, args.prefix)
     try:
-        args.request = _request(args) if "resolutions" in args else Request()
+        args.request = _request(args) if "terrain" in args else Request()
     except ValueError as error:
         parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

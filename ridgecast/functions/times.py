@@ -37,6 +37,11 @@ def hours_between(start: str, end: str) -> str:
     return f"(bigint({end} - {start}) div 3600)"
 
 
+def lookback_days(as_of: date, days: int) -> list[date]:
+    """The ``days`` + 1 dates that end with ``as_of``."""
+    return [as_of - timedelta(days=back) for back in range(days, -1, -1)]
+
+
 def in_lookback(time: str, as_of: date, days: int) -> str:
     """Whether ``time`` falls on one of the ``days`` + 1 dates that end with ``as_of``."""
     start, end = as_of - timedelta(days=days), as_of + timedelta(days=1)

@@ -4,15 +4,18 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from ridgecast.functions import derive, named, object_keys
-from ridgecast.functions.numeric import nan_to_null, number
-from ridgecast.operators.grid import is_skipped
-from ridgecast.operators.skew import join_lookup
+from ridgecast.functions import derive, named, object_keys, over
+from ridgecast.functions.numeric import clamp, nan_to_null, number
+from ridgecast.operators.grid import CLIP_PADDING, is_skipped
+from ridgecast.operators.regions import level_boxes
+from ridgecast.operators.skew import join_lookup, lookup_table
+from ridgecast.operators.spatial import BOX, IS_REVERSED
 from ridgecast.schema import LAST_STEP, NODES_AROUND_GLOBE, NODES_PER_DEGREE, RUN, RUN_STEP, VARIABLE_LEVELS
 
 CHUNK_KEY = ("object_key", "var_name", "level_hpa", "step", "lat0", "lon0")
 IS_SOUND = "(size(node_values) <=> bigint(ny) * nx)"
 _GEOMETRY = ("lat0", "lon0", "dlat", "dlon", "ny", "nx")
+_SQUARE, _SQUARE_DEG = ("square_y", "square_x"), 2
 _COORDINATES = {"lat": f"iy / {number(NODES_PER_DEGREE)} - 90", "lon": f"ix / {number(NODES_PER_DEGREE)}"}
 
 
@@ -26,23 +29,29 @@ def with_run(files: DataFrame, models: DataFrame) -> DataFrame:
     return files.join(models.select("code", "model"), "code", "left").drop("code")
 
 
-def _greatest_keys(files: DataFrame) -> DataFrame:
-    return files.dropna(subset=[*RUN]).groupBy(*RUN).agg(*named(accepted_key="max(object_key)"))
+def _with_status(files: DataFrame, models: DataFrame) -> DataFrame:
+    # Files that name no run would all share one window, so each gets its own.
+    rivals = over([*RUN, "if(model IS NULL OR init_time IS NULL, object_key, '')"])
+    status = (
+        "CASE WHEN model IS NULL THEN 'unknown_model' WHEN init_time IS NULL THEN 'bad_time'"
+        f" WHEN object_key < max(object_key) {rivals} THEN 'superseded' ELSE 'accepted' END"
+    )
+    return derive(with_run(files, models), status=status)
+
 
+def file_statuses(chunks: DataFrame, models: DataFrame) -> DataFrame:
+    """Each file's run and ``status``. Only the keys are read."""
+    return _with_status(chunks.select("object_key").distinct(), models)
 
-def accepted_files(chunks: DataFrame, models: DataFrame) -> DataFrame:
+
+def accepted(statuses: DataFrame) -> DataFrame:
     """The file to use for each run: the greatest key with a known model and a real run time."""
-    files = with_run(chunks.select("object_key").distinct(), models)
-    return _greatest_keys(files).withColumnRenamed("accepted_key", "object_key")
+    return statuses.where("status = 'accepted'").select(*RUN, "object_key")
 
 
-def _with_status(files: DataFrame, models: DataFrame) -> DataFrame:
-    files = with_run(files, models)
-    status = (
-        "CASE WHEN model IS NULL THEN 'unknown_model' WHEN init_time IS NULL THEN 'bad_time'"
-        " WHEN object_key < accepted_key THEN 'superseded' ELSE 'accepted' END"
-    )
-    return derive(files.join(_greatest_keys(files), [*RUN], "left"), status=status)
+def refused(statuses: DataFrame) -> DataFrame:
+    """The files that are not used, with the reason."""
+    return statuses.where("status <> 'accepted'").selectExpr("object_key", "status AS reason")
 
 
 def check_files(chunks: DataFrame, models: DataFrame) -> DataFrame:
@@ -52,12 +61,6 @@ def check_files(chunks: DataFrame, models: DataFrame) -> DataFrame:
     return _with_status(files, models).select("object_key", *RUN, "status", "chunks", "broken_chunks")
 
 
-def refused_files(chunks: DataFrame, models: DataFrame) -> DataFrame:
-    """The files that are not used, with the reason. Only their keys are read."""
-    files = _with_status(chunks.select("object_key").distinct(), models)
-    return files.where("status <> 'accepted'").selectExpr("object_key", "status AS reason")
-
-
 def broken_chunks(chunks: DataFrame) -> DataFrame:
     """The chunks whose values do not fill their shape, with the reason."""
     broken = chunks.where(f"NOT {IS_SOUND}").dropDuplicates([*CHUNK_KEY])
@@ -110,23 +113,51 @@ def unusable_files(files: DataFrame, chunks: DataFrame, models: DataFrame) -> Da
     return unusable.selectExpr("model", "object_key", f"{reason} AS reason")
 
 
+def _squares(rows: DataFrame, south: str, north: str, west: str, east: str) -> DataFrame:
+    """Repeat each row for the two-degree squares of the globe that its extent touches."""
+    lowest, highest = (f"int(floor(({clamp(lat, -90, 90)} + 90) / {_SQUARE_DEG}))" for lat in (south, north))
+    first, last = (f"int(floor({clamp(lon, -720, 720)} / {_SQUARE_DEG}))" for lon in (west, east))
+    rows = derive(rows, square_y=f"explode(sequence({lowest}, {highest}))")
+    rows = derive(rows, square_x=f"explode(sequence({first}, {last}))")
+    return derive(rows, square_x=f"pmod(square_x, {360 // _SQUARE_DEG})")
+
+
+def _squares_near(boxes: DataFrame) -> DataFrame:
+    padded = (f"({edge} {sign} {number(CLIP_PADDING)})" for edge, sign in zip(BOX, "-+-+"))
+    return lookup_table(_squares(level_boxes(boxes).where(f"NOT {IS_REVERSED}"), *padded).select(*_SQUARE).distinct())
+
+
+def _touching(chunks: DataFrame, squares: DataFrame) -> DataFrame:
+    """The chunks that reach into the squares. That is decided once per footprint, without reading values."""
+    extent = "lat0", "(lat0 + (ny - 1) * dlat)", "lon0", "(lon0 + (nx - 1) * dlon)"
+    reaching = _squares(chunks.select(*_GEOMETRY).distinct(), *extent).join(squares, [*_SQUARE], "left_semi")
+    return join_lookup(chunks, reaching.select(*_GEOMETRY).distinct(), _GEOMETRY, "object_key, var_name, step")
+
+
 def to_grid(
     chunks: DataFrame,
     files: DataFrame,
     models: DataFrame,
     levels: Mapping[str, int | None] = VARIABLE_LEVELS,
     last_step: int = LAST_STEP,
+    boxes: DataFrame | None = None,
 ) -> DataFrame:
-    """Grid rows of the ``accepted_files``, with each variable taken from its level in ``levels``.
+    """Grid rows of the ``accepted`` files, with each variable taken from its level in ``levels``.
 
     Chunks that cover the same nodes are first laid side by side while they are still compact arrays,
-    so that a node is unpacked once and not once per variable.
+    so that a node is unpacked once and not once per variable. Given ``boxes``, as rows of ``job_regions``,
+    the chunks and nodes that are far from all of them are dropped before they are shuffled.
     """
-    kept = _kept_chunks(chunks, files, models, levels, last_step)
+    squares = None if boxes is None else _squares_near(boxes)
+    kept = _kept_chunks(chunks if squares is None else _touching(chunks, squares), files, models, levels, last_step)
     # Chunks whose names differ in case are not copies of each other, so they must not share a group.
     kept = derive(kept, spelling="CASE var_name WHEN name THEN 'a' WHEN upper(name) THEN 'A' ELSE var_name END")
     arrays = {name: f"any_value(if(name = '{name}', node_values, NULL), true)" for name in levels}
     stacks = kept.groupBy(*_GEOMETRY, *RUN_STEP, "spelling").agg(*named(**arrays))
     entries = _with_nodes(derive(stacks, step="coalesce(step, 0)", entry="explode(sequence(0, ny * nx - 1))"))
+    if squares is not None:
+        side = _SQUARE_DEG * NODES_PER_DEGREE
+        placed = derive(entries, square_y=f"int(iy DIV {side})", square_x=f"int(ix DIV {side})")
+        entries = placed.join(squares, [*_SQUARE], "left_semi")
     values = {name: f"max({nan_to_null(f'get({name}, entry)')})" for name in levels}
     return entries.groupBy(*RUN_STEP, "iy", "ix").agg(*named(**_COORDINATES, **values)).drop("iy", "ix")

@@ -9,6 +9,8 @@ Units and lapse rates come from means over a job's whole area, so the interpolat
 twice. Rather than storing them, the much smaller grid patches are stored and blended twice.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from ridgecast.functions import derive, fence, named, over
@@ -17,29 +19,36 @@ from ridgecast.functions.times import valid_time
 from ridgecast.operators import corrections, regrid, units
 from ridgecast.operators.corrections import Physics
 from ridgecast.operators.derived import with_derived_measures
-from ridgecast.operators.patches import PATCH
-from ridgecast.operators.skew import join_lookup, lookup_table
+from ridgecast.operators.skew import Lookup, join_lookup
 from ridgecast.schema import MEASURES, RUN, RUN_STEP, measures_among
-from ridgecast.session import checkpoint, side_jobs
+from ridgecast.session import checkpoint
 
 ELEVATION_BAND_M = 500
 
 
+class Downscaled(NamedTuple):
+    """The ``rows`` of a job, and the ``steps`` of each area and run that have any, which are cheap to read."""
+
+    rows: DataFrame
+    steps: DataFrame
+
+
 def _area(rows: DataFrame) -> list[str]:
     return [name for name in ("region_id", "h3_res") if name in rows.columns]
 
 
-def _prepare(targets: DataFrame, physics: Physics) -> DataFrame:
-    return regrid.locate(corrections.with_terrain_factors(targets, physics)).drop("slope")
+def _prepare(targets: DataFrame, physics: Physics) -> regrid.Targets:
+    return regrid.Targets(regrid.locate(corrections.with_terrain_factors(targets, physics)).drop("slope"))
 
 
-def _stored_patches(grid: DataFrame) -> DataFrame:
-    """A small box at a fine resolution has few patches but many cells in each, so even few are spread."""
-    patches, cores = checkpoint(regrid.node_patches(grid)), grid.sparkSession.sparkContext.defaultParallelism
-    return patches if patches.rdd.getNumPartitions() * 2 >= cores else checkpoint(patches.repartition(cores))
+def _stored_patches(grid: DataFrame, located: regrid.Targets) -> DataFrame:
+    """A patch holds far more work than bytes, so even a few are spread over the cores."""
+    patches, cores = checkpoint(regrid.node_patches(grid, located)), grid.sparkSession.sparkContext.defaultParallelism
+    is_spread = located.is_crowded or patches.rdd.getNumPartitions() * 2 >= cores
+    return patches if is_spread else checkpoint(patches.repartition(cores))
 
 
-def _interpolate(patches: DataFrame, located: DataFrame, physics: Physics) -> DataFrame:
+def _interpolate(patches: DataFrame, located: regrid.Targets, physics: Physics) -> DataFrame:
     regridded = regrid.blend_corners(regrid.with_corners(patches, located))
     return corrections.scale_for_terrain(regridded, physics)
 
@@ -61,34 +70,45 @@ def _step_figures(interpolated: DataFrame, physics: Physics) -> DataFrame:
 
 def lapse_rates(grid: DataFrame, targets: DataFrame, physics: Physics = Physics()) -> DataFrame:
     """Each step's lapse rate, from the model's own temperatures at 850 hPa and 2 m."""
-    patches, located = regrid.node_patches(grid), _prepare(targets, physics)
-    figures = _step_figures(_interpolate(patches, located, physics), physics)
+    located = _prepare(targets, physics)
+    figures = _step_figures(_interpolate(regrid.node_patches(grid, located), located, physics), physics)
     columns = ("z_ref", "cells", "mean_diff_c", "lapse_rate", "is_default")
     return figures.select(*_area(targets), *RUN_STEP, *columns)
 
 
+def _corrected(grid: DataFrame, targets: DataFrame, physics: Physics) -> Downscaled:
+    probed, located, keys = units.probed_variables(grid), _prepare(targets, physics), [*_area(targets), *RUN_STEP]
+    if not probed:
+        rows = _interpolate(regrid.node_patches(grid, located), located, physics)
+        return Downscaled(corrections.correct_measures(units.to_measures(rows)), rows.select(*keys).distinct())
+
+    rows = _interpolate(_stored_patches(grid, located), located, physics)
+    figures = Lookup.of(_step_figures(rows, physics).select(*keys, "lapse_rate", *(f"mean_{name}" for name in probed)))
+    measures = units.to_measures(join_lookup(rows, figures, keys, spread_by="h3_index"))
+    return Downscaled(corrections.correct_measures(measures), figures.rows.select(*keys))
+
+
 def corrected(grid: DataFrame, targets: DataFrame, physics: Physics = Physics()) -> DataFrame:
     """Interpolated, converted and corrected measures, next to the factors that produced them."""
-    probed = units.probed_variables(grid)
-    if not probed:
-        rows = _interpolate(regrid.node_patches(grid), _prepare(targets, physics), physics)
-        return corrections.correct_measures(units.to_measures(rows))
+    return _corrected(grid, targets, physics).rows
+
 
-    with side_jobs(grid.sparkSession) as start:
-        patches = start(_stored_patches, grid)
-        located = lookup_table(_prepare(targets, physics))
-    rows = _interpolate(patches.result(), located, physics)
-    keys = [*_area(targets), *RUN_STEP]
-    figures = _step_figures(rows, physics).select(*keys, "lapse_rate", *(f"mean_{name}" for name in probed))
-    return corrections.correct_measures(units.to_measures(join_lookup(rows, figures, keys, spread_by=", ".join(PATCH))))
+def downscale_steps(grid: DataFrame, targets: DataFrame, physics: Physics = Physics()) -> Downscaled:
+    """The rows of ``downscale``, with the steps that they cover."""
+    rows, steps = _corrected(grid, targets, physics)
+    rows = with_derived_measures(rows, physics.height_500hpa)
+    keys = *RUN, *_area(rows), "h3_index", f"{valid_time()} AS valid_time"
+    return Downscaled(rows.selectExpr(*keys, *measures_among(rows.columns)), steps)
 
 
 def downscale(grid: DataFrame, targets: DataFrame, physics: Physics = Physics()) -> DataFrame:
     """Every corrected and derived measure, unrounded, per run, cell and valid time."""
-    rows = with_derived_measures(corrected(grid, targets, physics), physics.height_500hpa)
-    return rows.selectExpr(
-        *RUN, *_area(rows), "h3_index", f"{valid_time()} AS valid_time", *measures_among(rows.columns)
-    )
+    return downscale_steps(grid, targets, physics).rows
+
+
+def with_run_folders(rows: DataFrame) -> DataFrame:
+    """Name each run by its date and hour in place of its ``init_time``."""
+    return derive(rows, run_date="date(init_time)", run_hour="hour(init_time)").drop("init_time")
 
 
 def to_published(downscaled: DataFrame) -> DataFrame:
@@ -97,8 +117,7 @@ def to_published(downscaled: DataFrame) -> DataFrame:
         name: f"float({round_half_away(name, MEASURES[name].places)})"
         for name in measures_among(downscaled.columns)
     }
-    run = {"run_date": "date(init_time)", "run_hour": "hour(init_time)"}
-    return derive(fence(downscaled, "valid_time"), **run, **rounded).drop("init_time")
+    return with_run_folders(derive(fence(downscaled, "valid_time"), **rounded))
 
 
 def correction_impact(rows: DataFrame) -> DataFrame:

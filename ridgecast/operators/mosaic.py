@@ -30,7 +30,7 @@ def needed_tiles(regions: DataFrame, tiles: DataFrame) -> DataFrame:
     return tiles.join(lookup_table(pairs.select("tile_id").distinct()), "tile_id", "left_semi")
 
 
-def _resample(tiles: DataFrame, per_degree: int) -> DataFrame:
+def _resample(tiles: DataFrame, per_degree: float) -> DataFrame:
     """Each tile's bilinear value at every lattice point of its footprint."""
 
     def indices(low: str, high: str) -> str:
@@ -38,7 +38,7 @@ def _resample(tiles: DataFrame, per_degree: int) -> DataFrame:
         return f"explode(if({first} <= {last}, sequence({first}, {last}), array()))"
 
     # In lattice units, whole-number arithmetic decides exactly whether a point is on a line of posts.
-    rows = derive(tiles, **{edge: f"{edge} * {per_degree}" for edge in BOX})
+    rows = derive(tiles, **{edge: f"{edge} * {number(per_degree)}" for edge in BOX})
     rows = derive(rows, iy=indices("min_lat", "max_lat"))
     rows = derive(rows, ix=indices("min_lon", "max_lon"))
     rows = derive(
@@ -56,7 +56,7 @@ def _resample(tiles: DataFrame, per_degree: int) -> DataFrame:
     return derive(rows, elev=nan_to_null(between_values("upper", "lower", "down - line")))
 
 
-def mosaic(tiles: DataFrame, per_degree: int = POINTS_PER_DEGREE) -> DataFrame:
+def mosaic(tiles: DataFrame, per_degree: float = POINTS_PER_DEGREE) -> DataFrame:
     """One row per lattice point that a sound tile covers, with its elevation and the tile it is from.
 
     The preferred provider goes first and then the lowest tile id, skipping tiles that are void there.
@@ -74,7 +74,7 @@ def mosaic(tiles: DataFrame, per_degree: int = POINTS_PER_DEGREE) -> DataFrame:
     )
 
 
-def region_pixels(regions: DataFrame, tiles: DataFrame, per_degree: int = POINTS_PER_DEGREE) -> DataFrame:
+def region_pixels(regions: DataFrame, tiles: DataFrame, per_degree: float = POINTS_PER_DEGREE) -> DataFrame:
     """Each region's raster: the mosaic's points inside its grown box."""
     points = mosaic(needed_tiles(regions, tiles), per_degree)
     points = derive(points, lat=f"iy / {number(per_degree)}", lon=f"ix / {number(per_degree)}")

@@ -16,6 +16,10 @@ from ridgecast.functions import derive, named
 PATCH = ("patch_y", "patch_x")
 
 
+def _among(rows: DataFrame, patches: DataFrame | None) -> DataFrame:
+    return rows if patches is None else rows.join(patches, [*PATCH], "left_semi")
+
+
 @dataclass(frozen=True)
 class Tiling:
     """Patches that own 2^bits by 2^bits points, with a margin ``before`` (south, west) and ``after``.
@@ -70,15 +74,17 @@ class Tiling:
         points = self._scatter_columns(self._scatter_rows(points))
         return derive(points, slot=f"slot_row * {self.side} + slot_column").drop("slot_row", "slot_column")
 
-    def sparse(self, points: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    def sparse(
+        self, points: DataFrame, keys: Sequence[str], fields: Sequence[str], only: DataFrame | None = None
+    ) -> DataFrame:
         """One row per patch, whose ``points`` lists its occupied slots with their fields.
 
-        Repeated rows collapse before the shuffle.
+        Repeated rows collapse before the shuffle, and patches that are not in ``only`` never reach it.
         """
-        entries = derive(self.scatter(points), point=f"struct(slot, {', '.join(fields)})")
+        entries = derive(_among(self.scatter(points), only), point=f"struct(slot, {', '.join(fields)})")
         return entries.groupBy(*PATCH, *keys).agg(*named(points="collect_set(point)"))
 
-    def dense(self, points: DataFrame, keys: Sequence[str], field: str) -> DataFrame:
+    def dense(self, points: DataFrame, keys: Sequence[str], field: str, only: DataFrame | None = None) -> DataFrame:
         """One row per patch, whose ``slots`` array holds ``field`` by slot, and null where no point is.
 
         Rows of slots are packed first, by a plain hash aggregate, so only packed rows are shuffled.
@@ -87,7 +93,7 @@ class Tiling:
         strips = self._scatter_columns(points).groupBy("iy", "patch_x", *keys)
         strips = self._scatter_rows(strips.agg(*named(strip=f"array({columns})")))
         by_row = "map_from_entries(collect_list(struct(slot_row, strip)))"
-        patches = strips.groupBy(*PATCH, *keys).agg(*named(strips=by_row))
+        patches = _among(strips, only).groupBy(*PATCH, *keys).agg(*named(strips=by_row))
         strip = f"coalesce(strips[position], array_repeat(NULL, {self.side}))"
         slots = f"flatten(transform(sequence(0, {self.side - 1}), position -> {strip}))"
         return derive(patches, slots=slots).drop("strips")

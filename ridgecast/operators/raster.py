@@ -10,7 +10,7 @@ from ridgecast.functions import derive, fence, named
 from ridgecast.functions.angles import direction, length
 from ridgecast.functions.numeric import nan_to_null, number
 from ridgecast.operators.patches import PATCH, Tiling
-from ridgecast.operators.skew import figures_per_salt, salted
+from ridgecast.operators.skew import figures_per_salt, join_lookup, salted
 from ridgecast.schema import TERRAIN_FIELDS
 from ridgecast.session import task_count
 
@@ -53,10 +53,16 @@ class Raster:
     A pixel's centre is at ``iy / pixels_per_degree`` north and ``ix / pixels_per_degree`` east. A
     *void* is a pixel without an elevation; an *absent* pixel has no row. Repeated rows count once.
     Rasters are worked on in patches, so one that covers the globe is spread like many small ones.
+    ``pixels_per_degree`` is one number for all rasters, or a table that has it for each ``region_id``.
     """
 
     pixels: DataFrame
-    pixels_per_degree: int = 64
+    pixels_per_degree: float | DataFrame = 64
+
+    def _with_fineness(self, rows: DataFrame, spread_by: str) -> DataFrame:
+        if isinstance(self.pixels_per_degree, DataFrame):
+            return join_lookup(rows, self.pixels_per_degree, ["region_id"], spread_by, "left")
+        return derive(rows, pixels_per_degree=number(self.pixels_per_degree))
 
     def _patches(self, tiling: Tiling) -> DataFrame:
         """Patches with their raster's extent. In the slots, a void is NaN and an absent pixel null."""
@@ -70,8 +76,8 @@ class Raster:
     def _with_fields(self, rows: DataFrame, tiling: Tiling, fields: Sequence[str]) -> DataFrame:
         """Evaluate ``fields`` for rows that hold a pixel's position and its patch."""
         offsets = {"own": 0, "west": -1, "east": 1, "south": -tiling.side, "north": tiling.side}
-        height = number(METRES_PER_DEGREE / self.pixels_per_degree)
-        middle_lat = f"(min_iy + max_iy) / {number(2 * self.pixels_per_degree)}"
+        height = f"({number(METRES_PER_DEGREE)} / pixels_per_degree)"
+        middle_lat = "(min_iy + max_iy) / (2 * pixels_per_degree)"
         rows = derive(
             rows,
             width=f"{height} * cos(radians({middle_lat}))",
@@ -90,7 +96,8 @@ class Raster:
         reach = max(_REACH[name] for name in fields)
         tiling = Tiling(_PATCH_BITS, before=reach, after=reach)
         owned = (row * tiling.side + column for row, column in product(range(reach, reach + tiling.size), repeat=2))
-        rows = derive(self._patches(tiling), slot=f"explode(array({', '.join(map(str, owned))}))")
+        patches = self._with_fineness(self._patches(tiling), "patch_y, patch_x")
+        rows = derive(patches, slot=f"explode(array({', '.join(map(str, owned))}))")
         rows = derive(
             rows.where("get(slots, slot) IS NOT NULL"),
             iy=f"{tiling.origin('patch_y')} + int(slot div {tiling.side})",
@@ -125,8 +132,8 @@ class Raster:
         """
         reach = max(_REACH[name] for name in fields)
         tiling = Tiling(_PATCH_BITS, before=reach, after=reach + 1)
-        y, x = f"lat * {self.pixels_per_degree}", f"lon * {self.pixels_per_degree}"
-        located = derive(cells, iy=f"int(floor({y}))", ix=f"int(floor({x}))")
+        y, x = "lat * pixels_per_degree", "lon * pixels_per_degree"
+        located = derive(self._with_fineness(cells, "lat, lon"), iy=f"int(floor({y}))", ix=f"int(floor({x}))")
         located = derive(located, northward=f"{y} - iy", eastward=f"{x} - ix", **tiling.owner("iy", "ix"))
         # Spark's size estimate misses how much resampling grew the raster, so it must not broadcast on it.
         corners = located.join(self._patches(tiling).hint("merge"), [*PATCH, "region_id"], "left")

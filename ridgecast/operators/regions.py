@@ -4,10 +4,11 @@ One region may be the whole globe, so nothing here gathers a region in one task.
 """
 
 from collections.abc import Sequence
+from dataclasses import asdict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from ridgecast.box import GLOBAL_LAT_SPAN, GLOBAL_LON_SPAN
+from ridgecast.box import GLOBAL_LAT_SPAN, GLOBAL_LON_SPAN, Box
 from ridgecast.functions import derive, named
 from ridgecast.functions.numeric import clamp, nan_to_null, number
 from ridgecast.operators import cell_terrain, raster
@@ -24,6 +25,16 @@ RASTER_PIXELS_ACROSS = 2000
 FINEST_RASTER_STEP_DEG = 0.0003
 
 
+def one_region(
+    spark: SparkSession, box: Box, resolutions: Sequence[int], force_raster: bool = False, region_id: int = 0
+) -> DataFrame:
+    """A single box as a table of regions."""
+    return spark.range(region_id, region_id + 1, numPartitions=1).select(
+        *named(region_id="id", **{edge: number(value) for edge, value in asdict(box).items()}),
+        *named(resolutions=f"array({', '.join(map(str, resolutions))})", force_raster=str(force_raster)),
+    )
+
+
 def listed_resolutions(regions: DataFrame) -> DataFrame:
     """One row per region and distinct resolution, with its ``position`` in the list from 0.
 
@@ -47,6 +58,12 @@ def cells_of(regions: DataFrame, cells: DataFrame) -> DataFrame:
     return points_in_boxes(cells, level_boxes(regions), also_on=["h3_res"]).select("region_id", *cells.columns)
 
 
+def raster_step(box: Box) -> float:
+    """The ``step_deg`` that ``raster_plans`` gives a box."""
+    longer_side = max(box.max_lat - box.min_lat, box.max_lon - box.min_lon)
+    return max(longer_side / RASTER_PIXELS_ACROSS, FINEST_RASTER_STEP_DEG)
+
+
 def raster_plans(regions: DataFrame) -> DataFrame:
     """The grown box, pixel step and size of each region's elevation raster."""
     longer_side = "greatest(max_lat - min_lat, max_lon - min_lon)"

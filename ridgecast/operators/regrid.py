@@ -8,7 +8,11 @@ from ridgecast.functions import derive, fence, named, stack
 from ridgecast.functions.angles import length
 from ridgecast.functions.numeric import finite, nan_to_null
 from ridgecast.operators.patches import PATCH, Tiling
+from ridgecast.operators.skew import Lookup, lookup_table
 from ridgecast.schema import NODES_AROUND_GLOBE, NODES_PER_DEGREE, RUN, RUN_STEP, variables_among
+from ridgecast.session import task_count
+
+TARGETS_PER_PART = 2048
 
 _QUADS = Tiling(bits=3, after=1, period=NODES_AROUND_GLOBE)
 _PLACE_BITS = (_QUADS.side**2).bit_length()
@@ -39,8 +43,41 @@ def locate(targets: DataFrame, tiling: Tiling = _QUADS) -> DataFrame:
     return located.drop("lat", "lon")
 
 
-def node_patches(grid: DataFrame) -> DataFrame:
-    """The grid as one row per run, step and patch of two degrees, with one array per variable.
+class Targets:
+    """Located targets, computed once, and the ``patches`` that have any.
+
+    A city at a fine resolution puts a million targets in one patch, and every run and step multiplies
+    them. So a crowded patch is split into parts, each with a copy of the patch's nodes.
+    """
+
+    def __init__(self, located: DataFrame):
+        self._located = Lookup.of(located)
+        loads = self._located.rows.groupBy(*PATCH).agg(*named(parts=f"int(ceil(count(*) / {TARGETS_PER_PART}))"))
+        loads = Lookup.of(loads, is_crowded="any(parts > 1)")
+        self.patches, self.is_crowded = loads.side, bool(loads.figures["is_crowded"])
+
+    def meet(self, patches: DataFrame) -> DataFrame:
+        """Pair each row of ``patches`` with the targets in it."""
+        if not self.is_crowded:
+            return patches.join(self._located.side, [*PATCH])
+        placed = self._located.rows.join(self.patches, [*PATCH])
+        placed = derive(placed, part="pmod(hash(slot, northward, eastward), parts)").drop("parts")
+        copies = derive(patches.join(self.patches, [*PATCH]), part="explode(sequence(0, parts - 1))").drop("parts")
+        # The join's output dwarfs its input, so the input's size must not set the number of tasks.
+        copies = copies.repartition(task_count(patches), *PATCH, "part")
+        side = self._located._replace(rows=placed).side if self._located.is_small else placed.hint("merge")
+        return copies.join(side, [*PATCH, "part"]).drop("part")
+
+
+def within_reach(cells: DataFrame, grid: DataFrame) -> DataFrame:
+    """The cells in patches that have a node. No other cell can get a value."""
+    reached = lookup_table(_QUADS.scatter(with_node_indices(grid)).select(*PATCH).distinct())
+    located = locate(derive(cells, centre="struct(lat, lon)")).join(reached, [*PATCH], "left_semi")
+    return located.select("*", "centre.*").select(*cells.columns)
+
+
+def node_patches(grid: DataFrame, targets: Targets) -> DataFrame:
+    """The grid as one row per run, step and two-degree patch with a target, with one array per variable.
 
     The arrays hold the patch's ``nodes`` in no particular order. The low bits of ``places[slot]`` tell
     where a slot's node is in them, and point past their end for a slot without one.
@@ -48,19 +85,19 @@ def node_patches(grid: DataFrame) -> DataFrame:
     variables = variables_among(grid.columns)
     taken_first = f"array_union(points.slot, sequence(0, {_QUADS.side**2 - 1}))"
     places = f"sort_array(transform({taken_first}, (slot, place) -> shiftleft(slot, {_PLACE_BITS}) | place))"
-    return _QUADS.sparse(with_node_indices(grid), RUN_STEP, variables).selectExpr(
+    return _QUADS.sparse(with_node_indices(grid), RUN_STEP, variables, targets.patches).selectExpr(
         *PATCH, *RUN_STEP, "size(points) AS nodes", f"{places} AS places", *(f"points.{name}" for name in variables)
     )
 
 
-def with_corners(patches: DataFrame, located: DataFrame) -> DataFrame:
+def with_corners(patches: DataFrame, targets: Targets) -> DataFrame:
     """One row per run, step and located target with a node at some corner, and the corners' places."""
 
     def place(offset: int | str) -> str:
         return f"coalesce(get(places, slot + {offset}), -1) & {(1 << _PLACE_BITS) - 1}"
 
     corners = derive(
-        patches.join(located, [*PATCH]),
+        targets.meet(patches),
         nearest=place(f"if(northward > 0.5D, {_QUADS.side}, 0) + if(eastward > 0.5D, 1, 0)"),
         **{corner: place(offset) for corner, (offset, _) in _CORNERS.items()},
         **{f"{corner}_weight": f"coalesce({weight}, 0D)" for corner, (_, weight) in _CORNERS.items()},
@@ -68,6 +105,11 @@ def with_corners(patches: DataFrame, located: DataFrame) -> DataFrame:
     return fence(corners, "nodes").where(f"least({', '.join(_CORNERS)}) < nodes").drop("nodes")
 
 
+def _corners(grid: DataFrame, cells: DataFrame) -> DataFrame:
+    targets = Targets(locate(cells))
+    return with_corners(node_patches(grid, targets), targets)
+
+
 def _blend(variable: str) -> str:
     return " + ".join(f"{corner}_weight * get({variable}, {corner})" for corner in _CORNERS)
 
@@ -81,7 +123,7 @@ def blend_corners(corners: DataFrame) -> DataFrame:
 
 def bilinear(grid: DataFrame, targets: DataFrame) -> DataFrame:
     """The grid's variables at every target (``lat``, ``lon``), per run and step."""
-    blended = blend_corners(with_corners(node_patches(grid), locate(targets)))
+    blended = blend_corners(_corners(grid, targets))
     return blended.select(*RUN_STEP, *targets.drop("lat", "lon").columns, *variables_among(grid.columns))
 
 
@@ -90,7 +132,7 @@ def fill_report(grid: DataFrame, targets: DataFrame) -> DataFrame:
     variables = variables_among(grid.columns)
     counts = {f"blended_{name}": f"count({_blend(name)})" for name in variables}
     counts |= {f"valued_{name}": f"count(get({name}, nearest))" for name in variables}
-    runs = with_corners(node_patches(grid), locate(targets)).groupBy(*RUN)
+    runs = _corners(grid, targets).groupBy(*RUN)
     outcomes = {
         name: [f"blended_{name}", f"valued_{name} - blended_{name}", f"n_rows - valued_{name}"]
         for name in variables
@@ -126,8 +168,8 @@ def gaussian(grid: DataFrame, targets: DataFrame, variable: str, tolerance: floa
         for way in ("northward", "eastward")
         for n, offset in offsets.items()
     }
-    located = derive(locate(targets, tiling), **weights)
-    rows = tiling.dense(nodes, RUN_STEP, variable).join(located, [*PATCH])
+    located = Targets(derive(locate(targets, tiling), **weights))
+    rows = located.meet(tiling.dense(nodes, RUN_STEP, variable, located.patches))
     rows = derive(rows, total="0D", weight="0D", is_near="false")
     for row, up in offsets.items():
         node = {n: f"get(slots, slot + {up * tiling.side + across})" for n, across in offsets.items()}

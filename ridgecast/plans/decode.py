@@ -1,13 +1,14 @@
 """Feed the jobs from stores of real forecast and elevation files."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ridgecast.operators.chunks import is_used
 from ridgecast.session import checkpoint
 from ridgecast.sources import native
-from ridgecast.sources.listings import list_files, watch_files
+from ridgecast.sources.listings import list_files, source_folders, watch_files
 from ridgecast.sources.reports import write_report
 from ridgecast.sources.tables import BYTES_PER_BATCH, Tables
 
@@ -19,10 +20,16 @@ def decode_forecast_files(listing: DataFrame, output: str, wanted: str = "true")
     return checkpoint(decoded.rows)
 
 
-def decode_elevation_files(spark: SparkSession, root: str, output: str) -> DataFrame:
-    """The tiles of the GeoTIFF files in ``<root>/<provider>/``. Unreadable files are reported."""
+def decode_elevation_files(spark: SparkSession, root: str, output: str, allow_unreadable: bool = False) -> DataFrame:
+    """The tiles of the GeoTIFF files in ``<root>/<provider>/``.
+
+    Land without a tile would later pass for flat sea, so an unreadable file is an error unless it is allowed.
+    Either way it is reported.
+    """
     decoded = native.decode_elevation(list_files(spark, root).where(r"object_key RLIKE r'(?i)\.tiff?\z'"))
-    write_report(decoded.unreadable, output, "unreadable_elevation_files")
+    first = write_report(decoded.unreadable, output, "unreadable_elevation_files").first()
+    if first and not allow_unreadable:
+        raise ValueError(f"Some elevation files cannot be read, such as {first.object_key}. {first.problem}")
     return checkpoint(decoded.rows)
 
 
@@ -30,17 +37,27 @@ class FileStoreTables(Tables):
     """Tables whose source listing and chunks come from a store of NetCDF files under ``source_root``.
 
     Only the files that a job chooses are decoded, and of those only the slabs that meet ``wanted``.
+    Given ``days``, only the folders of those run dates are listed.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, source_root: str, output: str, wanted: str = is_used()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        source_root: str,
+        output: str,
+        wanted: str = is_used(),
+        days: Sequence[date] | None = None,
+    ):
         super().__init__(spark, folder)
         self._source_root = source_root
         self._output = output
         self._wanted = wanted
+        self._days = days
 
     def __getitem__(self, name: str) -> DataFrame:
         if name == "source_listing":
-            return list_files(self.spark, self._source_root)
+            return list_files(self.spark, self._source_root, source_folders(self._days))
         return self.chunks(lambda keys: keys) if name == "source_chunks" else super().__getitem__(name)
 
     def chunks(self, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from ridgecast.operators import chunks
-from ridgecast.session import side_jobs
+from ridgecast.session import checkpoint, side_jobs
 from ridgecast.sources.folders import join_path
 from ridgecast.sources.landed import LandedGrid
 from ridgecast.sources.reports import write_report
@@ -24,8 +24,9 @@ def land_files(tables: Tables, output: str) -> Landing:
     """Write the accepted files' runs to ``<output>/grid``. Landing a run again replaces it."""
     arrays, models = tables["source_chunks"], tables["forecast_models"]
     landed = LandedGrid(tables.spark, join_path(output, "grid"))
+    files = checkpoint(chunks.file_statuses(arrays, models))
     with side_jobs(tables.spark) as start:
-        refused = start(write_report, chunks.refused_files(arrays, models), output, "refused_files")
+        refused = start(write_report, chunks.refused(files), output, "refused_files")
         broken = start(write_report, chunks.broken_chunks(arrays), output, "broken_chunks")
-        landed.replace(chunks.to_grid(arrays, chunks.accepted_files(arrays, models), models))
+        landed.replace(chunks.to_grid(arrays, chunks.accepted(files), models))
     return Landing(landed, refused.result(), broken.result())

@@ -17,7 +17,7 @@ def _store_with_rejects(rows: DataFrame, legacy: DataFrame, archive: Archive) ->
     with side_jobs(archive.spark) as start:
         invalid = start(write_report, published.invalid_legacy(legacy), archive.root, "invalid_cell_ids")
         archive.replace(rows)
-    return Publication(archive, invalid.result())
+    return Publication(archive, invalid.result(), archive.read())
 
 
 def upgrade_legacy(legacy: DataFrame, archive: Archive) -> Publication:
@@ -44,7 +44,7 @@ class ServingTable:
         """Merge published rows in. A row replaces the stored one, whole, if its run is later."""
         rows = derive(published.without_nan(rows), init_time=run_time())
         rows = rows.select("model", "h3_res", "h3_index", "valid_time", "init_time", *MEASURES)
-        self._table.merge(rows, lambda both: published.newest_rows(both, SAME_FORECAST))
+        self._table.merge(rows, lambda both: published.newest_rows(both, SAME_FORECAST, "is_stored DESC"))
 
     def read(self) -> DataFrame:
         """The table as of the last delivery that succeeded."""

@@ -1,8 +1,7 @@
 """Jobs that watch over the two stores: the gap check and the catalog."""
 
 import logging
-import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,25 +11,31 @@ from ridgecast.functions.object_keys import DATASET_FOLDER, is_data_file
 from ridgecast.functions.times import to_utc
 from ridgecast.operators import catalog, runs
 from ridgecast.session import empty_table
-from ridgecast.sources.documents import load_document, save_document
-from ridgecast.sources.folders import join_path
+from ridgecast.sources.folders import join_path, literal_pattern
 from ridgecast.sources.footers import with_footers
 from ridgecast.sources.geoparquet import write_items
-from ridgecast.sources.listings import list_files
+from ridgecast.sources.listings import list_files, output_folders, source_folders
 from ridgecast.sources.tables import Tables
 
+CATALOG_FILE = f"{DATASET_FOLDER}/catalog.parquet"
+
 log = logging.getLogger(__name__)
 
 
-def with_stores(tables: Tables, source_root: str | None = None, output_root: str | None = None) -> Tables:
-    """The tables, with the listings taken from real folder trees where those are given."""
-    roots = {"source_listing": source_root, "output_listing": output_root}
-    return tables.replacing(**{name: list_files(tables.spark, root) for name, root in roots.items() if root})
+def with_stores(
+    tables: Tables, source_root: str | None = None, output_root: str | None = None, days: Sequence[date] | None = None
+) -> Tables:
+    """The tables, with the listings taken from real folder trees where those are given: of all days, or of ``days``."""
+    trees = {
+        "source_listing": (source_root, source_folders(days)),
+        "output_listing": (output_root, output_folders(days)),
+    }
+    return tables.replacing(**{name: list_files(tables.spark, *tree) for name, tree in trees.items() if tree[0]})
 
 
-def list_output_with_footers(spark: SparkSession, output_root: str) -> DataFrame:
+def list_output_with_footers(spark: SparkSession, output_root: str, days: Sequence[date] | None = None) -> DataFrame:
     """An output listing of a real tree that includes the row group sizes, as the catalog needs."""
-    files = list_files(spark, output_root).where(is_data_file("object_key"))
+    files = list_files(spark, output_root, output_folders(days)).where(is_data_file("object_key"))
     return with_footers(files).drop("file_path", "column_names")
 
 
@@ -70,27 +75,22 @@ def _collection(site: catalog.Site, since: date) -> dict:
 def build_catalog(
     tables: Tables, output: str, site: catalog.Site, as_of: date, days: int = catalog.CATALOG_LOOKBACK_DAYS
 ) -> DataFrame:
-    """Write a new edition of the catalog under ``<output>/weather/catalog`` and return it as stored.
+    """Write the catalog as ``<output>/weather/catalog.parquet`` and return it as stored.
 
-    With no processed run nothing is written, and the earlier edition stays current.
+    With no processed run nothing is written, and the earlier catalog stays.
     """
     listings = tables["source_listing"], tables["output_listing"]
     items = catalog.items(catalog.processed_runs(*listings, tables["forecast_models"], as_of, days), site)
-    home, edition = join_path(output, DATASET_FOLDER, "catalog"), f"{as_of}-{uuid.uuid4().hex[:8]}"
-    count = write_items(items, join_path(home, edition), _collection(site, as_of - timedelta(days=days)))
+    path = join_path(output, CATALOG_FILE)
+    count = write_items(items, path, _collection(site, as_of - timedelta(days=days)))
     if not count:
         log.warning("No run in the %d days up to %s has readable output; no catalog was written.", days, as_of)
         return empty_table(tables.spark, items.schema)
-    save_document(tables.spark, home, {"edition": edition, "items": count})
-    log.info("Cataloged %d runs in %s", count, join_path(home, edition))
+    log.info("Cataloged %d runs in %s", count, path)
     return read_catalog(tables.spark, output)
 
 
 def read_catalog(spark: SparkSession, output: str) -> DataFrame:
-    """The current edition of the catalog, with its times in UTC."""
-    home = join_path(output, DATASET_FOLDER, "catalog")
-    current = load_document(spark, home)
-    if not current["version"]:
-        raise FileNotFoundError(f"There is no catalog in {home}.")
-    stored = spark.read.parquet(join_path(home, current["edition"]))
+    """The stored catalog, with its times in UTC."""
+    stored = spark.read.parquet(literal_pattern(join_path(output, CATALOG_FILE)))
     return derive(stored, **{name: to_utc(f"`{name}`") for name, kind in stored.dtypes if kind == "timestamp"})

@@ -1,21 +1,24 @@
 """What a publishing job is asked for, and the target cells that follow from it."""
 
-from dataclasses import asdict, dataclass
+import logging
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ridgecast.box import Box
-from ridgecast.functions import cell_ids, named
-from ridgecast.functions.numeric import number
-from ridgecast.operators import cell_terrain, mosaic, regions
+from ridgecast.functions import cell_ids
+from ridgecast.operators import cell_terrain, cover, mosaic, regions
 from ridgecast.operators.corrections import Physics
 from ridgecast.operators.raster import Raster
 from ridgecast.plans.terrain import RegionTerrain
 from ridgecast.schema import DEFAULT_RESOLUTION, FINEST_CELL_TERRAIN, LAST_STEP, VARIABLE_LEVELS
-from ridgecast.session import checkpoint
-from ridgecast.sources.tables import Tables
+from ridgecast.session import checkpoint, empty_table
+from ridgecast.sources.tables import SCHEMAS, Tables
 
 TERRAIN_SOURCES = ("cells", "raster", "auto")
+CELL_SOURCES = ("table", "box")
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -26,14 +29,16 @@ class Request:
     reference elevation. ``terrain_source`` is ``cells`` for the precomputed table, ``raster`` for a
     mosaic of the elevation tiles, or ``auto`` to use the mosaic where the table has no match. Unless
     ``raster_points_per_degree`` is given, the size of the box decides how fine the mosaic is.
+    ``cell_source`` is ``table`` for the cells of ``hex_cells``, or ``box`` to work out the box's true cells.
     """
 
     resolutions: tuple[int, ...] = (DEFAULT_RESOLUTION,)
     box: Box = Box()
     terrain_source: str = "cells"
-    raster_points_per_degree: int | None = None
+    raster_points_per_degree: float | None = None
     last_step: int = LAST_STEP
     humidity_level_hpa: int = VARIABLE_LEVELS["q"]
+    cell_source: str = "table"
     roll_up: bool = True
     physics: Physics = Physics()
 
@@ -42,6 +47,8 @@ class Request:
             raise ValueError(f"Resolutions run from 0 to {cell_ids.FINEST_RESOLUTION}; got {self.resolutions}.")
         if self.terrain_source not in TERRAIN_SOURCES:
             raise ValueError(f"The terrain source is one of {TERRAIN_SOURCES}; got {self.terrain_source!r}.")
+        if self.cell_source not in CELL_SOURCES:
+            raise ValueError(f"The cell source is one of {CELL_SOURCES}; got {self.cell_source!r}.")
         if self.terrain_source == "cells" and max(self.resolutions) > FINEST_CELL_TERRAIN:
             raise ValueError(f"Above resolution {FINEST_CELL_TERRAIN}, terrain has to come from a raster.")
 
@@ -50,23 +57,24 @@ class Request:
         """The pressure level that each source variable is taken from."""
         return VARIABLE_LEVELS | {"q": self.humidity_level_hpa}
 
-
-def _as_region(tables: Tables, request: Request) -> DataFrame:
-    return tables.spark.range(1).select(
-        *named(region_id="id", **{edge: number(value) for edge, value in asdict(request.box).items()}),
-        *named(resolutions=f"array({', '.join(map(str, request.resolutions))})"),
-        *named(force_raster=str(request.terrain_source == "raster")),
-    )
+    def as_region(self, spark: SparkSession) -> DataFrame:
+        """The request as a row of ``job_regions``."""
+        return regions.one_region(spark, self.box, self.resolutions, force_raster=self.terrain_source == "raster")
 
 
 def job_targets(tables: Tables, request: Request = Request()) -> DataFrame:
     """The cells that a request interpolates, with their terrain. Tiles are read only if they are needed."""
+    region = request.as_region(tables.spark)
+    if request.cell_source == "box":
+        tables = tables.replacing(hex_cells=checkpoint(cover.cover_boxes(region).drop("region_id")))
+    if request.terrain_source == "raster":
+        tables = tables.replacing(cell_terrain=empty_table(tables.spark, SCHEMAS["cell_terrain"]))
     if request.terrain_source != "cells":
-        region = _as_region(tables, request)
         terrain = RegionTerrain(tables.replacing(job_regions=region))
         in_use = terrain.levels.where("(is_interpolated OR position = 0) AND NOT is_reversed")
         if not in_use.where("terrain_source = 'raster'").isEmpty():
-            per_degree = request.raster_points_per_degree or round(1 / regions.raster_plans(region).first().step_deg)
+            per_degree = request.raster_points_per_degree or 1 / regions.raster_step(request.box)
+            log.info("The terrain raster has a step of %r degrees.", 1 / per_degree)
             dem = Raster(checkpoint(mosaic.region_pixels(region, tables["dem_tiles"], per_degree)), per_degree)
             return regions.targets(terrain.cells, terrain.levels, dem).drop("region_id")
     cells = tables["hex_cells"].where(request.box.holds_cell())

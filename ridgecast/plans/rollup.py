@@ -1,8 +1,9 @@
 """Store the coarser resolutions of published runs, and pick that work up again after a stop."""
 
 import logging
-from functools import reduce
+from functools import partial, reduce
 from itertools import islice
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -12,33 +13,45 @@ from ridgecast.operators.published import Layouts
 from ridgecast.schema import COARSEST_ROLLUP, PARTITION, PUBLISHED_RUN
 from ridgecast.session import checkpoint, side_jobs
 from ridgecast.sources.archive import Archive
+from ridgecast.sources.cell_ranges import CellRanges
 from ridgecast.sources.folders import is_folder, join_path
 from ridgecast.sources.reports import write_report
 
 _RECEIPTS = "rollup_receipts"
 
 
+class RolledUp(NamedTuple):
+    """The stored report of the rows per level, and the new levels as stored."""
+
+    counts: DataFrame
+    written: DataFrame
+
+
 def store_cascade(
-    rows: DataFrame, archive: Archive, layouts: Layouts | None = None, levels: int | None = None
-) -> list[DataFrame]:
-    """Store the levels above ``rows``, or only the first ``levels`` of them, and return them.
+    rows: DataFrame,
+    archive: Archive,
+    layouts: Layouts | None = None,
+    levels: int | None = None,
+    ranges: CellRanges | None = None,
+) -> DataFrame:
+    """Store the levels above ``rows``, or only the first ``levels`` of them; return each stored row's partition.
 
     Each level is committed on its own while the next is computed, so it survives a later failure.
     """
-    stored = []
+    ranges, stored = ranges or CellRanges.of(rows), [rows.limit(0)]
+    cascade = rollup.cascade(rows, lambda level, height: archive.arranged(level, ranges.coarser(height)))
     with side_jobs(archive.spark) as start:
-        for level in islice(rollup.cascade(rows), levels):
-            start(archive.replace, level, layouts)
+        for level in islice(cascade, levels):
+            start(partial(archive.replace, level, layouts, is_arranged=True))
             stored.append(level)
-    return stored
+    return reduce(DataFrame.union, (level.select(*PARTITION) for level in stored))
 
 
-def roll_up(rows: DataFrame, archive: Archive) -> DataFrame:
-    """Roll every run up from its finest resolution into ``archive``; return the rows per level."""
-    levels = store_cascade(rollup.finest_rows(rows), archive)
-    resolutions = reduce(DataFrame.union, (level.select("h3_res") for level in [rows.limit(0), *levels]))
-    counts = resolutions.groupBy("h3_res").agg(*named(n_rows="count(*)"))
-    return write_report(counts, archive.root, "rows_per_level", logging.INFO)
+def roll_up(rows: DataFrame, archive: Archive) -> RolledUp:
+    """Roll every run up from its finest resolution into ``archive``."""
+    stored = store_cascade(rollup.finest_rows(rows), archive, ranges=CellRanges.of(rows))
+    counts = stored.groupBy("h3_res").agg(*named(n_rows="count(*)"))
+    return RolledUp(write_report(counts, archive.root, "rows_per_level", logging.INFO), archive.read(stored))
 
 
 def _stamps(archive: Archive) -> DataFrame:
@@ -67,10 +80,9 @@ def advance(archive: Archive, levels: int | None = None) -> None:
     of the run's finest level. So one left from an earlier version of the run is always redone.
     """
     points = checkpoint(_resume_points(archive))
-    new_levels = store_cascade(archive.read(points), archive, archive.layouts(points), levels)
-    stored = [level.select(*PARTITION) for level in new_levels]
-    if stored:
-        receipts = _stamps(archive).join(reduce(DataFrame.union, stored).distinct(), [*PARTITION], "left_semi")
+    stored = store_cascade(archive.read(points), archive, archive.layouts(points), levels)
+    if not stored.isEmpty():
+        receipts = _stamps(archive).join(stored.distinct(), [*PARTITION], "left_semi")
         receipts.write.parquet(join_path(archive.root, _RECEIPTS), mode="append")
 
 

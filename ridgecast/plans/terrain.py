@@ -15,7 +15,7 @@ from ridgecast.schema import FINEST_CELL_TERRAIN, TERRAIN_FIELDS
 from ridgecast.session import checkpoint, empty_table, side_jobs
 from ridgecast.sources.cell_folders import in_id_ranges, store_cells
 from ridgecast.sources.folders import join_path
-from ridgecast.sources.partitioned import replace_partitions
+from ridgecast.sources.rasters import RasterStore
 from ridgecast.sources.reports import write_report
 from ridgecast.sources.tables import SCHEMAS, Tables
 
@@ -48,9 +48,9 @@ class StoredRasters(NamedTuple):
     uncovered_regions: DataFrame
 
 
-def build_rasters(tables: Tables, output: str, per_degree: int = mosaic.POINTS_PER_DEGREE) -> StoredRasters:
-    """Mosaic each region's raster, derive its terrain fields and store it under ``<output>/rasters``."""
-    asked, tiles, path = tables["job_regions"], tables["dem_tiles"], join_path(output, "rasters")
+def build_rasters(tables: Tables, output: str, per_degree: float = mosaic.POINTS_PER_DEGREE) -> StoredRasters:
+    """Mosaic each region's raster, derive its terrain fields and put it in the ``RasterStore`` ``<output>/rasters``."""
+    asked, tiles = tables["job_regions"], tables["dem_tiles"]
     with side_jobs(tables.spark) as start:
         broken = tiles.where(f"NOT {mosaic.IS_SOUND}").select("tile_id", "provider", *BOX)
         broken = start(write_report, broken, output, "broken_tiles")
@@ -58,15 +58,12 @@ def build_rasters(tables: Tables, output: str, per_degree: int = mosaic.POINTS_P
         planned = asked.where(f"NOT {IS_REVERSED}").select("region_id", *BOX)
         uncovered = planned.join(pixels.select("region_id").distinct(), "region_id", "left_anti")
         uncovered = start(write_report, uncovered, output, "uncovered_regions")
-        terrain = Raster(pixels, per_degree).terrain()
-        labelled = derive(terrain, pixels_per_degree=str(per_degree))
-        replace_partitions(labelled, path, ["pixels_per_degree"], ["region_id", "iy", "ix"])
-    stored = tables.spark.read.schema(labelled.schema).parquet(path)
-    rasters = stored.where(f"pixels_per_degree = {per_degree}").select(*terrain.columns)
+        store = RasterStore(tables.spark, join_path(output, "rasters"))
+        rasters = store.replace(asked, Raster(pixels, per_degree).terrain(), per_degree)
     return StoredRasters(rasters, broken.result(), uncovered.result())
 
 
-def precompute_cell_terrain(tables: Tables, output: str, per_degree: int = mosaic.POINTS_PER_DEGREE) -> DataFrame:
+def precompute_cell_terrain(tables: Tables, output: str, per_degree: float = mosaic.POINTS_PER_DEGREE) -> DataFrame:
     """Turn all tiles into the per-cell terrain table, one folder per resolution. The sea is left out."""
     world = derive(checkpoint(mosaic.mosaic(tables["dem_tiles"], per_degree).drop("tile_id")), region_id="0")
     cells = derive(tables["hex_cells"].where(f"h3_res BETWEEN 1 AND {FINEST_CELL_TERRAIN}"), region_id="0")

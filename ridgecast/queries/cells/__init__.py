@@ -32,7 +32,9 @@ def region_cell_cover(spark: SparkSession, data_dir: str, output: str | None = N
     asked = Tables(spark, data_dir)["job_regions"]
     stored = cell_tables.build_region_cells(asked, output or scratch_folder(spark, "cells"))
     levels = regions.cells_of(asked, stored).groupBy(*regions.REGION_LEVEL)
-    return levels.agg(*named(cells="count(*)", area_km2="sum(area_km2)"))
+    sizes = levels.agg(*named(cells="count(*)", area_km2="sum(area_km2)"))
+    listed = regions.listed_resolutions(asked).select(*regions.REGION_LEVEL)
+    return listed.join(sizes, [*regions.REGION_LEVEL], "left").fillna(0, ["cells", "area_km2"])
 
 
 def cell_ancestors(spark: SparkSession, data_dir: str) -> DataFrame:

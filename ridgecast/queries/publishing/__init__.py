@@ -4,9 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridgecast.operators import published, rollup
+from ridgecast.operators import cover, mosaic, published, rollup
 from ridgecast.operators.skew import join_lookup
-from ridgecast.plans import maintenance, publish
+from ridgecast.plans import maintenance, publish, regional
 from ridgecast.plans import rollup as rollup_job
 from ridgecast.plans.request import Request
 from ridgecast.queries import AS_OF
@@ -40,37 +40,45 @@ def downscale_publish(
 ) -> DataFrame:
     """The main job: turn the source files into corrected cell tables at every published resolution."""
     tables = Tables(spark, data_dir)
-    return publish.publish_files(tables, _archive(spark, output), request, source_file, model).archive.read()
+    return publish.publish_files(tables, _archive(spark, output), request, source_file, model).written
 
 
 def latest_run_publish(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The scheduled job: publish the most recently modified file of each model."""
-    return publish.publish_latest(Tables(spark, data_dir), _archive(spark, output)).archive.read()
+    return publish.publish_latest(Tables(spark, data_dir), _archive(spark, output)).written
 
 
 def resolution_pyramid(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish every landed run at resolutions 0 to 5, with the reference elevation of resolution 0."""
     tables, archive = Tables(spark, data_dir), _archive(spark, output)
-    publish.publish_grid(tables["forecast_grid"], tables, archive, Request((0, *PUBLISHED_RESOLUTIONS)))
-    return archive.read()
+    request = Request((0, *PUBLISHED_RESOLUTIONS))
+    return archive.read(publish.publish_grid(tables["forecast_grid"], tables, archive, request))
 
 
 def regional_downscale(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish every landed run for every region, each with its own resolutions and terrain."""
-    publication = publish.publish_regions(Tables(spark, data_dir), output or scratch_folder(spark, "regions"))
-    return publication.archive.read().select("region_id", *ROW_KEY, *MEASURES)
+    publication = regional.publish_regions(Tables(spark, data_dir), output or scratch_folder(spark, "regions"))
+    return publication.written.select("region_id", *ROW_KEY, *MEASURES)
+
+
+def box_publish(
+    spark: SparkSession, data_dir: str, output: str | None = None, step_deg: float = 1 / mosaic.POINTS_PER_DEGREE
+) -> DataFrame:
+    """Publish the source files for every region on its true cells, with terrain straight from the tiles."""
+    publication = regional.publish_boxes(Tables(spark, data_dir), output or scratch_folder(spark, "boxes"), step_deg)
+    return cover.with_centres(publication.written).select("region_id", *ROW_KEY, "lat", "lon", *MEASURES)
 
 
 def backfill_runs(spark: SparkSession, data_dir: str, output: str | None = None, as_of: date = AS_OF) -> DataFrame:
     """Publish the landed runs that the gap check finds missing or unfinished."""
-    return publish.backfill(Tables(spark, data_dir), _archive(spark, output), as_of).archive.read()
+    return publish.backfill(Tables(spark, data_dir), _archive(spark, output), as_of).written
 
 
 def backfill_source_files(
     spark: SparkSession, data_dir: str, output: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Publish the runs that the gap check finds straight from their source files, landed or not."""
-    return publish.backfill_files(Tables(spark, data_dir), _archive(spark, output), as_of).archive.read()
+    return publish.backfill_files(Tables(spark, data_dir), _archive(spark, output), as_of).written
 
 
 def republish_runs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -92,9 +100,7 @@ def rollup_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rollup_cascade(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store every level between each published run's finest resolution and resolution 1."""
-    archive = _archive(spark, output)
-    rollup_job.roll_up(_published(spark, data_dir), archive)
-    return archive.read()
+    return rollup_job.roll_up(_published(spark, data_dir), _archive(spark, output)).written
 
 
 def resume_rollup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

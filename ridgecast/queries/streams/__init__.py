@@ -14,9 +14,9 @@ from ridgecast.streaming.shear_alerts import ShearAlerts
 
 def stream_new_runs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish each forecast file as it is listed, and return the dataset."""
-    publisher = RunPublisher(Tables(spark, data_dir), Archive(spark, output or scratch_folder(spark, "archive")))
-    publisher.run()
-    return publisher.read()
+    archive = Archive(spark, output or scratch_folder(spark, "archive"))
+    RunPublisher(Tables(spark, data_dir), archive).run()
+    return archive.read()
 
 
 def stream_last_seen(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

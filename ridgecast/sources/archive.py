@@ -1,16 +1,20 @@
 """The published dataset: ``weather/model=M/date=YYYY-MM-DD/hour=H/h3_res=R/*.parquet``."""
 
+import uuid
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgecast.functions import cell_ids, named
 from ridgecast.functions.object_keys import DATASET_FOLDER, partition_folder
+from ridgecast.operators.skew import Lookup, join_lookup
 from ridgecast.schema import MEASURES, PARTITION, ROW_KEY, measures_among
-from ridgecast.session import side_jobs
-from ridgecast.sources.folders import join_path
+from ridgecast.session import checkpoint, side_jobs
+from ridgecast.sources.cell_ranges import CellRanges
+from ridgecast.sources.folders import is_folder, join_path, move
 from ridgecast.sources.footers import with_footers
 from ridgecast.sources.listings import BINARY_FILES
 from ridgecast.sources.partitioned import RUN_FOLDERS, in_ranges, read_run_folders, replace_partitions
@@ -54,25 +58,59 @@ class Archive:
         self.spark = spark
         self.root = join_path(root, prefix)
         self.path = join_path(self.root, DATASET_FOLDER)
-        self._labels = dict(labels or {})
+        self.labels = dict(labels or {})
         self._one_file = one_file
 
-    def replace(self, rows: DataFrame, layouts: Mapping[str, tuple[str, ...]] | None = None) -> None:
+    def arranged(self, rows: DataFrame, ranges: CellRanges | None = None) -> DataFrame:
+        """The rows in the tasks that will write them. Without their cells' ``ranges``, they are sampled first."""
+        if self._one_file:
+            ranges = CellRanges(0, None)
+        if ranges is None:
+            return in_ranges(rows, *PARTITION, F.expr(cell_ids.id_block("h3_index", _FILE_BLOCK_BITS)))
+        return ranges.spread(rows, *PARTITION)
+
+    def replace(
+        self, rows: DataFrame, layouts: Mapping[str, tuple[str, ...]] | None = None, is_arranged: bool = False
+    ) -> None:
         """Store rows, sorted by cell and time, replacing exactly the partitions that get one.
 
         ``layouts`` names the measures to keep for some models; the files of the others keep all.
         """
         with side_jobs(self.spark) as start:
             for group in _by_layout(rows, layouts or {}):
-                start(self._write, group)
+                start(self._write, group if is_arranged else self.arranged(group))
 
     def _write(self, rows: DataFrame) -> None:
-        order = ("h3_index", "valid_time", *self._labels)
+        order = ("h3_index", "valid_time", *self.labels)
         rows = rows.selectExpr(
             *order, *measures_among(rows.columns), "model", "run_date AS date", "run_hour AS hour", "h3_res"
         )
-        split = [] if self._one_file else [F.expr(cell_ids.id_block("h3_index", _FILE_BLOCK_BITS))]
-        replace_partitions(in_ranges(rows, *_FOLDERS, *split), self.path, _FOLDERS, order)
+        replace_partitions(rows, self.path, _FOLDERS, order)
+
+    def replace_labelled(self, rows: DataFrame, runs: DataFrame, owners: DataFrame) -> None:
+        """Make ``rows`` all that some ``owners``, distinct values of the labels, have in ``runs``.
+
+        Other labels' rows in the partitions concerned are written again, and emptied partitions are retired.
+        """
+        if not is_folder(self.spark, self.path):
+            self.replace(rows)
+            return
+        keys, owners = owners.columns, Lookup.of(owners)
+        earlier = checkpoint(join_lookup(self.read(runs), owners, keys, "h3_index").select(*PARTITION).distinct())
+        others = join_lookup(self.read(earlier.union(rows.select(*PARTITION))), owners, keys, "h3_index", "left_anti")
+        rows = rows.unionByName(checkpoint(others), allowMissingColumns=True)
+        self.replace(rows)
+        self.retire(earlier.subtract(rows.select(*PARTITION).distinct()))
+
+    def new_attic(self) -> str:
+        """A fresh folder, outside the dataset, for files that leave it. Whoever runs the store expires these."""
+        return join_path(self.root, "_superseded", f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}")
+
+    def retire(self, partitions: DataFrame) -> None:
+        """Take partitions out of the dataset. Their files are kept in an attic, so this can be undone."""
+        files, attic = self._load("binaryFile", BINARY_FILES, partitions), self.new_attic()
+        for (folder,) in files.selectExpr("regexp_replace(path, '/[^/]*$', '')").distinct().toLocalIterator():
+            move(self.spark, folder, join_path(attic, *folder.split("/")[-len(_FOLDERS) :]))
 
     def _load(self, file_format: str, columns: str, partitions: DataFrame | None = None) -> DataFrame:
         if partitions is not None:
@@ -81,7 +119,7 @@ class Archive:
         return stored.withColumnsRenamed({"date": "run_date", "hour": "run_hour"})
 
     def _scan(self, partitions: DataFrame | None = None) -> DataFrame:
-        labels = (f"{name} {kind}" for name, kind in self._labels.items())
+        labels = (f"{name} {kind}" for name, kind in self.labels.items())
         return self._load("parquet", ", ".join([FORECAST_FILE, *labels]), partitions)
 
     def read(self, partitions: DataFrame | None = None) -> DataFrame:
@@ -90,15 +128,24 @@ class Archive:
         Filters on ``model``, ``run_date``, ``run_hour`` and ``h3_res`` skip other partitions' files.
         Given a table of runs or ``partitions``, the folders of other days are not even listed.
         """
-        return self._scan(partitions).select(*ROW_KEY, *MEASURES, *self._labels)
+        return self._scan(partitions).select(*ROW_KEY, *MEASURES, *self.labels)
+
+    def read_located(self) -> DataFrame:
+        """``read``, with the ``file_name`` that holds each row and its ``file_row`` there, counted from 0."""
+        place = named(file_name="substring_index(file_path, '/', -1)", file_row="file_row")
+        return self._scan().select(*ROW_KEY, *MEASURES, *self.labels, *place)
 
     def read_legacy(self) -> DataFrame:
         """A dataset that was written in the old schema, with cell ids as text and with geometry."""
         return self._load("parquet", LEGACY_FILE).select(*column_names("legacy_forecast"))
 
+    def listing(self, partitions: DataFrame | None = None) -> DataFrame:
+        """One row per data file: its partition and ``file_path``. No file is opened."""
+        return self._load("binaryFile", BINARY_FILES, partitions).select(*PARTITION, "file_path")
+
     def files(self, partitions: DataFrame | None = None) -> DataFrame:
         """One row per data file: its partition, ``file_path`` and what its footer says."""
-        return with_footers(self._load("binaryFile", BINARY_FILES, partitions).select(*PARTITION, "file_path"))
+        return with_footers(self.listing(partitions))
 
     def describe(self) -> DataFrame:
         """One row per partition, from the stored files: its folder, extent and compressed size."""

@@ -1,15 +1,25 @@
-"""Small JSON documents of which every version is kept: manifests and fitted models."""
+"""Small JSON documents of which every version is kept: manifests and fitted models.
+
+Version 1,234,567 is ``001/234/567.json``, so finding the newest lists a few short folders, however long the history.
+"""
 
 import json
 
 from pyspark.sql import SparkSession
 
-from ridgecast.sources.folders import create_file, join_path, last_match, literal_pattern, read_file
+from ridgecast.sources.folders import create_file, join_path, literal_pattern, matches, read_file
+
+_THREE_DIGITS = "[0-9]" * 3
+
+
+def _newest(spark: SparkSession, folder: str, depth: int = 2) -> str | None:
+    found = matches(spark, f"{literal_pattern(folder)}/{_THREE_DIGITS}{'' if depth else '.json'}")
+    return next(filter(None, (_newest(spark, path, depth - 1) for path in found) if depth else found), None)
 
 
 def load_document(spark: SparkSession, folder: str) -> dict:
     """The newest document in ``folder``, with its ``version``; just version 0 if there is none."""
-    latest = last_match(spark, f"{literal_pattern(folder)}/*.json")
+    latest = _newest(spark, folder)
     return json.loads(read_file(spark, latest)) if latest else {"version": 0}
 
 
@@ -17,4 +27,4 @@ def save_document(spark: SparkSession, folder: str, document: dict, after: int |
     """Add the next version. Given the version it builds on as ``after``, a rival writer is an error."""
     version = (load_document(spark, folder)["version"] if after is None else after) + 1
     content = json.dumps({**document, "version": version}, indent=1)
-    create_file(spark, join_path(folder, f"{version:010d}.json"), content.encode())
+    create_file(spark, join_path(folder, f"{version:011,d}.json".replace(",", "/")), content.encode())

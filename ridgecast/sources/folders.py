@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +18,11 @@ def literal_pattern(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def any_of(names: Iterable[object]) -> str:
+    """A glob that matches each of the names."""
+    return f"{{{','.join(map(str, names))}}}"
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
@@ -46,17 +52,24 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
-def matches(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob."""
+def matches(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The paths that match a glob, last name first. Each is fetched only when it is asked for."""
     file_system, location = _locate(spark, pattern)
-    return [entry.getPath().toString() for entry in file_system.globStatus(location) or []]
+    found = file_system.globStatus(location) or []
+    return (found[at].getPath().toString() for at in reversed(range(len(found))))
 
 
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The last path, in name order, that matches a glob; None if nothing does."""
-    file_system, location = _locate(spark, pattern)
-    found = file_system.globStatus(location)
-    return found[len(found) - 1].getPath().toString() if found else None
+    return next(matches(spark, pattern), None)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that is not taken yet."""
+    (file_system, origin), (_, destination) = _locate(spark, source), _locate(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if file_system.exists(destination) or not file_system.rename(origin, destination):
+        raise OSError(f"{source} could not be moved to {target}.")
 
 
 def read_file(spark: SparkSession, path: str) -> bytes:

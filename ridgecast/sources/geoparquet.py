@@ -1,6 +1,6 @@
 """Write STAC items as GeoParquet.
 
-Spark's own writer cannot add the footer keys that the format requires, so the tasks write with Arrow.
+Spark's own writer cannot add the footer keys that the format requires, so a task writes with Arrow.
 """
 
 import json
@@ -11,7 +11,6 @@ from itertools import chain
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from ridgecast.session import ship_package
@@ -35,28 +34,32 @@ def _footer_keys(collection: dict) -> dict[str, str]:
     }
 
 
-def _write_part(folder: str, keys: dict[str, str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write one task's items under a hidden name and then rename it, so that a retry cannot double them."""
+def _write_file(uri: str, keys: dict[str, str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write under a hidden name and then rename, so that readers see the old file or the new one, whole."""
     first = next(batches, None)
     if first is None:
         return
     in_utc = pa.timestamp("us", "UTC")
     fields = [field.with_type(in_utc) if pa.types.is_timestamp(field.type) else field for field in first.schema]
     schema = pa.schema(fields, metadata=keys)
-    file_system, path = locate(folder)
-    file_system.create_dir(path)
-    draft, written = f"{path}/.{uuid.uuid4().hex}.draft", 0
+    file_system, path = locate(uri)
+    file_system.create_dir(folder := path.rpartition("/")[0])
+    draft, written = f"{folder}/.{uuid.uuid4().hex}.draft", 0
     with pq.ParquetWriter(draft, schema, filesystem=file_system, compression="zstd") as writer:
         for batch in chain([first], batches):
             writer.write_batch(batch.cast(schema), row_group_size=ITEMS_PER_ROW_GROUP)
             written += len(batch)
-    file_system.move(draft, f"{path}/catalog-{TaskContext.get().partitionId():05d}.parquet")
+    file_system.move(draft, path)
     yield pa.record_batch({"items": [written]})
 
 
-def write_items(items: DataFrame, folder: str, collection: dict) -> int:
-    """Write items in time order into a new folder and count them. A small catalog makes one file."""
+def write_items(items: DataFrame, path: str, collection: dict) -> int:
+    """Write items in time order as the one file ``path``, and count them.
+
+    Readers over HTTPS cannot list a folder, hence a single file. The items, one per run of a look-back
+    window, stream through its writer a batch at a time.
+    """
     ship_package(items.sparkSession)
-    ordered = items.repartitionByRange("datetime", "id").sortWithinPartitions("datetime", "id")
-    write = partial(_write_part, as_uri(items.sparkSession, folder), _footer_keys(collection))
-    return ordered.mapInArrow(write, "items bigint").selectExpr("coalesce(sum(items), 0)").first()[0]
+    ordered = items.repartition(1).sortWithinPartitions("datetime", "id")
+    write = partial(_write_file, as_uri(items.sparkSession, path), _footer_keys(collection))
+    return sum(row["items"] for row in ordered.mapInArrow(write, "items bigint").collect())

@@ -1,10 +1,14 @@
 """List real folder trees in the shape of the listing tables. File contents are never read."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from ridgecast.functions.object_keys import DATASET_FOLDER
 from ridgecast.functions.times import to_utc
 from ridgecast.session import empty_table
-from ridgecast.sources.folders import is_folder, last_match, literal_pattern, qualified
+from ridgecast.sources.folders import any_of, is_folder, last_match, literal_pattern, qualified
 
 BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _LISTING = "object_key string, modified timestamp_ntz, size_bytes bigint, file_path string"
@@ -19,6 +23,16 @@ def _as_listing(files: DataFrame, root: str) -> DataFrame:
     )
 
 
+def source_folders(days: Sequence[date] | None) -> str:
+    """A glob for the folders ``CODE/YYYY/MMDD`` of some run dates, or for everything."""
+    return "*" if days is None else "*/" + any_of(f"{day:%Y/%m%d}" for day in days)
+
+
+def output_folders(days: Sequence[date] | None) -> str:
+    """A glob for the published folders of some run dates, or for everything."""
+    return "*" if days is None else f"{DATASET_FOLDER}/model=*/date={any_of(days)}"
+
+
 def list_files(spark: SparkSession, root: str, below: str = "*") -> DataFrame:
     """The files under ``root``, with keys relative to it. Empty and hidden files are left out.
 

@@ -6,6 +6,7 @@ pass fetches the byte ranges of the pieces that remain.
 """
 
 import math
+import zlib
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import AbstractContextManager, nullcontext
 from functools import partial
@@ -52,7 +53,7 @@ class _Format(NamedTuple):
 
 
 class Decoded(NamedTuple):
-    """The decoded rows, and the files whose header could not be read, with the ``problem``."""
+    """The decoded rows, and the files or wanted variables that could not be read, with the ``problem``."""
 
     rows: DataFrame
     unreadable: DataFrame
@@ -67,21 +68,29 @@ def _lattices(variables: Variables) -> dict[tuple[str, str], dict]:
         if not (np.allclose(np.diff(lat), dlat) and np.allclose(np.diff(lon), dlon)):
             raise ValueError(f"The nodes are not {1 / NODES_PER_DEGREE} degrees apart.")
         lattices[horizontal] = {"lat0": float(lat[0]), "lon0": float(lon[0]), "dlat": dlat, "dlon": dlon}
+    if not lattices:
+        raise ValueError("The file has no latitude and longitude axes.")
     return lattices
 
 
 def _slabs(variables: Variables) -> Iterator[dict]:
-    """One piece per variable, level and step. Variables with other axes are passed over."""
+    """One piece per variable, level and step. A field with another axis gives a ``problem`` instead."""
     lattices = _lattices(variables)
     levels = {axis: variables[axis][()].tolist() for axis in _LEVELS if axis in variables}
     for name, variable in variables.items():
         leading, horizontal = variable.dimensions[:-2], variable.dimensions[-2:]
-        if horizontal in lattices and set(leading) <= {*_TIMES, *levels}:
-            for position in product(*map(range, variable.shape[:-2])):
-                slab = {"var_name": name, "position": position, "ny": variable.shape[-2], "nx": variable.shape[-1]}
-                for axis, at in zip(leading, position):
-                    slab |= {"level_hpa": int(levels[axis][at])} if axis in levels else {"step": at}
-                yield slab
+        if not any(set(axes) <= set(variable.dimensions) for axes in lattices):
+            continue
+        if horizontal not in lattices or not set(leading) <= {*_TIMES, *levels}:
+            problem = f"The variable {name} has axes that cannot be read: {', '.join(variable.dimensions)}."
+            for level in next((map(int, levels[axis]) for axis in variable.dimensions if axis in levels), [None]):
+                yield {"var_name": name, "level_hpa": level, "ny": 0, "nx": 0, "problem": problem}
+            continue
+        for position in product(*map(range, variable.shape[:-2])):
+            slab = {"var_name": name, "position": position, "ny": variable.shape[-2], "nx": variable.shape[-1]}
+            for axis, at in zip(leading, position):
+                slab |= {"level_hpa": int(levels[axis][at])} if axis in levels else {"step": at}
+            yield slab
 
 
 def _chunks(variables: Variables, slabs: Iterable[dict]) -> Iterator[dict]:
@@ -124,7 +133,7 @@ def _list_pieces(kind: _Format, files: Iterable[dict]) -> Iterator[dict]:
         try:
             with _open(file["file_path"]) as stream, kind.open(stream) as content:
                 pieces = list(kind.pieces(content))
-        except (FileNotFoundError, LookupError, ValueError) as error:
+        except (FileNotFoundError, ImportError, LookupError, ValueError) as error:
             yield file | {"problem": f"{type(error).__name__}: {error}"}
             continue
         for piece, values_so_far in zip(pieces, accumulate(piece["ny"] * piece["nx"] for piece in pieces)):
@@ -133,8 +142,11 @@ def _list_pieces(kind: _Format, files: Iterable[dict]) -> Iterator[dict]:
 
 def _read_pieces(kind: _Format, pieces: Iterable[dict]) -> Iterator[dict]:
     for uri, of_one_file in groupby(pieces, lambda piece: piece["file_path"]):
-        with _open(uri) as stream, kind.open(stream) as content:
-            yield from kind.read(content, of_one_file)
+        try:
+            with _open(uri) as stream, kind.open(stream) as content:
+                yield from kind.read(content, of_one_file)
+        except (LookupError, ValueError, zlib.error) as error:
+            raise ValueError(f"The values of {uri} cannot be read: {error}") from error
 
 
 def _map_rows(rows: DataFrame, expand: Callable[[Iterable[dict]], Iterator[dict]], schema: str) -> DataFrame:
@@ -161,7 +173,8 @@ def _decode(files: DataFrame, kind: _Format, wanted: str, schema: str) -> Decode
     pieces = checkpoint(_map_rows(files, partial(_list_pieces, kind), f"{_FILE}, {kind.piece_columns}"))
     work = pieces.where(f"problem IS NULL AND ({wanted})").repartition(task_count(files), "file_path", "bundle")
     rows = _map_rows(work.sortWithinPartitions("file_path"), partial(_read_pieces, kind), schema)
-    return Decoded(rows, pieces.where("problem IS NOT NULL").select("object_key", "problem"))
+    unreadable = pieces.where(f"problem IS NOT NULL AND (bundle IS NULL OR ({wanted}))")
+    return Decoded(rows, unreadable.select("object_key", "problem").distinct())
 
 
 def decode_forecasts(files: DataFrame, wanted: str = "true") -> Decoded:

@@ -5,12 +5,15 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.errors import NumberFormatException, SparkRuntimeException
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from ridgecast.functions import derive, text
+from ridgecast.functions import derive
+from ridgecast.operators.skew import Lookup, join_lookup
 from ridgecast.session import empty_table, task_count
-from ridgecast.sources.folders import literal_pattern, matches
+from ridgecast.sources.folders import any_of, last_match, literal_pattern
 
 RUN_FOLDERS = {"model": "string", "date": "date", "hour": "int"}
 
+DISTINCT_DAYS = "array_join(sort_array(collect_set(string(date))), ' ')"
+
 PARQUET_OPTIONS = {
     "compression": "zstd",
     "parquet.compression.codec.zstd.level": "3",
@@ -42,28 +45,33 @@ def read_run_folders(
     only: DataFrame | None = None,
     file_format: str = "parquet",
 ) -> DataFrame:
-    """The ``columns`` of the data files in a tree of typed ``folders``, with their ``file_path``.
+    """The ``columns`` of the data files in a tree of typed ``folders``, with ``file_path`` and ``file_row``.
 
     Hidden files, other endings and whatever lies outside the deepest folders are ignored. ``only`` lists
-    the wanted partitions. That list passes through Spark's driver, like the list of files that it shortens.
+    the wanted partitions. Only the folders of its dates are listed, and a join picks the partitions among them.
     """
-    levels, is_wanted = [f"{name}=*" for name in folders], "true"
+    levels = [f"{name}=*" for name in folders]
+    schema = ", ".join([columns, *(f"{name} {kind}" for name, kind in folders.items())])
     if only is not None:
         name = f"concat_ws('/', {', '.join(f'string({column})' for column in only.columns)})"
-        days = dict(only.distinct().selectExpr(name, "string(date)").collect())
-        levels[1] = f"date={{{','.join(sorted(set(days.values())))}}}"
-        is_wanted = f"{name} IN ({', '.join(map(text, days))})"
-    schema = ", ".join([columns, *(f"{name} {kind}" for name, kind in folders.items())])
+        wanted = Lookup.of(only.distinct().selectExpr(f"{name} AS partition_name", "date"), days=DISTINCT_DAYS)
+        levels[1] = f"date={any_of(wanted.figures['days'].split())}"
+        # Spark prunes a scan's partitions by the other side of a join only if that side has a filter.
+        wanted = wanted._replace(rows=wanted.rows.where("partition_name > ''").drop("date"))
 
     def load(depth: int) -> DataFrame:
-        tops = [literal_pattern(top) for top in matches(spark, "/".join([literal_pattern(path), *levels[:depth]]))]
-        if not tops:
-            return empty_table(spark, f"{schema}, file_path string")
+        tops = "/".join([literal_pattern(path), *levels[:depth]])
+        if last_match(spark, tops) is None:
+            return empty_table(spark, f"{schema}, file_path string, file_row bigint")
         reader = spark.read.format(file_format).schema(schema)
         reader = reader.options(basePath=path, pathGlobFilter="*.parquet", ignoreInvalidPartitionPaths=True)
+        row = "_metadata.row_index" if file_format == "parquet" else "0L"
         # Spark stores an empty name as it does a null one.
-        stored = derive(reader.load(tops), file_path="_metadata.file_path", model="coalesce(model, '')")
-        return stored.where(is_wanted)
+        stored = derive(reader.load(tops), file_path="_metadata.file_path", file_row=row, model="coalesce(model, '')")
+        if only is None:
+            return stored
+        picked = join_lookup(derive(stored, partition_name=name), wanted, ["partition_name"], "file_path", "left_semi")
+        return picked.drop("partition_name")
 
     try:
         return load(1 if only is None else 2)

@@ -5,14 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from ridgecast.functions import derive, named
 from ridgecast.operators import runs
 from ridgecast.schema import RUN
-from ridgecast.session import checkpoint, empty_table
-from ridgecast.sources.folders import is_folder, join_path
-from ridgecast.sources.partitioned import replace_partitions
+from ridgecast.session import checkpoint, empty_table, observed
+from ridgecast.sources.folders import any_of, join_path, last_match, literal_pattern
+from ridgecast.sources.partitioned import DISTINCT_DAYS, PARQUET_OPTIONS
 from ridgecast.sources.tables import Tables
 from ridgecast.sources.versioned import VersionedTable
 from ridgecast.streaming import follow
 
-_LOG = "model string, init_time timestamp_ntz, object_key string, batch bigint"
+_LOG = "model string, init_time timestamp_ntz, object_key string, batch bigint, date date"
 _STATE = "model string, new_files bigint, last_key string, last_init_time timestamp_ntz, last_modified timestamp_ntz"
 
 
@@ -32,24 +32,28 @@ class ArrivalDetector:
         self._log = join_path(self._output, "trigger_log")
         self._state = VersionedTable(spark, join_path(self._output, "last_seen"))
 
-    def trigger_log(self) -> DataFrame:
-        """Every key seen so far, once, with the number of the batch that brought it."""
-        if not is_folder(self._spark, self._log):
-            return empty_table(self._spark, _LOG)
-        return self._spark.read.schema(_LOG).parquet(self._log)
+    def trigger_log(self, days: str = "*") -> DataFrame:
+        """Every key of the run dates that match the glob ``days``, once, with the batch that brought it."""
+        folders = f"{literal_pattern(self._log)}/date={days}"
+        if last_match(self._spark, folders) is None:
+            return empty_table(self._spark, _LOG).drop("date")
+        return self._spark.read.schema(_LOG).option("basePath", self._log).parquet(folders).drop("date")
 
     def last_seen(self) -> DataFrame:
         """Per model: how many keys were new, the greatest of them, and the latest upload."""
         return self._state.read(_STATE)
 
     def absorb(self, files: DataFrame, batch: int) -> None:
-        """Take in one batch of source files. A replay rewrites the batch's own part of the log."""
+        """Take in one batch of source files, reading the log of their run dates only. A replay adds what is missing."""
         keys = files.groupBy(*RUN, "object_key").agg(*named(last_modified="max(modified)"))
-        earlier = self.trigger_log().where(f"batch < {batch}").select("object_key", "batch")
-        keys = checkpoint(keys.join(earlier, "object_key", "left"))
-        fresh = derive(keys.where("batch IS NULL").select(*RUN, "object_key"), batch=f"{batch}L")
-        replace_partitions(fresh, self._log, ["batch"], ["object_key"])
-        seen = named(new_files="bigint(batch IS NULL)", last_key="object_key", last_init_time="init_time")
+        keys, found = observed(derive(keys, date="date(init_time)"), days=DISTINCT_DAYS)
+        keys = checkpoint(keys)
+        logged = self.trigger_log(any_of(found.get["days"].split())).select("object_key", "batch")
+        keys = checkpoint(keys.join(logged, "object_key", "left"))
+        fresh = derive(keys.where("batch IS NULL").drop("last_modified"), batch=f"{batch}L")
+        fresh.hint("rebalance", "date").write.options(**PARQUET_OPTIONS).parquet(self._log, "append", ["date"])
+        is_new = f"bigint(batch IS NULL OR batch = {batch})"
+        seen = named(new_files=is_new, last_key="object_key", last_init_time="init_time")
         self._state.merge(keys.select("model", *seen, "last_modified"), _per_model, batch)
 
     def run(self, tables: Tables, every: str | None = None) -> None:

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame
 
-from ridgecast.functions import derive, named
+from ridgecast.functions import named
 from ridgecast.functions.times import run_time
 from ridgecast.operators import runs
-from ridgecast.operators.skew import join_lookup, lookup_table
+from ridgecast.operators.downscale import with_run_folders
+from ridgecast.operators.skew import lookup_table
 from ridgecast.plans.publish import publish_chunks
 from ridgecast.plans.request import Request
-from ridgecast.schema import PUBLISHED_RUN, RUN
+from ridgecast.schema import PARTITION, PUBLISHED_RUN, RUN
 from ridgecast.session import checkpoint
 from ridgecast.sources.archive import Archive
 from ridgecast.sources.folders import join_path
@@ -28,6 +29,7 @@ class RunPublisher:
 
     A ledger names the file that each run was published from, and only a greater key replaces it. The
     ledger is written last, so a file cut short by a stop is published again over its own partitions.
+    Partitions of the run that the greater file gives no rows for are retired.
     """
 
     def __init__(self, tables: Tables, archive: Archive, request: Request = Request()):
@@ -41,11 +43,6 @@ class RunPublisher:
         """The file behind each run, and whether it gave any rows."""
         return self._ledger.read(_LEDGER)
 
-    def read(self) -> DataFrame:
-        """The rows of the finished runs. A run whose newest file gave none is withdrawn."""
-        finished = derive(self.ledger().where("has_rows"), run_date="date(init_time)", run_hour="hour(init_time)")
-        return join_lookup(self._archive.read(), finished.select(*PUBLISHED_RUN), PUBLISHED_RUN, "h3_index")
-
     def absorb(self, listed: DataFrame, batch: int) -> None:
         """Publish the files of one batch that have chunks and outdo what their run was published from."""
         ledger = self.ledger().selectExpr(*RUN, "object_key AS current_key")
@@ -57,7 +54,9 @@ class RunPublisher:
         if due.isEmpty():
             return
         published = publish_chunks(arrays, due, self._tables, self._archive, self._request)
-        published = published.select("model", *named(init_time=run_time(), has_rows="true"))
+        stored = self._archive.listing(with_run_folders(due).select(*PUBLISHED_RUN))
+        self._archive.retire(stored.select(*PARTITION).subtract(published))
+        published = published.select("model", *named(init_time=run_time(), has_rows="true")).distinct()
         self._ledger.merge(due.join(published, [*RUN], "left").fillna(False), _greatest_key, batch)
 
     def run(self, every: str | None = None) -> None:

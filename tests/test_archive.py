@@ -1,6 +1,7 @@
 """The stored dataset: layout, encodings, replacement, pruning and recovery."""
 
 from datetime import date
+from itertools import pairwise
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,6 +13,8 @@ from ridgecast.plans import rollup as rollup_job
 from ridgecast.queries.publishing import forecast_sink
 from ridgecast.schema import MEASURES
 from ridgecast.sources.archive import Archive
+from ridgecast.sources.cell_ranges import CellRanges
+from ridgecast.sources.documents import load_document, save_document
 from tests.support import assert_same_rows, at_hour, by_key, cell, data_files, plan_of, stated, table
 
 
@@ -54,6 +57,28 @@ def test_a_large_partition_is_split_by_ranges_of_cells_unless_told_otherwise(spa
     assert max(group["num_rows"] for group in groups) <= 1_000_000
 
 
+def test_known_ranges_of_cells_give_even_files_that_do_not_overlap(spark, tmp_path):
+    rows = cells.all_cells(spark, [4]).selectExpr(
+        "*", "'Alpha' AS model", "DATE '2026-04-01' AS run_date", "0 AS run_hour", "TIMESTAMP_NTZ '2026' AS valid_time"
+    )
+    archive = Archive(spark, str(tmp_path))
+    archive.replace(archive.arranged(rows, CellRanges.of(rows)), is_arranged=True)
+    files = sorted(pq.ParquetFile(tmp_path / name).read()["h3_index"].to_pylist() for name in data_files(tmp_path))
+    assert len(files) == 4 and max(map(len, files)) < 1.01 * min(map(len, files))
+    assert all(earlier[-1] < later[0] for earlier, later in pairwise(files))
+
+
+def test_reading_some_partitions_lists_only_their_dates_and_opens_only_their_files(spark, tmp_path):
+    archive = Archive(spark, str(tmp_path))
+    archive.replace(forecast(spark, {"temperature_2m_c": 1}, {"model": "Beta"}, {"run_date": date(2020, 1, 1)}))
+    for name in data_files(tmp_path, "model=Beta/**"):
+        (tmp_path / name).write_text("deliberately damaged for this test")
+    wanted = forecast(spark, {}, *({"model": f"Member{n}"} for n in range(2000))).select("model", "run_date")
+    rows = archive.read(wanted)
+    assert [row.temperature_2m_c for row in rows.collect()] == [1]
+    assert len(rows.inputFiles()) == 2 and "Member" not in plan_of(rows)
+
+
 def test_a_write_replaces_its_own_partitions_whole_and_no_others(spark, tmp_path):
     archive = Archive(spark, str(tmp_path))
     archive.replace(forecast(spark, {}, {"valid_time": at_hour(6)}, {"h3_res": 4, "temperature_2m_c": 4}))
@@ -137,13 +162,17 @@ def test_a_resumed_rollup_stores_the_measures_that_the_finest_files_have(spark,
 
 def test_a_rollup_reports_its_rows_per_level(spark, tmp_path):
     rows = forecast(spark, {"h3_res": 3}, {"h3_res": 2}, {"h3_res": 2, "run_hour": 6}, {"h3_res": 1, "run_hour": 12})
-    assert dict(rollup_job.roll_up(rows, Archive(spark, str(tmp_path))).collect()) == {2: 1, 1: 2}
+    archive = Archive(spark, str(tmp_path))
+    archive.replace(rows)
+    counts, written = rollup_job.roll_up(rows, archive)
+    assert dict(counts.collect()) == {2: 1, 1: 2}
+    assert set(by_key(written, "run_hour", "h3_res")) == {(0, 2), (0, 1), (6, 1)}
 
 
 def test_invalid_legacy_rows_are_set_aside_unchanged(spark, tmp_path):
     ids = ["85283473FFFFFFF", " 085283473fffffff", "0x85283473fffffff", "85283473ffffff", "", None]
     legacy = table(spark, "legacy_forecast", [{"h3_index": text, "temperature_2m_c": -2.25} for text in ids])
-    archive, invalid = maintenance.upgrade_legacy(legacy, Archive(spark, str(tmp_path)))
+    archive, invalid, _ = maintenance.upgrade_legacy(legacy, Archive(spark, str(tmp_path)))
     assert temperatures(archive) == {5: pytest.approx(-2.3)}
     assert {row[:3] for row in invalid.collect()} == {(text, at_hour(0), -2.25) for text in ids[2:]}
 
@@ -152,10 +181,18 @@ def test_the_serving_table_takes_late_repeated_and_failing_deliveries(spark, tmp
     serving = maintenance.ServingTable(spark, str(tmp_path))
     newer = forecast(spark, {"run_hour": 12, "valid_time": at_hour(24)})
     older = forecast(spark, *({"valid_time": at_hour(hours), "temperature_2m_c": 1} for hours in (0, 24)))
-    for delivery in (newer, older, newer):
+    for delivery in (newer, older, newer, newer.withColumn("temperature_2m_c", F.expr("float(7)"))):
         serving.deliver(delivery)
     with pytest.raises(Exception, match="lost"):
         serving.deliver(older.repartition(2).withColumn("temperature_2m_c", F.expr("float(raise_error('lost'))")))
     stored = {time: row[4:6] for time, row in by_key(serving.read(), "valid_time").items()}
     assert stored == {at_hour(0): (at_hour(0), 1), at_hour(24): (at_hour(12), None)}
     assert len(list(tmp_path.glob("data/*/period=2026-04-01"))) == 1
+
+
+def test_the_newest_document_is_found_across_its_folders(spark, tmp_path):
+    assert load_document(spark, str(tmp_path)) == {"version": 0}
+    save_document(spark, str(tmp_path), {}, after=998)
+    save_document(spark, str(tmp_path), {"name": "last"})
+    (tmp_path / "000/002").mkdir()
+    assert load_document(spark, str(tmp_path)) == {"name": "last", "version": 1000}

@@ -9,33 +9,21 @@ import pyarrow.parquet as pq
 import pytest
 
 from ridgecast.box import Box
+from ridgecast.functions.times import lookback_days
 from ridgecast.operators import catalog, runs
-from ridgecast.plans import ingest, monitoring, publish, terrain
+from ridgecast.plans import ingest, monitoring, publish, regional, terrain
 from ridgecast.plans.request import Request, job_targets
 from ridgecast.queries import AS_OF
 from ridgecast.queries import monitoring as monitoring_queries
 from ridgecast.queries.terrain import terrain_join
 from ridgecast.sources.archive import Archive
 from ridgecast.sources.tables import Tables
-from tests.support import assert_same_rows, at_hour, by_key, cell, data_files, stated, table
+from tests.native_files import save
+from tests.support import assert_same_rows, at_hour, by_key, cell, chunk, data_files, small_world, stated, table
 
-MODELS = [{}, {"model": "Beta", "code": "BETA", "skip_vars": ["q", "apcp", "w", None]}]
 CELL = cell(8, 0, 0)
 
 
-def chunk(key, name="t2", values=(280,) * 4, **fields):
-    return {"object_key": key, "var_name": name, "lat0": 0, "lon0": 0, "ny": 2, "nx": 2, "node_values": values} | fields
-
-
-def small_world(spark, **rows):
-    rows = {
-        "forecast_models": MODELS,
-        "hex_cells": [{"h3_index": CELL, "h3_res": 2, "lat": 0.1, "lon": 0.1}],
-        "cell_terrain": [],
-    } | rows
-    return Tables(spark, **{name: table(spark, name, content) for name, content in rows.items()})
-
-
 def test_publishing_refuses_bad_files_and_omits_what_a_model_lacks(spark, tmp_path):
     keys = ["ALPH/b_2026040106.nc", "BETA/2026040106.nc", "ALPH/a_2026040106.nc", "ALPH/latest.nc", "X/2026040106.nc"]
     tables = small_world(spark, source_chunks=[chunk(key) for key in keys])
@@ -50,7 +38,8 @@ def test_publishing_refuses_bad_files_and_omits_what_a_model_lacks(spark, tmp_pa
     }
 
     before, others = archive.read().toArrow(), data_files(tmp_path, "model=Alpha/**")
-    publish.publish_files(tables, archive, request, source_file=keys[1], model="Beta")
+    rerun = publish.publish_files(tables, archive, request, source_file=keys[1], model="Beta")
+    assert set(by_key(rerun.written, "model", "h3_res")) == {("Beta", 1), ("Beta", 2)}
     assert_same_rows(archive.read(), before)
     assert data_files(tmp_path, "model=Alpha/**") == others
 
@@ -71,7 +60,7 @@ def test_no_older_file_stands_in_for_an_unusable_latest(spark, tmp_path):
     listing = [{"object_key": key, "modified": at_hour(hour)} for hour, key in enumerate(keys)]
     chunks = [chunk(keys[0]), chunk(keys[1]), chunk(keys[2], values=[1]), chunk(keys[2], "apcp")]
     tables = small_world(spark, source_listing=listing, source_chunks=chunks)
-    archive, skipped = publish.publish_latest(tables, Archive(spark, str(tmp_path)), Request((2,)))
+    archive, skipped, _ = publish.publish_latest(tables, Archive(spark, str(tmp_path)), Request((2,)))
     assert {row.model: row.reason for row in skipped.collect()} == {"Alpha": "bad_time", "Beta": "no_usable_chunk"}
     assert archive.read().isEmpty()
 
@@ -105,7 +94,7 @@ def test_each_region_is_a_job_of_its_own(spark, tmp_path):
         dem_pixels=[],
     )
     for _ in range(2):
-        archive, skipped = publish.publish_regions(tables, str(tmp_path))
+        archive, skipped, _ = regional.publish_regions(tables, str(tmp_path))
     assert dict(skipped.collect()) == {3: "reversed_box", 4: "no_cells"}
     found = {key: row.temperature_2m_c for key, row in by_key(archive.read(), "region_id", "h3_index").items()}
     assert found == {(1, CELL): 3.5, (1, cell(8, 0, 1)): 16.5, (1, cell(8, 0)): 10, (2, CELL): 10, (2, cell(8, 0)): 10}
@@ -160,11 +149,26 @@ def test_gap_keys_come_oldest_first_from_a_real_tree(spark, tmp_path, caplog):
     assert "No gaps" in caplog.text
 
 
+def test_only_the_look_back_days_are_listed(spark, tmp_path):
+    days = [date(2025, 12, 30), date(2025, 12, 31), date(2026, 1, 1)]
+    keys = {
+        "source_listing": [f"ALPH/{day:%Y/%m%d}/a.nc" for day in days],
+        "output_listing": [f"weather/model=Alpha/date={day}/hour=0/h3_res=5/data.parquet" for day in days],
+    }
+    for key in (key for of_store in keys.values() for key in of_store):
+        save(tmp_path / key, b"abc")
+    tables = monitoring.with_stores(small_world(spark), str(tmp_path), str(tmp_path), lookback_days(days[2], 1))
+    for name, of_store in keys.items():
+        assert sorted(by_key(tables[name], "object_key")) == of_store[1:]
+        assert len(tables[name].inputFiles()) == 2
+
+
 def test_the_catalog_is_stac_geoparquet(spark, data_dir, tmp_path):
     items = monitoring_queries.build_catalog(spark, data_dir, str(tmp_path))
     listed = items.selectExpr("model", "datetime AS init_time", "id", "size_bytes")
     assert_same_rows(listed, stated("cataloged_runs", data_dir))
     (name,) = data_files(tmp_path)
+    assert name == "weather/catalog.parquet"
     stored = pq.ParquetFile(tmp_path / name)
     assert json.loads(stored.metadata.metadata[b"geo"])["columns"]["geometry"]["encoding"] == "WKB"
     assert list(json.loads(stored.metadata.metadata[b"stac-geoparquet"])["collections"]) == ["downscaled-forecasts"]

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from ridgecast.operators import chunks
+from ridgecast.plans import decode
 from ridgecast.sources import native
 from ridgecast.sources.geotiff import GeoTiff
 from ridgecast.sources.listings import list_files
@@ -77,3 +78,26 @@ def test_a_large_elevation_file_becomes_tiles_that_share_their_edges(spark, tmp_
     assert (upper.provider, upper.max_lat, upper.min_lat, lower.max_lat) == ("backup", 47, 46.5, 46.5)
     assert (upper.posts, lower.posts) == (posts[:513].ravel().tolist(), posts[512:].ravel().tolist())
     assert upper.tile_id != lower.tile_id
+
+
+def test_wanted_variables_with_unknown_axes_are_reported(spark, tmp_path):
+    members = {name: (("member", "latitude", "longitude"), CUBE[0], {}) for name in ("u10", "u100")}
+    save(tmp_path / "members.nc", netcdf(VARIABLES | members))
+    save(tmp_path / "no_axes.nc", netcdf({"time": VARIABLES["time"]}))
+    rows, unreadable = native.decode_forecasts(list_files(spark, str(tmp_path)), chunks.is_used())
+    problems = {key: row.problem for key, row in by_key(unreadable, "object_key").items()}
+    assert "u10 has axes" in problems["members.nc"] and "no latitude" in problems["no_axes.nc"]
+    assert {row.var_name for row in rows.collect()} == {"T2", "t", "msl"}
+
+
+def test_an_unreadable_elevation_file_stops_the_job_unless_it_is_allowed(spark, tmp_path):
+    store, content = tmp_path / "dem", geotiff(np.zeros((20, 20), np.float32), 47, 8, 0.5, predictor=3)
+    save(store / "primary/good.tif", content)
+    # Both the header and, further down, the values are deliberately damaged for this test.
+    save(store / "primary/big.tif", b"II+\0" + content[4:])
+    with pytest.raises(ValueError, match="primary/big.tif"):
+        decode.decode_elevation_files(spark, str(store), str(tmp_path))
+    assert decode.decode_elevation_files(spark, str(store), str(tmp_path), allow_unreadable=True).count() == 1
+    save(store / "primary/torn.tif", content[:8] + b"torn" + content[12:])
+    with pytest.raises(Exception, match="values of .*primary/torn.tif"):
+        decode.decode_elevation_files(spark, str(store), str(tmp_path), allow_unreadable=True)

@@ -28,6 +28,12 @@ from tests.support import assert_same_rows, plan_of, stated
 JIT_LIMIT_BYTES = 8000
 
 
+def lattice(spark, side):
+    place = f"id div {side} / 4 AS lat", f"id % {side} / 4 AS lon"
+    run = "'Alpha' AS model", "TIMESTAMP_NTZ '2026' AS init_time", "0 AS step"
+    return spark.range(side * side).selectExpr(*run, *place, "float(1) AS t2")
+
+
 @pytest.fixture
 def without_broadcasts(spark, monkeypatch):
     monkeypatch.setattr(skew, "BROADCAST_LIMIT_BYTES", -1)
@@ -95,6 +101,19 @@ def test_one_huge_group_is_spread_over_all_tasks(spark, without_broadcasts):
     assert {task[2] for task in tasks} == {399_999}
 
 
+@pytest.mark.parametrize("interpolate", [regrid.bilinear, lambda nodes, cells: regrid.gaussian(nodes, cells, "t2")])
+def test_a_million_cells_in_one_patch_are_spread_over_the_tasks(spark, without_broadcasts, interpolate):
+    place = "0.5 + id div 1000 * 7e-4 AS lat", "0.5 + id % 1000 * 7e-4 AS lon"
+    targets = spark.range(1_000_000).selectExpr("id", *place)
+    tasks = interpolate(lattice(spark, 12), targets).groupBy(F.spark_partition_id()).agg(F.count("t2")).collect()
+    assert sum(task[1] for task in tasks) == 1_000_000 > 4 * max(task[1] for task in tasks)
+
+
+def test_patches_without_targets_are_not_built(spark):
+    targets = regrid.Targets(regrid.locate(spark.range(1).selectExpr("3D AS lat", "5D AS lon")))
+    assert [row[:2] for row in regrid.node_patches(lattice(spark, 80), targets).collect()] == [(1, 2)]
+
+
 def test_a_pile_of_repeated_rows_makes_no_large_patch(spark):
     points = spark.range(100_000).selectExpr("1 AS iy", "1 AS ix", "float('NaN') AS value")
     (patch,) = patches.Tiling(3, after=1).sparse(points, [], ["value"]).collect()

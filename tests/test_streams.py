@@ -17,8 +17,8 @@ from tests.support import assert_same_rows, cell, data_files, sample_table, stat
 
 
 def then_stop(action):
-    def stopping(*args):
-        action(*args)
+    def stopping(*args, **keywords):
+        action(*args, **keywords)
         raise RuntimeError("stopped")
 
     return stopping
@@ -68,9 +68,9 @@ def test_the_publisher_keeps_the_greatest_file_of_a_run(spark, tmp_path, monkeyp
 
     def announce(*listed):
         write_tables(inputs, source_listing=[{"object_key": key} for key in listed])
-        publisher = RunPublisher(Tables(spark, str(inputs)), Archive(spark, str(output)), Request((2,)))
-        publisher.run()
-        return sorted((row.h3_res, row.temperature_2m_c) for row in publisher.read().collect())
+        archive = Archive(spark, str(output))
+        RunPublisher(Tables(spark, str(inputs)), archive, Request((2,))).run()
+        return sorted((row.h3_res, row.temperature_2m_c) for row in archive.read().collect())
 
     assert announce(keys[200], keys[500], "ALPH/", "junk") == [(1, 20), (2, 20)]
     finished = data_files(output)
@@ -82,6 +82,21 @@ def test_the_publisher_keeps_the_greatest_file_of_a_run(spark, tmp_path, monkeyp
         announce(keys[300])
     assert announce() == [(1, 30), (2, 30)]
     assert announce(keys[400]) == []
+    assert not data_files(output) and len(list(output.glob("_superseded/**/*.parquet"))) == 2
+
+
+def test_the_detector_reads_only_the_log_of_a_batchs_run_dates(spark, tmp_path):
+    inputs, output = tmp_path / "in", tmp_path / "out"
+    write_tables(inputs, forecast_models=[{}])
+
+    def announce(stamp):
+        write_tables(inputs, source_listing=[{"object_key": f"ALPH/A_{stamp}_f000_f240_06.nc"}])
+        return streams.stream_last_seen(spark, str(inputs), str(output)).first().new_files
+
+    announce(2020010100)
+    (old,) = output.glob("arrivals/trigger_log/date=2020-01-01/*.parquet")
+    old.write_text("deliberately damaged for this test")
+    assert [announce(stamp) for stamp in (2026040100, 2026040100, "junk")] == [2, 2, 2]
 
 
 def test_a_missing_table_is_an_error_and_not_an_empty_stream(spark, tmp_path):
