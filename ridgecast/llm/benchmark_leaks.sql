@@ -1,9 +1,8 @@
 WITH items AS (
     SELECT DISTINCT item_id, text, regexp_extract_all(lower(text), '[\pL\pM\pN]+') AS words FROM benchmark
 ), sought AS (
-    SELECT DISTINCT item_id, text AS item_text,
-           unnest([array_to_string(words[i : i + 4], ' ') FOR i IN generate_series(1, greatest(len(words) - 4, 1))]) AS shingle
-    FROM items WHERE len(words) >= 3
+    SELECT DISTINCT item_id, text AS item_text, array_to_string(words[i : i + 4], ' ') AS shingle
+    FROM (SELECT *, unnest(generate_series(1, greatest(len(words) - 4, 1))) AS i FROM items) WHERE len(words) >= 3
 ), searched AS MATERIALIZED (
     SELECT doc_id, regexp_replace(' ' || lower(text) || ' ', '[^\pL\pM\pN]+', ' ', 'g') AS spaced FROM documents
 ), found AS (

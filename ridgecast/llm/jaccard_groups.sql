@@ -4,15 +4,18 @@ WITH RECURSIVE split AS (
     ) AS words
     FROM documents
 ), shingles AS MATERIALIZED (
-    SELECT DISTINCT doc_id,
-           unnest([array_to_string(words[i : i + 3], ' ') FOR i IN generate_series(1, greatest(len(words) - 3, 1))]) AS shingle
+    SELECT DISTINCT doc_id, unnest([
+        concat_ws(' ', run[1], run[2], run[3], run[4])
+        FOR run IN list_zip(words, words[2:], words[3:], words[4:])[: greatest(len(words) - 3, 1)]
+    ]) AS shingle
     FROM split WHERE len(words) > 0
 ), sizes AS MATERIALIZED (
     SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), pairs AS (
+    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS shared
+    FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
 ), links AS MATERIALIZED (
-    SELECT one, other
-    FROM (SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS shared FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL)
-    JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+    SELECT one, other FROM pairs JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
     WHERE 100 * shared >= 85 * (a.n_shingles + b.n_shingles - shared)
 ), reachable AS (
     SELECT doc_id, doc_id AS reached FROM documents

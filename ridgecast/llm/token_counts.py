@@ -50,7 +50,8 @@ class UnigramCounter:
         processor = SentencePieceProcessor(model_proto=model)
         ids = range(processor.get_piece_size())
         reserved = (processor.is_control, processor.is_unknown, processor.is_unused, processor.is_byte)
-        scores = {processor.id_to_piece(i): processor.get_score(i) for i in ids if not any(test(i) for test in reserved)}
+        ordinary = (piece for piece in ids if not any(test(piece) for test in reserved))
+        scores = {processor.id_to_piece(piece): processor.get_score(piece) for piece in ordinary}
         return cls(scores, any(map(processor.is_byte, ids)), model)
 
     @cached_property

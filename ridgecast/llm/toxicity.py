@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridgecast.llm.arrays import bounds_of, mix, owners, ranges, reduce_runs, sigmoid
+from ridgecast.llm.arrays import mix, owners, ranges, reduce_runs, sigmoid
 from ridgecast.llm.crf import FEATURE_BITS, ChainTagger
 from ridgecast.llm.frames import TextChunks, labelled_sample, lists, map_texts, matrix, numbers, with_text_columns
 from ridgecast.llm.lbfgs import minimise

@@ -21,7 +21,8 @@ def shingles(text):
 def test_every_contained_item_is_found_and_no_other(spark, monkeypatch, percent, screen_words):
     monkeypatch.setattr(decontamination, "SCREEN_WORDS", screen_words)
     items = [f"Which of these is true? {prose(size, size)}" for size in (1, 4, 9, 15, 16, 17, 31, 33, 70, 200)]
-    texts = [f"{prose(n, 50 * (n % 7))} {edited(items[n % 10], n, n // 10 % 9)} {prose(-n, 9)}" for n in range(300, 480)]
+    leaks = {n: edited(items[n % 10], n, n // 10 % 9) for n in range(300, 480)}
+    texts = [f"{prose(n, 50 * (n % 7))} {leak} {prose(-n, 9)}" for n, leak in leaks.items()]
     halves = items[9][:600], items[9][600:]
     texts += [prose(1, 40_000) + " " + items[3].upper().replace(" ", " -- "), f" {prose(2, 900)} ".join(halves)]
     sets = [shingles(item) for item in items]

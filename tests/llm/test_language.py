@@ -29,9 +29,11 @@ def textbook_probability(gram, counts):
         return 1 / OPEN_ALPHABET
     lower = textbook_probability(gram[1:], Counter(seen[1:] for seen in counts))
     followers = [count for seen, count in counts.items() if seen[:-1] == gram[:-1]]
+    if not followers:
+        return lower
     once, twice = (list(counts.values()).count(times) for times in (1, 2))
     discount = (once + 1) / (once + 2 * twice + 2)
-    return (max(counts[gram] - discount, 0) + discount * len(followers) * lower) / sum(followers) if followers else lower
+    return (max(counts[gram] - discount, 0) + discount * len(followers) * lower) / sum(followers)
 
 
 def test_sorted_arrays_give_the_textbook_probabilities():

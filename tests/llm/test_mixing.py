@@ -29,7 +29,8 @@ def play(shares, blocks):
 
 
 @pytest.mark.parametrize(
-    ("weights", "block_rows"), [({"a": 50} | dict.fromkeys("bcdefghijk", 5), 1), ({"a": 7, "b": 11, "c": 2, "d": 17}, 3)]
+    ("weights", "block_rows"),
+    [({"a": 50} | dict.fromkeys("bcdefghijk", 5), 1), ({"a": 7, "b": 11, "c": 2, "d": 17}, 3)],
 )
 def test_every_prefix_is_within_one_block_of_the_weights(spark, weights, block_rows):
     sizes = {name: 40 + 9 * weight for name, weight in weights.items()}

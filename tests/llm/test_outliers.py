@@ -26,9 +26,10 @@ def plain_counts(text):
 
 
 def test_counts_equal_plain_python(spark):
-    rng = random.Random(3)
-    texts = ["".join(rng.choices(["a ", "b ", "a\n", "A#\r\n", " ", "\n"], [20, 4, 3, 1, 1, 1], k=n)) for n in range(90)]
-    texts += [*ODD_TEXTS, "w " * 8, "w " * 9, "ab c d e f g h i a bc d e f g h i", prose(1, 20_000) + " " + prose(1, 30)]
+    rng, pieces = random.Random(3), ["a ", "b ", "a\n", "A#\r\n", " ", "\n"]
+    texts = ["".join(rng.choices(pieces, [20, 4, 3, 1, 1, 1], k=n)) for n in range(90)]
+    texts += [*ODD_TEXTS, "w " * 8, "w " * 9, "ab c d e f g h i a bc d e f g h i"]
+    texts += [f"{prose(1, 20_000)} {prose(1, 30)}"]
     found = by_key(corpus(spark, texts).select("doc_id", text_statistics(F.col("text")).alias("counts")), "doc_id")
     assert [found[number].counts[:6] for number in range(len(texts))] == [plain_counts(text) for text in texts]
 

@@ -10,7 +10,8 @@ from tests.support import sample_table, write_tables
 
 def test_each_stage_removes_what_it_is_for_and_keeps_the_rest(spark, data_dir, tmp_path, monkeypatch):
     tables = {name: sample_table(data_dir, name) for name in ("documents", "labels", "benchmark")}
-    documents, quality = tables["documents"].to_pylist(), dict(zip(*tables["labels"].select([0, 1]).to_pydict().values()))
+    documents = tables["documents"].to_pylist()
+    quality = {row["doc_id"]: row["quality"] for row in tables["labels"].to_pylist()}
     good, other = [row for row in documents if quality.get(row["doc_id"]) and len(set(words_of(row["text"]))) > 250][:2]
     # These four texts are made up from good ones, one for each filtering stage.
     planted = {
@@ -21,7 +22,8 @@ def test_each_stage_removes_what_it_is_for_and_keeps_the_rest(spark, data_dir, t
     }
     ids = {name: 10**6 + number for number, name in enumerate(planted)}
     documents += [good | {"doc_id": ids[name], "text": text, "lang": None} for name, text in planted.items()]
-    folder = write_tables(tmp_path, **tables | {"documents": pa.Table.from_pylist(documents, tables["documents"].schema)})
+    tables["documents"] = pa.Table.from_pylist(documents, tables["documents"].schema)
+    folder = write_tables(tmp_path, **tables)
 
     inputs = []
 

@@ -34,7 +34,8 @@ def test_held_out_documents_are_right_even_if_their_own_labels_lie(
     tables = {name: sample_table(data_dir, name) for name in ("documents", "labels")}
     rows = tables[table].to_pylist()
     held_out = {row["doc_id"]: row[truth] for row in rows if is_in_fold(row["doc_id"], *fold)}
-    lies = [row | {truth: "xx" if truth == "lang" else 1 - row[truth]} if row["doc_id"] in held_out else row for row in rows]
+    wrong = {doc_id: "xx" if truth == "lang" else 1 - value for doc_id, value in held_out.items()}
+    lies = [row | {truth: wrong.get(row["doc_id"], row[truth])} for row in rows]
     folder = write_tables(tmp_path, **tables | {table: pa.Table.from_pylist(lies, tables[table].schema)})
 
     found = query(spark, folder).collect()
