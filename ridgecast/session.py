@@ -1,5 +1,7 @@
 """The Spark session, and the shared folder in which jobs keep intermediate results."""
 
+import atexit
+import shutil
 import tempfile
 import threading
 import uuid
@@ -55,7 +57,7 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a single-machine session may do without one; it gets a temporary folder.
+    Only a single-machine session may do without one; it gets a temporary folder, which goes when the process ends.
     """
     context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     current = context.getCheckpointDir() or ""
@@ -64,7 +66,8 @@ def shared_folder(spark: SparkSession) -> str:
     elif not current:
         if not _is_local(context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="ridgecast-"))
+        context.setCheckpointDir(temporary := tempfile.mkdtemp(prefix="ridgecast-"))
+        atexit.register(shutil.rmtree, temporary, ignore_errors=True)
     return context.getCheckpointDir()
 
 
