@@ -32,6 +32,14 @@ def stored(rows: DataFrame) -> DataFrame:
     return checkpoint(releasing)
 
 
+def release(*checkpoints: DataFrame) -> None:
+    """Delete the files of tables that ``stored`` made and that nothing will read again."""
+    for rows in checkpoints:
+        spark = rows.sparkSession
+        folder = spark._jvm.org.apache.hadoop.fs.Path(rows._jdf.logicalPlan().rdd().getCheckpointFile().get())
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``rows`` has it."""
     taken = {column.lower() for column in rows.columns}

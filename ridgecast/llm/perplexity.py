@@ -23,11 +23,15 @@ class _ShardModel:
     """What one shard needs of the model: its pairs, and the words of the tokens that came to it."""
 
     def __init__(self, parcels: pa.Table, sampler: Sampler, parents: list[Parent], n_tokens: int):
-        contexts, words, counts, tables = unpack_all(parcels.filter(pc.field("has_pairs"))["parcel"], 4)
-        self._pairs = pd.Index(pair_keys(contexts, words))
-        self._seated = np.append(counts - sampler.discount * tables / len(parents), 0)
+        def opened(kind: str, width: int) -> np.ndarray:
+            return unpack_all(parcels.filter(pc.field("kind") == kind)["parcel"], width)
 
-        keys, self._counts, *seatings = unpack_all(parcels.filter(~pc.field("has_pairs"))["parcel"], _width(parents))
+        lone, (*repeated, counts, tables) = opened("lone_pairs", 2), opened("pairs", 4)
+        self._pairs = pd.Index(np.append(pair_keys(*lone), pair_keys(*repeated)))
+        seated = np.full(lone.shape[1], 1 - sampler.discount), counts - sampler.discount * tables / len(parents)
+        self._seated = np.concatenate([*seated, [0]])
+
+        keys, self._counts, *seatings = opened("words", _width(parents))
         self._words, self._strength = pd.Index(keys), sampler.strength
         self._unigram = np.log10((self._counts + 1) / (n_tokens + parents[0].n_words + 1))
         self._openness = [sampler.strength + sampler.discount * tables for tables in seatings[::3]]
@@ -103,7 +107,8 @@ def score_documents(documents: DataFrame, model: PitmanYorModel) -> DataFrame:
     answers = by_shard(model.words, layout.n_shards).cogroup(requests).applyInArrow(answer, PARCELS)
     bounds = F.lit(first_lanes.astype(np.int32))
     own_lanes = F.sequence(bounds[F.col("shard")], bounds[F.col("shard") + 1] - 1)
-    pairs = model.pairs.select(F.explode(own_lanes).alias("shard"), "parcel")
-    knowledge = derive(answers, has_pairs="false").union(derive(pairs, has_pairs="true"))
+    pairs = derive(model.lone_pairs, kind="'lone_pairs'").union(derive(model.pairs, kind="'pairs'"))
+    knowledge = derive(answers, kind="'words'").union(pairs.withColumn("shard", F.explode(own_lanes)))
     parts = tokens.cogroup(by_shard(knowledge, n_lanes)).applyInArrow(score, PARCELS)
-    return derive(by_shard(parts, layout.n_shards).applyInArrow(total, _TOTALS), perplexity="pow(10, -score / n_tokens)")
+    totals = by_shard(parts, layout.n_shards).applyInArrow(total, _TOTALS)
+    return derive(totals, perplexity="pow(10, -score / n_tokens)")

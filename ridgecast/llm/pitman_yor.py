@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridgecast.llm.bigrams import Layout, count_pairs
-from ridgecast.llm.frames import TextChunks, identified, map_texts, numbers, stored
+from ridgecast.llm.frames import TextChunks, identified, map_texts, numbers, release, stored
 from ridgecast.llm.parcels import PARCELS, by_shard, deal, pack, parcel_rows, unpack_all
 from ridgecast.llm.seating import draw_openness, draw_tables
 from ridgecast.session import empty_table
@@ -68,8 +68,9 @@ class Parent(NamedTuple):
 class PitmanYorModel:
     """A fitted model.
 
-    ``pairs`` has a parcel per shard: context, word, count, and tables summed over the samples. ``words`` has
-    one per home: word, count, then per sample its context's tables and its customers and tables in the parent.
+    ``lone_pairs`` has a parcel per shard with the context and word of the pairs that occur once. ``pairs`` has
+    the others, with their count and their tables summed over the samples. ``words`` has a parcel per home:
+    word, count, then per sample its context's tables and its customers and tables in the parent.
     ``loads`` has the training tokens of each shard.
     """
 
@@ -78,6 +79,7 @@ class PitmanYorModel:
     parents: list[Parent]
     n_documents: int
     loads: np.ndarray
+    lone_pairs: DataFrame
     pairs: DataFrame
     words: DataFrame
 
@@ -96,7 +98,7 @@ def _by_role(contexts: np.ndarray, words: np.ndarray, *values: np.ndarray) -> li
 
 
 def _count_pairs(documents: DataFrame, layout: Layout) -> DataFrame:
-    """Per shard, a parcel of all its pairs with their counts, one of those that are ``repeated``, and its ``load``."""
+    """Per shard, a parcel of its lone pairs, one of the ``repeated`` pairs with their counts, and its ``load``."""
 
     def count(pieces: TextChunks) -> Iterator[dict]:
         for contexts, words, _ in layout.pairs(pieces):
@@ -105,7 +107,7 @@ def _count_pairs(documents: DataFrame, layout: Layout) -> DataFrame:
 
     def merge(key: tuple, partial: pa.Table) -> pa.Table:
         counted = np.stack(count_pairs(*unpack_all(partial["parcel"], 3)))
-        rows = parcel_rows([key[0].as_py()], [pack(counted)], load=counted[2].sum())
+        rows = parcel_rows([key[0].as_py()], [pack(counted[:2, counted[2] == 1])], load=counted[2].sum())
         return rows.append_column("repeated", [[pack(counted[:, counted[2] > 1])]])
 
     partial = by_shard(map_texts(documents, count, PARCELS), layout.n_shards)
@@ -120,7 +122,8 @@ def _count_words(pairs: DataFrame, layout: Layout) -> DataFrame:
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
-            contexts, words, counts = unpack_all(shard["parcel"], 3)
+            lone = np.pad(unpack_all(shard["parcel"], 2), [(0, 1), (0, 0)], constant_values=1)
+            contexts, words, counts = np.hstack([lone, unpack_all(shard["repeated"], 3)])
             keys, _, *sums = _by_role(contexts, words, counts, counts == 1)
             yield from deal(layout.homes(keys), [keys, *sums]).to_batches()
 
@@ -128,7 +131,7 @@ def _count_words(pairs: DataFrame, layout: Layout) -> DataFrame:
         columns = _word_sums(*unpack_all(reports["parcel"], 4))
         return parcel_rows([key[0].as_py()], [pack(columns)], n_words=len(columns[0]))
 
-    reports = pairs.select("parcel").mapInArrow(report, PARCELS)
+    reports = pairs.select("parcel", "repeated").mapInArrow(report, PARCELS)
     return by_shard(reports, layout.n_shards).applyInArrow(merge, f"{PARCELS}, n_words long")
 
 
@@ -179,7 +182,8 @@ def _sweep(
             parent_customers=customers.sum(),
             parent_tables=tables.sum(),
         )
-        return pa.concat_tables([seating, deal(senders, answers, sweep=sweep, parent_customers=0, parent_tables=_REPLY)])
+        sent = deal(senders, answers, sweep=sweep, parent_customers=0, parent_tables=_REPLY)
+        return pa.concat_tables([seating, sent])
 
     n_shards = layout.n_shards
     reports = by_shard(repeated, n_shards).cogroup(by_shard(replies, n_shards)).applyInArrow(seat_contexts, PARCELS)
@@ -200,19 +204,19 @@ def fit_pitman_yor(documents: DataFrame, sampler: Sampler = Sampler(), shard_tok
     words = stored(_count_words(pairs, layout))
 
     n_words = words.agg(F.sum("n_words")).first()[0] or 0
-    parents, sweeps = [Parent(layout.n_tokens, n_words, n_words)], [empty_table(documents.sparkSession, _SWEPT)]
+    parents, sweeps = [Parent(layout.n_tokens, n_words, n_words)], [stored(empty_table(documents.sparkSession, _SWEPT))]
     is_reply, kept = F.col("parent_tables") == _REPLY, range(sampler.burn_in, sampler.burn_in + sampler.samples)
     for sweep in range(kept.stop):
         swept = stored(_sweep(repeated, words, sweeps[-1].where(is_reply), parents[-1], sweep, layout, sampler))
         customers, tables = swept.where(~is_reply).groupBy().sum("parent_customers", "parent_tables").first()
         parents.append(Parent(customers or 0, tables or 0, n_words))
+        release(*sweeps[: -sampler.samples])
         sweeps = [*sweeps[-sampler.samples :], swept]
 
     def sum_tables(key: tuple, own: pa.Table, replies: pa.Table) -> pa.Table:
         """The kept seatings are drawn again from their seeds, which is cheaper than storing them."""
         counted = unpack_all(own["parcel"], 3)
-        tables, several = np.full(counted.shape[1], len(kept)), counted[2] > 1
-        tables[several] = sum(_seat_pairs(counted[:, several], replies, key[0].as_py(), s, sampler) for s in kept)
+        tables = sum(_seat_pairs(counted, replies, key[0].as_py(), sweep, sampler) for sweep in kept)
         return parcel_rows([key[0].as_py()], [pack([*counted, tables])])
 
     def list_samples(key: tuple, own: pa.Table, seatings: pa.Table) -> pa.Table:
@@ -223,12 +227,15 @@ def fit_pitman_yor(documents: DataFrame, sampler: Sampler = Sampler(), shard_tok
         together = by_shard(own.select("shard", "parcel"), layout.n_shards).cogroup(by_shard(sampled, layout.n_shards))
         return stored(together.applyInArrow(combine, PARCELS))
 
-    return PitmanYorModel(
+    model = PitmanYorModel(
         sampler,
         layout,
         parents[-sampler.samples :],
         documents.count(),
         np.bincount(*numbers(pairs.select("shard", "load").toArrow(), "shard", "load"), layout.n_shards),
-        finish(pairs, reduce(DataFrame.union, sweeps[:-1]).where(is_reply), sum_tables),
+        pairs.select("shard", "parcel"),
+        finish(repeated, reduce(DataFrame.union, sweeps[:-1]).where(is_reply), sum_tables),
         finish(words, reduce(DataFrame.union, sweeps[1:]).where(~is_reply), list_samples),
     )
+    release(repeated, words, *sweeps)
+    return model

@@ -69,6 +69,8 @@ def plain_scores(model, texts):
     """The predictive rule, token by token, from the model's own seating."""
     ranks = {word: rank for rank, word in enumerate(model.layout.frequent)}
     pairs = {(v, w): rest for v, w, *rest in unpack_all(model.pairs.toArrow()["parcel"], 4).T.tolist()}
+    lone = unpack_all(model.lone_pairs.toArrow()["parcel"], 2).T.tolist()
+    pairs |= {(v, w): (1, len(model.parents)) for v, w in lone}
     samples, (discount, strength) = len(model.parents), (model.sampler.discount, model.sampler.strength)
     words = {word: rest for word, *rest in unpack_all(model.words.toArrow()["parcel"], 2 + 3 * samples).T.tolist()}
 
