@@ -10,9 +10,9 @@ from ridgecast.session import checkpoint
 def connect(links: DataFrame) -> DataFrame:
     """Turn links from ``high`` to a smaller ``low`` into one link from each node to its component's least.
 
-    The least node itself gets no row. In every round each node takes its least neighbour as parent,
+    The least node itself gets no row. In every pass each node takes its least neighbour as parent,
     links to parents skip to grandparents, and all other links move to the parents of their ends. That
-    takes O(log² n) rounds at worst (Liu and Tarjan, 2019), and never adds a link. Nothing is grouped by
+    takes O(log² n) passes at worst (Liu and Tarjan, 2019), and never adds a link. Nothing is grouped by
     component, so a huge one is no larger a task than many small ones.
     """
     while True:

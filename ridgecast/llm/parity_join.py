@@ -26,6 +26,7 @@ from ridgecast.llm.components import connect
 from ridgecast.llm.frames import TextChunks, identified, lists, map_texts, matching_ids, most_frequent, numbers, stored
 from ridgecast.llm.parcels import pooled
 from ridgecast.llm.parity_sketch import Similarity, links_in_tile, pigeonholes, sketch
+from ridgecast.llm.text import as_texts
 from ridgecast.operators.skew import join_lookup, lookup_table
 from ridgecast.session import task_count
 
@@ -162,7 +163,7 @@ def _verified_links(tiles: DataFrame, texts: DataFrame, similarity: Similarity)
     def compare(tile: pa.Table) -> pa.Table:
         labels, sides = numbers(tile, "label", "side")
         merged = labels.copy()
-        for one, other, _ in links_in_tile(tile["text"].to_pylist(), merged, sides, similarity):
+        for one, other, _ in links_in_tile(as_texts(tile["text"]), merged, sides, similarity):
             low, high = sorted(merged[[one, other]])
             merged[merged == high] = low
         return pa.table({"high": labels[merged < labels], "low": merged[merged < labels]})
@@ -230,7 +231,7 @@ def similar_pairs(documents: DataFrame, width: int = 5, threshold: float = 0.8,
 
     def compare(tile: pa.Table) -> pa.Table:
         ids, sides = numbers(tile, "label", "side")
-        found = np.array(list(links_in_tile(tile["text"].to_pylist(), ids, sides, similarity))).reshape(-1, 3)
+        found = np.array(list(links_in_tile(as_texts(tile["text"]), ids, sides, similarity))).reshape(-1, 3)
         low, high = np.sort(ids[found[:, :2].astype(int)]).T
         return pa.table({"low": low, "high": high, "similarity": found[:, 2]})
 

@@ -37,14 +37,19 @@ def folded_alphabet(categories: str = "LMN") -> np.ndarray:
     return table
 
 
+def as_texts(column: pa.Array | pa.ChunkedArray) -> list[str]:
+    """Null texts come as empty ones. Spark does not check encodings, so bytes that are not UTF-8 become U+FFFD."""
+    return [raw.decode(errors="replace") for raw in column.cast(pa.large_binary()).fill_null(b"").to_pylist()]
+
+
 def chunks(column: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[slice, list[str]]]:
-    """Whole texts, about ``size`` bytes at a time, with their rows. Null texts come as empty ones."""
+    """Whole texts, about ``size`` bytes at a time, with their rows."""
     if not len(column):
         return
     offsets = bounds_of(pc.binary_length(column).fill_null(0).to_numpy() + 1)[:-1]
     cuts = (np.flatnonzero(np.diff(offsets // size)) + 1).tolist()
     for start, stop in zip([0, *cuts], [*cuts, len(column)]):
-        yield slice(start, stop), column[start:stop].fill_null("").to_pylist()
+        yield slice(start, stop), as_texts(column[start:stop])
 
 
 def code_points(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:

@@ -112,17 +112,17 @@ def _hardest_passages(examples: DataFrame, model: ToxicityModel, known: np.ndarr
     return distinct.select("key", "hardest.*").orderBy("ease", "key").limit(limit).toArrow()
 
 
-def fit_on_spans(examples: DataFrame, rounds: int = 3, passages_per_round: int = 3000) -> ToxicityModel:
+def fit_on_spans(examples: DataFrame, sweeps: int = 3, passages_per_sweep: int = 3000) -> ToxicityModel:
     """Train on rows of ``text`` and ``spans``, the toxic ranges of code points; null means none.
 
-    In each round the tasks tag all the texts, and the passages with the worst mistakes join the training
-    set. That set, at most ``rounds * passages_per_round`` passages of 16 words, is all that is collected.
+    In each sweep the tasks tag all the texts, and the passages with the worst mistakes join the training
+    set. That set, at most ``sweeps * passages_per_sweep`` passages of 16 words, is all that is collected.
     """
     examples = examples.select("text", F.coalesce("spans", F.array()).cast(SPANS).alias("spans"))
     model, found = ToxicityModel(ChainTagger.untrained()), []
-    for _ in range(rounds):
+    for _ in range(sweeps):
         known = np.concatenate([np.empty(0, np.int64), *(np.asarray(table["key"]) for table in found)])
-        found.append(_hardest_passages(examples, model, known, passages_per_round))
+        found.append(_hardest_passages(examples, model, known, passages_per_sweep))
         if not len(found[-1]):
             break
         passages = pa.concat_tables(found)

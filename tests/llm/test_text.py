@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ridgecast.llm import parcels
-from ridgecast.llm.frames import identified, labelled_sample, most_frequent
+from ridgecast.llm.frames import identified, labelled_sample, most_frequent, with_text_columns
 from ridgecast.llm.text import Words, chunks, folded_alphabet, spaced_alphabet
 from tests.llm.corpora import ODD_TEXTS, corpus, frame, odd_corpus, words_of
 from tests.support import by_key
@@ -54,6 +54,12 @@ def test_parcels_come_back_by_shard_and_in_order(entries):
     assert list(zip(*parcels.unpack_all(dealt["parcel"], 2))) == sorted(entries, key=lambda entry: entry[0])
 
 
+def test_bytes_that_are_not_utf8_do_not_stop_a_task(spark):
+    # The text is deliberately corrupted for this test.
+    rows = spark.range(1).selectExpr("string(X'61FF62') AS text")
+    assert with_text_columns(rows, lambda texts: [texts], "seen string").select("seen").first().seen == "a\ufffdb"
+
+
 def test_one_row_stands_for_each_id(spark):
     rows = odd_corpus(spark)
     chosen = by_key(identified(rows), "doc_id")
