@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from ridgecast.functions import derive, named
+from ridgecast.functions import derive, fence, named
 
 PATCH = ("patch_y", "patch_x")
 
@@ -82,7 +82,8 @@ class Tiling:
         Repeated rows collapse before the shuffle, and patches that are not in ``only`` never reach it.
         """
         entries = derive(_among(self.scatter(points), only), point=f"struct(slot, {', '.join(fields)})")
-        return entries.groupBy(*PATCH, *keys).agg(*named(points="collect_set(point)"))
+        # Behind the fence, generated code builds the struct; the aggregate itself would interpret it.
+        return fence(entries, "point").groupBy(*PATCH, *keys).agg(*named(points="collect_set(point)"))
 
     def dense(self, points: DataFrame, keys: Sequence[str], field: str, only: DataFrame | None = None) -> DataFrame:
         """One row per patch, whose ``slots`` array holds ``field`` by slot, and null where no point is.
