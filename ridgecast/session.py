@@ -28,6 +28,8 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Observed figures arrive as events, which a full queue would drop.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "1000000",
     # One application is one session, and it should compile each generated class once.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
