@@ -9,7 +9,7 @@ from ridgecast import cli
 from ridgecast.plans import monitoring
 from ridgecast.sources.archive import Archive
 from tests.native_files import geotiff, netcdf, save
-from tests.support import assert_same_rows, stated, write_tables
+from tests.support import assert_same_rows, data_files, stated, write_tables
 
 
 def forecast_file(kelvin: float) -> bytes:
@@ -53,6 +53,22 @@ def test_from_raw_files_to_the_catalog(spark, tmp_path, capsys):
     assert (by_run.std() > 1).all()
 
 
+def test_one_box_from_raw_files_to_compact_partitions(spark, tmp_path):
+    tables, lake, key = write_tables(tmp_path, forecast_models=[{}]), tmp_path / "lake", "ALPH/2026040100.nc"
+    save(tmp_path / "dem/primary/a.tif", geotiff(np.tile(np.arange(65, dtype=np.int16) * 50, (65, 1)), 47, 8, 1 / 64))
+    save(tmp_path / "store" / key, forecast_file(283.15))
+    folders = ["--tables", tables, "--output", str(lake)]
+    stores = ["--source-root", f"{tmp_path}/store", "--elevation-root", f"{tmp_path}/dem", "--source-file", key]
+    cli.main(["publish-boxes", "--box=46.5,46.55,8.5,8.55", "--resolutions", "8", *stores, *folders])
+    cli.main(["compact", "--regions", *folders])
+
+    run = "weather/model=Alpha/date=2026-04-01/hour=0"
+    assert sorted(data_files(lake)) == [f"{run}/h3_res={res}/data.parquet" for res in range(1, 9)]
+    finest = pq.ParquetFile(lake / run / "h3_res=8/data.parquet").read().to_pandas()
+    assert set(finest.region_id) == {0}
+    assert finest.temperature_2m_c.mean() == pytest.approx(10, abs=0.1) and finest.temperature_2m_c.std() > 0.2
+
+
 def test_a_malformed_box_stops_before_spark_starts():
     with pytest.raises(SystemExit):
         cli.main(["publish", "--tables", "in", "--output", "out", "--box", "1,2,3"])
