@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -18,6 +18,7 @@ from ridgecast.session import checkpoint, ship_package
 TextChunks = Iterator[tuple[pa.RecordBatch, list[str]]]
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -99,11 +100,18 @@ def most_frequent(counts: DataFrame, key: str, limit: int, per: Sequence[str] =
     return ranked.join(cuts, "group").where("rank >= cut").select(*counts.columns)
 
 
+def _prepare_workers(spark: SparkSession) -> None:
+    """Unless the session has its own limit, send texts in small batches, as both the JVM and Python hold each."""
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 8 << 20)
+
+
 def map_texts(
     rows: DataFrame, work: Callable[[TextChunks], Iterator[dict]], schema: str, chunk_bytes: int = CHUNK_BYTES
 ) -> DataFrame:
     """Run ``work`` on each partition. It gets chunks of rows with their texts, and yields dicts of columns."""
-    ship_package(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     arrow_schema = pa.schema(to_arrow_type(StructType.fromDDL(schema)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,7 +126,7 @@ def with_text_columns(
     rows: DataFrame, judge: Callable[[list[str]], Sequence], schema: str, chunk_bytes: int = CHUNK_BYTES
 ) -> DataFrame:
     """Add the columns that ``judge`` gives for a list of texts. Only the text travels to Python."""
-    ship_package(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     result_type = StructType.fromDDL(schema)
     fields = list(to_arrow_type(result_type))
 

@@ -10,6 +10,8 @@ from ridgecast.llm.text import GAP, code_points, folded_alphabet
 
 # Characters that a model never saw share their probability as if the alphabet had this size.
 OPEN_ALPHABET = 1 << 16
+# N-grams are hashed this many at a time, which fit the processor's cache.
+_CACHED_GRAMS = 1 << 15
 
 
 class Grams(NamedTuple):
@@ -31,15 +33,17 @@ def character_grams(texts: list[str], order: int) -> Grams:
     is_kept[1:] |= is_kept[:-1]
     sizes = reduce_runs(np.add, is_kept, sizes)
     starts = bounds_of(sizes + order - 1)
-    places = ranges(starts[:-1], sizes)
-    padded = np.full(starts[-1] + order, GAP, np.uint64)
+    places = ranges(starts[:-1], sizes).astype(np.uint32)
+    padded = np.full(starts[-1] + order, GAP, np.uint32)
     padded[order - 1 :][places] = codes[is_kept]
-    hashes = np.zeros(starts[-1], np.uint64)
-    for shift in range(order):
-        hashes += padded[shift : shift + starts[-1]]
-        hashes *= GOLDEN
-    uses, distinct = pd.factorize(hashes.take(places))
-    examples = np.empty(len(distinct), np.int64)
+    hashes = np.zeros(len(places), np.uint64)
+    for start in range(0, len(places), _CACHED_GRAMS):
+        some, at = hashes[start : start + _CACHED_GRAMS], places[start : start + _CACHED_GRAMS]
+        for shift in range(order):
+            some += padded[shift:].take(at)
+            some *= GOLDEN
+    uses, distinct = pd.factorize(hashes, size_hint=_CACHED_GRAMS)
+    examples = np.empty(len(distinct), np.uint32)
     examples[uses] = places
     return Grams(padded[examples[:, None] + np.arange(order)], uses, sizes)
 
