@@ -15,13 +15,15 @@ from ridgecast.llm.frames import TextChunks, labelled_sample, lists, map_texts,
 from ridgecast.llm.lbfgs import minimise
 from ridgecast.llm.text import Words, folded_alphabet
 from ridgecast.llm.toxic_cues import SPANS, STEM_LENGTHS, label_spans, word_forms
-from ridgecast.session import checkpoint, task_count
+from ridgecast.session import checkpoint
 
 PASSAGE_WORDS = 16
 # Smaller marginals are left out of a document's score, or a long clean text would add up to a toxic one.
 NEGLIGIBLE = 0.1
 # Before calibration, a text is as toxic as its most toxic word. These are weights for ``_summaries``.
 _UNCALIBRATED = np.array([-5.0, 10.0, 0.0, 0.0])
+# Every task offers its own hardest passages, so more tasks would add work to a bounded sample.
+_SAMPLE_TASKS = 12
 _FORMS = 1 + len(STEM_LENGTHS)
 
 
@@ -109,7 +111,8 @@ def _hardest_passages(examples: DataFrame, model: ToxicityModel, known: np.ndarr
 
     passages = map_texts(examples, cut, "key long, ease double, features array<int>, tags array<boolean>")
     distinct = passages.groupBy("key").agg(F.min(F.struct("ease", "features", "tags")).alias("hardest"))
-    return distinct.select("key", "hardest.*").orderBy("ease", "key").limit(limit).toArrow()
+    finalists = distinct.select("key", "hardest.*").coalesce(_SAMPLE_TASKS // 2)
+    return finalists.orderBy("ease", "key").limit(limit).toArrow()
 
 
 def fit_on_spans(examples: DataFrame, sweeps: int = 3, passages_per_sweep: int = 3000) -> ToxicityModel:
@@ -160,7 +163,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int = 20
     ``toxic_cues`` labels their words. Null labels are ignored; with no toxic example, nothing will be toxic.
     """
     sample = labelled_sample(documents, labels, max_examples).select("text", "label")
-    sample = checkpoint(sample.distinct().repartition(task_count(sample), "text"))
+    sample = checkpoint(sample.distinct().repartition(_SAMPLE_TASKS, "text"))
     return _calibrated(fit_on_spans(checkpoint(label_spans(sample))), sample)
 
 
