@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ridgecast.functions import derive, named
 from ridgecast.llm.robust_covariance import RobustCovariance, chi_square_quantile, on_lattice
 from ridgecast.llm.text_statistics import text_statistics
-from ridgecast.operators.skew import join_lookup, with_group_figures
+from ridgecast.operators.skew import Lookup, join_lookup, with_group_figures
 from ridgecast.session import checkpoint
 
 MIN_WORDS = 20
@@ -24,9 +24,9 @@ FEATURES = {
 }
 
 
-def _fit_groups(passed: DataFrame, min_rows: int) -> DataFrame:
+def _fit_groups(originals: DataFrame, min_rows: int) -> DataFrame:
     """The ``fit_group`` of each ``origin``: itself, its language's small sources, or all that are left."""
-    sizes = passed.groupBy("origin", "language").agg(*named(n="count(*)"))
+    sizes = originals.groupBy("origin", "language").agg(*named(n="count(*)"))
     sizes = checkpoint(derive(sizes, fit_group=f"if(n >= {min_rows}, origin, language)"))
     pooled = with_group_figures(sizes, ["fit_group"], "origin", pool="sum(n)")
     left_over = pooled.where(f"pool < {min_rows}").agg(F.sum("n")).first()[0] or 0
@@ -43,30 +43,36 @@ def reject_outliers(
 
     * ``base_failed``: under 20 words (so any null or empty text), or over 30% of them repeated;
     * ``distance``: the Mahalanobis distance of the row's ``FEATURES`` from the robust centre of its
-      language and source, fitted on all rows that pass the base rules;
+      language and source, fitted on all texts that pass the base rules;
     * ``kept``: it passes the base rules, and a normal cloud holds ``confidence`` of its rows further out.
 
-    A null language or source is a value like any other, and repeated rows all count. Sources with fewer
-    than ``min_group_rows`` rows are pooled within their language, and pools still too small are pooled
+    A null language or source is a value like any other. Every row gets a verdict, but a fit counts each of a
+    source's texts once, so that a flood of copies cannot become its norm. Sources with fewer than
+    ``min_group_rows`` different texts are pooled within their language, and pools still too small are pooled
     across languages. If even those are too few to judge, they have no distance and are kept.
     """
     measured = documents.select(
         "doc_id",
         F.xxhash64(F.to_json(F.struct("lang", "source")), F.lit("origin")).alias("origin"),
         F.xxhash64(F.to_json(F.struct("lang"))).alias("language"),
+        F.xxhash64(F.col("text").cast("string")).alias("text_key"),
         F.inline(F.array(text_statistics(F.col("text").cast("string")))),
     )
-    counts = measured.columns[3:]
+    counts = measured.columns[4:]
     fails = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
     measured = checkpoint(derive(measured, base_failed=fails, row_key="monotonically_increasing_id()"))
 
+    features = {f"x{i}": on_lattice(feature) for i, feature in enumerate(FEATURES)}
     passed = measured.where("NOT base_failed")
-    grouped = join_lookup(passed, _fit_groups(passed, min_group_rows), ["origin"], "row_key", "left")
-    vectors = derive(grouped, **{f"x{i}": on_lattice(feature) for i, feature in enumerate(FEATURES)})
-    judgeable = checkpoint(vectors.where("fit_group IS NOT NULL"))
+    originals = checkpoint(passed.selectExpr("origin", "language", "text_key AS row_key", *counts).distinct())
+    groups = Lookup.of(_fit_groups(originals, min_group_rows))
     estimator = RobustCovariance(list(FEATURES.values()), support)
-    judged = estimator.distances(judgeable, estimator.fit(judgeable)).select(*measured.columns, "squared_distance")
+    vectors = join_lookup(originals, groups, ["origin"], "row_key").select("fit_group", "row_key", *named(**features))
+    fits = estimator.fit(checkpoint(vectors))
 
+    grouped = join_lookup(passed, groups, ["origin"], "row_key", "left")
+    judged = estimator.distances(derive(grouped.where("fit_group IS NOT NULL"), **features), fits)
+    judged = judged.select(*measured.columns, "squared_distance")
     unjudged = measured.where("base_failed").unionByName(grouped.where("fit_group IS NULL").drop("fit_group"))
     cutoff = chi_square_quantile(confidence, len(FEATURES))
     return judged.unionByName(unjudged, allowMissingColumns=True).selectExpr(

@@ -83,6 +83,12 @@ def test_documents_are_judged_by_their_own_language_and_source(spark):
     assert not any(word in plan_of(judged) for word in ("Python", "Arrow", "Pandas"))
 
 
+def test_a_flood_of_copies_does_not_become_the_norm_of_its_source(spark):
+    texts = [prose(n, 60 + 5 * n) for n in range(70)] + [prose(0, 90).upper().replace(" ", " $$ ")] * 700
+    verdicts = by_key(reject_outliers(corpus(spark, texts)), "doc_id")
+    assert [verdicts[number].kept for number in range(len(texts))] == [True] * 70 + [False] * 700
+
+
 def test_odd_rows_each_get_a_verdict(spark):
     documents = odd_corpus(spark, "kept", "origin", "x0")
     verdicts = reject_outliers(documents).collect()
