@@ -121,15 +121,17 @@ def fit_languages(documents: DataFrame, order: int = 4, max_grams: int = 2_000_0
     """Count the character n-grams of every whole text that has a ``lang``, and estimate a model per language.
 
     The models are sent to every task, so together they keep at most ``max_grams`` n-grams: each language
-    its most frequent, with rarer ones left to the lower orders. Rejection is calibrated on a sixteenth of
-    the texts, under models that leave those texts out. Without any labelled letter, all texts will be ``und``.
+    its most frequent, with rarer ones left to the lower orders. Rejection is calibrated on the different texts
+    among a sixteenth of the rows, under models that leave those rows out. Without any labelled letter, all
+    texts will be ``und``.
     """
-    calibrates = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_FOLDS)) == 0
-    labelled = documents.selectExpr("string(lang) AS lang", "string(text) AS text").dropna()
+    # With the id in the hash, a flood of copies weighs as much in the calibrated models as in the final ones.
+    calibrates = f"pmod(xxhash64(doc_id, text), {CALIBRATION_FOLDS}) = 0 AS calibrates"
+    labelled = documents.selectExpr(calibrates, "string(lang) AS lang", "string(text) AS text").dropna()
     n_labels = documents.select("lang").distinct().count()
     if n_labels > MAX_LANGUAGES:
         raise ValueError(f"The lang column has {n_labels} values; at most {MAX_LANGUAGES} can be learned.")
-    counted = stored(_gram_counts(labelled.withColumn("calibrates", calibrates), order))
+    counted = stored(_gram_counts(labelled, order))
     counts = most_frequent(counted, "gram", max_grams // max(1, n_labels), per=["lang"]).toArrow()
     languages = sorted(counts["lang"].unique().to_pylist()) or [UNDETERMINED]
     unbiased = _estimate(counts, languages, order, "n_fitted")
@@ -138,9 +140,10 @@ def fit_languages(documents: DataFrame, order: int = 4, max_grams: int = 2_000_0
         entropies, sizes = _cross_entropies(unbiased, order, texts)
         return [entropies.argmin(axis=1), entropies.min(axis=1), sizes]
 
-    measured = with_text_columns(labelled.where(calibrates), measure, "best long, bits double, n long", _CHUNK_BYTES)
-    cells = named(entropy="ceil(bits * 64) / 64D", size="pow(2, round(log2(n)))")
-    histogram = measured.where("n > 0").groupBy("best", *cells).count().toArrow()
+    measured = with_text_columns(labelled.where("calibrates"), measure, "best long, bits double, n long", _CHUNK_BYTES)
+    cells = named(text_key="xxhash64(text)", entropy="ceil(bits * 64) / 64D", size="pow(2, round(log2(n)))")
+    different = measured.where("n > 0").select("best", *cells).distinct()
+    histogram = different.groupBy("best", "entropy", "size").count().toArrow()
     calibration = Calibration.from_histogram(histogram, len(languages))
     return LanguageModels(order, languages, _estimate(counts, languages, order, "n"), calibration)
 

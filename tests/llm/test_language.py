@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from ridgecast.llm.kneser_ney import OPEN_ALPHABET, KneserNey, character_grams
-from ridgecast.llm.language import fit_languages, identify_languages
+from ridgecast.llm.language import CALIBRATION_FOLDS, fit_languages, identify_languages
 from tests.llm.corpora import DOCUMENTS, corpus, frame, odd_corpus, prose
 from tests.support import by_key
 
@@ -66,6 +66,14 @@ def test_held_out_texts_get_their_language_and_rejection_keeps_its_rate(spark, m
     assert 0.01 < np.mean([row.rejected for row in rows]) < 0.07
 
 
+def test_a_flood_of_copies_does_not_get_its_language_rejected(spark):
+    chants = corpus(spark, ["kakaka riri totomu " * n for n in range(200, 300)])
+    chant = chants.where(f"pmod(xxhash64(text), {CALIBRATION_FOLDS}) = 0").first().text
+    flooded = frame(spark, DOCUMENTS, [*speech(range(3000)), *((-n, chant, "ka", "web") for n in range(1, 1500))])
+    rows = identify_languages(frame(spark, DOCUMENTS, speech(range(10_000, 11_000))), fit_languages(flooded)).collect()
+    assert np.mean([row.lang_pred == row.lang and not row.rejected for row in rows]) > 0.98
+
+
 def test_other_languages_are_named_but_rejected_and_texts_without_letters_have_none(spark, models):
     texts = [prose(1, 50), "漢字 かな " * 9, None, "", "12 + 3 🙂 \u0301"]
     found = by_key(identify_languages(corpus(spark, texts), models), "doc_id")
