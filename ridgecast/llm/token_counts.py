@@ -2,8 +2,9 @@
 
 import math
 import re
-from collections.abc import Mapping
-from functools import cached_property, lru_cache
+from collections import deque
+from collections.abc import Callable, Mapping
+from functools import cached_property
 
 import ahocorasick
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +17,26 @@ SPACE_MARK = "▁"
 # SentencePiece scores an unknown character this far below the worst piece.
 UNKNOWN_PENALTY = 10.0
 REMEMBERED_WORDS = 1 << 19
+# In scripts without spaces, a word is a whole paragraph and will not come again.
+LONGEST_REMEMBERED = 40
 _WORD = re.compile(f"{SPACE_MARK}*[^{SPACE_MARK}]+|{SPACE_MARK}+")
 
 
+class _WordCounts(dict):
+    """Counts by word, worked out on demand. Both the number and the length of the words it keeps are bounded."""
+
+    def __init__(self, count: Callable[[str], int]):
+        self._count = count
+
+    def __missing__(self, word: str) -> int:
+        count = self._count(word)
+        if len(word) <= LONGEST_REMEMBERED:
+            if len(self) >= REMEMBERED_WORDS:
+                self.clear()
+            self[word] = count
+        return count
+
+
 class UnigramCounter:
     """The length of the best-scoring split of a text into pieces, by the unigram tokenizer's rules.
 
@@ -33,6 +51,8 @@ class UnigramCounter:
     def __init__(self, scores: Mapping[str, float], byte_fallback: bool = False, model: bytes | None = None):
         self.scores, self._byte_fallback, self._model = dict(scores), byte_fallback, model
         self._unknown_score = min(self.scores.values()) - UNKNOWN_PENALTY
+        self._longest_piece = max(map(len, self.scores))
+        self._word_counts = _WordCounts(self._viterbi)
         # If no piece runs over the start of a word, the best split of a text is that of each of its words.
         self._splits_words = SPACE_MARK in self.scores and all(map(_WORD.fullmatch, self.scores))
 
@@ -68,13 +88,12 @@ class UnigramCounter:
             return SentencePieceProcessor(model_proto=self._model).normalize
         return lambda text: text and SPACE_MARK + text.replace(" ", SPACE_MARK)
 
-    @cached_property
-    def _remembered(self):
-        return lru_cache(REMEMBERED_WORDS)(self._viterbi)
-
     def _viterbi(self, text: str) -> int:
-        """Carry the best score and its piece count to each place. Matches arrive by their end, longest first."""
-        best, counts = [0.0], [0]
+        """Carry the best score and its piece count to each place. Matches arrive by their end, longest first.
+
+        With no path to trace back, only the places within reach of the longest piece are kept.
+        """
+        best, counts = deque([0.0], self._longest_piece), deque([0], self._longest_piece)
         matches = self._automaton.iter(text)
         match, ends_unknown = next(matches, None), False
         for place, character in enumerate(text):
@@ -98,7 +117,7 @@ class UnigramCounter:
         normalised = self._normalise(text)
         if not self._splits_words:
             return self._viterbi(normalised)
-        return sum(map(self._remembered, _WORD.findall(normalised)))
+        return sum(map(self._word_counts.__getitem__, _WORD.findall(normalised)))
 
 
 def count_tokens(documents: DataFrame, counter: UnigramCounter) -> DataFrame:

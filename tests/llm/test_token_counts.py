@@ -1,6 +1,7 @@
 """Counts against the unigram encoder of the tokenizers library."""
 
 import os
+import tracemalloc
 
 import pytest
 from hypothesis import given, settings
@@ -35,6 +36,17 @@ def test_a_tie_goes_to_the_longest_last_piece_even_if_that_takes_more_pieces():
     assert UnigramCounter({"▁": -1, "a": -1, "bc": -1, "▁ab": -2, "c": -1}).count("abc") == 3
 
 
+def test_texts_without_spaces_take_no_more_memory_than_one_of_them():
+    counter = UnigramCounter({"▁": -1, "漢": -2, "字": -2, "漢字": -3})
+    tracemalloc.start()
+    try:
+        assert all(counter.count("漢字" * n) == n + 1 for n in range(5000, 5020))
+        peak_bytes = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak_bytes < 200_000
+
+
 @pytest.fixture(scope="module")
 def counter(spark):
     return UnigramCounter.from_sentencepiece(spark, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
