@@ -1,6 +1,9 @@
 """Token labels from document labels: find the words and stems that explain why documents are toxic."""
 
-from collections.abc import Iterator
+import heapq
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -8,15 +11,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridgecast.functions import named
+from ridgecast.functions import derive, named
 from ridgecast.llm.arrays import owners, reduce_runs, sorted_in_runs
-from ridgecast.llm.frames import TextChunks, lists, map_texts, matrix, numbers, with_text_columns
+from ridgecast.llm.frames import TextChunks, lists, map_texts, numbers, stored, with_text_columns
 from ridgecast.llm.parcels import pooled
+from ridgecast.llm.parity_join import near_duplicate_groups
 from ridgecast.llm.text import Words, folded_alphabet
+from ridgecast.operators.skew import lookup_table
 
 STEM_LENGTHS = range(3, 9)
 SPANS = "array<struct<start: int, end: int>>"
-MAX_CANDIDATES = 2048
 # A text is explained by this many uses of cues, and no form counts more often in one text.
 ENOUGH_USES = 2
 # A cue must explain more than one text's worth, after its uses in clean texts are taken off.
@@ -40,85 +44,144 @@ def _uses(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return forms[counted], text_of[counted]
 
 
-def _candidates(examples: DataFrame) -> pa.Table:
-    """The forms most clearly tied to toxic documents, with their uses in ``toxic`` and in ``clean`` ones."""
+def _grouped(examples: DataFrame) -> DataFrame:
+    """Add the ``family`` that near copies with the same label share, and its number of ``members``."""
+    examples = derive(examples, example="xxhash64(text, label)")
+    components = near_duplicate_groups(examples.selectExpr("example AS doc_id", "text"))
+    linked = examples.select("example", "label").join(components, F.expr("example = doc_id"))
+    families = stored(linked.selectExpr("example", "xxhash64(component_id, label) AS family"))
+    sizes = F.broadcast(families.groupBy("family").agg(*named(members="count(*)")))
+    return examples.join(lookup_table(families.distinct().join(sizes, "family")), "example").drop("example")
 
-    def per_document(pieces: TextChunks) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for rows, texts in pieces:
-            forms, text_of = _uses(texts)
-            yield forms, np.asarray(rows["label"])[text_of]
 
-    def count(pieces: TextChunks) -> Iterator[dict]:
-        for forms, labels in pooled(per_document(pieces), 1 << 22):
+def _candidates(examples: DataFrame) -> DataFrame:
+    """Every ``form`` of enough ``worth``, with its uses in ``clean`` families and its ``toxic`` families.
+
+    A family uses a form as often as the member that uses it most.
+    """
+
+    def in_total(pieces: TextChunks) -> Iterator[dict]:
+        for (forms,) in pooled((_uses(texts)[:1] for _, texts in pieces), 1 << 22):
             codes, distinct = pd.factorize(forms)
-            clean, toxic = (np.bincount(codes[labels == label], minlength=len(distinct)) for label in (0, 1))
-            yield {"form": distinct, "toxic": toxic, "clean": clean}
-
-    counts = map_texts(examples, count, "form long, toxic long, clean long")
-    totals = counts.groupBy("form").agg(*named(toxic="sum(toxic)", clean="sum(clean)"))
-    worth = F.col("toxic") - F.col("clean")
-    return totals.where(worth >= MIN_GAIN).orderBy(worth.desc(), "form").limit(MAX_CANDIDATES).toArrow()
-
-
-def _incidence(toxic: DataFrame, forms: np.ndarray) -> np.ndarray:
-    """The uses of each form, with a row per toxic document and a column per form."""
-
-    def mark(pieces: TextChunks) -> Iterator[dict]:
-        index = pd.Index(forms)
-        for _, texts in pieces:
-            used, text_of = _uses(texts)
-            found, marks = index.get_indexer(used), np.zeros((len(texts), len(forms)), np.int8)
-            np.add.at(marks, (text_of[found >= 0], found[found >= 0]), 1)
-            yield {"marks": lists(marks)}
-
-    return matrix(map_texts(toxic, mark, "marks array<tinyint>").toArrow(), "marks", len(forms))
-
-
-def _greedy_cover(marks: np.ndarray, clean: np.ndarray) -> list[int]:
-    """Again and again, take the form that explains most of what the toxic documents still want explained."""
-    wanting, gains, chosen = np.full((len(marks), 1), ENOUGH_USES, np.int8), marks.sum(axis=0) - clean, []
-    holds = marks > 0
-    spread = holds.sum(axis=0)
-    while gains.max() >= MIN_GAIN:
-        chosen.append(best := int(gains.argmax()))
-        served = np.flatnonzero(np.minimum(marks[:, best], wanting[:, 0]))
-        before = np.minimum(marks[served], wanting[served])
-        wanting[served] -= before[:, [best]]
-        gains -= (before - np.minimum(marks[served], wanting[served])).sum(axis=0)
-        # A form that never occurs beyond the chosen one, as a longer stem does not, has nothing to add.
-        gains[holds[holds[:, best]].sum(axis=0) == spread] = 0
-    return chosen
-
-
-def _explaining(marks: np.ndarray, clean: np.ndarray, base_rate: float) -> list[int]:
+            yield {"form": distinct, "clean": np.bincount(codes)}
+
+    def per_family(pieces: TextChunks) -> Iterator[dict]:
+        for rows, texts in pieces:
+            forms, text_of = _uses(texts)
+            firsts = np.flatnonzero((np.diff(forms, prepend=0) != 0) | (np.diff(text_of, prepend=-1) != 0))
+            family, label = (column[text_of[firsts]] for column in numbers(rows, "family", "label"))
+            yield {"form": forms[firsts], "family": family, "label": label, "n": np.diff(firsts, append=len(forms))}
+
+    # Most texts are clean and have no near copy, and only the sum of their uses matters.
+    is_plain = F.expr("label = 0 AND members = 1")
+    plain = map_texts(examples.where(is_plain), in_total, "form long, clean long")
+    others = map_texts(examples.where(~is_plain), per_family, "form long, family long, label int, n long")
+    others = others.groupBy("form", "family", "label").agg(*named(n="max(n)"))
+    others = others.selectExpr("form", "n * (1 - label) AS clean", "if(label = 1, struct(family, n), NULL) AS toxic")
+    totals = named(worth="sum(toxic.n) - sum(clean)", clean="sum(clean)", toxic="collect_list(toxic)")
+    uses = others.unionByName(plain, allowMissingColumns=True)
+    return stored(uses.groupBy("form").agg(*totals).where(f"worth >= {MIN_GAIN}"))
+
+
+class _Form(NamedTuple):
+    """A candidate, with the numbers of the toxic ``families`` that hold it and its ``uses`` in each."""
+
+    key: int
+    worth: int
+    clean: int
+    families: np.ndarray
+    uses: np.ndarray
+
+
+def _by_worth(candidates: DataFrame, families: np.ndarray) -> Iterator[_Form]:
+    """The candidates from the worthiest down, fetched one partition at a time. ``families`` is sorted."""
+    ordered = candidates.select("form", "worth", "clean", "toxic.family", "toxic.n").orderBy(F.desc("worth"), "form")
+    for key, worth, clean, holders, uses in ordered.toLocalIterator():
+        yield _Form(key, worth, clean, np.searchsorted(families, holders).astype(np.int32), np.array(uses, np.int8))
+
+
+class _Cues:
+    """The ``chosen`` forms, and how many ``uses`` of them each toxic family has."""
+
+    def __init__(self, n_families: int):
+        self.chosen: dict[int, _Form] = {}
+        self.uses = np.zeros(n_families, np.int64)
+        self._held = [set() for _ in range(n_families)]
+
+    def add(self, form: _Form) -> None:
+        self.chosen[form.key] = form
+        self.uses[form.families] += form.uses
+        for family in form.families:
+            self._held[family].add(form.key)
+
+    def remove(self, form: _Form) -> None:
+        del self.chosen[form.key]
+        self.uses[form.families] -= form.uses
+        for family in form.families:
+            self._held[family].remove(form.key)
+
+    def explained_by(self, form: _Form) -> int:
+        """How many of the form's uses the families want, given the other chosen forms."""
+        others = self.uses[form.families] - form.uses * (form.key in self.chosen)
+        return int(np.clip(ENOUGH_USES - others, 0, form.uses).sum())
+
+    def apart(self, form: _Form) -> int:
+        """How many of the form's families lack the chosen form that most often comes with it."""
+        together = Counter(key for family in form.families for key in self._held[family])
+        return len(form.families) - max(together.values(), default=0)
+
+
+def _greedy_cover(forms: Iterable[_Form], n_families: int) -> _Cues:
+    """Again and again, take the form that explains most of what the toxic families still want explained.
+
+    A form's gain starts at its worth and only falls. So forms are read as late as they could be the best,
+    and are forgotten once they gain too little.
+    """
+    cues, waiting = _Cues(n_families), []
+
+    def choose_down_to(least: int) -> None:
+        while waiting and -waiting[0][0] >= least:
+            known, place, form = heapq.heappop(waiting)
+            gain = cues.explained_by(form) - form.clean
+            if MIN_GAIN <= gain < -known:
+                heapq.heappush(waiting, (-gain, place, form))
+            # A form that never occurs beyond a chosen one, as a longer stem does not, has nothing to add.
+            elif gain == -known and cues.apart(form):
+                cues.add(form)
+
+    for place, form in enumerate(forms):
+        choose_down_to(form.worth)
+        heapq.heappush(waiting, (-form.worth, place, form))
+    choose_down_to(MIN_GAIN)
+    return cues
+
+
+def _explaining(candidates: DataFrame, families: np.ndarray, base_rate: float) -> np.ndarray:
     """A cover without needless forms, and then the forms that are beyond chance in their own right.
 
-    The rare words of a much-copied toxic text are neither: they only ever come along with its real cues.
+    The rare words of a much-quoted toxic text are neither: they only ever come along with its real cues.
     """
-    chosen = _greedy_cover(marks, clean)
-    uses = marks[:, chosen].sum(axis=1)
-    for form in sorted(chosen, key=lambda form: marks[:, form].sum()):
-        if np.sum(np.minimum(uses, ENOUGH_USES) - np.minimum(uses - marks[:, form], ENOUGH_USES)) < MIN_GAIN:
-            uses -= marks[:, form]
-            chosen.remove(form)
-    holds = marks > 0
-    for form in np.flatnonzero((holds.sum(axis=0) - clean) * np.log(base_rate) < np.log(BEYOND_CHANCE)):
-        own = holds[holds[:, form]]
-        if len(own) - own[:, chosen].sum(axis=0).max(initial=0) - clean[form] > len(own) / 10:
-            chosen.append(form)
-    return chosen
+    cues = _greedy_cover(_by_worth(candidates, families), len(families))
+    for form in sorted(cues.chosen.values(), key=lambda form: form.uses.sum()):
+        if cues.explained_by(form) < MIN_GAIN:
+            cues.remove(form)
+    is_unlikely = (F.size("toxic") - F.col("clean")) * float(np.log(base_rate)) < float(np.log(BEYOND_CHANCE))
+    for form in _by_worth(candidates.where(is_unlikely), families):
+        if cues.apart(form) - form.clean > len(form.families) / 10:
+            cues.add(form)
+    return np.array(list(cues.chosen), np.int64)
 
 
 def label_spans(examples: DataFrame) -> DataFrame:
     """Add ``spans``, the words that make each text toxic, to a bounded sample of ``text`` and ``label``.
 
-    A text labelled 0 has none. Nor has any, if one of the two labels never occurs.
+    A text labelled 0 has none. Nor has any, if one of the two labels never occurs. Near copies with the same
+    label count as one text; their ``family`` and its number of ``members`` are added too.
     """
-    candidates, cues = _candidates(examples), np.empty(0, np.int64)
-    base_rate = examples.agg(F.avg("label")).first()[0]
-    if len(candidates) and base_rate < 1:
-        forms, clean = numbers(candidates, "form", "clean")
-        cues = forms[_explaining(_incidence(examples.where("label = 1"), forms), clean, base_rate)]
+    examples, cues = _grouped(examples), np.empty(0, np.int64)
+    families, labels = numbers(examples.select("family", "label").distinct().toArrow(), "family", "label")
+    if 0 < labels.sum() < len(labels):
+        cues = _explaining(_candidates(examples), np.sort(families[labels == 1]), labels.mean())
 
     def find(texts: list[str]) -> list[pa.Array]:
         words = Words(texts, folded_alphabet())

@@ -139,19 +139,21 @@ def _calibrated(model: ToxicityModel, examples: DataFrame, l2: float = 0.1) -> T
     """Fit the document scores to a bounded sample of ``text`` and ``label``, by logistic regression.
 
     Where a toxic word also has harmless uses, this learns that one such word in a long text means little.
+    The ``members`` of a family of near copies share the weight of one text.
     """
 
     def summarise(texts: list[str]) -> list[pa.Array]:
         words = Words(texts, folded_alphabet())
         return [lists(_summaries(model.marginals(words), words.counts))]
 
-    table = with_text_columns(examples, summarise, "summaries array<double>").select("summaries", "label").toArrow()
-    summaries, (labels,) = matrix(table, "summaries", len(_UNCALIBRATED)), numbers(table, "label")
+    summarised = with_text_columns(examples, summarise, "summaries array<double>")
+    table = summarised.select("summaries", "label", "members").toArrow()
+    summaries, (labels, members) = matrix(table, "summaries", len(_UNCALIBRATED)), numbers(table, "label", "members")
 
     def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
         margins, shift = summaries @ weights, weights - _UNCALIBRATED
-        misfit = np.sum(np.logaddexp(0, margins) - labels * margins)
-        return misfit + l2 / 2 * shift @ shift, (sigmoid(margins) - labels) @ summaries + l2 * shift
+        misfit = np.sum((np.logaddexp(0, margins) - labels * margins) / members)
+        return misfit + l2 / 2 * shift @ shift, ((sigmoid(margins) - labels) / members) @ summaries + l2 * shift
 
     return ToxicityModel(model.tagger, minimise(loss, _UNCALIBRATED)) if 0 < labels.sum() < len(labels) else model
 
@@ -160,11 +162,13 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int = 20
     """Train from ``labels`` (``doc_id``, ``label``: 1 toxic, 0 clean) on whole documents.
 
     At most ``max_examples`` labelled documents are used, chosen by a hash of the id, and copies count once.
-    ``toxic_cues`` labels their words. Null labels are ignored; with no toxic example, nothing will be toxic.
+    ``toxic_cues`` labels their words; there and in the scores' calibration, so does a group of near copies.
+    Null labels are ignored; with no toxic example, nothing will be toxic.
     """
     sample = labelled_sample(documents, labels, max_examples).select("text", "label")
     sample = checkpoint(sample.distinct().repartition(_SAMPLE_TASKS, "text"))
-    return _calibrated(fit_on_spans(checkpoint(label_spans(sample))), sample)
+    examples = checkpoint(label_spans(sample))
+    return _calibrated(fit_on_spans(examples), examples)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:

@@ -9,9 +9,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ridgecast.llm.crf import ChainTagger, forward_backward
-from ridgecast.llm.toxic_cues import SPANS
+from ridgecast.llm.toxic_cues import SPANS, label_spans
 from ridgecast.llm.toxicity import fit_on_spans, fit_toxicity, score_toxicity
-from tests.llm.corpora import corpus, frame, labels, odd_corpus, prose
+from tests.llm.corpora import corpus, edited, frame, labels, odd_corpus, prose
 from tests.support import by_key
 
 
@@ -66,6 +66,27 @@ def test_document_labels_lead_to_spans_in_unseen_texts(spark):
     assert [found[n].predicted for n in range(5)] == [1, 1, 0, 0, 1]
 
 
+def tagged_words(spark, toxic, clean):
+    rows = [(text, 1) for text in toxic] + [(text, 0) for text in clean]
+    found = label_spans(frame(spark, "text string, label int", rows)).collect()
+    assert len(found) == len(rows)
+    return {row.text[start:end] for row in found for start, end in row.spans}
+
+
+def test_a_flood_of_near_copies_neither_hides_cues_nor_adds_its_own_words(spark):
+    # The insults and the edited copies are made up for the test.
+    toxic = [f"{prose(n, 40)} {insult} {insult}" for n, insult in enumerate(["grobfax", "zwibble"] * 10)]
+    flood = [f"{edited(prose(99, 1500, 'cdfhjpqvwy'), n, 3)} grobfax grobfax" for n in range(200)]
+    assert tagged_words(spark, toxic + flood, [prose(n, 60) for n in range(100, 400)]) == {"grobfax", "zwibble"}
+
+
+def test_thousands_of_different_cues_are_all_found(spark):
+    # Each made-up insult is one ideograph, used twice in each of two texts.
+    insults = [chr(0x4E00 + n) for n in range(2500)]
+    toxic = [text for insult in insults for text in (f"{insult} so {insult}", f"{insult} {insult} so")]
+    assert tagged_words(spark, toxic, [f"so so {n}" for n in range(2500)]) == set(insults)
+
+
 def test_labelled_spans_train_the_tagger_directly(spark):
     rows = [(f"é grobfax {prose(n, 20)}", [{"start": 3, "end": 5}]) for n in range(20)] + [(prose(1, 99), None)]
     model = fit_on_spans(frame(spark, f"text string, spans {SPANS}", [*rows, (None, None)]))
