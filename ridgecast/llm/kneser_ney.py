@@ -24,6 +24,16 @@ class Grams(NamedTuple):
     uses: np.ndarray
     sizes: np.ndarray
 
+    def lettered_sizes(self) -> np.ndarray:
+        """The ``sizes``, with 0 for a text without letters."""
+        is_letter = np.strings.isalpha(self.distinct[:, -1].astype("<u4").view("<U1"))
+        return self.sizes * reduce_runs(np.logical_or, is_letter.take(self.uses), self.sizes)
+
+
+def gram_rows(spelled: list[str], order: int) -> np.ndarray:
+    """A row of code points for each n-gram."""
+    return np.array(spelled, f"<U{order}").view("<u4").reshape(-1, order)
+
 
 def character_grams(texts: list[str], order: int) -> Grams:
     """Letters are lower-cased, and whatever parts words becomes one gap. A gap also ends the last word."""
@@ -56,6 +66,12 @@ def _suffix_hashes(grams: np.ndarray) -> list[np.ndarray]:
     return hashes
 
 
+def level_keys(grams: np.ndarray) -> np.ndarray:
+    """Per order from the lowest, a row of keys for the n-grams and one for their contexts. The kinds share no key."""
+    contexts = ~np.stack(_suffix_hashes(grams[:, :-1]))
+    return np.stack([np.stack(_suffix_hashes(grams)[1:]), contexts], axis=1).view(np.int64)
+
+
 class _Level(NamedTuple):
     grams: np.ndarray
     shares: np.ndarray

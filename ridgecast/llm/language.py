@@ -1,7 +1,8 @@
 """Language identification by character language models, with calibrated rejection."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,8 +12,9 @@ from pyspark.sql import functions as F
 
 from ridgecast.functions import named
 from ridgecast.llm.arrays import reduce_runs
-from ridgecast.llm.frames import TextChunks, map_texts, most_frequent, numbers, stored, with_text_columns
-from ridgecast.llm.kneser_ney import KneserNey, character_grams
+from ridgecast.llm.frames import TextChunks, map_texts, numbers, stored, with_text_columns
+from ridgecast.llm.kneser_ney import KneserNey, character_grams, gram_rows
+from ridgecast.llm.sharded_kneser_ney import Judge, ShardedModels
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 2000
@@ -22,13 +24,33 @@ NOISY_LENGTH = 200
 _CHUNK_BYTES = 1 << 21
 
 
-def _cross_entropies(models: list[KneserNey], order: int, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Bits per character, with a column per model, and the number of characters; 0 for a text without letters."""
-    grams = character_grams(texts, order)
-    is_letter = np.strings.isalpha(grams.distinct[:, -1].astype("<u4").view("<U1"))
-    sizes = grams.sizes * reduce_runs(np.logical_or, is_letter.take(grams.uses), grams.sizes)
-    bits = [reduce_runs(np.add, model.surprisal(grams.distinct).take(grams.uses), grams.sizes) for model in models]
-    return np.column_stack(bits) / np.maximum(grams.sizes, 1)[:, None], sizes
+@dataclass(frozen=True)
+class WholeModels:
+    """Models that are small enough to go to every task."""
+
+    order: int
+    models: list[KneserNey]
+
+    @classmethod
+    def estimate(cls, counts: pa.Table, languages: list[str], order: int) -> "WholeModels":
+        """From distinct rows of ``lang`` and ``gram``, with their count ``n``."""
+        parts = (counts.filter(pc.field("lang") == language) for language in languages)
+        return cls(order, [KneserNey(gram_rows(own["gram"].to_pylist(), order), *numbers(own, "n")) for own in parts])
+
+    @property
+    def alphabet_sizes(self) -> list[int]:
+        return [model.alphabet_size for model in self.models]
+
+    def with_columns(self, rows: DataFrame, judge: Judge, schema: str, chunk_bytes: int) -> DataFrame:
+        """Add the columns that ``judge`` gives for each row's whole ``text``."""
+
+        def measure(texts: list[str]) -> Sequence:
+            grams = character_grams(texts, self.order)
+            per_character = (model.surprisal(grams.distinct).take(grams.uses) for model in self.models)
+            bits = np.column_stack([reduce_runs(np.add, own, grams.sizes) for own in per_character])
+            return judge(bits / np.maximum(grams.sizes, 1)[:, None], grams.lettered_sizes())
+
+        return with_text_columns(rows, measure, schema, chunk_bytes)
 
 
 @dataclass(frozen=True)
@@ -63,26 +85,32 @@ class Calibration:
 class LanguageModels:
     """One model per language, in the order of their names."""
 
-    order: int
     languages: list[str]
-    models: list[KneserNey]
+    models: WholeModels | ShardedModels
     calibration: Calibration
 
-    def identify(self, texts: list[str], false_rejects: float) -> list[np.ndarray]:
-        """The columns of ``identify_languages``."""
-        entropies, sizes = _cross_entropies(self.models, self.order, texts)
-        best, least, has_letters = entropies.argmin(axis=1), entropies.min(axis=1), sizes > 0
-        # Neighbouring characters are far from independent, so the evidence counts with the root of the length.
-        share = 1 / np.exp2((least[:, None] - entropies) * np.sqrt(sizes)[:, None]).sum(axis=1)
-        p_values = self.calibration.p_values(best, least, sizes) * has_letters
-        guessing = np.log2([max(1, model.alphabet_size) for model in self.models])
-        return [
-            np.where(has_letters, np.array(self.languages, object)[best], UNDETERMINED),
-            share * has_letters * (guessing[best] > 0),
-            np.ma.masked_array(least, ~has_letters),
-            p_values,
-            (p_values <= false_rejects) | (least >= guessing[best]),
-        ]
+
+def _verdicts(
+    languages: list[str],
+    alphabet_sizes: list[int],
+    calibration: Calibration,
+    false_rejects: float,
+    entropies: np.ndarray,
+    sizes: np.ndarray,
+) -> list[np.ndarray]:
+    """The columns of ``identify_languages``."""
+    best, least, has_letters = entropies.argmin(axis=1), entropies.min(axis=1), sizes > 0
+    # Neighbouring characters are far from independent, so the evidence counts with the root of the length.
+    share = 1 / np.exp2((least[:, None] - entropies) * np.sqrt(sizes)[:, None]).sum(axis=1)
+    p_values = calibration.p_values(best, least, sizes) * has_letters
+    guessing = np.log2(np.maximum(1, alphabet_sizes))
+    return [
+        np.where(has_letters, np.array(languages, object)[best], UNDETERMINED),
+        share * has_letters * (guessing[best] > 0),
+        np.ma.masked_array(least, ~has_letters),
+        p_values,
+        (p_values <= false_rejects) | (least >= guessing[best]),
+    ]
 
 
 def _gram_counts(labelled: DataFrame, order: int) -> DataFrame:
@@ -104,24 +132,15 @@ def _gram_counts(labelled: DataFrame, order: int) -> DataFrame:
                     "n_fitted": counts[seen] * (group % 2 == 0),
                 }
 
-    partial = map_texts(labelled, count, "lang string, gram string, n long, n_fitted long", _CHUNK_BYTES)
-    return partial.groupBy("lang", "gram").agg(*named(n="sum(n)", n_fitted="sum(n_fitted)"))
-
-
-def _estimate(counts: pa.Table, languages: list[str], order: int, column: str) -> list[KneserNey]:
-    models = []
-    for language in languages:
-        own = counts.filter(pc.field("lang") == language)
-        grams = np.array(own["gram"].to_pylist(), f"<U{order}").view("<u4").reshape(-1, order)
-        models.append(KneserNey(grams, *numbers(own, column)))
-    return models
+    parts = map_texts(labelled, count, "lang string, gram string, n long, n_fitted long", _CHUNK_BYTES)
+    return parts.groupBy("lang", "gram").agg(*named(n="sum(n)", n_fitted="sum(n_fitted)"))
 
 
 def fit_languages(documents: DataFrame, order: int = 4, max_grams: int = 2_000_000) -> LanguageModels:
     """Count the character n-grams of every whole text that has a ``lang``, and estimate a model per language.
 
-    The models are sent to every task, so together they keep at most ``max_grams`` n-grams: each language
-    its most frequent, with rarer ones left to the lower orders. Rejection is calibrated on the different texts
+    Every n-gram enters its model. ``max_grams`` bounds how many are sent to every task and does not change the
+    result: larger models are estimated and kept in Spark. Rejection is calibrated on the different texts
     among a sixteenth of the rows, under models that leave those rows out. Without any labelled letter, all
     texts will be ``und``.
     """
@@ -132,20 +151,25 @@ def fit_languages(documents: DataFrame, order: int = 4, max_grams: int = 2_000_0
     if n_labels > MAX_LANGUAGES:
         raise ValueError(f"The lang column has {n_labels} values; at most {MAX_LANGUAGES} can be learned.")
     counted = stored(_gram_counts(labelled, order))
-    counts = most_frequent(counted, "gram", max_grams // max(1, n_labels), per=["lang"]).toArrow()
-    languages = sorted(counts["lang"].unique().to_pylist()) or [UNDETERMINED]
-    unbiased = _estimate(counts, languages, order, "n_fitted")
+    n_grams = dict(counted.groupBy("lang").count().collect())
+    languages = sorted(n_grams) or [UNDETERMINED]
+
+    def estimate(column: str) -> WholeModels | ShardedModels:
+        counts = counted.selectExpr("lang", "gram", f"{column} AS n")
+        if sum(n_grams.values()) <= max_grams:
+            return WholeModels.estimate(counts.toArrow(), languages, order)
+        return ShardedModels.estimate(counts, languages, order, max_grams)
 
-    def measure(texts: list[str]) -> list[np.ndarray]:
-        entropies, sizes = _cross_entropies(unbiased, order, texts)
+    def measure(entropies: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
         return [entropies.argmin(axis=1), entropies.min(axis=1), sizes]
 
-    measured = with_text_columns(labelled.where("calibrates"), measure, "best long, bits double, n long", _CHUNK_BYTES)
+    unbiased, fold = estimate("n_fitted"), labelled.where("calibrates")
+    measured = unbiased.with_columns(fold, measure, "best long, bits double, n long", _CHUNK_BYTES)
     cells = named(text_key="xxhash64(text)", entropy="ceil(bits * 64) / 64D", size="pow(2, round(log2(n)))")
     different = measured.where("n > 0").select("best", *cells).distinct()
     histogram = different.groupBy("best", "entropy", "size").count().toArrow()
     calibration = Calibration.from_histogram(histogram, len(languages))
-    return LanguageModels(order, languages, _estimate(counts, languages, order, "n"), calibration)
+    return LanguageModels(languages, estimate("n"), calibration)
 
 
 def identify_languages(documents: DataFrame, models: LanguageModels, false_rejects: float = 0.002) -> DataFrame:
@@ -159,4 +183,5 @@ def identify_languages(documents: DataFrame, models: LanguageModels, false_rejec
       its alphabet. Texts in other languages are rejected, as are ``und`` and about that share of genuine ones.
     """
     schema = "lang_pred string, score double, cross_entropy double, p_value double, rejected boolean"
-    return with_text_columns(documents, lambda texts: models.identify(texts, false_rejects), schema, _CHUNK_BYTES)
+    judge = partial(_verdicts, models.languages, models.models.alphabet_sizes, models.calibration, false_rejects)
+    return models.models.with_columns(documents, judge, schema, _CHUNK_BYTES)

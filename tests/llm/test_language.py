@@ -89,6 +89,19 @@ def test_a_tie_goes_to_the_first_name_and_pruned_models_still_work(spark):
     assert {(row.lang, row.lang_pred) for row in found} == {("aa", "aa"), ("ka", "aa"), ("lo", "lo"), ("жа", "жа")}
 
 
+@pytest.mark.parametrize("max_grams", [1, 300])
+def test_the_bound_on_shipped_grams_does_not_change_the_result(spark, max_grams):
+    training = frame(spark, DOCUMENTS, [*speech(range(300)), (-1, "quiz 𝒳y", "ka", "web"), (-2, "x", "stray", "web")])
+    unseen = frame(spark, DOCUMENTS, [*speech(range(1000, 1060)), (2000, "quiz 𝒳y kari", None, None)])
+    documents = odd_corpus(spark, "lang_pred", "text_key").unionByName(unseen, allowMissingColumns=True)
+    whole, bounded = (
+        sorted(identify_languages(documents, fitted).collect(), key=lambda row: repr((row.doc_id, row.text)))
+        for fitted in (fit_languages(training), fit_languages(training, max_grams=max_grams))
+    )
+    expected = [[pytest.approx(cell, rel=1e-9) if isinstance(cell, float) else cell for cell in row] for row in whole]
+    assert [list(row) for row in bounded] == expected
+
+
 def test_odd_rows_and_nothing_to_learn_from(spark):
     documents = odd_corpus(spark, "lang_pred", "calibrates")
     rows = identify_languages(documents, fit_languages(documents)).collect()
