@@ -5,66 +5,79 @@ slot ceil((j + 1) / w). Playing in every slot the released block with the earlie
 windows (Baruah, Cohen, Plaxton and Varvel, 1996). So after any number of slots, each source is less than
 one block from its share.
 
-That rule is sequential, but with whole-number weights its schedule repeats after as many slots as the
-weights sum to. One period is worked out, and every block then finds its slot by arithmetic.
+Weights, blocks and slots are all tables, so there may be any number of sources; ``deadlines`` finds the slots.
 """
 
-import math
 from collections.abc import Mapping
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgecast.functions import derive, named, over
+from ridgecast.llm.deadlines import earliest_deadline_first
 from ridgecast.llm.frames import identified
-from ridgecast.operators.skew import lookup_table
-from ridgecast.session import checkpoint
+from ridgecast.operators.skew import Lookup, join_lookup, lookup_table
+from ridgecast.session import checkpoint, task_count
 
-MAX_PERIOD = 10_000
 SCHEDULE_COLUMNS = ("weight", "block", "release", "deadline", "slot", "position")
+# Shares become whole numbers at about the precision of a double.
+WEIGHT_SCALE = 10**15
+_BLOCKS_PER_RUN = 4096
+# A key that is never null, and that is empty only for the null source.
+_STREAM = "coalesce('=' || string(source), '')"
+_BAD_WEIGHTS = "Weights must be whole numbers from 0 up, one for each source."
 
-Weights = Mapping[str | None, int]
+Weights = DataFrame | Mapping[str | None, int]
 
 
-def tempered_weights(
-    documents: DataFrame, exponent: float = 0.5, max_boost: float = 2.0, resolution: int = 1000
-) -> dict[str | None, int]:
-    """Weights, in parts of ``resolution``, that follow each source's row count to the power ``exponent``.
+def tempered_weights(documents: DataFrame, exponent: float = 0.5, max_boost: float = 2.0) -> DataFrame:
+    """A whole ``weight`` for every ``source``, which follows its row count to the power ``exponent``.
 
-    No source gets more than ``max_boost`` times its natural share, so that a small one does not end the
-    mix early. Sources with less than one part of the rows, and rows without a source, are pooled under
-    the key None; that bounds the result by ``resolution`` entries.
+    No weight is more than ``max_boost`` times the source's natural share of ``WEIGHT_SCALE``, so that a small
+    source does not end the mix early. Rows without a source count as one source, null.
     """
     sizes = checkpoint(documents.groupBy(F.col("source").cast("string").alias("source")).count())
-    total = sizes.agg(F.sum("count")).first()[0] or 0
-    named_source = F.when(F.col("count") * resolution >= total, F.col("source"))
-    rows = dict(sizes.groupBy(named_source).sum("count").collect())
-    scale = math.fsum(count**exponent for count in rows.values())
-    shares = {source: min(count**exponent / scale, max_boost * count / total) for source, count in rows.items()}
-    return {source: int(share * resolution + 1e-9) for source, share in shares.items()}
-
-
-def period_schedule(spark: SparkSession, parts: list[int]) -> DataFrame:
-    """``stream``, ``turn`` and ``phase``: the slot of the period in which a stream plays for the ``turn``-th time.
-
-    Of equal deadlines, the first stream's goes first.
-    """
-    period = sum(parts)
-    earliest = f"""array_min(transform(state.played, (played, stream) -> if(
-        played * {period}L DIV parts[stream] <= slot,
-        struct(((played + 1) * {period}L + parts[stream] - 1) DIV parts[stream] AS deadline, stream AS stream),
-        NULL))).stream"""
-    play = """struct(
-        transform(state.played, (played, stream) -> played + int(stream = chosen)) AS played,
-        array_append(state.streams, chosen) AS streams)"""
-    streams = f"""aggregate(
-        sequence(0, {period - 1}),
-        struct(array_repeat(0, size(parts)) AS played, cast(array() AS array<int>) AS streams),
-        (state, slot) -> transform(array({earliest}), chosen -> {play})[0],
-        state -> state.streams)"""
-    given = spark.range(0, 1, 1, 1).selectExpr(f"array({', '.join(map(str, parts))}) AS parts")
-    slots = given.selectExpr(f"posexplode({streams}) AS (phase, stream)")
-    return derive(slots, turn=f"row_number() {over(['stream'], 'phase')} - 1L")
+    tempered = F.pow("count", F.lit(exponent))
+    # Unlike a sum of doubles, this one does not depend on the order of the rows.
+    total, scale = sizes.agg(F.sum("count"), F.sum(tempered.cast("decimal(38, 12)"))).first()
+    share = F.least(tempered / float(scale or 1), F.col("count") * max_boost / (total or 1))
+    return sizes.select("source", F.ceil(share * WEIGHT_SCALE).alias("weight"))
+
+
+def _streams(spark: SparkSession, weights: Weights) -> Lookup:
+    """Each listed ``stream`` with its weight as ``parts``, and the figure ``total``, their sum."""
+    if isinstance(weights, Mapping):
+        if any(weight != int(weight) for weight in weights.values()):
+            raise ValueError(_BAD_WEIGHTS)
+        columns = [pa.array(list(weights), pa.string()), pa.array(map(int, weights.values()), pa.int64())]
+        weights = spark.createDataFrame(pa.table(columns, ["source", "weight"]))
+    is_sound = "count(*) = 1 AND count_if(weight >= 0 AND weight = bigint(weight)) = 1"
+    listed = weights.groupBy(*named(stream=_STREAM)).agg(*named(parts="bigint(max(weight))", is_sound=is_sound))
+    streams = Lookup.of(listed, total="coalesce(sum(parts), 0)", unsound="count_if(NOT is_sound)")
+    if streams.figures["unsound"]:
+        raise ValueError(_BAD_WEIGHTS)
+    return streams._replace(rows=streams.rows.drop("is_sound"))
+
+
+def _block_slots(rows: DataFrame, streams: Lookup, block_rows: int) -> DataFrame:
+    """The window and ``slot`` of each weighted stream's blocks, and of the first one that it ``lacks``."""
+    total = max(1, streams.figures["total"])
+    supply = streams.rows.where("parts > 0").join(rows.groupBy("stream").count(), "stream", "left")
+    supply = derive(supply, n_blocks=f"(coalesce(count, 0) + {block_rows - 1}) DIV {block_rows}")
+    runs = derive(supply, start=f"explode(sequence(0L, n_blocks, {_BLOCKS_PER_RUN}L))")
+    runs = runs.repartition(task_count(rows), "stream", "start")
+    blocks = derive(runs, block=f"explode(sequence(start, least(start + {_BLOCKS_PER_RUN - 1}, n_blocks)))")
+    windows = blocks.selectExpr(
+        "stream",
+        "nullif(stream, '') AS name",
+        f"parts / {total}D AS weight",
+        "block",
+        "block = n_blocks AS lacks",
+        f"block * {total}BD DIV parts AS release",
+        f"((block + 1) * {total}BD + parts - 1) DIV parts AS deadline",
+    )
+    return earliest_deadline_first(windows, "name").drop("name")
 
 
 def _ranked(rows: DataFrame) -> DataFrame:
@@ -83,58 +96,35 @@ def _ranked(rows: DataFrame) -> DataFrame:
 def schedule_sources(documents: DataFrame, weights: Weights, block_rows: int = 4, seed: int = 0) -> DataFrame:
     """Give every document its place in a mix whose sources have the shares ``weights``.
 
-    Weights are whole numbers. The key None stands for all sources not listed, and for null. Each source is
-    shuffled by a hash of the id and cut into blocks of ``block_rows`` documents; its last may be short.
+    Weights are whole numbers, in a mapping or in rows of ``source`` and ``weight``. The source None stands
+    for all sources not listed, and for null. Each source is shuffled by a hash of the id and cut into blocks
+    of ``block_rows`` documents; its last may be short.
 
     Returns ``doc_id``, ``source``, the source's ``weight`` as a share, the document's ``block`` with its
     ``release``, ``deadline`` and ``slot``, and its ``position`` in the mix. ``in_mix`` holds up to the first
-    slot whose source has run out; later documents keep their slots, with gaps between. Documents of a source
+    slot whose source has run out; later blocks keep to their windows, with gaps between. Documents of a source
     without weight have no schedule and are not in the mix. Rows without an id are left out, and a repeated
     id counts once.
     """
-    if block_rows < 1 or any(weight < 0 or weight != int(weight) for weight in weights.values()):
-        raise ValueError("Weights must be whole numbers from 0 up, and a block needs at least one row.")
-    sources = sorted((source for source in weights if weights[source]), key=lambda source: (source is None, source))
-    common = math.gcd(*(int(weights[source]) for source in sources))
-    parts = [int(weights[source]) // common for source in sources] or [1]
-    if (period := sum(parts)) > MAX_PERIOD:
-        raise ValueError(f"Round the weights so that they sum to at most {MAX_PERIOD}.")
-
-    stream_of = dict.fromkeys(weights, -1) | {source: stream for stream, source in enumerate(sources)}
-    others = stream_of.pop(None, -1)
-    listed = F.map_from_arrays(F.lit(list(stream_of)).cast("array<string>"), F.lit(list(stream_of.values())))
-    rows = identified(documents.select("doc_id", "source")).withColumns(
-        {
-            "stream": F.coalesce(F.try_element_at(listed, F.col("source").cast("string")), F.lit(others)),
-            "draw": F.xxhash64("doc_id", F.lit(seed)),
-        }
-    )
-    rows = checkpoint(rows)
-    weighted = rows.where("stream >= 0")
-    # The period has at most MAX_PERIOD rows.
-    phases = F.broadcast(checkpoint(period_schedule(documents.sparkSession, parts)))
-
-    def with_slots(blocks: DataFrame) -> DataFrame:
-        blocks = derive(blocks, parts=f"array({', '.join(map(str, parts))})[stream]")
-        phased = derive(blocks, turn="block % parts").join(phases, ["stream", "turn"])
-        return derive(phased, slot=f"block DIV parts * {period} + phase")
-
-    supply = weighted.groupBy("stream").count().unionByName(phases.selectExpr("stream", "0L AS count"))
-    lacking = supply.groupBy("stream").agg(*named(block=f"(sum(count) + {block_rows - 1}) DIV {block_rows}"))
-    horizon = with_slots(lacking).agg(F.min("slot")).first()[0]
-    scheduled = with_slots(derive(_ranked(weighted), block=f"rank DIV {block_rows}")).selectExpr(
+    if block_rows < 1:
+        raise ValueError("A block needs at least one row.")
+    streams = _streams(documents.sparkSession, weights)
+    rows = derive(identified(documents.select("doc_id", "source")), stream=_STREAM)
+    rows = derive(join_lookup(rows, streams, ["stream"], "doc_id", "left"), stream="if(parts IS NULL, '', stream)")
+    rows = checkpoint(rows.select("doc_id", "source", "stream", F.xxhash64("doc_id", F.lit(seed)).alias("draw")))
+    slots = Lookup.of(_block_slots(rows, streams, block_rows), horizon="coalesce(min(if(lacks, slot, NULL)), 0)")
+    placed = derive(_ranked(rows), block=f"rank DIV {block_rows}").join(slots.side, ["stream", "block"], "left")
+    return placed.selectExpr(
         "doc_id",
         "source",
-        f"parts / {period}D AS weight",
-        "block",
-        f"block * {period} DIV parts AS release",
-        f"((block + 1) * {period} + parts - 1) DIV parts AS deadline",
+        "coalesce(weight, 0D) AS weight",
+        "if(slot IS NULL, NULL, block) AS block",
+        "release",
+        "deadline",
         "slot",
         f"slot * {block_rows} + rank % {block_rows} AS position",
-        f"slot < {horizon} AS in_mix",
+        f"coalesce(slot < {slots.figures['horizon']}, false) AS in_mix",
     )
-    unweighted = rows.where("stream < 0").selectExpr("doc_id", "source", "0D AS weight", "false AS in_mix")
-    return scheduled.unionByName(unweighted, allowMissingColumns=True)
 
 
 def mix_sources(documents: DataFrame, weights: Weights, block_rows: int = 4, seed: int = 0) -> DataFrame:

@@ -1,12 +1,15 @@
 """The Pfair schedule against playing it slot by slot."""
 
+import heapq
 import math
+import random
 from collections import Counter
 from fractions import Fraction
 
 import pytest
 
-from ridgecast.llm.mixing import mix_sources, schedule_sources, tempered_weights
+from ridgecast.llm.deadlines import earliest_deadline_first
+from ridgecast.llm.mixing import WEIGHT_SCALE, mix_sources, schedule_sources, tempered_weights
 from tests.llm.corpora import ODD_TEXTS, corpus, frame, odd_corpus
 from tests.support import assert_same_rows, by_key, plan_of
 
@@ -70,7 +73,37 @@ def test_unlisted_unweighted_and_absent_sources(spark):
 
 def test_tempered_weights_lift_small_sources_within_bounds(spark):
     rows = sources(spark, {"large": 8100, "medium": 1600, "small": 200} | {f"tiny{n}": 1 for n in range(100)})
-    assert tempered_weights(rows) == {"large": 583, "medium": 259, "small": 40, None: 20}
+    roots = 90 + 40 + math.sqrt(200) + 100
+    expected = {"large": 90 / roots, "medium": 40 / roots, "small": 0.04} | {f"tiny{n}": 0.0002 for n in range(100)}
+    found = {source: weight / WEIGHT_SCALE for source, weight in tempered_weights(rows).collect()}
+    assert found == pytest.approx(expected, rel=1e-9)
+
+
+def test_each_of_a_thousand_small_sources_keeps_its_own_share_beside_a_hot_one(spark):
+    documents = sources(spark, {"hot": 4000} | {f"small{n}": 8 for n in range(1000)})
+    rows = schedule_sources(documents, tempered_weights(documents)).collect()
+    roots = math.sqrt(4000) + 1000 * math.sqrt(8)
+    assert len({row.position for row in rows}) == len(rows) == 12_000
+    assert all(math.isclose(row.weight, math.sqrt(4000 if row.source == "hot" else 8) / roots) for row in rows)
+    assert all(row.release <= row.slot < row.deadline for row in rows)
+    assert all(row.weight * row.slot - 1 < row.block < row.weight * (row.slot + 1) for row in rows)
+    assert sum(row.in_mix for row in rows if row.source != "hot") == 8000
+    played = {row.slot for row in rows if row.in_mix}
+    assert played == set(range(len(played)))
+
+
+def test_halving_gives_the_slots_of_playing_in_turn(spark):
+    rng = random.Random(0)
+    releases = [rng.choice([0, 4000, 8190, *rng.sample(range(20_000), 5)]) for _ in range(12_000)]
+    jobs = sorted((release, release + rng.randint(1, 9000), name) for name, release in enumerate(releases))
+    coming, waiting, expected = jobs[::-1], [], {}
+    for slot in range(32_000):
+        while coming and coming[-1][0] <= slot:
+            heapq.heappush(waiting, coming.pop()[1:])
+        if waiting:
+            expected[heapq.heappop(waiting)[1]] = slot
+    found = earliest_deadline_first(frame(spark, "release long, deadline long, name long", jobs), "name")
+    assert sorted((row.name, row.slot) for row in found.collect()) == sorted(expected.items())
 
 
 def test_odd_rows_and_an_empty_table(spark):
