@@ -19,6 +19,7 @@ from ridgecast.llm.parity_join import near_duplicate_groups
 from ridgecast.llm.perplexity import score_documents
 from ridgecast.llm.pitman_yor import fit_pitman_yor
 from ridgecast.llm.quality import fit_quality, score_quality
+from ridgecast.llm.repeated_passages import remove_repeated_passages
 from ridgecast.llm.tables import read_labels, read_table
 from ridgecast.llm.token_counts import UnigramCounter, count_tokens
 from ridgecast.llm.toxicity import fit_toxicity, score_toxicity
@@ -96,3 +97,9 @@ def perplexities(spark: SparkSession, data_dir: str) -> DataFrame:
         "score",
         "perplexity",
     )
+
+
+def passage_removals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses when passages of 20 words or more are kept only where they first occur."""
+    cut = remove_repeated_passages(read_table(spark, data_dir, "documents"), min_words=20)
+    return cut.selectExpr("doc_id", "n_words", "n_removed", "sha2(kept, 256) AS kept_sha256")

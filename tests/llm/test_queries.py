@@ -13,7 +13,7 @@ def is_in_fold(doc_id, folds, remainder):
     return zlib.crc32(str(doc_id).encode()) % folds == remainder
 
 
-@pytest.mark.parametrize("query", [queries.jaccard_groups, queries.benchmark_leaks])
+@pytest.mark.parametrize("query", [queries.jaccard_groups, queries.benchmark_leaks, queries.passage_removals])
 def test_query_matches_its_sql(spark, small_data_dir, query):
     expected = run_sql(queries.plain_sql(query.__name__), small_data_dir)
     assert len(expected) > 0
