@@ -4,10 +4,11 @@ The operators take DataFrames with the columns ``doc_id`` and ``text`` and, wher
 ``lang`` and ``source``. They come in two kinds, which treat odd rows differently:
 
 * Those that judge a text by itself (``outliers``, ``quality``, ``language``, ``toxicity``,
-  ``token_counts``) give one row per input row, repeated rows and rows without an id included.
+  ``token_counts``, ``periodic_runs``) give one row per input row, repeated rows and rows without an id
+  included. ``spelling`` likewise counts the words of every row.
 * Those that gather a document's result from several tasks (``parity_join``, ``decontamination``,
-  ``mixing``, ``pitman_yor``) know it by its id. They leave out rows without one, and take one of the
-  rows that share one (``frames.identified``).
+  ``mixing``, ``pitman_yor``, ``repeated_passages``) know it by its id, which must be an integer. They
+  leave out rows without one, and take one of the rows that share one (``frames.identified``).
 
 Everywhere a null text counts as empty, an empty table gives an empty result, and an input column
 that has the name of a result column is replaced by it.
