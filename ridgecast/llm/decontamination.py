@@ -7,6 +7,7 @@ item may lack. So a contained item always shows in its sketch, and the search mi
 Candidates are then verified on all their shingles.
 """
 
+import re
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
 
@@ -14,24 +15,30 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridgecast.functions import named
 from ridgecast.llm.arrays import bounds_of
 from ridgecast.llm.frames import TextChunks, identified, lists, map_texts, matching_ids, numbers, with_text_columns
+from ridgecast.llm.screen import Screen
 from ridgecast.llm.text import Words, folded_alphabet
 from ridgecast.operators.skew import lookup_table
 from ridgecast.session import checkpoint
 
 # Sketch entries beyond the necessary ones, so that one stock phrase does not make a candidate.
 SPARE_HASHES = 3
-# The screen has 2**20 words of 64 bits, 8 MB, however large the benchmark is.
-SCREEN_WORDS = 1 << 20
+# Scripts that are written without spaces: Thai, Lao, Myanmar, Khmer, kana and Han.
+_UNSPACED = re.compile(
+    r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]"
+)
+
+
+def _words(texts: list[str]) -> Words:
+    return Words([text if text.isascii() else _UNSPACED.sub(r" \g<0> ", text) for text in texts], folded_alphabet())
 
 
 def _items(benchmark: DataFrame, width: int, threshold: Fraction, min_words: int) -> DataFrame:
     """Each distinct item's ``shingles``, how many a document ``needs``, and its ``sketch``."""
 
     def shingle(texts: list[str]) -> list:
-        words = Words(texts, folded_alphabet())
+        words = _words(texts)
         shingles, sizes = words.shingle_sets(width)
         return [words.counts, lists(shingles.view(np.int64), sizes)]
 
@@ -53,20 +60,15 @@ def _items(benchmark: DataFrame, width: int, threshold: Fraction, min_words: int
 
 def _occurrences(documents: DataFrame, hashes: DataFrame, widths: Sequence[int]) -> DataFrame:
     """Distinct ``doc_id``, ``hash`` for the shingles among ``hashes``, and a few others that pass a Bloom filter."""
-    masks = "shiftleft(1L, int(shiftright(hash, 20) & 63)) | shiftleft(1L, int(shiftright(hash, 26) & 63))"
-    filled = hashes.groupBy(*named(word=f"hash & {SCREEN_WORDS - 1}")).agg(*named(bits=f"bit_or({masks})"))
-    places, bits = numbers(filled.toArrow(), "word", "bits")
+    screen = Screen.of(hashes)
 
     def search(pieces: TextChunks) -> Iterator[dict]:
-        screen = np.zeros(SCREEN_WORDS, np.int64)
-        screen[places] = bits
         for rows, texts in pieces:
-            words, (ids,) = Words(texts, folded_alphabet()), numbers(rows, "doc_id")
+            words, (ids,) = _words(texts), numbers(rows, "doc_id")
             for width in widths:
                 shingles, sizes = words.shingles(width)
                 shingles = shingles.view(np.int64)
-                word = screen.take(shingles & SCREEN_WORDS - 1)
-                passed = np.flatnonzero(word >> (shingles >> 20 & 63) & word >> (shingles >> 26 & 63) & 1)
+                passed = screen.passes(shingles)
                 owner = np.searchsorted(bounds_of(sizes), passed, side="right") - 1
                 found = np.stack([ids[owner], shingles[passed]])[:, words.counts[owner] >= width]
                 yield dict(zip(("doc_id", "hash"), np.unique(found, axis=1)))
@@ -75,16 +77,16 @@ def _occurrences(documents: DataFrame, hashes: DataFrame, widths: Sequence[int])
 
 
 def find_benchmark_items(
-    documents: DataFrame, benchmark: DataFrame, width: int = 5, threshold: float = 0.8, min_words: int = 3
+    documents: DataFrame, benchmark: DataFrame, width: int = 5, threshold: float = 0.8, min_words: int = 1
 ) -> DataFrame:
     """A row per document and item that it contains: ``doc_id``, ``item_id`` and ``containment``.
 
     Containment is the share of the item's distinct ``width``-word shingles that occur anywhere in the
     document, and must reach ``threshold``. Words are runs of letters and digits, in lower case, so changed
-    punctuation hides nothing. An item shorter than ``width`` must occur as a whole; one with fewer than
-    ``min_words``, or no text, is no evidence of a leak. Repeated benchmark rows count once, and a null
-    ``item_id`` is reported as such. Documents without text contain nothing; rows without an id are left
-    out, and a repeated id counts once.
+    punctuation hides nothing; in a script without spaces each character is a word. An item shorter than
+    ``width`` must occur as a whole. Every item that has a word is sought, unless ``min_words`` is raised to pass
+    over bare answers such as "yes". Repeated benchmark rows count once, and a null ``item_id`` is reported as
+    such. Documents without text contain nothing; rows without an id are left out, and a repeated id counts once.
     """
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("Shingles need at least one word, and the threshold must be above 0 and at most 1.")
@@ -107,7 +109,9 @@ def find_benchmark_items(
     return verified.selectExpr("doc_id", "item_id", "count / n_shingles AS containment")
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
+def drop_contaminated(
+    documents: DataFrame, benchmark: DataFrame, width: int = 5, threshold: float = 0.8, min_words: int = 1
+) -> DataFrame:
     """The documents, with all their columns, in which ``find_benchmark_items`` finds nothing."""
-    leaks = find_benchmark_items(documents := identified(documents), benchmark, width, threshold)
+    leaks = find_benchmark_items(documents := identified(documents), benchmark, width, threshold, min_words)
     return matching_ids(documents, leaks, "left_anti")

@@ -15,8 +15,9 @@ SCREEN_WORDS = 1 << 20
 
 @dataclass(frozen=True)
 class Screen:
-    """The ``places`` of the words that have a bit set, and their ``bits``."""
+    """Among ``size`` words, the ``places`` of those that have a bit set, and their ``bits``."""
 
+    size: int
     places: np.ndarray
     bits: np.ndarray
 
@@ -25,15 +26,15 @@ class Screen:
         """The screen that every ``hash`` of a table passes."""
         masks = "shiftleft(1L, int(shiftright(hash, 20) & 63)) | shiftleft(1L, int(shiftright(hash, 26) & 63))"
         words = hashes.groupBy(*named(word=f"int(hash & {SCREEN_WORDS - 1})")).agg(*named(bits=f"bit_or({masks})"))
-        return cls(*numbers(words.toArrow(), "word", "bits"))
+        return cls(SCREEN_WORDS, *numbers(words.toArrow(), "word", "bits"))
 
     @cached_property
     def _words(self) -> np.ndarray:
-        words = np.zeros(SCREEN_WORDS, np.int64)
+        words = np.zeros(self.size, np.int64)
         words[self.places] = self.bits
         return words
 
     def passes(self, hashes: np.ndarray) -> np.ndarray:
         """The positions of those signed hashes that may be in the table."""
-        word = self._words.take(hashes & SCREEN_WORDS - 1)
+        word = self._words.take(hashes & self.size - 1)
         return np.flatnonzero(word >> (hashes >> 20 & 63) & word >> (hashes >> 26 & 63) & 1)

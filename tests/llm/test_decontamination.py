@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from ridgecast.llm import decontamination
+from ridgecast.llm import screen
 from ridgecast.llm.decontamination import drop_contaminated, find_benchmark_items
 from tests.llm.corpora import ODD_TEXTS, corpus, edited, frame, odd_corpus, prose
 from tests.support import by_key
@@ -19,7 +19,7 @@ def shingles(text):
 
 @pytest.mark.parametrize(("percent", "screen_words"), [(80, 1 << 20), (50, 1)])
 def test_every_contained_item_is_found_and_no_other(spark, monkeypatch, percent, screen_words):
-    monkeypatch.setattr(decontamination, "SCREEN_WORDS", screen_words)
+    monkeypatch.setattr(screen, "SCREEN_WORDS", screen_words)
     items = [f"Which of these is true? {prose(size, size)}" for size in (1, 4, 9, 15, 16, 17, 31, 33, 70, 200)]
     leaks = {n: edited(items[n % 10], n, n // 10 % 9) for n in range(300, 480)}
     texts = [f"{prose(n, 50 * (n % 7))} {leak} {prose(-n, 9)}" for n, leak in leaks.items()]
@@ -37,7 +37,15 @@ def test_short_blank_unnamed_and_repeated_items(spark):
     items = [(1, "red green blue"), (1, "red green blue"), (2, "one"), (3, None), (4, "?!"), (None, "a b c d e f")]
     texts = ["so Red, green & blue it is", "red green blue", "red green and blue", "one", "a b c d e f a b c d e f"]
     found = find_benchmark_items(corpus(spark, texts), frame(spark, ITEMS, items))
-    assert set(by_key(found, "doc_id", "item_id", "containment")) == {(0, 1, 1), (1, 1, 1), (4, None, 1)}
+    assert set(by_key(found, "doc_id", "item_id", "containment")) == {(0, 1, 1), (1, 1, 1), (3, 2, 1), (4, None, 1)}
+
+
+def test_items_of_two_words_and_items_without_spaces_are_found(spark):
+    # The questions are made up.
+    benchmark = frame(spark, ITEMS, [(1, "Name three"), (2, "哪一条河流最长？")])
+    documents = corpus(spark, ["now name three rivers", "他问哪一条河流最长，没有人知道", "name all three", "河流最长"])
+    assert set(by_key(find_benchmark_items(documents, benchmark), "doc_id", "item_id")) == {(0, 1), (1, 2)}
+    assert set(by_key(drop_contaminated(documents, benchmark, min_words=3), "doc_id")) == {0, 2, 3}
 
 
 def test_odd_rows_and_empty_tables(spark):
