@@ -31,17 +31,19 @@ _BAD_WEIGHTS = "Weights must be whole numbers from 0 up, one for each source."
 Weights = DataFrame | Mapping[str | None, int]
 
 
-def tempered_weights(documents: DataFrame, exponent: float = 0.5, max_boost: float = 2.0) -> DataFrame:
+def tempered_weights(documents: DataFrame, exponent: float = 0.5, max_boost: float | None = None) -> DataFrame:
     """A whole ``weight`` for every ``source``, which follows its row count to the power ``exponent``.
 
-    No weight is more than ``max_boost`` times the source's natural share of ``WEIGHT_SCALE``, so that a small
-    source does not end the mix early. Rows without a source count as one source, null.
+    A very small source ends a mix early. To prevent that, ``max_boost`` holds each weight to that many times the
+    source's natural share of ``WEIGHT_SCALE``. Rows without a source count as one source, null.
     """
     sizes = checkpoint(documents.groupBy(F.col("source").cast("string").alias("source")).count())
     tempered = F.pow("count", F.lit(exponent))
     # Unlike a sum of doubles, this one does not depend on the order of the rows.
     total, scale = sizes.agg(F.sum("count"), F.sum(tempered.cast("decimal(38, 12)"))).first()
-    share = F.least(tempered / float(scale or 1), F.col("count") * max_boost / (total or 1))
+    share = tempered / float(scale or 1)
+    if max_boost is not None:
+        share = F.least(share, F.col("count") * max_boost / (total or 1))
     return sizes.select("source", F.ceil(share * WEIGHT_SCALE).alias("weight"))
 
 

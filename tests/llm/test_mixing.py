@@ -10,6 +10,7 @@ import pytest
 
 from ridgecast.llm.deadlines import earliest_deadline_first
 from ridgecast.llm.mixing import WEIGHT_SCALE, mix_sources, schedule_sources, tempered_weights
+from ridgecast.llm.queries import source_schedule
 from tests.llm.corpora import ODD_TEXTS, corpus, frame, odd_corpus
 from tests.support import assert_same_rows, by_key, plan_of
 
@@ -75,10 +76,17 @@ def test_tempered_weights_lift_small_sources_within_bounds(spark):
     rows = sources(spark, {"large": 8100, "medium": 1600, "small": 200} | {f"tiny{n}": 1 for n in range(100)})
     roots = 90 + 40 + math.sqrt(200) + 100
     expected = {"large": 90 / roots, "medium": 40 / roots, "small": 0.04} | {f"tiny{n}": 0.0002 for n in range(100)}
-    found = {source: weight / WEIGHT_SCALE for source, weight in tempered_weights(rows).collect()}
+    found = {source: weight / WEIGHT_SCALE for source, weight in tempered_weights(rows, max_boost=2).collect()}
     assert found == pytest.approx(expected, rel=1e-9)
 
 
+def test_the_query_weighs_skewed_sources_by_the_roots_of_their_sizes(spark, tmp_path):
+    sizes = {"hot": 1800} | {f"small{n}": 2 for n in range(100)}
+    sources(spark, sizes).write.parquet(f"{tmp_path}/documents.parquet")
+    found = dict(source_schedule(spark, str(tmp_path)).select("source", "weight").collect())
+    assert found == pytest.approx(dict.fromkeys(sizes, 1 / 130) | {"hot": 30 / 130})
+
+
 def test_each_of_a_thousand_small_sources_keeps_its_own_share_beside_a_hot_one(spark):
     documents = sources(spark, {"hot": 4000} | {f"small{n}": 8 for n in range(1000)})
     rows = schedule_sources(documents, tempered_weights(documents)).collect()
