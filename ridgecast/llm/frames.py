@@ -78,11 +78,12 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, limit: int) -> Data
     """``doc_id``, ``text`` and ``label`` of at most ``limit`` documents, chosen by a hash of the id.
 
     ``labels`` has ``doc_id`` and ``label``. Labels other than 0 and 1 are ignored, and an id that has
-    both counts as 1. The limit bounds the broadcast.
+    both counts as 1. Labels of other documents take no place in the sample. The limit bounds the broadcast.
     """
     usable = labels.where("doc_id IS NOT NULL AND label IN (0, 1)")
     per_id = usable.groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
-    chosen = per_id.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
+    present = per_id.join(documents.select("doc_id").distinct(), "doc_id", "left_semi")
+    chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
     return identified(documents.select("doc_id", "text")).join(F.broadcast(chosen), "doc_id")
 
 
