@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from functools import cached_property
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,8 @@ NEGLIGIBLE = 0.1
 _UNCALIBRATED = np.array([-5.0, 10.0, 0.0, 0.0])
 # Every task offers its own hardest passages, so more tasks would add work to a bounded sample.
 _SAMPLE_TASKS = 12
+# A passage's ease is minus the logarithm of its greatest error, to one decimal. This is that of one half.
+_EASE_OF_A_MISTAKE = 0.7
 _FORMS = 1 + len(STEM_LENGTHS)
 
 
@@ -115,18 +118,20 @@ def _hardest_passages(examples: DataFrame, model: ToxicityModel, known: np.ndarr
     return finalists.orderBy("ease", "key").limit(limit).toArrow()
 
 
-def fit_on_spans(examples: DataFrame, sweeps: int = 3, passages_per_sweep: int = 3000) -> ToxicityModel:
+def fit_on_spans(examples: DataFrame, min_sweeps: int = 3, passages_per_sweep: int = 3000) -> ToxicityModel:
     """Train on rows of ``text`` and ``spans``, the toxic ranges of code points; null means none.
 
     In each sweep the tasks tag all the texts, and the passages with the worst mistakes join the training
-    set. That set, at most ``sweeps * passages_per_sweep`` passages of 16 words, is all that is collected.
+    set, which is all that is collected. After ``min_sweeps``, the sweeps go on for as long as any passage outside
+    that set has a word tagged wrongly, so no example goes unheeded.
     """
     examples = examples.select("text", F.coalesce("spans", F.array()).cast(SPANS).alias("spans"))
     model, found = ToxicityModel(ChainTagger.untrained()), []
-    for _ in range(sweeps):
+    for sweep in count():
         known = np.concatenate([np.empty(0, np.int64), *(np.asarray(table["key"]) for table in found)])
         found.append(_hardest_passages(examples, model, known, passages_per_sweep))
-        if not len(found[-1]):
+        (ease,) = numbers(found[-1], "ease")
+        if not len(ease) or (sweep >= min_sweeps and ease.min() > _EASE_OF_A_MISTAKE):
             break
         passages = pa.concat_tables(found)
         features, tags = (np.asarray(pc.list_flatten(passages[name])) for name in ("features", "tags"))

@@ -93,6 +93,13 @@ def test_labelled_spans_train_the_tagger_directly(spark):
     assert score_toxicity(corpus(spark, ["so grobfax é"]), model).first().spans == [(3, 10)]
 
 
+def test_sweeps_go_on_until_every_labelled_word_is_learned(spark):
+    texts = [letter * 7 for letter in "bcdfghjk"]
+    examples = frame(spark, f"text string, spans {SPANS}", [(text, [{"start": 0, "end": 7}]) for text in texts])
+    scored = score_toxicity(corpus(spark, texts), fit_on_spans(examples, passages_per_sweep=2))
+    assert [row.spans for row in scored.collect()] == [[(0, 7)]] * len(texts)
+
+
 @pytest.mark.parametrize("marks", [[], [None, 0, 0, 0], [1] * 8])
 def test_odd_rows_and_one_sided_labels(spark, marks):
     documents = odd_corpus(spark, "spans", "predicted")
