@@ -17,7 +17,6 @@ from ridgecast.llm.kneser_ney import KneserNey, character_grams, gram_rows
 from ridgecast.llm.sharded_kneser_ney import Judge, ShardedModels
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 2000
 CALIBRATION_FOLDS = 16
 # The cross-entropy of a text this long varies as much by chance as by its subject.
 NOISY_LENGTH = 200
@@ -120,7 +119,7 @@ def _gram_counts(labelled: DataFrame, order: int) -> DataFrame:
         for rows, texts in pieces:
             grams, labels = character_grams(texts, order), pc.dictionary_encode(rows["lang"])
             spelled = np.ascontiguousarray(grams.distinct, "<u4").view(f"<U{order}").ravel()
-            groups = (2 * np.asarray(labels.indices) + np.asarray(rows["calibrates"])).astype(np.int16)
+            groups = 2 * np.asarray(labels.indices) + np.asarray(rows["calibrates"])
             group_of_use = np.repeat(groups, grams.sizes)
             for group in np.unique(groups):
                 counts = np.bincount(grams.uses[group_of_use == group])
@@ -147,9 +146,6 @@ def fit_languages(documents: DataFrame, order: int = 4, max_grams: int = 2_000_0
     # With the id in the hash, a flood of copies weighs as much in the calibrated models as in the final ones.
     calibrates = f"pmod(xxhash64(doc_id, text), {CALIBRATION_FOLDS}) = 0 AS calibrates"
     labelled = documents.selectExpr(calibrates, "string(lang) AS lang", "string(text) AS text").dropna()
-    n_labels = documents.select("lang").distinct().count()
-    if n_labels > MAX_LANGUAGES:
-        raise ValueError(f"The lang column has {n_labels} values; at most {MAX_LANGUAGES} can be learned.")
     counted = stored(_gram_counts(labelled, order))
     n_grams = dict(counted.groupBy("lang").count().collect())
     languages = sorted(n_grams) or [UNDETERMINED]
