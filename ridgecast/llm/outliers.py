@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ridgecast.functions import derive, named
 from ridgecast.llm.robust_covariance import RobustCovariance, chi_square_quantile, on_lattice
 from ridgecast.llm.text_statistics import text_statistics
-from ridgecast.operators.skew import Lookup, join_lookup, with_group_figures
+from ridgecast.operators.skew import join_lookup
 from ridgecast.session import checkpoint
 
 MIN_WORDS = 20
@@ -24,18 +24,28 @@ FEATURES = {
 }
 
 
-def _fit_groups(originals: DataFrame, min_rows: int) -> DataFrame:
-    """The ``fit_group`` of each ``origin``: itself, its language's small sources, or all that are left."""
-    sizes = originals.groupBy("origin", "language").agg(*named(n="count(*)"))
-    sizes = checkpoint(derive(sizes, fit_group=f"if(n >= {min_rows}, origin, language)"))
-    pooled = with_group_figures(sizes, ["fit_group"], "origin", pool="sum(n)")
-    left_over = pooled.where(f"pool < {min_rows}").agg(F.sum("n")).first()[0] or 0
-    usable = pooled if left_over >= min_rows else pooled.where(f"pool >= {min_rows}")
-    return usable.selectExpr("origin", f"if(pool >= {min_rows}, fit_group, 0) AS fit_group")
+def _blended(fits: DataFrame, priors: DataFrame, even_rows: float) -> DataFrame:
+    """Draw each fit of ``n`` rows towards that of its ``parent``. A mean of Cholesky factors is one itself."""
+    estimates = [name for name in fits.columns if name not in ("fit_group", "parent", "level", "n")]
+    priors = priors.select(*named(parent="fit_group", **{f"prior_{name}": name for name in estimates}))
+    own = f"pow(n, 2) / (pow(n, 2) + {even_rows**2}D)"
+    blends = {name: f"prior_{name} + {own} * ({name} - prior_{name})" for name in estimates}
+    return derive(join_lookup(fits, priors, ["parent"], "fit_group"), **blends).select(*fits.columns)
+
+
+def _fit_origins(originals: DataFrame, estimator: RobustCovariance, even_rows: float) -> DataFrame:
+    """Fit the corpus, each ``language`` and each ``origin``, and draw every fit towards the one above it."""
+    groups = "stack(3, 0, 0L, 0L, 1, language, 0L, 2, origin, language) AS (level, fit_group, parent)"
+    members = originals.selectExpr("*", groups).drop("origin", "language")
+    members = checkpoint(members.distinct())
+    sizes = members.groupBy("fit_group", "parent", "level").agg(*named(n="count(*)"))
+    fits = checkpoint(estimator.fit(members.drop("level", "parent")).join(sizes, "fit_group"))
+    languages = _blended(fits.where("level = 1"), fits.where("level = 0"), even_rows)
+    return _blended(fits.where("level = 2"), languages, even_rows).drop("parent", "level", "n")
 
 
 def reject_outliers(
-    documents: DataFrame, confidence: float = 0.9999, support: float = 0.75, min_group_rows: int = 60
+    documents: DataFrame, confidence: float = 0.9999, support: float = 0.75, even_rows: float = 20
 ) -> DataFrame:
     """Judge each row of ``doc_id``, ``text``, ``lang`` and ``source``; other columns are not read.
 
@@ -47,9 +57,9 @@ def reject_outliers(
     * ``kept``: it passes the base rules, and a normal cloud holds ``confidence`` of its rows further out.
 
     A null language or source is a value like any other. Every row gets a verdict, but a fit counts each of a
-    source's texts once, so that a flood of copies cannot become its norm. Sources with fewer than
-    ``min_group_rows`` different texts are pooled within their language, and pools still too small are pooled
-    across languages. If even those are too few to judge, they have no distance and are kept.
+    group's texts once, so that a flood of copies cannot become its norm. Every language and source is fitted,
+    however small. As a few texts say little, its fit is drawn towards its language's, and that towards the
+    corpus's: half way at ``even_rows`` texts, and less with the square of their number.
     """
     measured = documents.select(
         "doc_id",
@@ -64,21 +74,17 @@ def reject_outliers(
 
     features = {f"x{i}": on_lattice(feature) for i, feature in enumerate(FEATURES)}
     passed = measured.where("NOT base_failed")
-    originals = checkpoint(passed.selectExpr("origin", "language", "text_key AS row_key", *counts).distinct())
-    groups = Lookup.of(_fit_groups(originals, min_group_rows))
+    originals = passed.select("origin", "language", *named(row_key="text_key", **features))
     estimator = RobustCovariance(list(FEATURES.values()), support)
-    vectors = join_lookup(originals, groups, ["origin"], "row_key").select("fit_group", "row_key", *named(**features))
-    fits = estimator.fit(checkpoint(vectors))
+    fits = _fit_origins(originals, estimator, even_rows)
 
-    grouped = join_lookup(passed, groups, ["origin"], "row_key", "left")
-    judged = estimator.distances(derive(grouped.where("fit_group IS NOT NULL"), **features), fits)
+    judged = estimator.distances(derive(passed, fit_group="origin", **features), fits)
     judged = judged.select(*measured.columns, "squared_distance")
-    unjudged = measured.where("base_failed").unionByName(grouped.where("fit_group IS NULL").drop("fit_group"))
     cutoff = chi_square_quantile(confidence, len(FEATURES))
-    return judged.unionByName(unjudged, allowMissingColumns=True).selectExpr(
+    return judged.unionByName(measured.where("base_failed"), allowMissingColumns=True).selectExpr(
         "doc_id",
         *counts,
         "base_failed",
         "sqrt(squared_distance) AS distance",
-        f"NOT base_failed AND coalesce(squared_distance <= {cutoff}D, true) AS kept",
+        f"NOT base_failed AND squared_distance <= {cutoff}D AS kept",
     )

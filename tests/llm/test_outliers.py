@@ -89,9 +89,21 @@ def test_a_flood_of_copies_does_not_become_the_norm_of_its_source(spark):
     assert [verdicts[number].kept for number in range(len(texts))] == [True] * 70 + [False] * 700
 
 
+def test_groups_of_every_size_are_fitted_and_judge_alike(spark):
+    sizes, junk = (0, 3, 15, 58, 59, 60), prose(0, 90).upper().replace(" ", " $$ ")
+    rows = [(1000 * size + n, prose(n, 60 + 5 * n), "xx", f"s{size}") for size in sizes for n in range(1, size + 1)]
+    rows += [(1000 * size, junk, "xx", f"s{size}") for size in sizes]
+    verdicts = by_key(reject_outliers(frame(spark, DOCUMENTS, rows)), "doc_id")
+    assert {doc_id for doc_id, row in verdicts.items() if not row.kept} == {1000 * size for size in sizes}
+    distances = [verdicts[1000 * size].distance for size in sizes]
+    assert len(set(distances)) == len(sizes) and max(distances) < 1.05 * min(distances)
+    few = by_key(reject_outliers(corpus(spark, [junk, *(prose(n, 80 + n) for n in range(1, 9))])), "doc_id")
+    assert [doc_id for doc_id, row in few.items() if not row.kept] == [0]
+
+
 def test_odd_rows_each_get_a_verdict(spark):
     documents = odd_corpus(spark, "kept", "origin", "x0")
     verdicts = reject_outliers(documents).collect()
     assert len(verdicts) == documents.count()
-    assert [(row.doc_id, row.distance) for row in verdicts if row.kept] == [(100, None)] * 2
+    assert [(row.doc_id, row.distance) for row in verdicts if row.kept] == [(100, 0)] * 2
     assert reject_outliers(corpus(spark, [])).isEmpty()
