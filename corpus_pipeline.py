@@ -1,14 +1,15 @@
 """From raw documents to a training mix: five stages, each stored as Parquet before the next reads it.
 
 Every stage takes a session, the documents that the stage before it kept, and the folder with the other
-tables. All but the last return the columns that they were given, whatever those are named.
+tables. All but the last return the columns that they were given, whatever those are named. In every stage
+a null text counts as empty, a long one is read whole, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ridgecast.llm.decontamination import drop_contaminated
 from ridgecast.llm.frames import keep_where
-from ridgecast.llm.language import fit_languages, identify_languages
+from ridgecast.llm.language import UNDETERMINED, fit_languages, identify_languages
 from ridgecast.llm.mixing import mix_sources, tempered_weights
 from ridgecast.llm.parity_join import drop_near_duplicates
 from ridgecast.llm.quality import fit_quality, score_quality
@@ -17,15 +18,22 @@ from ridgecast.session import scratch_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the rows that trees fitted to the quality labels accept. Without labels, all rows stay."""
+    """Keep the rows that trees fitted to the quality labels accept. Without labels, all rows stay.
+
+    A row is judged by its text alone, so repeated rows stay or go together and a row needs no id.
+    """
     forest = fit_quality(docs, read_labels(spark, sf_dir, "quality"))
     return keep_where(docs, lambda texts: score_quality(texts, forest), "predicted = 1")
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the rows that read like one of the corpus's languages. Texts without a letter go."""
+    """Keep the rows that read like one of the corpus's languages. Texts without a letter go.
+
+    If no text has a ``lang`` to learn from, all that have a letter stay. Repeated rows stay or go together.
+    """
     models = fit_languages(docs)
-    return keep_where(docs, lambda texts: identify_languages(texts, models), "NOT rejected")
+    stays = "cross_entropy IS NOT NULL" if models.languages == [UNDETERMINED] else "NOT rejected"
+    return keep_where(docs, lambda texts: identify_languages(texts, models), stays)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,7 +47,11 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources by the roots of their sizes until one runs out, and add each row's schedule."""
+    """Interleave the sources by the roots of their sizes until one runs out, and add each row's schedule.
+
+    Its columns (``mixing.SCHEDULE_COLUMNS``) replace input columns of the same names. Null is a source like
+    any other. Rows without an id go, as do repeats of an id.
+    """
     return mix_sources(docs, tempered_weights(docs))
 
 
