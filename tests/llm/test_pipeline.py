@@ -4,8 +4,8 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpora import corpus, odd_corpus, words_of
-from tests.support import sample_table, write_tables
+from tests.llm.corpora import DOCUMENTS, corpus, frame, odd_corpus, prose, words_of
+from tests.support import by_key, sample_table, write_tables
 
 
 def test_each_stage_removes_what_it_is_for_and_keeps_the_rest(spark, data_dir, tmp_path, monkeypatch):
@@ -54,3 +54,9 @@ def test_stages_pass_odd_rows_and_clashing_columns_through(spark, small_data_dir
         docs = spark.read.parquet(str(tmp_path / name))
         assert docs.columns[: len(columns)] == columns
     assert {(row.Score, row.rejected) for row in docs.collect()} == (set() if is_empty else {("mine", "mine")})
+
+
+def test_a_corpus_without_language_labels_keeps_its_texts(spark, small_data_dir):
+    texts = [prose(seed, 30) for seed in range(20)] + [None, "12 34"]
+    docs = frame(spark, DOCUMENTS, [(number, text, None, "web") for number, text in enumerate(texts)])
+    assert set(by_key(corpus_pipeline.filter_language(spark, docs, small_data_dir), "doc_id")) == set(range(20))
