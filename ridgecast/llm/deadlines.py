@@ -6,6 +6,7 @@ split again, until a group is small enough to be played within one row.
 """
 
 from itertools import accumulate
+from math import isqrt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +16,6 @@ from ridgecast.llm.frames import release, stored
 from ridgecast.operators.skew import lookup_table
 from ridgecast.session import task_count
 
-# Running figures are taken within ranges of this many slots, and carried from range to range.
-_RANGE_SLOTS = 4096
 # Spark's increasing ids keep the row's number within its partition in this many bits.
 _ROW_BITS = 33
 
@@ -37,21 +36,21 @@ def _numbered(rows: DataFrame, *order: str) -> tuple[DataFrame, int]:
     return rows.withColumn("number", start + F.col("number") % (1 << _ROW_BITS)), starts[-1]
 
 
-def _busy_slots(jobs: DataFrame) -> DataFrame:
+def _busy_slots(jobs: DataFrame, range_slots: int) -> DataFrame:
     """The ``time`` of each slot in which some job is played. It does not depend on which job goes first."""
-    arrivals, _ = _numbered(jobs.select("band", "release"), "release")
-    arrivals = derive(arrivals, range=f"number DIV {_RANGE_SLOTS}", idle="release - number")
+    arrivals, _ = _numbered(jobs.select("band", "release", "number"), "release", "number")
+    arrivals = derive(arrivals, range=f"number DIV {range_slots}", idle="release - number")
     ranges = arrivals.groupBy("band", "range").agg(*named(idle="max(idle)"))
     carried = lookup_table(ranges.selectExpr("range", f"max(idle) {_before(['band'], 'range')} AS carried"))
     time = f"number + greatest(carried, max(idle) {over(['range'], 'number')}) AS time"
     return arrivals.join(carried, "range").selectExpr("band", time)
 
 
-def _halved(events: DataFrame, half: int) -> DataFrame:
+def _halved(events: DataFrame, half: int, range_slots: int) -> DataFrame:
     """Split each ``band`` of ``2 * half`` job numbers, and its slots, which are the events without a ``number``."""
     step = f"CASE WHEN number IS NULL THEN -1 WHEN number < band + {half} THEN 1 ELSE 0 END"
     keys, order = ["band", "range"], "time, is_slot"
-    events = derive(events, range=f"time DIV {_RANGE_SLOTS}", step=step)
+    events = derive(events, range=f"time DIV {range_slots}", step=step)
     # The jobs of one moment are summed first, as every source may release one at once.
     moments = events.where("step != 0").groupBy(*keys, "time", *named(is_slot="number IS NULL"))
     moments = derive(moments.agg(*named(step="sum(step)")), level=f"sum(step) {over(keys, order)}")
@@ -96,9 +95,11 @@ def earliest_deadline_first(jobs: DataFrame, tie_break: str, band_jobs: int = 10
     the groups that are played within one row and does not change the result.
     """
     jobs, n_jobs = _numbered(derive(jobs, band="0L"), "deadline", tie_break)
+    # Running figures are taken within ranges of slots and carried from range to range. This keeps both short.
+    range_slots = isqrt(n_jobs) + 1
     arrivals = jobs.selectExpr("band", "release AS time", "number")
-    events = stored(arrivals.unionByName(_busy_slots(jobs), allowMissingColumns=True))
+    events = stored(arrivals.unionByName(_busy_slots(jobs, range_slots), allowMissingColumns=True))
     for level in reversed(range((max(n_jobs - 1, 0) // band_jobs).bit_length())):
-        events, used = _halved(events, band_jobs << level), events
+        events, used = _halved(events, band_jobs << level, range_slots), events
         release(used)
     return jobs.join(lookup_table(_played(events)), "number").drop("band", "number")
