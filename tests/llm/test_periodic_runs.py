@@ -73,7 +73,8 @@ def test_the_number_of_candidates_tried_at_once_changes_nothing(monkeypatch):
 
 
 def test_runs_by_hand(spark):
-    texts = ["no no no no no", "go no\tno no\nno no no No", "a b a b a b a", "a b a b a b a b a c", "x x x x x x y " * 4]
+    texts = ["no no no no no", "go no\tno no\nno no no No", "a b a b a b a", "a b a b a b a b a c"]
+    texts += ["x x x x x x y " * 4]
     assert [outcome(row)[1:] for row in find_periodic_runs(corpus(spark, texts)).orderBy("doc_id").collect()] == [
         ([], texts[0]),
         ([(1, 6, 1)], "go no No"),
