@@ -38,13 +38,16 @@ def text(value: str) -> str:
     return f"'{escaped}'"
 
 
-def fence(rows: DataFrame, column: str) -> DataFrame:
+def fence(rows: DataFrame, column: str, in_place: bool = False) -> DataFrame:
     """The same rows, behind a step that costs nothing but that Spark does not merge expressions across.
 
     Unpivoting one column into itself has two effects. A later filter on that column is not pushed
     back into its formula, where the formula would be evaluated once per mention. And the generated
     code starts a new method, which matters because the JVM interprets methods over 8000 bytes, some
-    twenty times slower.
+    twenty times slower. Spark forgets how unpivoted rows are partitioned; ``in_place`` explodes an array
+    of one instead, which is a little dearer but spares a later shuffle.
     """
+    if in_place:
+        return derive(rows, **{column: f"explode(array({column}))"})
     others = [name for name in rows.columns if name != column]
     return rows.unpivot(others, column, "fenced_column", column).select(*rows.columns)

@@ -99,3 +99,19 @@ def to_hex(cell: str) -> str:
 def id_block(cell: str, bits: int) -> str:
     """A number that rises with the id and is shared by at most 2^bits cells of one resolution."""
     return f"shiftright({cell}, least({_unused_bit_count(resolution(cell))} + {bits}, 52))"
+
+
+def rank(cell: str) -> str:
+    """How many valid ids of its resolution are smaller, so that consecutive cells differ by one.
+
+    That is the base cell and the digits read in base 7, less the missing sectors of the pentagons before it.
+    """
+
+    def sectors(levels: str) -> str:
+        return f"((bigint(pow(7, {levels})) - 1) DIV 6)"
+
+    base, digits = base_cell(cell), f"conv({used_digits(cell)}, 10, 8)"
+    earlier = " + ".join(f"int({base} > {pentagon})" for pentagon in PENTAGONS)
+    own = f"if({base} IN {PENTAGONS} AND {used_digits(cell)} > 0, {sectors(f'length({digits})')}, 0)"
+    unskipped = f"{base} * bigint(pow(7, {resolution(cell)})) + bigint(conv({digits}, 7, 10))"
+    return f"({unskipped} - ({earlier}) * {sectors(resolution(cell))} - {own})"

@@ -45,7 +45,8 @@ class Tiling:
         """The lattice index of a patch's first row or column of slots."""
         return f"({patch} * {self.size} - {self.before})"
 
-    def _wrapped(self, patch_x: str) -> str:
+    def wrapped(self, patch_x: str) -> str:
+        """A column of patches, brought into the lattice's first turn."""
         return f"pmod({patch_x}, {self.period // self.size})" if self.period else patch_x
 
     def owner(self, iy: str, ix: str) -> dict[str, str]:
@@ -53,13 +54,17 @@ class Tiling:
         row, column = (f"(({index} & {self.size - 1}) + {self.before})" for index in (iy, ix))
         return {
             "patch_y": f"shiftright({iy}, {self.bits})",
-            "patch_x": self._wrapped(f"shiftright({ix}, {self.bits})"),
+            "patch_x": self.wrapped(f"shiftright({ix}, {self.bits})"),
             "slot": f"{row} * {self.side} + {column}",
         }
 
+    def seeing(self, low: str, high: str) -> str:
+        """The rows or columns of patches that see some index from ``low`` to ``high``."""
+        first = f"shiftright({low} - {self.after}, {self.bits})"
+        return f"sequence({first}, shiftright({high} + {self.before}, {self.bits}))"
+
     def _reached(self, index: str) -> str:
-        first = f"shiftright({index} - {self.after}, {self.bits})"
-        return f"explode(sequence({first}, shiftright({index} + {self.before}, {self.bits})))"
+        return f"explode({self.seeing(index, index)})"
 
     def _scatter_rows(self, points: DataFrame) -> DataFrame:
         points = derive(points, patch_y=self._reached("iy"))
@@ -67,7 +72,7 @@ class Tiling:
 
     def _scatter_columns(self, points: DataFrame) -> DataFrame:
         points = derive(points, patch_x=self._reached("ix"))
-        return derive(points, slot_column=f"ix - {self.origin('patch_x')}", patch_x=self._wrapped("patch_x"))
+        return derive(points, slot_column=f"ix - {self.origin('patch_x')}", patch_x=self.wrapped("patch_x"))
 
     def scatter(self, points: DataFrame) -> DataFrame:
         """Repeat each point (``iy``, ``ix``) for every patch that sees it, with its ``slot`` there."""

@@ -29,6 +29,10 @@ class Lookup(NamedTuple):
         stored, found = checkpoint(rows), seen.get
         return cls(stored, found["bytes"] <= BROADCAST_LIMIT_BYTES, found)
 
+    def narrowed(self, rows: DataFrame) -> "Lookup":
+        """Other rows that are made from these and are no larger, so that they need no measuring of their own."""
+        return self._replace(rows=rows)
+
     @property
     def side(self) -> DataFrame:
         """The rows as the side of a join."""

@@ -21,20 +21,12 @@ from ridgecast.session import checkpoint, ship_package, side_jobs, task_count
 from ridgecast.sources.archive import Archive
 from ridgecast.sources.folders import as_uri, join_path
 from ridgecast.sources.reports import write_report
-from ridgecast.sources.task_files import locate
+from ridgecast.sources.task_files import locate, move_file
 
 COMPACT_NAME = "data.parquet"
 _DISPLACED = "displaced-"
 
 
-def _move(file_system: fs.FileSystem, source: str, target: str) -> None:
-    """Move a file, and first the checksum that Hadoop keeps beside a local one."""
-    source_sum, target_sum = ("/.".join(path.rsplit("/", 1)) + ".crc" for path in (source, target))
-    if file_system.get_file_info(source_sum).is_file:
-        file_system.move(source_sum, target_sum)
-    file_system.move(source, target)
-
-
 def _data_files(file_system: fs.FileSystem, folder: str) -> list[str]:
     entries = file_system.get_file_info(fs.FileSelector(folder, allow_not_found=True))
     return [entry.base_name for entry in entries if entry.extension == "parquet" and entry.base_name[0] not in "._"]
@@ -46,14 +38,14 @@ def swap_files(file_system: fs.FileSystem, folder: str, staged: str, attic: str,
     for name in _data_files(file_system, staged):
         if COMPACT_NAME in present:
             present.add(displaced := f"{_DISPLACED}{uuid.uuid4().hex}.parquet")
-            _move(file_system, f"{folder}/{COMPACT_NAME}", f"{folder}/{displaced}")
-        _move(file_system, f"{staged}/{name}", f"{folder}/{COMPACT_NAME}")
+            move_file(file_system, f"{folder}/{COMPACT_NAME}", f"{folder}/{displaced}")
+        move_file(file_system, f"{staged}/{name}", f"{folder}/{COMPACT_NAME}")
         present.add(COMPACT_NAME)
     if COMPACT_NAME in present:
         file_system.create_dir(attic)
         for name in present - {COMPACT_NAME}:
             if name in old_names or name.startswith(_DISPLACED):
-                _move(file_system, f"{folder}/{name}", f"{attic}/{name}")
+                move_file(file_system, f"{folder}/{name}", f"{attic}/{name}")
 
 
 def _swap_partitions(attic_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -36,7 +36,7 @@ def with_stores(
 def list_output_with_footers(spark: SparkSession, output_root: str, days: Sequence[date] | None = None) -> DataFrame:
     """An output listing of a real tree that includes the row group sizes, as the catalog needs."""
     files = list_files(spark, output_root, output_folders(days)).where(is_data_file("object_key"))
-    return with_footers(files).drop("file_path", "column_names")
+    return with_footers(files).drop("file_path", "column_names", "column_types")
 
 
 def gaps(tables: Tables, as_of: date, days: int = runs.GAP_LOOKBACK_DAYS, model: str | None = None) -> DataFrame:

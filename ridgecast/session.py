@@ -41,7 +41,8 @@ _LOCAL_SETTINGS = {"spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+Use
 
 _PACKAGE = Path(__file__).parent
 _shipped_to: WeakSet[SparkContext] = WeakSet()
-_shipping = threading.Lock()
+_shipping, _planning = threading.Lock(), threading.Lock()
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
 def _is_local(master: str) -> bool:
@@ -101,6 +102,22 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_in_place(rows: DataFrame) -> DataFrame:
+    """A ``checkpoint`` whose partitioning Spark remembers, so that grouping it again needs no shuffle.
+
+    An adaptive plan has no partitioning until it has run, so this one is made without adaptive execution.
+    """
+    settings = rows.sparkSession.conf
+    with _planning:
+        before = settings.get(_ADAPTIVE)
+        settings.set(_ADAPTIVE, "false")
+        try:
+            rows._jdf.queryExecution().executedPlan()
+        finally:
+            settings.set(_ADAPTIVE, before)
+    return checkpoint(rows)
+
+
 def observed(rows: DataFrame, **figures: str) -> tuple[DataFrame, Observation]:
     """The rows, set up so that the first action on them also yields these aggregates, at no extra job."""
     observation = Observation()

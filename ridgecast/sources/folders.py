@@ -82,6 +82,26 @@ def read_file(spark: SparkSession, path: str) -> bytes:
         stream.close()
 
 
+def claim(spark: SparkSession, path: str, mark: str) -> bool:
+    """Make ``path`` a folder that holds ``mark``. Of several jobs that try at once, this is true for exactly one.
+
+    Renaming a file may replace another, but renaming a folder never replaces one that has content.
+    """
+    file_system, location = _locate(spark, path)
+    draft = join_path(path.rpartition("/")[0], f"_draft-{uuid.uuid4().hex}")
+    create_file(spark, join_path(draft, "mark"), mark.encode())
+    file_system.rename(_locate(spark, draft)[1], location)
+    if (winner := claimed(spark, path)) is None:
+        raise OSError(f"{path} could not be created.")
+    return winner == mark
+
+
+def claimed(spark: SparkSession, path: str) -> str | None:
+    """The mark of the job that has claimed ``path``, if any has."""
+    file_system, location = _locate(spark, mark := join_path(path, "mark"))
+    return read_file(spark, mark).decode() if file_system.exists(location) else None
+
+
 def create_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that readers see whole or not at all. An existing file is an error."""
     file_system, location = _locate(spark, path)

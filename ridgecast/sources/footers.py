@@ -5,35 +5,41 @@ from collections.abc import Iterator
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
-from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
 from ridgecast.session import ship_package
 from ridgecast.sources.task_files import locate
 
+_FOOTER = StructType().add("row_group_bytes", ArrayType(LongType()))
+_FOOTER.add("column_names", ArrayType(StringType())).add("column_types", ArrayType(StringType()))
 
-def _footer(uri: str) -> tuple[list[int] | None, list[str] | None]:
+
+def _footer(uri: str) -> dict[str, list]:
     file_system, path = locate(uri)
     try:
         metadata = pq.read_metadata(path, filesystem=file_system)
     except (OSError, pa.ArrowInvalid):
-        return None, None
+        return {}
     groups = map(metadata.row_group, range(metadata.num_row_groups))
     sizes = [sum(group.column(at).total_compressed_size for at in range(group.num_columns)) for group in groups]
-    return sizes, metadata.schema.names
+    types = [column.physical_type for column in metadata.schema]
+    return {"row_group_bytes": sizes, "column_names": metadata.schema.names, "column_types": types}
 
 
 def _add_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        footers = [_footer(uri) for uri in batch["file_path"].to_pylist()]
-        sizes = pa.array([sizes for sizes, _ in footers], pa.list_(pa.int64()))
-        names = pa.array([names for _, names in footers], pa.list_(pa.string()))
-        yield batch.append_column("row_group_bytes", sizes).append_column("column_names", names)
+        found = [_footer(uri) for uri in batch["file_path"].to_pylist()]
+        footers = pa.RecordBatch.from_pylist(found, to_arrow_schema(_FOOTER))
+        yield pa.record_batch(batch.columns + footers.columns, batch.column_names + footers.column_names)
 
 
 def with_footers(files: DataFrame) -> DataFrame:
-    """For each URI in ``file_path``, add ``row_group_bytes`` and ``column_names``; null if unreadable."""
+    """For each URI in ``file_path``, add ``row_group_bytes``, ``column_names`` and Parquet's ``column_types``.
+
+    All three are null if the file is unreadable.
+    """
     spark = files.sparkSession
     ship_package(spark)
-    schema = T.StructType([*files.schema.fields])
-    schema.add("row_group_bytes", T.ArrayType(T.LongType())).add("column_names", T.ArrayType(T.StringType()))
-    return files.repartition(spark.sparkContext.defaultParallelism, "file_path").mapInArrow(_add_footers, schema)
+    spread = files.repartition(spark.sparkContext.defaultParallelism, "file_path")
+    return spread.mapInArrow(_add_footers, StructType([*files.schema, *_FOOTER]))

@@ -12,6 +12,7 @@ from ridgecast.sources.folders import any_of, last_match, literal_pattern
 
 RUN_FOLDERS = {"model": "string", "date": "date", "hour": "int"}
 
+DATA_FILES = "*.parquet"
 DISTINCT_DAYS = "array_join(sort_array(collect_set(string(date))), ' ')"
 
 PARQUET_OPTIONS = {
@@ -44,10 +45,11 @@ def read_run_folders(
     folders: Mapping[str, str] = RUN_FOLDERS,
     only: DataFrame | None = None,
     file_format: str = "parquet",
+    names: str = DATA_FILES,
 ) -> DataFrame:
     """The ``columns`` of the data files in a tree of typed ``folders``, with ``file_path`` and ``file_row``.
 
-    Hidden files, other endings and whatever lies outside the deepest folders are ignored. ``only`` lists
+    Hidden files, other ``names`` and whatever lies outside the deepest folders are ignored. ``only`` lists
     the wanted partitions. Only the folders of its dates are listed, and a join picks the partitions among them.
     """
     levels = [f"{name}=*" for name in folders]
@@ -64,7 +66,7 @@ def read_run_folders(
         if last_match(spark, tops) is None:
             return empty_table(spark, f"{schema}, file_path string, file_row bigint")
         reader = spark.read.format(file_format).schema(schema)
-        reader = reader.options(basePath=path, pathGlobFilter="*.parquet", ignoreInvalidPartitionPaths=True)
+        reader = reader.options(basePath=path, pathGlobFilter=names, ignoreInvalidPartitionPaths=True)
         row = "_metadata.row_index" if file_format == "parquet" else "0L"
         # Spark stores an empty name as it does a null one.
         stored = derive(reader.load(tops), file_path="_metadata.file_path", file_row=row, model="coalesce(model, '')")

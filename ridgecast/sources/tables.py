@@ -66,6 +66,7 @@ class Tables:
         self.spark = spark
         self._folder = folder
         self._elsewhere = _known(elsewhere)
+        self._find_tiles: Callable[[DataFrame | None], DataFrame] | None = None
 
     def replacing(self, **elsewhere: str | DataFrame) -> "Tables":
         """The same tables, with some taken from elsewhere."""
@@ -73,6 +74,12 @@ class Tables:
         tables._elsewhere = self._elsewhere | _known(elsewhere)
         return tables
 
+    def with_tile_source(self, find_tiles: Callable[[DataFrame | None], DataFrame]) -> "Tables":
+        """The same tables, with ``tiles`` answered by an index."""
+        tables = copy(self)
+        tables._find_tiles = find_tiles
+        return tables
+
     def _source(self, name: str) -> str | DataFrame:
         if name in self._elsewhere:
             return self._elsewhere[name]
@@ -91,6 +98,10 @@ class Tables:
         """The source chunks of some files. ``choose`` filters any table by its ``object_key``."""
         return choose(self["source_chunks"])
 
+    def tiles(self, regions: DataFrame | None = None) -> DataFrame:
+        """The elevation tiles: at least those that the rasters of some regions need, or else all."""
+        return self._find_tiles(regions) if self._find_tiles else self["dem_tiles"]
+
     def stream(self, name: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
         """Follow a table as files are added to it, taking about ``bytes_per_batch`` at a time."""
         source = self._source(name)

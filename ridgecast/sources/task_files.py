@@ -20,3 +20,14 @@ def locate(uri: str) -> tuple[fs.FileSystem, str]:
     parts = urlsplit(uri)
     file_system, root = _store(parts.scheme or "file", parts.netloc)
     return file_system, root + unquote(parts.path)
+
+
+def move_file(file_system: fs.FileSystem, source: str, target: str, may_be_gone: bool = False) -> None:
+    """Move a file, and first the checksum that Hadoop keeps beside a local one."""
+    checksums = tuple("/.".join(path.rsplit("/", 1)) + ".crc" for path in (source, target))
+    for paths, is_optional in ((checksums, True), ((source, target), may_be_gone)):
+        try:
+            file_system.move(*paths)
+        except OSError:
+            if not is_optional or file_system.get_file_info(paths[0]).is_file:
+                raise

@@ -50,7 +50,7 @@ def test_partitions_become_one_sorted_file_and_the_rest_is_untouched(spark, tmp_
 @pytest.mark.parametrize("names", [["part-0", "part-1"], ["data", "part-1"]])
 @pytest.mark.parametrize("moves", range(3))
 def test_a_stop_between_two_moves_loses_no_row(tmp_path, monkeypatch, names, moves):
-    folder, staged, move, made = tmp_path / "partition", tmp_path / "staged", compaction._move, count()
+    folder, staged, move, made = tmp_path / "partition", tmp_path / "staged", compaction.move_file, count()
     for number, name in enumerate(names):
         save(folder, name, [number])
     save(staged, "new", [0, 1])
@@ -61,7 +61,7 @@ def test_a_stop_between_two_moves_loses_no_row(tmp_path, monkeypatch, names, mov
             raise OSError("stopped")
         move(*paths)
 
-    monkeypatch.setattr(compaction, "_move", failing)
+    monkeypatch.setattr(compaction, "move_file", failing)
     with pytest.raises(OSError, match="stopped"):
         compaction.swap_files(*arguments)
     assert set(pq.read_table(folder)["h3_index"].to_pylist()) == {0, 1}
