@@ -2,8 +2,8 @@
 
 ``targets`` has one row per cell with ``h3_index``, ``h3_res``, ``lat``, ``lon``, ``elev``, ``slope``,
 ``aspect`` and the job's reference elevation ``z_ref``; with a ``region_id``, each region is a job of
-its own. ``grid`` has any of the source variables, with null for what is missing, and only the
-measures that follow from those are computed.
+its own. ``grid`` is a table of landed nodes or a ``regrid.Grid``. It has any of the source variables,
+with null for what is missing, and only the measures that follow from those are computed.
 
 Units and lapse rates come from means over a job's whole area, so the interpolated values are needed
 twice. Rather than storing them, the much smaller grid patches are stored and blended twice.
@@ -19,9 +19,10 @@ from ridgecast.functions.times import valid_time
 from ridgecast.operators import corrections, regrid, units
 from ridgecast.operators.corrections import Physics
 from ridgecast.operators.derived import with_derived_measures
+from ridgecast.operators.regrid import Grid
 from ridgecast.operators.skew import Lookup, join_lookup
 from ridgecast.schema import MEASURES, RUN, RUN_STEP, measures_among
-from ridgecast.session import checkpoint
+from ridgecast.session import checkpoint, checkpoint_in_place
 
 ELEVATION_BAND_M = 500
 
@@ -37,13 +38,16 @@ def _area(rows: DataFrame) -> list[str]:
     return [name for name in ("region_id", "h3_res") if name in rows.columns]
 
 
-def _prepare(targets: DataFrame, physics: Physics) -> regrid.Targets:
-    return regrid.Targets(regrid.locate(corrections.with_terrain_factors(targets, physics)).drop("slope"))
+def _prepare(grid: Grid, targets: DataFrame, physics: Physics) -> regrid.Targets:
+    return grid.locate(corrections.with_terrain_factors(targets, physics).drop("slope"))
 
 
-def _stored_patches(grid: DataFrame, located: regrid.Targets) -> DataFrame:
-    """A patch holds far more work than bytes, so even a few are spread over the cores."""
-    patches, cores = checkpoint(regrid.node_patches(grid, located)), grid.sparkSession.sparkContext.defaultParallelism
+def _stored_patches(grid: Grid, located: regrid.Targets) -> DataFrame:
+    """Many patches stay as both passes' joins need them. A few hold far more work than bytes, and are spread."""
+    if located.is_joined_by_patch:
+        return checkpoint_in_place(grid.patches(located))
+    patches = checkpoint(grid.patches(located))
+    cores = patches.sparkSession.sparkContext.defaultParallelism
     is_spread = located.is_crowded or patches.rdd.getNumPartitions() * 2 >= cores
     return patches if is_spread else checkpoint(patches.repartition(cores))
 
@@ -55,7 +59,7 @@ def _interpolate(patches: DataFrame, located: regrid.Targets, physics: Physics)
 
 def _step_figures(interpolated: DataFrame, physics: Physics) -> DataFrame:
     """Per area, run and step: the run's field means and the step's lapse rate."""
-    area, probed = _area(interpolated), units.probed_variables(interpolated)
+    area, probed = _area(interpolated), units.probed_variables(interpolated.columns)
     has_both = {"t", "t2"} <= set(probed)
     difference = "t - t2" if has_both else "double(NULL)"
     steps = interpolated.groupBy(*area, *RUN_STEP).agg(
@@ -68,18 +72,19 @@ def _step_figures(interpolated: DataFrame, physics: Physics) -> DataFrame:
     return corrections.with_lapse_rate(derive(derive(steps, **means), mean_diff_c=f"mean_diff + ({unit_gap})"), physics)
 
 
-def lapse_rates(grid: DataFrame, targets: DataFrame, physics: Physics = Physics()) -> DataFrame:
+def lapse_rates(grid: Grid | DataFrame, targets: DataFrame, physics: Physics = Physics()) -> DataFrame:
     """Each step's lapse rate, from the model's own temperatures at 850 hPa and 2 m."""
-    located = _prepare(targets, physics)
-    figures = _step_figures(_interpolate(regrid.node_patches(grid, located), located, physics), physics)
+    located = _prepare(grid := regrid.as_grid(grid), targets, physics)
+    figures = _step_figures(_interpolate(grid.patches(located), located, physics), physics)
     columns = ("z_ref", "cells", "mean_diff_c", "lapse_rate", "is_default")
     return figures.select(*_area(targets), *RUN_STEP, *columns)
 
 
-def _corrected(grid: DataFrame, targets: DataFrame, physics: Physics) -> Downscaled:
-    probed, located, keys = units.probed_variables(grid), _prepare(targets, physics), [*_area(targets), *RUN_STEP]
+def _corrected(grid: Grid | DataFrame, targets: DataFrame, physics: Physics) -> Downscaled:
+    located = _prepare(grid := regrid.as_grid(grid), targets, physics)
+    probed, keys = units.probed_variables(grid.variables), [*_area(targets), *RUN_STEP]
     if not probed:
-        rows = _interpolate(regrid.node_patches(grid, located), located, physics)
+        rows = _interpolate(grid.patches(located), located, physics)
         return Downscaled(corrections.correct_measures(units.to_measures(rows)), rows.select(*keys).distinct())
 
     rows = _interpolate(_stored_patches(grid, located), located, physics)
@@ -88,12 +93,12 @@ def _corrected(grid: DataFrame, targets: DataFrame, physics: Physics) -> Downsca
     return Downscaled(corrections.correct_measures(measures), figures.rows.select(*keys))
 
 
-def corrected(grid: DataFrame, targets: DataFrame, physics: Physics = Physics()) -> DataFrame:
+def corrected(grid: Grid | DataFrame, targets: DataFrame, physics: Physics = Physics()) -> DataFrame:
     """Interpolated, converted and corrected measures, next to the factors that produced them."""
     return _corrected(grid, targets, physics).rows
 
 
-def downscale_steps(grid: DataFrame, targets: DataFrame, physics: Physics = Physics()) -> Downscaled:
+def downscale_steps(grid: Grid | DataFrame, targets: DataFrame, physics: Physics = Physics()) -> Downscaled:
     """The rows of ``downscale``, with the steps that they cover."""
     rows, steps = _corrected(grid, targets, physics)
     rows = with_derived_measures(rows, physics.height_500hpa)
@@ -101,7 +106,7 @@ def downscale_steps(grid: DataFrame, targets: DataFrame, physics: Physics = Phys
     return Downscaled(rows.selectExpr(*keys, *measures_among(rows.columns)), steps)
 
 
-def downscale(grid: DataFrame, targets: DataFrame, physics: Physics = Physics()) -> DataFrame:
+def downscale(grid: Grid | DataFrame, targets: DataFrame, physics: Physics = Physics()) -> DataFrame:
     """Every corrected and derived measure, unrounded, per run, cell and valid time."""
     return downscale_steps(grid, targets, physics).rows
 

@@ -1,12 +1,15 @@
 """Interpolate the quarter-degree grid onto scattered points, across the longitude seam."""
 
 import math
+from collections.abc import Sequence
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 
 from ridgecast.functions import derive, fence, named, stack
 from ridgecast.functions.angles import length
 from ridgecast.functions.numeric import finite, nan_to_null
+from ridgecast.operators import slices
 from ridgecast.operators.patches import PATCH, Tiling
 from ridgecast.operators.skew import Lookup, lookup_table
 from ridgecast.schema import NODES_AROUND_GLOBE, NODES_PER_DEGREE, RUN, RUN_STEP, variables_among
@@ -15,7 +18,6 @@ from ridgecast.session import task_count
 TARGETS_PER_PART = 2048
 
 _QUADS = Tiling(bits=3, after=1, period=NODES_AROUND_GLOBE)
-_PLACE_BITS = (_QUADS.side**2).bit_length()
 _LAST_QUAD_ROW = 90 * NODES_PER_DEGREE - 1
 
 # Each corner of a quad: its slot relative to the south-west one, and its bilinear weight.
@@ -47,54 +49,105 @@ class Targets:
     """Located targets, computed once, and the ``patches`` that have any.
 
     A city at a fine resolution puts a million targets in one patch, and every run and step multiplies
-    them. So a crowded patch is split into parts, each with a copy of the patch's nodes.
+    them. So a crowded patch is split into parts, each with a copy of the patch's nodes. ``keys`` name a patch.
     """
 
-    def __init__(self, located: DataFrame):
-        self._located = Lookup.of(located)
-        loads = self._located.rows.groupBy(*PATCH).agg(*named(parts=f"int(ceil(count(*) / {TARGETS_PER_PART}))"))
+    def __init__(self, located: DataFrame, keys: Sequence[str] = PATCH):
+        self._located, self.keys = Lookup.of(located), [*keys]
+        loads = self._located.rows.groupBy(*keys).agg(*named(parts=f"int(ceil(count(*) / {TARGETS_PER_PART}))"))
         loads = Lookup.of(loads, is_crowded="any(parts > 1)")
         self.patches, self.is_crowded = loads.side, bool(loads.figures["is_crowded"])
 
+    @property
+    def is_joined_by_patch(self) -> bool:
+        """Whether the targets are too many to broadcast and lie in many patches, none of them crowded."""
+        return not self._located.is_small and not self.is_crowded
+
+    def assemble(self, cut: DataFrame, tiling: Tiling) -> DataFrame:
+        """The patches of some slices. Where ``meet`` would shuffle them again, one shuffle serves both steps."""
+        placed = cut.repartition(*self.keys) if self.is_joined_by_patch else cut
+        return slices.assemble(placed, tiling, [*self.keys, *RUN_STEP])
+
     def meet(self, patches: DataFrame) -> DataFrame:
         """Pair each row of ``patches`` with the targets in it."""
         if not self.is_crowded:
-            return patches.join(self._located.side, [*PATCH])
-        placed = self._located.rows.join(self.patches, [*PATCH])
-        placed = derive(placed, part="pmod(hash(slot, northward, eastward), parts)").drop("parts")
-        copies = derive(patches.join(self.patches, [*PATCH]), part="explode(sequence(0, parts - 1))").drop("parts")
+            return patches.join(self._located.side, self.keys)
+        placed = derive(self._located.rows.join(self.patches, self.keys), part="pmod(hash(*), parts)").drop("parts")
+        copies = derive(patches.join(self.patches, self.keys), part="explode(sequence(0, parts - 1))").drop("parts")
         # The join's output dwarfs its input, so the input's size must not set the number of tasks.
-        copies = copies.repartition(task_count(patches), *PATCH, "part")
-        side = self._located._replace(rows=placed).side if self._located.is_small else placed.hint("merge")
-        return copies.join(side, [*PATCH, "part"]).drop("part")
+        copies = copies.repartition(task_count(patches), *self.keys, "part")
+        side = self._located.narrowed(placed).side if self._located.is_small else placed.hint("merge")
+        return copies.join(side, [*self.keys, "part"]).drop("part")
+
+
+class Grid(Protocol):
+    """Forecast runs, in whatever form, that can be interpolated."""
+
+    variables: list[str]
+
+    def locate(self, targets: DataFrame) -> Targets:
+        """Find the patch and quad of every target (``lat``, ``lon``)."""
 
+    def patches(self, targets: Targets) -> DataFrame:
+        """One row per run, step and patch with a target, as ``slices.assemble`` gives them."""
 
-def within_reach(cells: DataFrame, grid: DataFrame) -> DataFrame:
-    """The cells in patches that have a node. No other cell can get a value."""
-    reached = lookup_table(_QUADS.scatter(with_node_indices(grid)).select(*PATCH).distinct())
-    located = locate(derive(cells, centre="struct(lat, lon)")).join(reached, [*PATCH], "left_semi")
-    return located.select("*", "centre.*").select(*cells.columns)
+
+def packed_patches(nodes: DataFrame, tiling: Tiling, targets: Targets) -> DataFrame:
+    """The patches of numbered nodes. Nodes that no target needs are dropped before any shuffle."""
+    needed = tiling.scatter(nodes).join(targets.patches, targets.keys, "left_semi")
+    return targets.assemble(slices.of_nodes(needed, [*targets.keys, *RUN_STEP]), tiling)
 
 
 def node_patches(grid: DataFrame, targets: Targets) -> DataFrame:
-    """The grid as one row per run, step and two-degree patch with a target, with one array per variable.
+    """Landed rows as one row per run, step and two-degree patch with a target."""
+    return packed_patches(with_node_indices(grid), _QUADS, targets)
 
-    The arrays hold the patch's ``nodes`` in no particular order. The low bits of ``places[slot]`` tell
-    where a slot's node is in them, and point past their end for a slot without one.
-    """
-    variables = variables_among(grid.columns)
-    taken_first = f"array_union(points.slot, sequence(0, {_QUADS.side**2 - 1}))"
-    places = f"sort_array(transform({taken_first}, (slot, place) -> shiftleft(slot, {_PLACE_BITS}) | place))"
-    return _QUADS.sparse(with_node_indices(grid), RUN_STEP, variables, targets.patches).selectExpr(
-        *PATCH, *RUN_STEP, "size(points) AS nodes", f"{places} AS places", *(f"points.{name}" for name in variables)
-    )
+
+class NodeGrid:
+    """Landed rows of the quarter-degree grid, one per run, step and node."""
+
+    def __init__(self, nodes: DataFrame):
+        self._nodes, self.variables = nodes, variables_among(nodes.columns)
+
+    def locate(self, targets: DataFrame) -> Targets:
+        return Targets(locate(targets))
+
+    def patches(self, targets: Targets) -> DataFrame:
+        return node_patches(self._nodes, targets)
+
+
+class ArrayGrid:
+    """The quarter-degree grid as the ``chunks.kept_chunks`` of source files, which are never unpacked into rows."""
+
+    def __init__(self, chunks: DataFrame, variables: Sequence[str]):
+        self._bands, self.variables = slices.bands(chunks, _QUADS), variables_among(variables)
+
+    def locate(self, targets: DataFrame) -> Targets:
+        return Targets(locate(targets))
+
+    def patches(self, targets: Targets) -> DataFrame:
+        cut = slices.of_bands(self._bands.join(targets.patches, "patch_y", "left_semi"), _QUADS, self.variables)
+        return targets.assemble(cut.join(targets.patches, targets.keys, "left_semi"), _QUADS)
+
+    def within_reach(self, cells: DataFrame) -> DataFrame:
+        """The cells in patches that have a node. No other cell can get a value. No values are read for this."""
+        extents = self._bands.select("patch_y", "west", "east").distinct()
+        reached = derive(extents, across=f"explode({_QUADS.seeing('west', 'east')})")
+        reached = lookup_table(reached.select("patch_y", *named(patch_x=_QUADS.wrapped("across"))).distinct())
+        located = locate(derive(cells, centre="struct(lat, lon)")).join(reached, [*PATCH], "left_semi")
+        return located.select("*", "centre.*").select(*cells.columns)
+
+
+def as_grid(grid: Grid | DataFrame) -> Grid:
+    """A plain table stands for landed quarter-degree rows."""
+    return NodeGrid(grid) if isinstance(grid, DataFrame) else grid
 
 
 def with_corners(patches: DataFrame, targets: Targets) -> DataFrame:
     """One row per run, step and located target with a node at some corner, and the corners' places."""
 
     def place(offset: int | str) -> str:
-        return f"coalesce(get(places, slot + {offset}), -1) & {(1 << _PLACE_BITS) - 1}"
+        return f"coalesce(get(places, slot + {offset}), -1) & {(1 << slices.PLACE_BITS) - 1}"
 
     corners = derive(
         targets.meet(patches),
@@ -105,9 +158,9 @@ def with_corners(patches: DataFrame, targets: Targets) -> DataFrame:
     return fence(corners, "nodes").where(f"least({', '.join(_CORNERS)}) < nodes").drop("nodes")
 
 
-def _corners(grid: DataFrame, cells: DataFrame) -> DataFrame:
-    targets = Targets(locate(cells))
-    return with_corners(node_patches(grid, targets), targets)
+def _corners(grid: Grid, cells: DataFrame) -> DataFrame:
+    targets = grid.locate(cells)
+    return with_corners(grid.patches(targets), targets)
 
 
 def _blend(variable: str) -> str:
@@ -121,10 +174,10 @@ def blend_corners(corners: DataFrame) -> DataFrame:
     return fence(blended, "step")
 
 
-def bilinear(grid: DataFrame, targets: DataFrame) -> DataFrame:
+def bilinear(grid: Grid | DataFrame, targets: DataFrame) -> DataFrame:
     """The grid's variables at every target (``lat``, ``lon``), per run and step."""
-    blended = blend_corners(_corners(grid, targets))
-    return blended.select(*RUN_STEP, *targets.drop("lat", "lon").columns, *variables_among(grid.columns))
+    blended = blend_corners(_corners(grid := as_grid(grid), targets))
+    return blended.select(*RUN_STEP, *targets.drop("lat", "lon").columns, *grid.variables)
 
 
 def fill_report(grid: DataFrame, targets: DataFrame) -> DataFrame:
@@ -132,7 +185,7 @@ def fill_report(grid: DataFrame, targets: DataFrame) -> DataFrame:
     variables = variables_among(grid.columns)
     counts = {f"blended_{name}": f"count({_blend(name)})" for name in variables}
     counts |= {f"valued_{name}": f"count(get({name}, nearest))" for name in variables}
-    runs = _corners(grid, targets).groupBy(*RUN)
+    runs = _corners(NodeGrid(grid), targets).groupBy(*RUN)
     outcomes = {
         name: [f"blended_{name}", f"valued_{name} - blended_{name}", f"n_rows - valued_{name}"]
         for name in variables

@@ -4,6 +4,7 @@ Sources do not say which units they use, so the mean of a whole field decides: a
 to all of a run's values of a variable or to none.
 """
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -38,9 +39,9 @@ CONVERSIONS = {
 }
 
 
-def probed_variables(rows: DataFrame) -> list[str]:
-    """The variables of ``rows`` whose units are told from their mean."""
-    return [name for name in variables_among(rows.columns) if CONVERSIONS[name].if_mean]
+def probed_variables(columns: Iterable[str]) -> list[str]:
+    """The variables among ``columns`` whose units are told from their mean."""
+    return [name for name in variables_among(columns) if CONVERSIONS[name].if_mean]
 
 
 def converted(variable: str, value: str) -> str:
@@ -54,10 +55,10 @@ def to_measures(rows: DataFrame) -> DataFrame:
     """Replace each source variable by its measure, given the means of the probed ones."""
     variables = variables_among(rows.columns)
     measures = {CONVERSIONS[name].measure: converted(name, f"double({name})") for name in variables}
-    return derive(rows, **measures).drop(*variables, *(f"mean_{name}" for name in probed_variables(rows)))
+    return derive(rows, **measures).drop(*variables, *(f"mean_{name}" for name in probed_variables(variables)))
 
 
 def convert_nodes(nodes: DataFrame) -> DataFrame:
     """Convert distinct grid rows, deciding the units run by run."""
-    means = {f"mean_{name}": f"avg({name})" for name in probed_variables(nodes)}
+    means = {f"mean_{name}": f"avg({name})" for name in probed_variables(nodes.columns)}
     return to_measures(with_group_figures(nodes, RUN, "step, lat, lon", **means) if means else nodes)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ridgecast.box import Box
-from ridgecast.operators import chunks, grid
+from ridgecast.operators import chunks, grid, lattices
 from ridgecast.plans.ingest import land_files
 from ridgecast.session import scratch_folder
 from ridgecast.sources.tables import Tables
@@ -35,3 +35,8 @@ def run_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extent, repeats, missing values and range of every landed run and variable."""
     tables = Tables(spark, data_dir)
     return grid.profile_runs(tables["forecast_grid"], tables["forecast_models"])
+
+
+def run_lattices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each landed run's origin, spacing, size and wrap, from its coordinates alone."""
+    return lattices.describe(lattices.lattice_lines(Tables(spark, data_dir)["forecast_grid"]))
