@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from ridgecast.functions import cell_ids, derive, named
 from ridgecast.functions.angles import direction, length
 from ridgecast.functions.numeric import as_double
+from ridgecast.operators.id_ranges import scan_filter
 from ridgecast.schema import DEFAULT_RESOLUTION, FINEST_CELL_TERRAIN, TERRAIN_FIELDS
 
 TARGET_COLUMNS = ("h3_res", "h3_index", "lat", "lon", "elev", "slope", "aspect", "z_ref")
@@ -33,6 +34,13 @@ def to_parents(terrain: DataFrame) -> DataFrame:
     return derive(parents, aspect_circular=bearing).drop("east", "north")
 
 
+def near(terrain: DataFrame, cells: DataFrame) -> DataFrame:
+    """What ``attach`` needs for some cells and perhaps a little more, read from their own row groups alone."""
+    stored_res = "greatest(h3_res, 1)"
+    first, last = (cell_ids.descendant("h3_index", stored_res, f"if(h3_res = 0, {child}, 0)", 1) for child in (0, 6))
+    return terrain.where(scan_filter(cells.select(*named(first_index=first, last_index=last))))
+
+
 def attach(cells: DataFrame, terrain: DataFrame) -> DataFrame:
     """Give cells their terrain, and ``matched`` if it includes an elevation.
 

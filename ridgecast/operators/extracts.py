@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ridgecast.functions import derive, named, over
 from ridgecast.functions.times import run_time
+from ridgecast.operators.id_ranges import near_cells
 from ridgecast.operators.ordered import top_rows
 from ridgecast.operators.published import newest_rows, without_nan
 from ridgecast.operators.skew import join_lookup, lookup_table
@@ -76,12 +77,16 @@ def strongest_shear(rows: DataFrame, cells: DataFrame, count: int = 20, above: i
     return _with_centres(top, cells, measures)
 
 
-def region_rows(rows: DataFrame, members: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """The rows of every region's ``cells_in_boxes``, with coordinates."""
+def _per_region(rows: DataFrame, members: DataFrame, measures: Sequence[str]) -> DataFrame:
     joined = at_resolution(rows, measures).join(members, "h3_index")
     return joined.select("region_id", *PUBLISHED_RUN, *_CELL_TIME, "lat", "lon", *measures)
 
 
+def region_rows(rows: DataFrame, members: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """The rows of every region's ``cells_in_boxes``, with coordinates. Row groups of other places are not read."""
+    return _per_region(near_cells(rows, members), members, measures)
+
+
 def _latest_somewhere(rows: DataFrame, members: DataFrame) -> DataFrame:
     """The few runs that are a model's latest in some region, found from the key columns alone."""
     per_cell = at_resolution(rows, []).groupBy("h3_index", "model").agg(*named(init_time=f"max({run_time()})"))
@@ -91,9 +96,9 @@ def _latest_somewhere(rows: DataFrame, members: DataFrame) -> DataFrame:
 
 def latest_region_forecast(rows: DataFrame, members: DataFrame, count: int = 100) -> DataFrame:
     """The first rows, by time and cell, of the latest run that each model has in each region."""
-    keys = ("region_id", "model")
+    keys, rows = ("region_id", "model"), near_cells(rows, members)
     recent = join_lookup(derive(rows, init_time=run_time()), _latest_somewhere(rows, members), RUN, "h3_index")
-    candidates = derive(region_rows(recent, members, EVERYDAY_MEASURES), init_time=run_time())
+    candidates = derive(_per_region(recent, members, EVERYDAY_MEASURES), init_time=run_time())
     top = top_rows(candidates, keys, "init_time DESC, valid_time, h3_index", count)
     latest = derive(top, latest=f"max(init_time) {over(keys)}").where("init_time = latest")
     return latest.select(*keys, "place", "run_date", "run_hour", *_CELL_TIME, "lat", "lon", *EVERYDAY_MEASURES)
@@ -103,6 +108,7 @@ def point_forecast(rows: DataFrame, regions: DataFrame, cells: DataFrame, radius
     """The newest values per model and time at the cell nearest to the middle of each region's box."""
     places = regions.selectExpr("region_id", "(min_lat + max_lat) / 2 AS lat", "(min_lon + max_lon) / 2 AS lon")
     nearest = nearest_cells(places, cells.where(f"h3_res = {DEFAULT_RESOLUTION}"), "region_id", radius_km)
-    series = at_resolution(rows, EVERYDAY_MEASURES).join(lookup_table(nearest), "h3_index")
+    nearest = lookup_table(nearest)
+    series = at_resolution(near_cells(rows, nearest), EVERYDAY_MEASURES).join(nearest, "h3_index")
     keys = ("region_id", "model", "valid_time", "h3_index", "distance_km")
     return newest_rows(series.select(*keys, *named(init_time=run_time()), *EVERYDAY_MEASURES), keys)

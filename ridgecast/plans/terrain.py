@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from ridgecast.functions import derive
-from ridgecast.operators import mosaic, regions
+from ridgecast.operators import cell_terrain, mosaic, regions
 from ridgecast.operators.raster import Raster
 from ridgecast.operators.spatial import BOX, IS_REVERSED
 from ridgecast.schema import FINEST_CELL_TERRAIN, TERRAIN_FIELDS
@@ -30,12 +30,13 @@ class RegionTerrain:
     """
 
     def __init__(self, tables: Tables):
-        asked, cells = tables["job_regions"], tables["hex_cells"]
+        asked = tables["job_regions"]
+        cells = checkpoint(regions.cells_of(asked, tables["hex_cells"]))
         try:
-            self.cells = checkpoint(regions.cells_with_terrain(asked, cells, tables["cell_terrain"]))
+            self.cells = checkpoint(cell_terrain.attach(cells, cell_terrain.near(tables["cell_terrain"], cells)))
         except (PySparkException, Py4JJavaError) as error:
             nothing = empty_table(tables.spark, SCHEMAS["cell_terrain"])
-            self.cells = checkpoint(regions.cells_with_terrain(asked, cells, nothing))
+            self.cells = checkpoint(cell_terrain.attach(cells, nothing))
             log.warning("The cell terrain cannot be read, so rasters are used: %s", str(error).split("\n")[0])
         self.levels = checkpoint(regions.coverage(asked, self.cells))
 
@@ -50,7 +51,7 @@ class StoredRasters(NamedTuple):
 
 def build_rasters(tables: Tables, output: str, per_degree: float = mosaic.POINTS_PER_DEGREE) -> StoredRasters:
     """Mosaic each region's raster, derive its terrain fields and put it in the ``RasterStore`` ``<output>/rasters``."""
-    asked, tiles = tables["job_regions"], tables["dem_tiles"]
+    tiles = tables.tiles(asked := tables["job_regions"])
     with side_jobs(tables.spark) as start:
         broken = tiles.where(f"NOT {mosaic.IS_SOUND}").select("tile_id", "provider", *BOX)
         broken = start(write_report, broken, output, "broken_tiles")
@@ -65,7 +66,7 @@ def build_rasters(tables: Tables, output: str, per_degree: float = mosaic.POINTS
 
 def precompute_cell_terrain(tables: Tables, output: str, per_degree: float = mosaic.POINTS_PER_DEGREE) -> DataFrame:
     """Turn all tiles into the per-cell terrain table, one folder per resolution. The sea is left out."""
-    world = derive(checkpoint(mosaic.mosaic(tables["dem_tiles"], per_degree).drop("tile_id")), region_id="0")
+    world = derive(checkpoint(mosaic.mosaic(tables.tiles(), per_degree).drop("tile_id")), region_id="0")
     cells = derive(tables["hex_cells"].where(f"h3_res BETWEEN 1 AND {FINEST_CELL_TERRAIN}"), region_id="0")
     land = Raster(world, per_degree).sample(cells).where("elev IS NOT NULL AND NOT is_sea")
     table = land.selectExpr("h3_index", "h3_res", *(f"float({name}) AS {name}" for name in TERRAIN_FIELDS))

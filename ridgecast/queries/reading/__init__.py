@@ -4,8 +4,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridgecast.operators import extracts, summaries
+from ridgecast.operators import extracts, published, regions, summaries
+from ridgecast.plans import places
+from ridgecast.session import scratch_folder, side_jobs
 from ridgecast.sources.archive import Archive
+from ridgecast.sources.cell_folders import in_id_ranges, store_cells
+from ridgecast.sources.folders import join_path
 from ridgecast.sources.tables import Tables
 
 
@@ -32,6 +36,16 @@ def region_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracts.region_rows(tables["published_forecast"], _members(tables), measures)
 
 
+def region_id_ranges(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the archive and the terrain sorted by cell, and count their rows in every region's ranges of ids."""
+    tables, archive = Tables(spark, data_dir), Archive(spark, output or scratch_folder(spark, "places"))
+    terrain_path = join_path(archive.root, "terrain")
+    with side_jobs(spark) as start:
+        start(store_cells, in_id_ranges(tables["cell_terrain"]), terrain_path)
+        archive.replace(published.without_nan(tables["published_forecast"]))
+    return places.range_contents(regions.cells_of(tables["job_regions"], tables["hex_cells"]), archive, terrain_path)
+
+
 def city_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 100 rows of each model's latest forecast in every region's box."""
     tables = Tables(spark, data_dir)
