@@ -13,7 +13,7 @@ from ridgecast.operators.published import Layouts
 from ridgecast.schema import COARSEST_ROLLUP, PARTITION, PUBLISHED_RUN
 from ridgecast.session import checkpoint, side_jobs
 from ridgecast.sources.archive import Archive
-from ridgecast.sources.cell_ranges import CellRanges
+from ridgecast.sources.cell_ranges import UNDIVIDED, CellRanges
 from ridgecast.sources.folders import is_folder, join_path
 from ridgecast.sources.reports import write_report
 
@@ -36,10 +36,11 @@ def store_cascade(
 ) -> DataFrame:
     """Store the levels above ``rows``, or only the first ``levels`` of them; return each stored row's partition.
 
-    Each level is committed on its own while the next is computed, so it survives a later failure.
+    Each level is committed on its own while the next is computed, so it survives a later failure. The
+    tasks that compute the levels hold ranges of cells, so they also write them.
     """
-    ranges, stored = ranges or CellRanges.of(rows), [rows.limit(0)]
-    cascade = rollup.cascade(rows, lambda level, height: archive.arranged(level, ranges.coarser(height)))
+    ranges, stored = UNDIVIDED if archive.one_file else ranges or CellRanges.of(rows), [rows.limit(0)]
+    cascade = rollup.cascade(rows, lambda level, cell, up: ranges.coarser(up).with_task(level, cell, *PARTITION))
     with side_jobs(archive.spark) as start:
         for level in islice(cascade, levels):
             start(partial(archive.replace, level, layouts, is_arranged=True))

@@ -10,15 +10,14 @@ from pyspark.sql import functions as F
 
 from ridgecast.functions import cell_ids, named
 from ridgecast.functions.object_keys import DATASET_FOLDER, partition_folder
-from ridgecast.operators.skew import Lookup, join_lookup
 from ridgecast.schema import MEASURES, PARTITION, ROW_KEY, measures_among
-from ridgecast.session import checkpoint, side_jobs
-from ridgecast.sources.cell_ranges import CellRanges
+from ridgecast.session import side_jobs
+from ridgecast.sources.cell_ranges import UNDIVIDED, CellRanges
 from ridgecast.sources.folders import is_folder, join_path, move
 from ridgecast.sources.footers import with_footers
-from ridgecast.sources.listings import BINARY_FILES
-from ridgecast.sources.partitioned import RUN_FOLDERS, in_ranges, read_run_folders, replace_partitions
-from ridgecast.sources.tables import FORECAST_FILE, LEGACY_FILE, column_names
+from ridgecast.sources.listings import BINARY_FILES, list_files
+from ridgecast.sources.partitioned import DATA_FILES, RUN_FOLDERS, in_ranges, read_run_folders, replace_partitions
+from ridgecast.sources.tables import FORECAST_FILE
 
 _FOLDERS = RUN_FOLDERS | {"h3_res": "int"}
 
@@ -59,12 +58,12 @@ class Archive:
         self.root = join_path(root, prefix)
         self.path = join_path(self.root, DATASET_FOLDER)
         self.labels = dict(labels or {})
-        self._one_file = one_file
+        self.one_file = one_file
 
     def arranged(self, rows: DataFrame, ranges: CellRanges | None = None) -> DataFrame:
         """The rows in the tasks that will write them. Without their cells' ``ranges``, they are sampled first."""
-        if self._one_file:
-            ranges = CellRanges(0, None)
+        if self.one_file:
+            ranges = UNDIVIDED
         if ranges is None:
             return in_ranges(rows, *PARTITION, F.expr(cell_ids.id_block("h3_index", _FILE_BLOCK_BITS)))
         return ranges.spread(rows, *PARTITION)
@@ -80,27 +79,16 @@ class Archive:
             for group in _by_layout(rows, layouts or {}):
                 start(self._write, group if is_arranged else self.arranged(group))
 
-    def _write(self, rows: DataFrame) -> None:
-        order = ("h3_index", "valid_time", *self.labels)
-        rows = rows.selectExpr(
-            *order, *measures_among(rows.columns), "model", "run_date AS date", "run_hour AS hour", "h3_res"
-        )
-        replace_partitions(rows, self.path, _FOLDERS, order)
-
-    def replace_labelled(self, rows: DataFrame, runs: DataFrame, owners: DataFrame) -> None:
-        """Make ``rows`` all that some ``owners``, distinct values of the labels, have in ``runs``.
+    def _write(self, rows: DataFrame, *subfolders: str) -> None:
+        order, folders = ("h3_index", "valid_time", *self.labels), (*_FOLDERS, *subfolders)
+        rows = rows.withColumnsRenamed({"run_date": "date", "run_hour": "hour"})
+        replace_partitions(rows.select(*order, *measures_among(rows.columns), *folders), self.path, folders, order)
 
-        Other labels' rows in the partitions concerned are written again, and emptied partitions are retired.
-        """
-        if not is_folder(self.spark, self.path):
-            self.replace(rows)
-            return
-        keys, owners = owners.columns, Lookup.of(owners)
-        earlier = checkpoint(join_lookup(self.read(runs), owners, keys, "h3_index").select(*PARTITION).distinct())
-        others = join_lookup(self.read(earlier.union(rows.select(*PARTITION))), owners, keys, "h3_index", "left_anti")
-        rows = rows.unionByName(checkpoint(others), allowMissingColumns=True)
-        self.replace(rows)
-        self.retire(earlier.subtract(rows.select(*PARTITION).distinct()))
+    def write_bundles(self, rows: DataFrame) -> DataFrame:
+        """Store each ``bundle`` of rows in a folder of its own below its partition, and list every ``file_path``."""
+        block = F.expr(cell_ids.id_block("h3_index", _FILE_BLOCK_BITS))
+        self._write(in_ranges(rows, *PARTITION, "bundle", block), "bundle")
+        return list_files(self.spark, self.path).select("file_path")
 
     def new_attic(self) -> str:
         """A fresh folder, outside the dataset, for files that leave it. Whoever runs the store expires these."""
@@ -108,40 +96,44 @@ class Archive:
 
     def retire(self, partitions: DataFrame) -> None:
         """Take partitions out of the dataset. Their files are kept in an attic, so this can be undone."""
-        files, attic = self._load("binaryFile", BINARY_FILES, partitions), self.new_attic()
+        files, attic = self.load("binaryFile", BINARY_FILES, partitions), self.new_attic()
         for (folder,) in files.selectExpr("regexp_replace(path, '/[^/]*$', '')").distinct().toLocalIterator():
             move(self.spark, folder, join_path(attic, *folder.split("/")[-len(_FOLDERS) :]))
 
-    def _load(self, file_format: str, columns: str, partitions: DataFrame | None = None) -> DataFrame:
+    def load(
+        self, file_format: str, columns: str, partitions: DataFrame | None = None, names: str = DATA_FILES
+    ) -> DataFrame:
+        """The data files under a schema of one's own, with their partition, ``file_path`` and ``file_row``."""
         if partitions is not None:
             partitions = partitions.withColumnsRenamed({"run_date": "date", "run_hour": "hour"})
-        stored = read_run_folders(self.spark, self.path, columns, _FOLDERS, partitions, file_format)
+        stored = read_run_folders(self.spark, self.path, columns, _FOLDERS, partitions, file_format, names)
         return stored.withColumnsRenamed({"date": "run_date", "hour": "run_hour"})
 
-    def _scan(self, partitions: DataFrame | None = None) -> DataFrame:
+    def _scan(self, partitions: DataFrame | None = None, names: str = DATA_FILES) -> DataFrame:
         labels = (f"{name} {kind}" for name, kind in self.labels.items())
-        return self._load("parquet", ", ".join([FORECAST_FILE, *labels]), partitions)
+        return self.load("parquet", ", ".join([FORECAST_FILE, *labels]), partitions, names)
 
-    def read(self, partitions: DataFrame | None = None) -> DataFrame:
+    def read(self, partitions: DataFrame | None = None, names: str = DATA_FILES) -> DataFrame:
         """The dataset under one schema; a measure that a file lacks is null.
 
         Filters on ``model``, ``run_date``, ``run_hour`` and ``h3_res`` skip other partitions' files.
         Given a table of runs or ``partitions``, the folders of other days are not even listed.
+        ``names`` is a glob for the files to read. For a tree that also has old files, see ``Generations``.
         """
-        return self._scan(partitions).select(*ROW_KEY, *MEASURES, *self.labels)
+        return self._scan(partitions, names).select(*ROW_KEY, *MEASURES, *self.labels)
+
+    def read_with_paths(self, partitions: DataFrame | None = None) -> DataFrame:
+        """``read``, with each row's ``file_path``. A filter on that skips the other files."""
+        return self._scan(partitions).select(*ROW_KEY, *MEASURES, *self.labels, "file_path")
 
     def read_located(self) -> DataFrame:
         """``read``, with the ``file_name`` that holds each row and its ``file_row`` there, counted from 0."""
         place = named(file_name="substring_index(file_path, '/', -1)", file_row="file_row")
         return self._scan().select(*ROW_KEY, *MEASURES, *self.labels, *place)
 
-    def read_legacy(self) -> DataFrame:
-        """A dataset that was written in the old schema, with cell ids as text and with geometry."""
-        return self._load("parquet", LEGACY_FILE).select(*column_names("legacy_forecast"))
-
     def listing(self, partitions: DataFrame | None = None) -> DataFrame:
         """One row per data file: its partition and ``file_path``. No file is opened."""
-        return self._load("binaryFile", BINARY_FILES, partitions).select(*PARTITION, "file_path")
+        return self.load("binaryFile", BINARY_FILES, partitions).select(*PARTITION, "file_path")
 
     def files(self, partitions: DataFrame | None = None) -> DataFrame:
         """One row per data file: its partition, ``file_path`` and what its footer says."""
@@ -174,6 +166,6 @@ class Archive:
 
     def fingerprints(self) -> DataFrame:
         """For each partition, a number that changes whenever its files do. No file is opened."""
-        files = self._load("binaryFile", BINARY_FILES)
+        files = self.load("binaryFile", BINARY_FILES)
         fingerprint = "bit_xor(xxhash64(substring_index(path, '/', -1), modificationTime, length))"
         return files.groupBy(*PARTITION).agg(*named(fingerprint=fingerprint))

@@ -3,7 +3,6 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ridgecast.functions import derive, named
 from ridgecast.session import task_count
@@ -11,8 +10,11 @@ from ridgecast.session import task_count
 # At 21 times, this many cells make a file of a good one million rows.
 CELLS_PER_FILE = 1 << 16
 _MAX_FILES = 1024
-# An id without its resolution. It orders the cells of all resolutions alike.
-_POSITION = f"(h3_index & {(1 << 52) - 1}L)"
+
+
+def _position(cell: str) -> str:
+    """An id without its resolution. It orders the cells of all resolutions alike."""
+    return f"({cell} & {(1 << 52) - 1}L)"
 
 
 @dataclass(frozen=True)
@@ -27,25 +29,30 @@ class CellRanges:
         """The aggregates that give the two fields."""
         most = min(task_count(rows), _MAX_FILES)
         shares = ", ".join(f"{at / most}D" for at in range(most))
-        quantiles = f"percentile_approx({_POSITION}, array({shares}))"
+        quantiles = f"percentile_approx({_position('h3_index')}, array({shares}))"
         return {"cells": "approx_count_distinct(h3_index)", "quantiles": quantiles}
 
     @classmethod
     def of(cls, rows: DataFrame) -> "CellRanges":
         """Measure a table, of which only the ids are read."""
-        return cls(*rows.agg(*named(**cls.figures(rows))).first())
+        return cls(*rows.select("h3_index").distinct().agg(*named(**cls.figures(rows))).first())
 
     def coarser(self, levels: int) -> "CellRanges":
         """The ranges of the cells' ancestors."""
         return CellRanges(self.cells // 7**levels, self.quantiles)
 
-    def spread(self, rows: DataFrame, *partition: str) -> DataFrame:
-        """Give each range of a partition to another task, so that its files do not overlap."""
+    def with_task(self, rows: DataFrame, cell: str, *partition: str) -> DataFrame:
+        """Number the ``task`` of each row by the range that its ``cell`` is in, so that files do not overlap."""
         files = min(self.cells // CELLS_PER_FILE, len(self.quantiles or ()))
         cuts = [self.quantiles[at * len(self.quantiles) // files] for at in range(1, files)]
-        listed, rows = f"array({', '.join(f'{cut}L' for cut in cuts)})", derive(rows, file_number="0")
+        listed, rows = f"array({', '.join(f'{cut}L' for cut in cuts)})", derive(rows, task="0")
         for step in (1 << bit for bit in reversed(range(len(cuts).bit_length()))):
-            is_past = f"get({listed}, file_number + {step - 1}) <= {_POSITION}"
-            rows = derive(rows, file_number=f"file_number + if({is_past}, {step}, 0)")
-        writer = F.expr(f"int(pmod(bigint(hash({', '.join(partition)})) + file_number, {task_count(rows)}))")
-        return rows.repartitionById(task_count(rows), writer).drop("file_number")
+            rows = derive(rows, task=f"task + if(get({listed}, task + {step - 1}) <= {_position(cell)}, {step}, 0)")
+        return derive(rows, task=f"int(pmod(bigint(hash({', '.join(partition)})) + task, {task_count(rows)}))")
+
+    def spread(self, rows: DataFrame, *partition: str) -> DataFrame:
+        """Give each range of a partition to another task."""
+        return self.with_task(rows, "h3_index", *partition).repartitionById(task_count(rows), "task").drop("task")
+
+
+UNDIVIDED = CellRanges(0, None)
