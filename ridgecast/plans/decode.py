@@ -13,23 +13,26 @@ from ridgecast.sources.reports import write_report
 from ridgecast.sources.tables import BYTES_PER_BATCH, Tables
 
 
-def decode_forecast_files(listing: DataFrame, output: str, wanted: str = "true") -> DataFrame:
+def decode_forecast_files(
+    listing: DataFrame, output: str, wanted: str = "true", any_spacing: bool = False
+) -> DataFrame:
     """The chunks of the ``.nc`` files in a ``list_files`` listing. Unreadable files are reported."""
-    decoded = native.decode_forecasts(listing.where("endswith(object_key, '.nc')"), wanted)
+    decoded = native.decode_forecasts(listing.where("endswith(object_key, '.nc')"), wanted, any_spacing)
     write_report(decoded.unreadable, output, "unreadable_forecast_files")
     return checkpoint(decoded.rows)
 
 
-def decode_elevation_files(spark: SparkSession, root: str, output: str, allow_unreadable: bool = False) -> DataFrame:
-    """The tiles of the GeoTIFF files in ``<root>/<provider>/``.
-
-    Land without a tile would later pass for flat sea, so an unreadable file is an error unless it is allowed.
-    Either way it is reported.
-    """
-    decoded = native.decode_elevation(list_files(spark, root).where(r"object_key RLIKE r'(?i)\.tiff?\z'"))
-    first = write_report(decoded.unreadable, output, "unreadable_elevation_files").first()
+def check_elevation_files(unreadable: DataFrame, output: str, allow_unreadable: bool = False) -> None:
+    """Report unreadable files. Their land would later pass for flat sea, so they are an error unless allowed."""
+    first = write_report(unreadable, output, "unreadable_elevation_files").first()
     if first and not allow_unreadable:
         raise ValueError(f"Some elevation files cannot be read, such as {first.object_key}. {first.problem}")
+
+
+def decode_elevation_files(spark: SparkSession, root: str, output: str, allow_unreadable: bool = False) -> DataFrame:
+    """All tiles of the GeoTIFF files in ``<root>/<provider>/``. A ``GeoTiffIndex`` gives those of some boxes."""
+    decoded = native.decode_elevation(list_files(spark, root).where(r"object_key RLIKE r'(?i)\.tiff?\z'"))
+    check_elevation_files(decoded.unreadable, output, allow_unreadable)
     return checkpoint(decoded.rows)
 
 
@@ -48,12 +51,14 @@ class FileStoreTables(Tables):
         output: str,
         wanted: str = is_used(),
         days: Sequence[date] | None = None,
+        any_spacing: bool = False,
     ):
         super().__init__(spark, folder)
         self._source_root = source_root
         self._output = output
         self._wanted = wanted
         self._days = days
+        self._any_spacing = any_spacing
 
     def __getitem__(self, name: str) -> DataFrame:
         if name == "source_listing":
@@ -61,7 +66,7 @@ class FileStoreTables(Tables):
         return self.chunks(lambda keys: keys) if name == "source_chunks" else super().__getitem__(name)
 
     def chunks(self, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        return decode_forecast_files(choose(self["source_listing"]), self._output, self._wanted)
+        return decode_forecast_files(choose(self["source_listing"]), self._output, self._wanted, self._any_spacing)
 
     def stream(self, name: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
         if name == "source_listing":

@@ -7,7 +7,9 @@ from ridgecast.operators.raster import Raster
 from ridgecast.operators.void_fill import fill_voids
 from ridgecast.plans.terrain import build_rasters
 from ridgecast.session import scratch_folder
+from ridgecast.sources.folders import join_path
 from ridgecast.sources.tables import Tables
+from ridgecast.sources.tile_index import TileTableIndex, store_tiles
 
 
 def _rasters(spark: SparkSession, data_dir: str) -> Raster:
@@ -30,6 +32,15 @@ def dem_mosaic(spark: SparkSession, data_dir: str) -> DataFrame:
     return mosaic.mosaic(Tables(spark, data_dir)["dem_tiles"])
 
 
+def indexed_region_mosaics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the tiles by place, index their footprints, and mosaic every region from the files that it needs."""
+    tables, output = Tables(spark, data_dir), output or scratch_folder(spark, "tiles")
+    store_tiles(tables["dem_tiles"], store := join_path(output, "tiles"))
+    index = TileTableIndex(spark, store, join_path(output, "index"))
+    index.refresh()
+    return mosaic.region_pixels(tables["job_regions"], index.tiles(tables["job_regions"]))
+
+
 def raster_terrain_build(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build and store each region's raster with all five terrain fields."""
     return build_rasters(Tables(spark, data_dir), output or scratch_folder(spark, "rasters")).rasters

@@ -20,11 +20,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ridgecast.functions import derive
+from ridgecast.operators.lattices import FILE_TOLERANCE_DEG
 from ridgecast.schema import NODES_PER_DEGREE
 from ridgecast.session import checkpoint, ship_package, task_count
 from ridgecast.sources import netcdf
 from ridgecast.sources.geotiff import GeoTiff
-from ridgecast.sources.tables import SCHEMAS, column_names
+from ridgecast.sources.tables import SCHEMAS
 from ridgecast.sources.task_files import locate
 
 ROWS_PER_CHUNK = 8
@@ -59,23 +60,29 @@ class Decoded(NamedTuple):
     unreadable: DataFrame
 
 
-def _lattices(variables: Variables) -> dict[tuple[str, str], dict]:
+def _spacing(axis: np.ndarray, required: float | None) -> float:
+    """The signed step of an axis: the ``required`` one, or whichever regular one it has."""
+    step = math.copysign(required or np.ptp(axis) / max(len(axis) - 1, 1), axis[-1] - axis[0])
+    if not np.allclose(np.diff(axis), step, atol=0 if required else FILE_TOLERANCE_DEG):
+        raise ValueError(f"The nodes are not {abs(step)} degrees apart.")
+    return step
+
+
+def _lattices(variables: Variables, spacing: float | None) -> dict[tuple[str, str], dict]:
     """The first node and the spacing of each pair of horizontal axes that a file has."""
     lattices = {}
     for horizontal in (pair for pair in _HORIZONTALS if all(axis in variables for axis in pair)):
         lat, lon = (np.asarray(variables[axis][()], float) for axis in horizontal)
-        dlat, dlon = (math.copysign(1 / NODES_PER_DEGREE, axis[-1] - axis[0]) for axis in (lat, lon))
-        if not (np.allclose(np.diff(lat), dlat) and np.allclose(np.diff(lon), dlon)):
-            raise ValueError(f"The nodes are not {1 / NODES_PER_DEGREE} degrees apart.")
+        dlat, dlon = _spacing(lat, spacing), _spacing(lon, spacing)
         lattices[horizontal] = {"lat0": float(lat[0]), "lon0": float(lon[0]), "dlat": dlat, "dlon": dlon}
     if not lattices:
         raise ValueError("The file has no latitude and longitude axes.")
     return lattices
 
 
-def _slabs(variables: Variables) -> Iterator[dict]:
+def _slabs(spacing: float | None, variables: Variables) -> Iterator[dict]:
     """One piece per variable, level and step. A field with another axis gives a ``problem`` instead."""
-    lattices = _lattices(variables)
+    lattices = _lattices(variables, spacing)
     levels = {axis: variables[axis][()].tolist() for axis in _LEVELS if axis in variables}
     for name, variable in variables.items():
         leading, horizontal = variable.dimensions[:-2], variable.dimensions[-2:]
@@ -93,8 +100,8 @@ def _slabs(variables: Variables) -> Iterator[dict]:
             yield slab
 
 
-def _chunks(variables: Variables, slabs: Iterable[dict]) -> Iterator[dict]:
-    lattices = _lattices(variables)
+def _chunks(spacing: float | None, variables: Variables, slabs: Iterable[dict]) -> Iterator[dict]:
+    lattices = _lattices(variables, spacing)
     for slab in slabs:
         variable = variables[slab["var_name"]]
         lattice, values = lattices[variable.dimensions[-2:]], netcdf.unpacked(variable, tuple(slab["position"]))
@@ -107,19 +114,18 @@ def _windows(image: GeoTiff) -> Iterator[dict]:
     """Windows that share their edge posts, so that no ground lies between two of them."""
     for top, left in product(range(0, image.height - 1, POSTS_PER_TILE), range(0, image.width - 1, POSTS_PER_TILE)):
         ny, nx = min(POSTS_PER_TILE + 1, image.height - top), min(POSTS_PER_TILE + 1, image.width - left)
-        yield {"first_row": top, "first_column": left, "ny": ny, "nx": nx}
+        lats = {"min_lat": image.north - (top + ny - 1) * image.dlat, "max_lat": image.north - top * image.dlat}
+        lons = {"min_lon": image.west + left * image.dlon, "max_lon": image.west + (left + nx - 1) * image.dlon}
+        yield {"first_row": top, "first_column": left, "ny": ny, "nx": nx} | lats | lons
 
 
 def _tiles(image: GeoTiff, windows: Iterable[dict]) -> Iterator[dict]:
     for window in windows:
         top, left, ny, nx = (window[name] for name in ("first_row", "first_column", "ny", "nx"))
-        yield window | {
-            "min_lat": image.north - (top + ny - 1) * image.dlat,
-            "max_lat": image.north - top * image.dlat,
-            "min_lon": image.west + left * image.dlon,
-            "max_lon": image.west + (left + nx - 1) * image.dlon,
-            "posts": image.window(top, left, ny, nx).ravel(),
-        }
+        yield window | {"posts": image.window(top, left, ny, nx).ravel()}
+
+
+_ELEVATION = _Format(lambda stream: nullcontext(GeoTiff(stream)), _windows, f"{_WINDOW}, {_FOOTPRINT}", _tiles)
 
 
 def _open(uri: str) -> BinaryIO:
@@ -167,29 +173,49 @@ def _map_rows(rows: DataFrame, expand: Callable[[Iterable[dict]], Iterator[dict]
     return rows.mapInArrow(run, schema)
 
 
-def _decode(files: DataFrame, kind: _Format, wanted: str, schema: str) -> Decoded:
+def _pieces(files: DataFrame, kind: _Format) -> DataFrame:
     ship_package(files.sparkSession)
     files = files.select("object_key", "file_path").repartition(task_count(files), "file_path")
-    pieces = checkpoint(_map_rows(files, partial(_list_pieces, kind), f"{_FILE}, {kind.piece_columns}"))
-    work = pieces.where(f"problem IS NULL AND ({wanted})").repartition(task_count(files), "file_path", "bundle")
-    rows = _map_rows(work.sortWithinPartitions("file_path"), partial(_read_pieces, kind), schema)
-    unreadable = pieces.where(f"problem IS NOT NULL AND (bundle IS NULL OR ({wanted}))")
-    return Decoded(rows, unreadable.select("object_key", "problem").distinct())
+    return checkpoint(_map_rows(files, partial(_list_pieces, kind), f"{_FILE}, {kind.piece_columns}"))
+
+
+def _values(pieces: DataFrame, kind: _Format, schema: str) -> DataFrame:
+    ship_package(pieces.sparkSession)
+    work = pieces.repartition(task_count(pieces), "file_path", "bundle").sortWithinPartitions("file_path")
+    return _map_rows(work, partial(_read_pieces, kind), schema)
+
+
+def _problems(pieces: DataFrame) -> DataFrame:
+    return pieces.where("problem IS NOT NULL").select("object_key", "problem").distinct()
 
 
-def decode_forecasts(files: DataFrame, wanted: str = "true") -> Decoded:
+def decode_forecasts(files: DataFrame, wanted: str = "true", any_spacing: bool = False) -> Decoded:
     """Chunks of the files (``object_key``, ``file_path``). Slabs that fail ``wanted`` are never read.
 
-    ``wanted`` is a condition on ``var_name``, ``level_hpa`` and ``step``.
+    ``wanted`` is a condition on ``var_name``, ``level_hpa`` and ``step``. Files whose nodes are not a quarter
+    degree apart count as unreadable, unless ``any_spacing`` is allowed.
     """
-    return _decode(files, _Format(netcdf.open_variables, _slabs, _SLAB, _chunks), wanted, SCHEMAS["source_chunks"])
+    spacing = None if any_spacing else 1 / NODES_PER_DEGREE
+    kind = _Format(netcdf.open_variables, partial(_slabs, spacing), _SLAB, partial(_chunks, spacing))
+    pieces = _pieces(files, kind).where(f"bundle IS NULL OR ({wanted})")
+    return Decoded(_values(pieces.where("problem IS NULL"), kind, SCHEMAS["source_chunks"]), _problems(pieces))
 
 
-def decode_elevation(files: DataFrame) -> Decoded:
-    """Tiles of the files (``object_key``, ``file_path``). A key's top folder names the provider."""
-    schema = f"object_key string, {_WINDOW}, {_FOOTPRINT}, posts array<float>"
-    kind = _Format(lambda stream: nullcontext(GeoTiff(stream)), _windows, _WINDOW, _tiles)
-    tiles, unreadable = _decode(files, kind, "true", schema)
+def elevation_windows(files: DataFrame) -> DataFrame:
+    """The tiles that some files hold, with footprints but without posts, from their headers alone.
+
+    A key's top folder names the provider. A file that cannot be read gives one row, with its ``problem``.
+    """
     tile_id = "shiftrightunsigned(xxhash64(object_key, first_row, first_column), 1)"
-    tiles = derive(tiles, tile_id=tile_id, provider="substring_index(object_key, '/', 1)")
-    return Decoded(tiles.select(*column_names("dem_tiles"), "object_key"), unreadable)
+    return derive(_pieces(files, _ELEVATION), tile_id=tile_id, provider="substring_index(object_key, '/', 1)")
+
+
+def read_windows(windows: DataFrame) -> DataFrame:
+    """Some ``elevation_windows`` as ``dem_tiles`` rows, with their ``object_key``."""
+    return _values(windows, _ELEVATION, f"{SCHEMAS['dem_tiles']}, object_key string")
+
+
+def decode_elevation(files: DataFrame) -> Decoded:
+    """All tiles of the files (``object_key``, ``file_path``)."""
+    windows = elevation_windows(files)
+    return Decoded(read_windows(windows.where("problem IS NULL")), _problems(windows))
