@@ -1,22 +1,38 @@
 """Check decoded source files and unpack their arrays into grid rows."""
 
 from collections.abc import Mapping
+from types import MappingProxyType
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from ridgecast.functions import derive, named, object_keys, over
+from ridgecast.functions import derive, named, object_keys, over, text
 from ridgecast.functions.numeric import clamp, nan_to_null, number
 from ridgecast.operators.grid import CLIP_PADDING, is_skipped
 from ridgecast.operators.regions import level_boxes
 from ridgecast.operators.skew import join_lookup, lookup_table
 from ridgecast.operators.spatial import BOX, IS_REVERSED
-from ridgecast.schema import LAST_STEP, NODES_AROUND_GLOBE, NODES_PER_DEGREE, RUN, RUN_STEP, VARIABLE_LEVELS
+from ridgecast.schema import LAST_STEP, NODES_PER_DEGREE, RUN, RUN_STEP, VARIABLE_LEVELS
 
 CHUNK_KEY = ("object_key", "var_name", "level_hpa", "step", "lat0", "lon0")
 IS_SOUND = "(size(node_values) <=> bigint(ny) * nx)"
 _GEOMETRY = ("lat0", "lon0", "dlat", "dlon", "ny", "nx")
 _SQUARE, _SQUARE_DEG = ("square_y", "square_x"), 2
-_COORDINATES = {"lat": f"iy / {number(NODES_PER_DEGREE)} - 90", "lon": f"ix / {number(NODES_PER_DEGREE)}"}
+
+# Thousandths of an arc second, of which every common grid spacing is a whole number.
+ANY_SPACING_PER_DEGREE = 3_600_000
+NO_ALIASES: Mapping[str, str] = MappingProxyType({})
+
+
+class Selection(NamedTuple):
+    """What is taken from a file: each variable's pressure level, the last step, and the variables' other names.
+
+    ``aliases`` maps a name in the files, such as ``t2m``, to the source variable that it holds.
+    """
+
+    levels: Mapping[str, int | None] = VARIABLE_LEVELS
+    last_step: int = LAST_STEP
+    aliases: Mapping[str, str] = NO_ALIASES
 
 
 def with_run(files: DataFrame, models: DataFrame) -> DataFrame:
@@ -67,11 +83,15 @@ def broken_chunks(chunks: DataFrame) -> DataFrame:
     return derive(broken, reason="if(node_values IS NULL, 'no_values', 'wrong_length')")
 
 
-def _with_nodes(entries: DataFrame) -> DataFrame:
+def _coordinates(per_degree: int = NODES_PER_DEGREE) -> dict[str, str]:
+    return {"lat": f"iy / {number(per_degree)} - 90", "lon": f"ix / {number(per_degree)}"}
+
+
+def _with_nodes(entries: DataFrame, per_degree: int = NODES_PER_DEGREE) -> DataFrame:
     """Place array position ``entry`` on axes that run north from the pole and east from longitude 0."""
-    north = f"(lat0 + entry div nx * dlat + 90) * {NODES_PER_DEGREE}"
-    east = f"(lon0 + entry % nx * dlon) * {NODES_PER_DEGREE}"
-    return derive(entries, iy=f"int(rint({north}))", ix=f"pmod(int(rint({east})), {NODES_AROUND_GLOBE})")
+    north = f"(lat0 + entry div nx * dlat + 90) * {per_degree}"
+    east = f"(lon0 + entry % nx * dlon) * {per_degree}"
+    return derive(entries, iy=f"int(rint({north}))", ix=f"pmod(int(rint({east})), {360 * per_degree})")
 
 
 def unpack(chunks: DataFrame) -> DataFrame:
@@ -85,29 +105,40 @@ def unpack(chunks: DataFrame) -> DataFrame:
     sound = derive(sound, var_name="lower(var_name)", step="coalesce(step, 0)").repartition(*slab)
     entries = _with_nodes(sound.selectExpr("*", "posexplode(node_values) AS (entry, node_value)"))
     nodes = entries.groupBy(*slab, "iy", "ix")
-    return nodes.agg(*named(**_COORDINATES, node_value=f"max({nan_to_null('node_value')})"))
+    return nodes.agg(*named(**_coordinates(), node_value=f"max({nan_to_null('node_value')})"))
+
 
+def _variable(aliases: Mapping[str, str]) -> str:
+    """The source variable that a chunk's ``var_name`` stands for, whatever its case."""
+    cases = "".join(f" WHEN {text(alias.lower())} THEN {text(name)}" for alias, name in aliases.items())
+    return f"CASE lower(var_name){cases} ELSE lower(var_name) END" if aliases else "lower(var_name)"
 
-def is_used(levels: Mapping[str, int | None] = VARIABLE_LEVELS, last_step: int = LAST_STEP) -> str:
+
+def is_used(
+    levels: Mapping[str, int | None] = VARIABLE_LEVELS,
+    last_step: int = LAST_STEP,
+    aliases: Mapping[str, str] = NO_ALIASES,
+) -> str:
     """Whether a chunk's ``var_name``, ``level_hpa`` and ``step`` are among those that the grid keeps."""
     fields = " OR ".join(
-        f"(level_hpa {'IS NULL' if level is None else f'= {level}'} AND lower(var_name) = '{name}')"
+        f"(level_hpa {'IS NULL' if level is None else f'= {level}'} AND {_variable(aliases)} = '{name}')"
         for name, level in levels.items()
     )
     return f"(({fields}) AND (step IS NULL OR step BETWEEN 0 AND {last_step}))"
 
 
-def _kept_chunks(
-    chunks: DataFrame, files: DataFrame, models: DataFrame, levels: Mapping[str, int | None], last_step: int
-) -> DataFrame:
-    used = derive(chunks.where(f"{is_used(levels, last_step)} AND {IS_SOUND}"), name="lower(var_name)")
+def kept_chunks(chunks: DataFrame, files: DataFrame, models: DataFrame, selection: Selection) -> DataFrame:
+    """The sound, selected chunks of some files that their model can be trusted with, with their run and ``name``."""
+    used = derive(chunks.where(f"{is_used(*selection)} AND {IS_SOUND}"), name=_variable(selection.aliases))
     of_files = join_lookup(used, files.select("object_key", *RUN), ["object_key"], spread_by="step, lat0, lon0")
     return of_files.join(models.select("model", "skip_vars"), "model").where(f"NOT {is_skipped('name')}")
 
 
-def unusable_files(files: DataFrame, chunks: DataFrame, models: DataFrame) -> DataFrame:
+def unusable_files(
+    files: DataFrame, chunks: DataFrame, models: DataFrame, selection: Selection = Selection()
+) -> DataFrame:
     """The ``files`` (``object_key``, ``model``, ``init_time``) that would give no grid row, and why."""
-    usable = _kept_chunks(chunks, files.dropna(), models, VARIABLE_LEVELS, LAST_STEP)
+    usable = kept_chunks(chunks, files.dropna(), models, selection)
     unusable = files.join(usable.select("object_key").distinct(), "object_key", "left_anti")
     reason = "if(init_time IS NULL, 'bad_time', 'no_usable_chunk')"
     return unusable.selectExpr("model", "object_key", f"{reason} AS reason")
@@ -134,30 +165,36 @@ def _touching(chunks: DataFrame, squares: DataFrame) -> DataFrame:
     return join_lookup(chunks, reaching.select(*_GEOMETRY).distinct(), _GEOMETRY, "object_key, var_name, step")
 
 
+def near_boxes(chunks: DataFrame, boxes: DataFrame) -> DataFrame:
+    """The chunks that jobs for some rows of ``job_regions`` may need."""
+    return _touching(chunks, _squares_near(boxes))
+
+
 def to_grid(
     chunks: DataFrame,
     files: DataFrame,
     models: DataFrame,
-    levels: Mapping[str, int | None] = VARIABLE_LEVELS,
-    last_step: int = LAST_STEP,
+    selection: Selection = Selection(),
     boxes: DataFrame | None = None,
+    per_degree: int = NODES_PER_DEGREE,
 ) -> DataFrame:
-    """Grid rows of the ``accepted`` files, with each variable taken from its level in ``levels``.
+    """Grid rows of the ``accepted`` files, with coordinates rounded to ``per_degree`` steps a degree.
 
     Chunks that cover the same nodes are first laid side by side while they are still compact arrays,
     so that a node is unpacked once and not once per variable. Given ``boxes``, as rows of ``job_regions``,
     the chunks and nodes that are far from all of them are dropped before they are shuffled.
     """
     squares = None if boxes is None else _squares_near(boxes)
-    kept = _kept_chunks(chunks if squares is None else _touching(chunks, squares), files, models, levels, last_step)
+    kept = kept_chunks(chunks if squares is None else _touching(chunks, squares), files, models, selection)
     # Chunks whose names differ in case are not copies of each other, so they must not share a group.
     kept = derive(kept, spelling="CASE var_name WHEN name THEN 'a' WHEN upper(name) THEN 'A' ELSE var_name END")
-    arrays = {name: f"any_value(if(name = '{name}', node_values, NULL), true)" for name in levels}
+    arrays = {name: f"any_value(if(name = '{name}', node_values, NULL), true)" for name in selection.levels}
     stacks = kept.groupBy(*_GEOMETRY, *RUN_STEP, "spelling").agg(*named(**arrays))
-    entries = _with_nodes(derive(stacks, step="coalesce(step, 0)", entry="explode(sequence(0, ny * nx - 1))"))
+    entries = derive(stacks, step="coalesce(step, 0)", entry="explode(sequence(0, ny * nx - 1))")
+    entries = _with_nodes(entries, per_degree)
     if squares is not None:
-        side = _SQUARE_DEG * NODES_PER_DEGREE
+        side = _SQUARE_DEG * per_degree
         placed = derive(entries, square_y=f"int(iy DIV {side})", square_x=f"int(ix DIV {side})")
         entries = placed.join(squares, [*_SQUARE], "left_semi")
-    values = {name: f"max({nan_to_null(f'get({name}, entry)')})" for name in levels}
-    return entries.groupBy(*RUN_STEP, "iy", "ix").agg(*named(**_COORDINATES, **values)).drop("iy", "ix")
+    values = {name: f"max({nan_to_null(f'get({name}, entry)')})" for name in selection.levels}
+    return entries.groupBy(*RUN_STEP, "iy", "ix").agg(*named(**_coordinates(per_degree), **values)).drop("iy", "ix")

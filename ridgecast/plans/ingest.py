@@ -20,7 +20,7 @@ class Landing(NamedTuple):
     broken_chunks: DataFrame
 
 
-def land_files(tables: Tables, output: str) -> Landing:
+def land_files(tables: Tables, output: str, selection: chunks.Selection = chunks.Selection()) -> Landing:
     """Write the accepted files' runs to ``<output>/grid``. Landing a run again replaces it."""
     arrays, models = tables["source_chunks"], tables["forecast_models"]
     landed = LandedGrid(tables.spark, join_path(output, "grid"))
@@ -28,5 +28,5 @@ def land_files(tables: Tables, output: str) -> Landing:
     with side_jobs(tables.spark) as start:
         refused = start(write_report, chunks.refused(files), output, "refused_files")
         broken = start(write_report, chunks.broken_chunks(arrays), output, "broken_chunks")
-        landed.replace(chunks.to_grid(arrays, chunks.accepted(files), models))
+        landed.replace(chunks.to_grid(arrays, chunks.accepted(files), models, selection))
     return Landing(landed, refused.result(), broken.result())

@@ -1,13 +1,15 @@
 """What a publishing job is asked for, and the target cells that follow from it."""
 
 import logging
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ridgecast.box import Box
 from ridgecast.functions import cell_ids
 from ridgecast.operators import cell_terrain, cover, mosaic, regions
+from ridgecast.operators.chunks import Selection
 from ridgecast.operators.corrections import Physics
 from ridgecast.operators.raster import Raster
 from ridgecast.plans.terrain import RegionTerrain
@@ -30,6 +32,8 @@ class Request:
     mosaic of the elevation tiles, or ``auto`` to use the mosaic where the table has no match. Unless
     ``raster_points_per_degree`` is given, the size of the box decides how fine the mosaic is.
     ``cell_source`` is ``table`` for the cells of ``hex_cells``, or ``box`` to work out the box's true cells.
+    With ``infer_lattice``, runs may have any regular spacing and extent, and cells off a run's grid take its
+    nearest node. ``aliases`` maps other names in the source files to the variables that they hold.
     """
 
     resolutions: tuple[int, ...] = (DEFAULT_RESOLUTION,)
@@ -41,6 +45,8 @@ class Request:
     cell_source: str = "table"
     roll_up: bool = True
     physics: Physics = Physics()
+    infer_lattice: bool = False
+    aliases: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if not self.resolutions or not all(0 <= res <= cell_ids.FINEST_RESOLUTION for res in self.resolutions):
@@ -51,11 +57,13 @@ class Request:
             raise ValueError(f"The cell source is one of {CELL_SOURCES}; got {self.cell_source!r}.")
         if self.terrain_source == "cells" and max(self.resolutions) > FINEST_CELL_TERRAIN:
             raise ValueError(f"Above resolution {FINEST_CELL_TERRAIN}, terrain has to come from a raster.")
+        if unknown := sorted(set(self.aliases.values()) - set(VARIABLE_LEVELS)):
+            raise ValueError(f"An alias must stand for a source variable; got {', '.join(unknown)}.")
 
     @property
-    def levels(self) -> dict[str, int | None]:
-        """The pressure level that each source variable is taken from."""
-        return VARIABLE_LEVELS | {"q": self.humidity_level_hpa}
+    def selection(self) -> Selection:
+        """What is taken from the source files."""
+        return Selection(VARIABLE_LEVELS | {"q": self.humidity_level_hpa}, self.last_step, self.aliases)
 
     def as_region(self, spark: SparkSession) -> DataFrame:
         """The request as a row of ``job_regions``."""
@@ -75,7 +83,10 @@ def job_targets(tables: Tables, request: Request = Request()) -> DataFrame:
         if not in_use.where("terrain_source = 'raster'").isEmpty():
             per_degree = request.raster_points_per_degree or 1 / regions.raster_step(request.box)
             log.info("The terrain raster has a step of %r degrees.", 1 / per_degree)
-            dem = Raster(checkpoint(mosaic.region_pixels(region, tables["dem_tiles"], per_degree)), per_degree)
+            dem = Raster(checkpoint(mosaic.region_pixels(region, tables.tiles(region), per_degree)), per_degree)
             return regions.targets(terrain.cells, terrain.levels, dem).drop("region_id")
-    cells = tables["hex_cells"].where(request.box.holds_cell())
-    return cell_terrain.targets(cells, tables["cell_terrain"], request.resolutions)
+    cells, stored = tables["hex_cells"].where(request.box.holds_cell()), tables["cell_terrain"]
+    if not request.box.is_global:
+        cells = checkpoint(cells.where(cells["h3_res"].isin(*request.resolutions)))
+        stored = cell_terrain.near(stored, cells)
+    return cell_terrain.targets(cells, stored, request.resolutions)

@@ -4,8 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ridgecast.operators import chunks, grid, regrid, units
 from ridgecast.operators import downscale as chain
-from ridgecast.operators import grid, regrid, units
 from ridgecast.operators.derived import with_derived_measures
 from ridgecast.plans.request import job_targets
 from ridgecast.schema import DEFAULT_RESOLUTION, GRID_KEY, RUN_STEP, VARIABLES, measures_among
@@ -40,6 +40,14 @@ def bilinear_regrid(spark: SparkSession, data_dir: str) -> DataFrame:
     return regrid.bilinear(_forecast(tables), _centres(tables))
 
 
+def source_file_regrid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The variables of the accepted source files at the cell centres, straight from their arrays."""
+    tables = Tables(spark, data_dir)
+    arrays, models = tables["source_chunks"], tables["forecast_models"]
+    kept = chunks.kept_chunks(arrays, chunks.accepted(chunks.file_statuses(arrays, models)), models, chunks.Selection())
+    return regrid.bilinear(regrid.ArrayGrid(kept, VARIABLES), _centres(tables))
+
+
 def regrid_fill_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many interpolated values of each run and variable were blended, filled or left missing."""
     tables = Tables(spark, data_dir)
