@@ -4,14 +4,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridgecast.operators import cover, mosaic, published, rollup
+from ridgecast.operators import cover, mosaic, published, regions, rollup
 from ridgecast.operators.skew import join_lookup
 from ridgecast.plans import maintenance, publish, regional
 from ridgecast.plans import rollup as rollup_job
 from ridgecast.plans.request import Request
 from ridgecast.queries import AS_OF
 from ridgecast.schema import MEASURES, PUBLISHED_RESOLUTIONS, ROW_KEY
-from ridgecast.session import scratch_folder
+from ridgecast.session import scratch_folder, side_jobs
 from ridgecast.sources.archive import Archive
 from ridgecast.sources.tables import Tables
 
@@ -61,6 +61,16 @@ def regional_downscale(spark: SparkSession, data_dir: str, output: str | None =
     return publication.written.select("region_id", *ROW_KEY, *MEASURES)
 
 
+def parallel_region_jobs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish the globe and the smaller boxes as two jobs at the same time, and read the dataset that they share."""
+    tables, output = Tables(spark, data_dir), output or scratch_folder(spark, "regions")
+    asked = tables["job_regions"]
+    with side_jobs(spark) as start:
+        start(regional.publish_regions, tables.replacing(job_regions=asked.where(regions.IS_GLOBAL)), output)
+        boxes = regional.publish_regions(tables.replacing(job_regions=asked.where(f"NOT {regions.IS_GLOBAL}")), output)
+    return boxes.archive.read().select("region_id", *ROW_KEY, *MEASURES)
+
+
 def box_publish(
     spark: SparkSession, data_dir: str, output: str | None = None, step_deg: float = 1 / mosaic.POINTS_PER_DEGREE
 ) -> DataFrame:
