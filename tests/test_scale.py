@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridgecast import session
-from ridgecast.operators import grid, patches, published, regrid, rollup, skew
+from ridgecast.operators import grid, patches, published, raster, regrid, rollup, skew
 from ridgecast.operators.downscale import downscale, to_published
 from ridgecast.operators.raster import Raster
 from ridgecast.plans.request import job_targets
@@ -76,6 +76,7 @@ def test_filters_and_column_choices_reach_the_scan(spark, small_data_dir):
 
 WIDE_PLANS = {
     "publish": lambda tables: to_published(downscale(grid.without_nan(tables["forecast_grid"]), job_targets(tables))),
+    "regrid": lambda tables: regrid.bilinear(tables["forecast_grid"], tables["hex_cells"]),
     "rollup": lambda tables: rollup.to_parents(tables["published_forecast"]),
     "upgrade": lambda tables: published.upgrade_legacy(tables["legacy_forecast"]),
     "terrain": lambda tables: Raster(tables["dem_pixels"]).terrain(),
@@ -109,6 +110,19 @@ def test_a_million_cells_in_one_patch_are_spread_over_the_tasks(spark, without_b
     assert sum(task[1] for task in tasks) == 1_000_000 > 4 * max(task[1] for task in tasks)
 
 
+def test_a_million_cells_in_one_raster_patch_are_spread_over_the_tasks(spark, without_broadcasts):
+    patch = "0 AS patch_y", "0 AS patch_x", "1 AS region_id"
+    targets = spark.range(1_000_000).selectExpr("id", *patch)
+    stored = session.checkpoint(spark.range(1).selectExpr(*patch))
+    tasks = raster._with_patch(targets, stored).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(task[1] for task in tasks) == 1_000_000 > 4 * max(task[1] for task in tasks)
+
+
+def test_splitting_crowded_raster_patches_changes_no_row(spark, small_data_dir, monkeypatch):
+    monkeypatch.setattr(raster, "CELLS_PER_PART", 3)
+    assert_same_rows(terrain.raster_sample(spark, small_data_dir), stated("raster_sample", small_data_dir))
+
+
 def test_patches_without_targets_are_not_built(spark):
     targets = regrid.Targets(regrid.locate(spark.range(1).selectExpr("3D AS lat", "5D AS lon")))
     assert [row[:2] for row in regrid.node_patches(lattice(spark, 80), targets).collect()] == [(1, 2)]
