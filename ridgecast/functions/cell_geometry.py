@@ -1,4 +1,4 @@
-"""The centre and area of H3 cells, computed from the grid's definition.
+"""The centre and area of H3 cells and the cell of a point, computed from the grid's definition.
 
 The grid is a hexagonal lattice drawn on the faces of an icosahedron and projected from its middle
 onto the sphere. In the plane of a face, written as complex numbers, the face's corners lie at twice
@@ -6,6 +6,7 @@ the cube roots of unity, and each digit of an id is one ever shorter step along
 """
 
 from functools import cache
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -121,6 +122,68 @@ def _areas(ids: pa.Array) -> pa.Array:
     return pa.array(np.where(is_pentagon, 5 * wedges[0], sum(wedges)) * AUTHALIC_RADIUS_KM**2)
 
 
+def _unfolded(points: np.ndarray, corners: np.ndarray) -> np.ndarray:
+    """The places of unit vectors in the plane of a face, which undoes ``_on_sphere``."""
+    folded = np.linalg.solve(corners.swapaxes(1, 2), points[..., None])[..., 0]
+    over_edge = np.minimum(folded, 0)
+    shares = folded - (over_edge.sum(axis=1, keepdims=True) - over_edge) / _GOLDEN**2
+    return 2 * shares @ _AXES / shares.sum(axis=1)
+
+
+def _on_lattice(places: np.ndarray) -> np.ndarray:
+    """The nearest whole numbers of steps along the three axes."""
+    steps = np.floor(places.imag / _AXES[1].imag), np.floor(places.real + places.imag / _AXES[1].imag / 2)
+    around = (steps[0] * _AXES[1] + steps[1])[:, None] + [0, 1, _AXES[1], 1 + _AXES[1]]
+    return np.take_along_axis(around, np.abs(around - places[:, None]).argmin(axis=1, keepdims=True), axis=1)[:, 0]
+
+
+def _descendants_at(base: np.ndarray, offsets: np.ndarray, res: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids at some offsets from their base cells, and their leading digits; -1 where they are another's."""
+    place, leading = _on_lattice(offsets / _SPACINGS[res]), np.zeros_like(base)
+    ids = 1 << 59 | res << 52 | base << 45 | (1 << 45 - 3 * res) - 1
+    for level in range(res, 0, -1):
+        growth = _SPACINGS[level - 1] / _SPACINGS[level]
+        parent = _on_lattice(place / growth)
+        digit = np.abs((place - parent * growth)[:, None] - _DIGIT_STEPS[:7]).argmin(axis=1)
+        place, leading, ids = parent, np.where(digit > 0, digit, leading), ids | digit << 45 - 3 * level
+    return ids, np.where(np.abs(place) < 0.5, leading, -1)
+
+
+def _cell_centres(points: np.ndarray, res: int) -> np.ndarray:
+    """Move unit vectors to the nearest point of the lattice on their own face."""
+    faces = _frames()[2][:, 0]
+    corners = faces[(points @ faces.sum(axis=1).T).argmax(axis=1)]
+    places = _on_lattice(_unfolded(points, corners) / _SPACINGS[res]) * _SPACINGS[res]
+    return _on_sphere(_corner_shares(places), corners)
+
+
+def _containing(lats: np.ndarray, lons: np.ndarray, res: int) -> np.ndarray:
+    """Find each cell's centre. Then try its three nearest base cells, and each sector of a pentagon, for digits."""
+    (origins, turns, faces), (lat, lon) = _frames(), np.radians([lats, lons])
+    points = _cell_centres(np.column_stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)]), res)
+    closest = np.argsort(-points @ _on_sphere(_corner_shares(origins), faces[:, 0]).T, axis=1)[:, :3]
+    found = np.zeros(len(points), np.int64)
+    for bases, sector in product(closest.T, _PENTAGON_SECTORS):
+        is_pentagon = np.isin(bases, PENTAGONS)
+        due = np.flatnonzero((found == 0) & (is_pentagon | (sector == _PENTAGON_SECTORS[0])))
+        base = bases[due]
+        offsets = (_unfolded(points[due], faces[base, sector]) - origins[base]) / turns[base, sector]
+        ids, leading = _descendants_at(base, offsets, res)
+        found[due] = ids * np.where(is_pentagon[due], np.isin(leading, (0, sector)), leading >= 0)
+    return found
+
+
+def containing(lat: str, lon: str, res: int) -> Column:
+    """The cell that holds a point given in degrees; null if that is no point on the globe."""
+
+    def look_up(lats: pa.Array, lons: pa.Array) -> pa.Array:
+        north, east = (np.asarray(column, float) for column in (lats, lons))
+        is_point = (np.abs(north) <= 90) & np.isfinite(east)
+        return pa.array(_containing(*np.where(is_point, [north, east], 0), res), mask=~is_point)
+
+    return F.arrow_udf(look_up, "long")(F.col(lat).cast("double"), F.col(lon).cast("double"))
+
+
 def centre(cell: str) -> Column:
     """A struct of ``lat`` and ``lon`` in degrees, from a column of valid ids."""
     return F.arrow_udf(_centres, "lat double, lon double")(cell)
