@@ -19,6 +19,7 @@ from ridgecast.plans import (
     ingest,
     maintenance,
     monitoring,
+    places,
     publish,
     regional,
     rollup,
@@ -29,8 +30,11 @@ from ridgecast.schema import DEFAULT_RESOLUTION, LAST_STEP, VARIABLE_LEVELS
 from ridgecast.session import build_session
 from ridgecast.sources.archive import Archive
 from ridgecast.sources.folders import join_path
+from ridgecast.sources.generations import Generations
 from ridgecast.sources.rasters import RasterStore
+from ridgecast.sources.region_files import REGION_LABEL
 from ridgecast.sources.tables import SCHEMAS, Tables
+from ridgecast.sources.tile_index import GeoTiffIndex, TileTableIndex, store_tiles
 from ridgecast.streaming.arrivals import ArrivalDetector
 from ridgecast.streaming.grid_landing import GridLanding
 from ridgecast.streaming.publisher import RunPublisher
@@ -60,6 +64,13 @@ def _table(text: str) -> tuple[str, str]:
     return name, path
 
 
+def _alias(text: str) -> tuple[str, str]:
+    alias, _, variable = text.partition("=")
+    if variable not in VARIABLE_LEVELS:
+        raise argparse.ArgumentTypeError(f"Expected NAME=VARIABLE with one of {', '.join(VARIABLE_LEVELS)}.")
+    return alias, variable
+
+
 _EVERY_JOB = {
     "--tables": {"required": True, "help": "folder of input tables, each named <table>.parquet"},
     "--table": {"type": _table, "action": "append", "default": [], "help": "NAME=PATH of a table kept elsewhere"},
@@ -67,9 +78,12 @@ _EVERY_JOB = {
     "--prefix": {"default": "", "help": "folders between the output and the dataset"},
     "--source-root": {"help": "store of NetCDF files, in place of the source_listing and source_chunks tables"},
     "--elevation-root": {"help": "store of <provider>/*.tif files, in place of the dem_tiles table"},
+    "--tile-root": {"help": "folder written by the store-tiles job, in place of the dem_tiles table"},
+    "--tile-index": {"help": "where the footprints of either store are kept; default: <output>/_tile_index"},
     "--allow-unreadable-tiles": {"action": "store_true", "help": "go on without them; their land counts as sea"},
     "--master": {"help": "Spark master, if spark-submit does not set it"},
 }
+_ALIASES = {"--alias": {"type": _alias, "action": "append", "default": [], "help": "a name in the files, as t2m=t2"}}
 _REQUEST = {
     "--resolutions": {"type": _integers, "default": (DEFAULT_RESOLUTION,), "help": "for instance 5,7"},
     "--box": {"type": _box, "default": Box(), "help": "min_lat,max_lat,min_lon,max_lon, as in --box=-20,-10,170,180"},
@@ -79,6 +93,8 @@ _REQUEST = {
     "--last-step": {"type": int, "default": LAST_STEP},
     "--humidity-level": {"type": int, "default": VARIABLE_LEVELS["q"], "help": "in hPa"},
     "--one-file": {"action": "store_true", "help": "keep each partition in a single file"},
+    "--infer-lattice": {"action": "store_true", "help": "accept any regular grid; cells off it take the nearest node"},
+    **_ALIASES,
 }
 _RASTER = {"--points-per-degree": {"type": float, "default": mosaic.POINTS_PER_DEGREE}}
 _MODEL = {"--model": {"help": "only this model"}}
@@ -96,7 +112,8 @@ def _lookback(days: int) -> dict[str, dict]:
 
 def _request(args: argparse.Namespace) -> Request:
     terrain_and_steps = args.terrain, args.points_per_degree, args.last_step, args.humidity_level
-    return Request(args.resolutions, args.box, *terrain_and_steps, cell_source=args.cells)
+    sources = {"cell_source": args.cells, "infer_lattice": args.infer_lattice, "aliases": dict(args.alias)}
+    return Request(args.resolutions, args.box, *terrain_and_steps, **sources)
 
 
 def _days(args: argparse.Namespace) -> list[date] | None:
@@ -141,12 +158,12 @@ def _publish_boxes(tables: Tables, args: argparse.Namespace) -> None:
 
 def _compact(tables: Tables, args: argparse.Namespace) -> None:
     """Rewrite each partition of the stored dataset as one sorted data.parquet."""
-    compaction.compact(Archive(tables.spark, args.root, labels=regional.REGION_LABEL if args.regions else None))
+    compaction.compact(Archive(tables.spark, args.root, labels=REGION_LABEL if args.regions else None))
 
 
 def _ingest(tables: Tables, args: argparse.Namespace) -> None:
     """Land the source files as grid rows."""
-    ingest.land_files(tables, args.root)
+    ingest.land_files(tables, args.root, args.request.selection)
 
 
 def _rollup(tables: Tables, args: argparse.Namespace) -> None:
@@ -195,8 +212,22 @@ def _rasters(tables: Tables, args: argparse.Namespace) -> None:
 
 def _upgrade(tables: Tables, args: argparse.Namespace) -> None:
     """Rewrite old-schema forecasts in the current schema."""
-    legacy = Archive(tables.spark, args.legacy_root).read_legacy() if args.legacy_root else tables["legacy_forecast"]
-    maintenance.upgrade_legacy(legacy, _archive(tables, args))
+    tree = args.legacy_root and Generations(Archive(tables.spark, args.legacy_root))
+    maintenance.upgrade_legacy(tree.legacy() if tree else tables["legacy_forecast"], _archive(tables, args))
+
+
+def _store_tiles(tables: Tables, args: argparse.Namespace) -> None:
+    """Store the elevation tiles as Parquet files of neighbouring tiles, for use as --tile-root."""
+    store_tiles(tables.tiles(), args.root)
+
+
+def _extract(tables: Tables, args: argparse.Namespace) -> None:
+    """Write one box's stored forecast and terrain rows to new folders, reading only their row groups."""
+    terrain_path = dict(args.table).get("cell_terrain", join_path(args.tables, "cell_terrain.parquet"))
+    cells = tables["hex_cells"] if args.cells == "table" else None
+    place = places.read_box(Archive(tables.spark, args.archive_root), terrain_path, args.box, args.resolutions, cells)
+    for name, rows in place._asdict().items():
+        rows.write.parquet(join_path(args.root, name))
 
 
 def _query(tables: Tables, args: argparse.Namespace) -> None:
@@ -231,7 +262,7 @@ _JOBS: dict[Callable[[Tables, argparse.Namespace], int | None], dict[str, dict]]
         "--step": {"type": float, "help": "of the terrain raster, in degrees; default for one box: by its size"},
     },
     _compact: {"--regions": {"action": "store_true", "help": "the dataset has a region_id column"}},
-    _ingest: {},
+    _ingest: _ALIASES,
     _rollup: {},
     _gaps: _lookback(runs.GAP_LOOKBACK_DAYS) | _MODEL,
     _backfill: _lookback(runs.GAP_LOOKBACK_DAYS) | _MODEL | _REQUEST,
@@ -244,7 +275,12 @@ _JOBS: dict[Callable[[Tables, argparse.Namespace], int | None], dict[str, dict]]
     _cells: {},
     _cell_terrain: _RASTER,
     _rasters: _RASTER,
-    _upgrade: {"--legacy-root": {"help": "old dataset to read, in place of the legacy_forecast table"}},
+    _upgrade: {"--legacy-root": {"help": "dataset whose old files to read, in place of the legacy_forecast table"}},
+    _store_tiles: {},
+    _extract: {
+        "--archive-root": {"required": True, "help": "dataset to read"},
+        **{flag: _REQUEST[flag] for flag in ("--box", "--resolutions", "--cells")},
+    },
     _query: {"name": {"choices": sorted(queries.by_name()), "metavar": "name"}} | _AS_OF,
     _watch: {
         "stream": {"choices": ("publish", *_WATCHERS)},
@@ -269,11 +305,15 @@ def _parser() -> argparse.ArgumentParser:
 def _tables(spark: SparkSession, args: argparse.Namespace) -> Tables:
     tables = Tables(spark, args.tables)
     if args.source_root:
-        wanted = chunks.is_used(args.request.levels, args.request.last_step)
-        tables = decode.FileStoreTables(spark, args.tables, args.source_root, args.root, wanted, _days(args))
-    if args.elevation_root:
-        tiles = decode.decode_elevation_files(spark, args.elevation_root, args.root, args.allow_unreadable_tiles)
-        tables = tables.replacing(dem_tiles=tiles)
+        wanted, any_spacing = chunks.is_used(*args.request.selection), args.request.infer_lattice
+        store = args.source_root, args.root, wanted, _days(args), any_spacing
+        tables = decode.FileStoreTables(spark, args.tables, *store)
+    if args.elevation_root or args.tile_root:
+        kind, root = (GeoTiffIndex, args.elevation_root) if args.elevation_root else (TileTableIndex, args.tile_root)
+        index = kind(spark, root, args.tile_index or join_path(args.root, "_tile_index"))
+        index.refresh()
+        decode.check_elevation_files(index.unreadable(), args.root, args.allow_unreadable_tiles)
+        tables = tables.with_tile_source(index.tiles)
     return tables.replacing(**dict(args.table))
 
 
@@ -283,7 +323,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = parser.parse_args(argv)
     args.root = join_path(args.output, args.prefix)
     try:
-        args.request = _request(args) if "terrain" in args else Request()
+        args.request = _request(args) if "terrain" in args else Request(aliases=dict(getattr(args, "alias", ())))
     except ValueError as error:
         parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
