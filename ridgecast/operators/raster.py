@@ -10,7 +10,7 @@ from ridgecast.functions import derive, fence, named
 from ridgecast.functions.angles import direction, length
 from ridgecast.functions.numeric import nan_to_null, number
 from ridgecast.operators.patches import PATCH, Tiling
-from ridgecast.operators.skew import Lookup, figures_per_salt, join_lookup, salted
+from ridgecast.operators.skew import figures_per_salt, join_crowded, join_lookup, salted
 from ridgecast.schema import TERRAIN_FIELDS
 from ridgecast.session import checkpoint, task_count
 
@@ -47,20 +47,6 @@ def _with_window_sum(rows: DataFrame, tiling: Tiling, reach: int, term: Callable
     return derive(fence(derive(rows, **lines, **columns), "own"), total=total).drop(*lines, *columns)
 
 
-def _with_patch(cells: DataFrame, patches: DataFrame) -> DataFrame:
-    """Give each cell its patch, if there is one. A crowded patch is split into parts, each with a copy of it."""
-    keys, cells = [*PATCH, "region_id"], checkpoint(cells)
-    loads = cells.groupBy(*keys).agg(*named(parts=f"int(ceil(count(*) / {CELLS_PER_PART}))"))
-    crowded = Lookup.of(loads.where("parts > 1"), patches="count(*)")
-    if crowded.figures["patches"]:
-        cells, patches = (rows.join(crowded.side, keys, "left").fillna(1, "parts") for rows in (cells, patches))
-        patches = derive(patches, part="explode(sequence(0, parts - 1))").drop("parts")
-        keys, cells = [*keys, "part"], derive(cells, part="pmod(hash(*), parts)").drop("parts")
-        cells = cells.repartition(task_count(cells), *keys)
-    # Spark's size estimate misses how much resampling grew the raster, so it must not broadcast on it.
-    return cells.join(patches.hint("merge"), keys, "left")
-
-
 @dataclass(frozen=True)
 class Raster:
     """Elevation rasters as rows of ``iy``, ``ix`` and ``elev``, one raster per ``region_id``.
@@ -150,7 +136,8 @@ class Raster:
         y, x = "lat * pixels_per_degree", "lon * pixels_per_degree"
         located = derive(self._with_fineness(cells, "lat, lon"), iy=f"int(floor({y}))", ix=f"int(floor({x}))")
         located = derive(located, northward=f"{y} - iy", eastward=f"{x} - ix", **tiling.owner("iy", "ix"))
-        corners = _with_patch(located, self._patches(tiling))
+        patch = (*PATCH, "region_id")
+        corners = join_crowded(checkpoint(located), self._patches(tiling), patch, CELLS_PER_PART, "left")
         corners = derive(
             corners.selectExpr("*", "stack(4, 0, 0, 0, 1, 1, 0, 1, 1) AS (up, across)"),
             iy="iy + up",

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridgecast.functions import derive, named, over
-from ridgecast.session import checkpoint, observed
+from ridgecast.session import checkpoint, observed, task_count
 
 BROADCAST_LIMIT_BYTES = 64 * 1024**2
 MIN_SALTS = 32
@@ -72,6 +72,24 @@ def join_lookup(
     return rows.join(per_salt, [*keys, "salt"]).drop("salt")
 
 
+def join_crowded(
+    rows: DataFrame, bulky: DataFrame, keys: Sequence[str], rows_per_part: int, how: str = "inner"
+) -> DataFrame:
+    """Join stored rows to a table of large rows, one per key, which is never broadcast.
+
+    A key with more than ``rows_per_part`` rows is split into parts, each with a copy of its large row. All other
+    keys are joined as they are.
+    """
+    loads = rows.groupBy(*keys).agg(*named(parts=f"int(ceil(count(*) / {rows_per_part}))"))
+    crowded = Lookup.of(loads.where("parts > 1"), crowds="count(*)")
+    if not crowded.figures["crowds"]:
+        return rows.join(bulky.hint("merge"), [*keys], how)
+    rows, bulky = (side.join(crowded.side, [*keys], "left").fillna(1, "parts") for side in (rows, bulky))
+    copies = derive(bulky, part="explode(sequence(0, parts - 1))").drop("parts")
+    rows = derive(rows, part="pmod(hash(*), parts)").drop("parts").repartition(task_count(rows), *keys, "part")
+    return rows.join(copies.hint("merge"), [*keys, "part"], how).drop("part")
+
+
 def figures_per_salt(rows: DataFrame, keys: Sequence[str], **figures: tuple[str, str]) -> DataFrame:
     """Figures of whole groups of salted rows, repeated for each salt that the group uses.
 

@@ -110,11 +110,18 @@ def test_a_million_cells_in_one_patch_are_spread_over_the_tasks(spark, without_b
     assert sum(task[1] for task in tasks) == 1_000_000 > 4 * max(task[1] for task in tasks)
 
 
-def test_a_million_cells_in_one_raster_patch_are_spread_over_the_tasks(spark, without_broadcasts):
-    patch = "0 AS patch_y", "0 AS patch_x", "1 AS region_id"
-    targets = spark.range(1_000_000).selectExpr("id", *patch)
-    stored = session.checkpoint(spark.range(1).selectExpr(*patch))
-    tasks = raster._with_patch(targets, stored).groupBy(F.spark_partition_id()).count().collect()
+def test_a_million_cells_in_one_raster_patch_are_spread_over_the_tasks(spark, without_broadcasts, monkeypatch):
+    joins = []
+
+    def recording(*arguments):
+        joins.append(skew.join_crowded(*arguments))
+        return joins[-1]
+
+    monkeypatch.setattr(raster, "join_crowded", recording)
+    pixels = spark.range(256).selectExpr("1 AS region_id", "int(id div 16) AS iy", "int(id % 16) AS ix", "1D AS elev")
+    city = spark.range(1_000_000).selectExpr("1 AS region_id", "id div 1000 * 2e-4 AS lat", "id % 1000 * 2e-4 AS lon")
+    Raster(session.checkpoint(pixels)).sample(city)
+    tasks = joins[0].groupBy(F.spark_partition_id()).agg(F.count("slots")).collect()
     assert sum(task[1] for task in tasks) == 1_000_000 > 4 * max(task[1] for task in tasks)
 
 
