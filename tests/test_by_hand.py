@@ -236,3 +236,74 @@ def test_a_level_without_cells_is_listed_with_none(ask):
     regions = boxes((-90, 90, -180, 180), (10, 10.01, 10, 10.01), (1, 0, 0, 1), resolutions=[0])
     found = ask("region_cell_cover", "region_id h3_res cells", job_regions=regions)
     assert found == [(1, 0, 122), (2, 0, 0), (3, 0, 0)]
+
+
+def test_terrain_means_leave_out_what_is_missing_and_bearings_wrap(ask):
+    children = rows_of("h3_index elev aspect", (A, 100, 350), (B, 300, 20), (C, NAN, None))
+    opposed = rows_of("h3_index aspect", (cell(9, 0), 90), (cell(9, 1), 270), h3_res=1)
+    found = ask("terrain_rollup", "h3_res children elev aspect aspect_circular", cell_terrain=children + opposed)
+    assert found == [(0, 2, None, 180, None), (4, 3, 200, 185, 5)]
+
+
+def test_the_sea_counts_as_zero_and_a_level_without_terrain_takes_the_raster(ask):
+    regions = boxes((0, 2, 0, 2), (2, 2, 0, 2), (0, 0, 0, 2), (50, 51, 0, 2))
+    regions[2]["force_raster"] = True
+    pixels = rows_of("ix elev", (0, 10), (0, 10), (1, 40), (2, NAN), region_id=2, iy=0)
+    terrain = rows_of("h3_index elev slope", (A, 300, 5), (B, NAN, 9))
+    tables = {"job_regions": regions, "hex_cells": CENTRES, "cell_terrain": terrain, "dem_pixels": pixels}
+    assert ask("terrain_coverage", "region_id cells matched min_elev max_slope terrain_source", **tables) == [
+        (1, 3, 1, 0, 9, "cells"),
+        (2, 1, 0, 0, 0, "raster"),
+        (3, 1, 1, 300, 5, "raster"),
+        (4, 0, 0, None, None, "raster"),
+    ]
+    means = ask("reference_elevation", "region_id samples z_ref", **tables)
+    assert means == [(1, 3, 100), (2, 2, 25), (3, 0, None), (4, 0, None)]
+
+
+def test_the_daily_mean_goes_by_the_date_of_the_run(ask):
+    first_day = rows_of("run_hour valid_time temperature_2m_c", (0, at_hour(72), 1), (12, at_hour(12), 4))
+    second_day = {"run_date": date(2026, 4, 2), "temperature_2m_c": NAN}
+    found = ask("daily_mean", "run_date n_values mean_temp_c", *first_day, second_day)
+    assert found == [(date(2026, 4, 1), 2, 2.5), (date(2026, 4, 2), 0, None)]
+
+
+def test_derived_measures_of_one_node(ask):
+    node = dict(lat=0, lon=0, t2=290, t=280, u10=0, v10=-4, u=3, v=-4, q=2, z=NAN)
+    columns = "temp_diff_850hpa_2m_c wind_direction_10m_deg wind_speed_850hpa_ms wind_shear_direction_deg"
+    found = ask("derived_measures", f"{columns} moisture_flux_v geopotential_anomaly_500hpa_m", forecast_grid=[node])
+    assert found == [(-10, 0, 5, 270, -8, None)]
+
+
+def test_a_late_upload_is_the_latest_file_and_no_outage(ask):
+    def file(hour, arrival):
+        return {"object_key": f"ALPH/ALPH_{at_hour(hour):%Y%m%d%H}_f000_f240_06.nc", "modified": at_hour(arrival)}
+
+    output = {"object_key": "weather/model=Alpha/date=2026-04-01/hour=0/h3_res=5/data.parquet", "modified": at_hour(3)}
+    listing = [file(0, 1), file(12, 112), file(30, 32), file(48, 52)]
+    tables = {"source_listing": listing * 2, "output_listing": [output], "forecast_models": [{}]}
+    assert ask("latest_run", "init_time", **tables) == [(at_hour(12),)]
+    assert ask("source_outages", "first_missing last_missing missed_runs", **tables) == [(at_hour(24), at_hour(36), 2)]
+    delays = ask("publication_delay", "runs published_runs median_arrival_s max_arrival_s median_publish_s", **tables)
+    assert delays == [(4, 1, 3 * 3600, 100 * 3600, 2 * 3600)]
+
+
+def test_a_place_gets_the_newest_rows_of_the_nearest_cell_within_reach(ask):
+    rows = rows_of("run_hour valid_time temperature_2m_c", (0, at_hour(0), 1), (0, at_hour(6), 2), (6, at_hour(6), NAN))
+    tables = {"hex_cells": CENTRES, "job_regions": boxes((0.2, 0, 1, 1), (0.4, 0.4, 1, 1), (1, 1, 1, 1))}
+    found = ask("point_forecast", "region_id valid_time distance_km temperature_2m_c", *rows, **tables)
+    assert found == [(1, at_hour(0), 11.1195, 1), (1, at_hour(6), 11.1195, None)]
+
+
+def test_a_range_of_ids_crosses_parents_and_the_gap_of_a_pentagon(ask):
+    ids = [cell(4, 0, 5), cell(4, 0, 6), cell(4, 2, 0), cell(4, 2, 2)]
+    cells = rows_of("h3_index", *zip(ids), h3_res=2, lat=0, lon=0)
+    stored = rows_of("h3_index run_hour", (ids[0], 0), (ids[0], 6), (ids[2], 0), (cell(4, 2, 1), 0), h3_res=2)
+    tables = {"hex_cells": cells, "cell_terrain": cells[3:], "job_regions": boxes((0, 1, 0, 1), resolutions=[2])}
+    found = ask("region_id_ranges", "first_index last_index cells forecast_rows terrain_rows", *stored, **tables)
+    assert found == [(ids[0], ids[2], 3, 3, 0), (ids[3], ids[3], 1, 0, 1)]
+
+
+@pytest.mark.parametrize("name", ["region_id_ranges", "indexed_region_mosaics", "source_file_regrid", "run_lattices"])
+def test_empty_tables_give_no_rows(ask, name):
+    assert ask(name, "*") == []
