@@ -49,8 +49,8 @@ def _pack(keys: list[str], pool_nodes: int, batches: Iterator[pa.RecordBatch]) -
 def of_nodes(scattered: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Pack nodes that have their ``slot`` into slices, where they are read and in whatever order they come.
 
-    This turns columns into lists with one copy. Spark's own collecting aggregates would sort the rows and
-    handle each node as an object, at several times the cost.
+    Arrow turns the columns into lists with one copy, where Spark's collecting aggregates would sort the rows and
+    handle each node as an object. It pays only without a byte limit on batches, as in ``build_session``.
     """
     ship_package(scattered.sparkSession)
     nodes = scattered.select(*keys, "slot", *variables_among(scattered.columns))

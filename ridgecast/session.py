@@ -20,6 +20,9 @@ from pyspark.sql.types import StructType
 from ridgecast.functions import named
 from ridgecast.sources.folders import create_file, qualified
 
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+NO_BYTE_LIMIT = str(2**31 - 1)
+
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -34,6 +37,8 @@ _SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Batches are bounded by their rows. Under a limit in bytes, Spark measures every column after every row.
+    ARROW_BATCH_BYTES: NO_BYTE_LIMIT,
 }
 
 # On one machine a single JVM does all the work, so it is tuned for throughput.
