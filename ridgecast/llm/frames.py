@@ -13,12 +13,11 @@ from pyspark.sql.types import StructType
 from ridgecast.llm.arrays import bounds_of
 from ridgecast.llm.text import CHUNK_BYTES, chunks
 from ridgecast.operators.skew import lookup_table
-from ridgecast.session import checkpoint, ship_package
+from ridgecast.session import ARROW_BATCH_BYTES, NO_BYTE_LIMIT, checkpoint, ship_package
 
 TextChunks = Iterator[tuple[pa.RecordBatch, list[str]]]
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -104,8 +103,8 @@ def most_frequent(counts: DataFrame, key: str, limit: int, per: Sequence[str] =
 def _prepare_workers(spark: SparkSession) -> None:
     """Unless the session has its own limit, send texts in small batches, as both the JVM and Python hold each."""
     ship_package(spark)
-    if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, 8 << 20)
+    if spark.conf.get(ARROW_BATCH_BYTES, None) in (None, NO_BYTE_LIMIT):
+        spark.conf.set(ARROW_BATCH_BYTES, 8 << 20)
 
 
 def map_texts(
