@@ -21,10 +21,12 @@ from ridgecast.llm.arrays import mix, owners
 from ridgecast.llm.frames import TextChunks, map_texts, numbers, release, stored, with_text_columns
 from ridgecast.llm.reduced_words import Letters
 from ridgecast.llm.screen import Screen
-from ridgecast.operators.skew import join_lookup
+from ridgecast.operators.skew import join_crowded, join_lookup
 from ridgecast.session import task_count
 
 LATIN_1_LETTERS = r"[A-Za-zÀ-ÿ]"
+# More words than this under one reduced word are split between tasks.
+WORDS_PER_PART = 4096
 
 
 def letter_runs(documents: DataFrame, letters: str = LATIN_1_LETTERS, min_length: int = 1) -> DataFrame:
@@ -75,7 +77,7 @@ def _candidates(vocabulary: DataFrame, links: DataFrame) -> DataFrame:
             end = (reduced > neighbour).astype(np.int8) - (reduced < neighbour)
             yield {"meeting": meeting[once], "word_id": ids[once], "end": end[once]}
 
-    linked = vocabulary.drop("n").join(links, "reduced")
+    linked = join_crowded(vocabulary.drop("n"), links, ["reduced"], WORDS_PER_PART)
     offers = stored(map_texts(linked, offer, "meeting long, word_id long, end byte"))
     lower = offers.where("end <= 0").selectExpr("meeting", "word_id AS one", "end")
     upper = offers.where("end >= 0").selectExpr("meeting", "word_id AS other")
