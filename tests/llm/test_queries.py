@@ -1,12 +1,16 @@
 """The corpus queries on the sample tables: exact results, held-out accuracy, and folds that stay apart."""
 
+import math
 import zlib
+from collections import Counter
 
 import pyarrow as pa
 import pytest
 
 from ridgecast.llm import queries
-from tests.support import assert_same_rows, run_sql, sample_table, write_tables
+from tests.llm.corpora import words_of
+from tests.llm.test_outliers import plain_counts
+from tests.support import assert_same_rows, by_key, run_sql, sample_table, write_tables
 
 
 def is_in_fold(doc_id, folds, remainder):
@@ -42,3 +46,28 @@ def test_held_out_documents_are_right_even_if_their_own_labels_lie(
     assert len(found) == len(tables["documents"])
     assert all(row.held_out == is_in_fold(row.doc_id, *fold) and 0 <= row.score <= 1 for row in found)
     assert sum(row[prediction] == held_out.get(row.doc_id) for row in found) > 0.95 * len(held_out)
+
+
+def test_outlier_verdicts_count_as_plain_python_and_follow_the_quality_labels(spark, data_dir):
+    found = by_key(queries.outlier_verdicts(spark, data_dir), "doc_id")
+    for document in sample_table(data_dir, "documents").to_pylist():
+        row, counts = found[document["doc_id"]], plain_counts(document["text"])
+        assert row[1:6] == counts[:5] and row.base_failed == (counts[0] < 20 or 100 * counts[4] > 30 * counts[0])
+        assert (row.distance is None) == row.base_failed and not (row.kept and row.base_failed)
+    labels = sample_table(data_dir, "labels").to_pylist()
+    for quality, least_share in ((1, 0.98), (0, 0.85)):
+        judged = [found[label["doc_id"]] for label in labels if label["quality"] == quality]
+        agrees = [row.kept == quality for row in judged if not row.base_failed]
+        assert sum(agrees) >= least_share * len(agrees) > 0
+
+
+def test_the_unigram_yardstick_of_the_perplexities_equals_plain_python(spark, small_data_dir):
+    documents = sample_table(small_data_dir, "documents").to_pylist()
+    tokens = {row["doc_id"]: [*words_of(row["text"]), None] for row in documents}
+    counts = Counter(token for doc_id, own in tokens.items() if not is_in_fold(doc_id, 7, 2) for token in own)
+    found, total = by_key(queries.perplexities(spark, small_data_dir), "doc_id"), counts.total()
+    assert found.keys() == tokens.keys()
+    for doc_id, own in tokens.items():
+        base = sum(math.log10((counts[token] + 1) / (total + len(counts) + 1)) for token in own)
+        known = sum(token in counts for token in own)
+        assert found[doc_id][1:6] == (is_in_fold(doc_id, 7, 2), len(own), known, total, pytest.approx(base))
