@@ -13,7 +13,7 @@ from ridgecast.functions.object_keys import DATASET_FOLDER, partition_folder
 from ridgecast.schema import MEASURES, PARTITION, ROW_KEY, measures_among
 from ridgecast.session import side_jobs
 from ridgecast.sources.cell_ranges import UNDIVIDED, CellRanges
-from ridgecast.sources.folders import is_folder, join_path, move
+from ridgecast.sources.folders import join_path, move
 from ridgecast.sources.footers import with_footers
 from ridgecast.sources.listings import BINARY_FILES, list_files
 from ridgecast.sources.partitioned import DATA_FILES, RUN_FOLDERS, in_ranges, read_run_folders, replace_partitions
