@@ -8,6 +8,8 @@
    the sets themselves, and for groups emits only links that join two components. No candidate is a row.
 4. A neighbourhood of several tiles is finished by comparing its members outside its largest component
    with all the others. A group of mutual near copies has none, so it costs linear time.
+5. Before that, every such member counts the shingles that only its own component has. Two members whose
+   counts already exceed the allowed difference never share a tile, so pages of one template are linear too.
 """
 
 from collections.abc import Iterator
@@ -27,7 +29,7 @@ from ridgecast.llm.frames import TextChunks, identified, lists, map_texts, match
 from ridgecast.llm.parcels import pooled
 from ridgecast.llm.parity_sketch import Similarity, links_in_tile, pigeonholes, sketch
 from ridgecast.llm.text import as_texts
-from ridgecast.operators.skew import join_lookup, lookup_table
+from ridgecast.operators.skew import Lookup, join_lookup, lookup_table
 from ridgecast.session import task_count
 
 MAX_COMMON_CELLS = 1 << 18
@@ -128,28 +130,53 @@ def _own_tiles(members: DataFrame) -> DataFrame:
     return tiles.selectExpr("hub", "row", "row AS column", "false AS side", "doc_id", "doc_id AS label")
 
 
-def _paired_tiles(members: DataFrame) -> DataFrame:
-    """A tile per pair of ``blocks`` of which at least one is among the first, the ``strays``."""
+def _with_slack(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add each member's ``Similarity.slack``, from the number of its shingles that no other ``label`` has.
+
+    A member that shares no shingle with another label can join none, and is left out.
+    """
+
+    def listed(pieces: TextChunks) -> Iterator[dict]:
+        for rows, own in pieces:
+            shingles, sizes = similarity.sets(own)
+            ids, labels = (np.repeat(column, sizes) for column in numbers(rows, "doc_id", "label"))
+            yield {"shingle": shingles.view(np.int64), "doc_id": ids, "label": labels}
+
+    labelled = texts.join(lookup_table(members.select("doc_id", "label").distinct()), "doc_id")
+    held = map_texts(labelled, listed, "shingle long, doc_id long, label long")
+    shared = held.groupBy("shingle").agg(*named(is_shared="min(label) < max(label)")).where("is_shared")
+    counts = join_lookup(held, shared.select("shingle"), ["shingle"], "doc_id").groupBy("doc_id").count()
+    slack = similarity.slack(F.col("n_shingles"), F.col("n_shingles") - F.col("count"))
+    return members.join(lookup_table(counts), "doc_id").withColumn("slack", slack)
+
+
+def _paired_tiles(members: DataFrame, tile_rows: int) -> DataFrame:
+    """A tile per pair of blocks that can hold a new link.
+
+    That takes a member that ``is_stray``, and one whose ``slack`` is not negative. These two facts are the bits of
+    a member's kind, so the kinds of a pair must have both bits between them. A block has members of one kind,
+    which is its number modulo 4.
+    """
+    members = derive(members, kind="2 * int(is_stray) + int(slack >= 0)")
+    kinds = Lookup.of(members.groupBy("hub", "kind").agg(*named(blocks=_blocks(tile_rows), most_slack="max(slack)")))
     placed = derive(
-        members,
-        own="if(is_stray, pmod(hash(doc_id), strays), strays + pmod(hash(doc_id), blocks - strays))",
-        other="explode(sequence(0, if(is_stray, blocks, strays) - 1))",
-    )
-    return placed.selectExpr(
+        join_lookup(members, kinds, ["hub", "kind"], "doc_id"),
+        own="4 * pmod(hash(doc_id), blocks) + kind",
+        partner="explode(filter(sequence(0, 3), other -> (other | kind) = 3))",
+    ).selectExpr("hub", "doc_id", "label", "slack", "own", "partner AS kind")
+    met = join_lookup(placed, kinds, ["hub", "kind"], "doc_id").where("slack + most_slack >= 0")
+    return derive(met, other="explode(sequence(kind, 4 * blocks - 1, 4))").selectExpr(
         "hub", "least(own, other) AS row", "greatest(own, other) AS column", "own > other AS side", "doc_id", "label"
     )
 
 
-def _remaining_tiles(members: DataFrame, components: DataFrame, tile_rows: int) -> DataFrame:
-    """Tiles in which the strays, the members outside a neighbourhood's largest component, meet all members."""
+def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The neighbourhoods with several components. A member has its ``label``, and ``is_stray`` outside the largest."""
     labelled = members.join(components, F.expr("doc_id = high"), "left")
     labelled = stored(labelled.selectExpr("hub", "doc_id", "n_shingles", "coalesce(low, doc_id) AS label"))
     sizes = labelled.groupBy("hub", "label").count()
-    largest = sizes.groupBy("hub").agg(*named(main="max(struct(count, label)).label"))
-    placed = derive(join_lookup(labelled, largest, ["hub"], "doc_id"), is_stray="label != main")
-    parts = placed.groupBy("hub", "is_stray").agg(*named(blocks=_blocks(tile_rows)))
-    totals = parts.groupBy("hub").agg(*named(strays="max(if(is_stray, blocks, 0))", blocks="int(sum(blocks))"))
-    return _paired_tiles(join_lookup(placed, totals.where("strays > 0"), ["hub"], "doc_id"))
+    largest = sizes.groupBy("hub").agg(*named(main="max(struct(count, label)).label", labels="count(*)"))
+    return derive(join_lookup(labelled, largest.where("labels > 1"), ["hub"], "doc_id"), is_stray="label != main")
 
 
 def _filled(tiles: DataFrame, texts: DataFrame) -> GroupedData:
@@ -200,13 +227,13 @@ def near_duplicate_groups(
     Words are parted by ASCII white space, with A-Z lower-cased. A text's set is its distinct ``width``-word
     shingles, or its whole word sequence if that is shorter. Two documents link when their sets' Jaccard
     similarity is ``threshold`` or more, by integer arithmetic; no link is missed. A null or blank text has
-    an empty set and links with nothing. Rows without an id are left out, and a repeated id counts once.
-    ``tile_rows`` sizes the tasks and does not change the result.
+    an empty set and links with nothing. Ids must be integers; rows without one are left out, and a repeated
+    id counts once. ``tile_rows`` sizes the tasks and does not change the result.
     """
     similarity, census, copies, members, texts = _search(documents, width, threshold, tile_rows)
     components = connect(_verified_links(_own_tiles(members), texts, similarity))
     if not (crowded := members.where("blocks > 1")).isEmpty():
-        tiles = _remaining_tiles(crowded, components, tile_rows)
+        tiles = _paired_tiles(_with_slack(_unsettled(crowded, components), texts, similarity), tile_rows)
         components = connect(_verified_links(tiles, texts, similarity).union(components))
 
     classes = census.select("doc_id", "n_shingles").join(copies, "doc_id", "left")
@@ -235,7 +262,8 @@ def similar_pairs(documents: DataFrame, width: int = 5, threshold: float = 0.8,
         low, high = np.sort(ids[found[:, :2].astype(int)]).T
         return pa.table({"low": low, "high": high, "similarity": found[:, 2]})
 
-    tiles = _paired_tiles(derive(members, is_stray="true", strays="blocks", label="doc_id"))
+    apart = derive(members.select("hub", "doc_id", "n_shingles"), is_stray="true", label="doc_id")
+    tiles = _paired_tiles(_with_slack(apart, texts, similarity), tile_rows)
     links = _filled(tiles, texts).applyInArrow(compare, "low long, high long, similarity double")
     return SimilarPairs(links.distinct(), copies)
 

@@ -12,6 +12,7 @@ from fractions import Fraction
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.sql import Column
 
 from ridgecast.llm.arrays import bounds_of, mix, owners, ranges, reduce_runs
 from ridgecast.llm.text import Words, spaced_alphabet
@@ -44,6 +45,14 @@ class Similarity:
         part, whole = self.threshold.as_integer_ratio()
         return size_sums * (whole - part) // (whole + part)
 
+    def slack(self, size: Column, unshared: Column) -> Column:
+        """What is left of a set's part in ``allowed`` after the shingles that no partner has, as a scaled integer.
+
+        Two sets can link only if their slacks add up to zero or more.
+        """
+        part, whole = self.threshold.as_integer_ratio()
+        return size * (whole - part) - unshared * (whole + part)
+
     def cells_in_band(self, bands: np.ndarray) -> np.ndarray:
         """More cells than the reach of any set that can link with one whose size is in the band."""
         part, whole = self.threshold.as_integer_ratio()

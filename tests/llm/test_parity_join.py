@@ -82,7 +82,9 @@ def test_the_threshold_itself_links(spark):
     assert found == {0: (20, 0), 1: (17, 0), 2: (100, 2), 3: (84, 3)}
 
 
-def test_a_crowd_of_near_copies_is_cut_into_small_tiles_and_costs_linear_work(spark, monkeypatch):
+@pytest.fixture
+def tiles(monkeypatch):
+    """The number of texts in every tile that is verified."""
     verify, tiles = parity_join._verified_links, []
 
     def recording(placed, *rest):
@@ -90,11 +92,36 @@ def test_a_crowd_of_near_copies_is_cut_into_small_tiles_and_costs_linear_work(sp
         return verify(placed, *rest)
 
     monkeypatch.setattr(parity_join, "_verified_links", recording)
+    return tiles
+
+
+def test_a_crowd_of_near_copies_is_cut_into_small_tiles_and_costs_linear_work(spark, tiles):
     texts = [f"{prose(1, 200)} visitor {n}" for n in range(1500)] + [prose(1, 200)] * 1500
     assert {label for _, label in found_groups(spark, texts, 5, 0.8, 32).values()} == {0}
     assert max(tiles) < 3 * 32 and sum(tiles) < 10 * 1500
 
 
+def templated(page, own_words):
+    """The 170 words of a template, and some that only this page has."""
+    return " ".join([*(f"menu{n}" for n in range(170)), *(f"page{page}word{n}" for n in range(own_words))])
+
+
+def test_pages_of_one_template_that_just_miss_each_other_cost_linear_work(spark, tiles):
+    pages = [templated(page, 18) for page in range(1000)]
+    revisits = [f"{pages[n % 2]} visitor{n}" for n in range(1000)]
+    found = found_groups(spark, pages + revisits, 4, 0.85, 32)
+    assert [label for _, (_, label) in sorted(found.items())] == [*range(1000), *[0, 1] * 500]
+    assert max(tiles) < 4 * 32 and sum(tiles) < 10 * 2000
+
+
+def test_pages_on_both_sides_of_the_threshold_equal_all_pairs(spark):
+    """Two pages link if they have at most 30 words of their own between them."""
+    texts = [templated(page, own) for page, own in enumerate([*[19, 18, 17] * 40, 13, 14, 15])]
+    expected = plain_groups(texts, 1, 85)
+    assert found_groups(spark, texts, 1, 0.85, 4) == expected
+    assert len({label for _, label in expected.values()}) == 81
+
+
 def test_long_paths_and_stars_reach_their_least_node(spark):
     nodes = random.Random(1).sample(range(-100, 1000), 120)
     links = [*zip(nodes[:70], nodes[1:70]), *((nodes[70], node) for node in nodes[71:]), (nodes[71], nodes[72])]
