@@ -6,13 +6,13 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ridgecast.functions import named
 from ridgecast.llm.arrays import bounds_of, mix, ranges
-from ridgecast.llm.frames import TextChunks, map_texts, most_frequent, numbers, stored
+from ridgecast.llm.frames import TextChunks, map_texts, most_frequent, numbers, release, stored
 from ridgecast.llm.parcels import pooled
 from ridgecast.llm.text import Words, spaced_alphabet
+from ridgecast.session import observed
 
 # Ends every text, and is the context of every first word. So each word is a context as often as it is a token.
 BOUNDARY = -1
@@ -68,15 +68,18 @@ class Layout:
 
     @classmethod
     def of(cls, documents: DataFrame, shard_tokens: int) -> "Layout":
+        """The layout by exact word counts, so that it is the same however the documents are partitioned."""
+
         def count(pieces: TextChunks) -> Iterator[dict]:
             for hashes, _, _ in _tokens(pieces):
                 distinct, counts = np.unique(hashes, return_counts=True)
-                yield {"word": distinct[counts > 1], "n": counts[counts > 1]}
-                yield {"word": [None], "n": [np.sum(counts == 1)]}
+                yield {"word": distinct, "n": counts}
 
-        counts = stored(map_texts(documents, count, "word long, n long").groupBy("word").agg(*named(n="sum(n)")))
-        n_tokens = counts.agg(F.sum("n")).first()[0] or 0
-        top = most_frequent(counts.dropna(), "word", SHORT_KEYS).toArrow()
+        counts = map_texts(documents, count, "word long, n long").groupBy("word").agg(*named(n="sum(n)"))
+        counts, seen = observed(counts, n_tokens="coalesce(sum(n), 0)")
+        repeated, n_tokens = stored(counts.where("n > 1")), seen.get["n_tokens"]
+        top = most_frequent(repeated, "word", SHORT_KEYS).toArrow()
+        release(repeated)
         frequent, uses = numbers(top.sort_by([("n", "descending"), ("word", "ascending")]), "word", "n")
         n_shards = max(MIN_SHARDS, -(-n_tokens // shard_tokens))
         parts = np.clip(np.ceil(64 * n_shards * (uses / max(1, n_tokens))), 1, n_shards)

@@ -194,8 +194,9 @@ def fit_pitman_yor(documents: DataFrame, sampler: Sampler = Sampler(), shard_tok
     """Learn from every token of ``doc_id`` and ``text``; no word or pair is pruned.
 
     Tokens are the words between ASCII white space, with A-Z lower-cased, and one end per text, so a null
-    or empty text is one token. Rows without an id are left out, and a repeated id counts once. A task holds
-    about ``shard_tokens`` tokens. Runs with the same seed and the same partitions give the same model.
+    or empty text is one token. Ids must be integers; rows without one are left out, and a repeated id counts
+    once. A task holds about ``shard_tokens`` tokens. The same settings give the same model, however the
+    documents are ordered or partitioned.
     """
     documents = identified(documents.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text"))
     layout = Layout.of(documents, shard_tokens)

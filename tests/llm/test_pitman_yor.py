@@ -115,6 +115,15 @@ def test_odd_rows_and_the_same_result_twice(spark):
     assert sorted(first["doc_id"].to_pylist()) == [*range(len(ODD_TEXTS)), 100, 101]
 
 
+def test_scores_do_not_depend_on_the_partitioning(spark):
+    documents = corpus(spark, [chain_text(seed, 200) for seed in range(100)])
+
+    def scores(placed):
+        return dict(score_documents(placed, fit_pitman_yor(placed, QUICK)).select("doc_id", "score").collect())
+
+    assert scores(documents.repartition(7)) == pytest.approx(scores(documents.coalesce(1)), rel=1e-12)
+
+
 def test_a_single_text_and_no_text_to_learn_from(spark):
     lone = corpus(spark, ["a a"])
     assert score_documents(lone, fit_pitman_yor(lone, QUICK)).first()[1:4] == pytest.approx((3, 3, math.log10(1 / 12)))
