@@ -21,7 +21,6 @@ from ridgecast.llm.pitman_yor import fit_pitman_yor
 from ridgecast.llm.quality import fit_quality, score_quality
 from ridgecast.llm.repeated_passages import remove_repeated_passages
 from ridgecast.llm.tables import read_labels, read_table
-from ridgecast.llm.token_counts import UnigramCounter, count_tokens
 from ridgecast.llm.toxicity import fit_toxicity, score_toxicity
 from ridgecast.sources.folders import join_path
 
@@ -62,6 +61,9 @@ def source_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unigram_token_counts(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Every document's number of tokens under a SentencePiece file, by default the one in ``TOKENIZER_DIR``."""
+    # Only this query needs the tokenizer packages, so only it fails without them.
+    from ridgecast.llm.token_counts import UnigramCounter, count_tokens
+
     vocabulary = vocabulary or join_path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     counter = UnigramCounter.from_sentencepiece(spark, vocabulary)
     return count_tokens(read_table(spark, data_dir, "documents"), counter).select("doc_id", "n_tokens")

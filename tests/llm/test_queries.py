@@ -1,8 +1,11 @@
 """The corpus queries on the sample tables: exact results, held-out accuracy, and folds that stay apart."""
 
 import math
+import subprocess
+import sys
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -48,6 +51,11 @@ def test_held_out_documents_are_right_even_if_their_own_labels_lie(
     assert sum(row[prediction] == held_out.get(row.doc_id) for row in found) > 0.95 * len(held_out)
 
 
+def test_the_queries_import_without_the_tokenizer_packages():
+    script = "import sys; sys.modules.update(ahocorasick=None, sentencepiece=None); import ridgecast.llm.queries"
+    subprocess.run([sys.executable, "-c", script], check=True, cwd=Path(__file__).parents[2], timeout=120)
+
+
 def test_outlier_verdicts_count_as_plain_python_and_follow_the_quality_labels(spark, data_dir):
     found = by_key(queries.outlier_verdicts(spark, data_dir), "doc_id")
     for document in sample_table(data_dir, "documents").to_pylist():
