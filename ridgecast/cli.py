@@ -83,18 +83,23 @@ _EVERY_JOB = {
     "--allow-unreadable-tiles": {"action": "store_true", "help": "go on without them; their land counts as sea"},
     "--master": {"help": "Spark master, if spark-submit does not set it"},
 }
-_ALIASES = {"--alias": {"type": _alias, "action": "append", "default": [], "help": "a name in the files, as t2m=t2"}}
+_LATTICE = {
+    "--infer-lattice": {"action": "store_true", "help": "accept any regular grid; cells off it take the nearest node"}
+}
+_READING = {
+    "--last-step": {"type": int, "default": LAST_STEP},
+    "--humidity-level": {"type": int, "default": VARIABLE_LEVELS["q"], "help": "in hPa"},
+    "--alias": {"type": _alias, "action": "append", "default": [], "help": "a name in the files, as t2m=t2"},
+    **_LATTICE,
+}
 _REQUEST = {
     "--resolutions": {"type": _integers, "default": (DEFAULT_RESOLUTION,), "help": "for instance 5,7"},
     "--box": {"type": _box, "default": Box(), "help": "min_lat,max_lat,min_lon,max_lon, as in --box=-20,-10,170,180"},
     "--terrain": {"choices": TERRAIN_SOURCES, "default": "auto"},
     "--cells": {"choices": CELL_SOURCES, "default": "table", "help": "hex_cells, or the true cells of the box"},
     "--points-per-degree": {"type": float, "help": "of a terrain raster; default: by the size of the box"},
-    "--last-step": {"type": int, "default": LAST_STEP},
-    "--humidity-level": {"type": int, "default": VARIABLE_LEVELS["q"], "help": "in hPa"},
     "--one-file": {"action": "store_true", "help": "keep each partition in a single file"},
-    "--infer-lattice": {"action": "store_true", "help": "accept any regular grid; cells off it take the nearest node"},
-    **_ALIASES,
+    **_READING,
 }
 _RASTER = {"--points-per-degree": {"type": float, "default": mosaic.POINTS_PER_DEGREE}}
 _MODEL = {"--model": {"help": "only this model"}}
@@ -111,9 +116,13 @@ def _lookback(days: int) -> dict[str, dict]:
 
 
 def _request(args: argparse.Namespace) -> Request:
-    terrain_and_steps = args.terrain, args.points_per_degree, args.last_step, args.humidity_level
-    sources = {"cell_source": args.cells, "infer_lattice": args.infer_lattice, "aliases": dict(args.alias)}
-    return Request(args.resolutions, args.box, *terrain_and_steps, **sources)
+    """The request that a job's options make, with defaults for the options that it does not have."""
+    fields = {"infer_lattice": getattr(args, "infer_lattice", False)}
+    if "alias" in args:
+        fields |= {"last_step": args.last_step, "humidity_level_hpa": args.humidity_level, "aliases": dict(args.alias)}
+    if "terrain" not in args:
+        return Request(**fields)
+    return Request(args.resolutions, args.box, args.terrain, args.points_per_degree, cell_source=args.cells, **fields)
 
 
 def _days(args: argparse.Namespace) -> list[date] | None:
@@ -145,15 +154,17 @@ def _publish_grid(tables: Tables, args: argparse.Namespace) -> None:
 def _publish_regions(tables: Tables, args: argparse.Namespace) -> None:
     """Publish the landed grid for every requested region."""
     rasters = RasterStore(tables.spark, args.rasters).read() if args.rasters else None
-    regional.publish_regions(tables, args.root, rasters=rasters)
+    regional.publish_regions(tables, args.root, rasters=rasters, infer_lattice=args.infer_lattice)
 
 
 def _publish_boxes(tables: Tables, args: argparse.Namespace) -> None:
     """Publish one box, or every requested region, from source files and elevation tiles alone."""
+    read = {"source_file": args.source_file, "selection": args.request.selection, "infer_lattice": args.infer_lattice}
     if args.box:
-        regional.publish_box(tables, args.root, args.box, args.resolutions, args.source_file, args.step, args.region_id)
+        asked = args.box, args.resolutions
+        regional.publish_box(tables, args.root, *asked, step_deg=args.step, region_id=args.region_id, **read)
     else:
-        regional.publish_boxes(tables, args.root, args.step or 1 / mosaic.POINTS_PER_DEGREE, args.source_file)
+        regional.publish_boxes(tables, args.root, args.step or 1 / mosaic.POINTS_PER_DEGREE, **read)
 
 
 def _compact(tables: Tables, args: argparse.Namespace) -> None:
@@ -163,7 +174,7 @@ def _compact(tables: Tables, args: argparse.Namespace) -> None:
 
 def _ingest(tables: Tables, args: argparse.Namespace) -> None:
     """Land the source files as grid rows."""
-    ingest.land_files(tables, args.root, args.request.selection)
+    ingest.land_files(tables, args.root, args.request.selection, args.infer_lattice)
 
 
 def _rollup(tables: Tables, args: argparse.Namespace) -> None:
@@ -253,8 +264,12 @@ _JOBS: dict[Callable[[Tables, argparse.Namespace], int | None], dict[str, dict]]
         "--all": {"action": "store_true", "help": "publish every source file"},
     },
     _publish_grid: _REQUEST,
-    _publish_regions: {"--rasters": {"help": "rasters folder written by the rasters job, in place of dem_pixels"}},
+    _publish_regions: {
+        "--rasters": {"help": "rasters folder written by the rasters job, in place of dem_pixels"},
+        **_LATTICE,
+    },
     _publish_boxes: {
+        **_READING,
         **_SOURCE_FILE,
         "--box": _REQUEST["--box"] | {"default": None},
         "--resolutions": _REQUEST["--resolutions"],
@@ -262,7 +277,7 @@ _JOBS: dict[Callable[[Tables, argparse.Namespace], int | None], dict[str, dict]]
         "--step": {"type": float, "help": "of the terrain raster, in degrees; default for one box: by its size"},
     },
     _compact: {"--regions": {"action": "store_true", "help": "the dataset has a region_id column"}},
-    _ingest: _ALIASES,
+    _ingest: _READING,
     _rollup: {},
     _gaps: _lookback(runs.GAP_LOOKBACK_DAYS) | _MODEL,
     _backfill: _lookback(runs.GAP_LOOKBACK_DAYS) | _MODEL | _REQUEST,
@@ -323,7 +338,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = parser.parse_args(argv)
     args.root = join_path(args.output, args.prefix)
     try:
-        args.request = _request(args) if "terrain" in args else Request(aliases=dict(getattr(args, "alias", ())))
+        args.request = _request(args)
     except ValueError as error:
         parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

@@ -1,5 +1,6 @@
 """Check decoded source files and unpack their arrays into grid rows."""
 
+import math
 from collections.abc import Mapping
 from types import MappingProxyType
 from typing import NamedTuple
@@ -10,13 +11,14 @@ from ridgecast.functions import derive, named, object_keys, over, text
 from ridgecast.functions.numeric import clamp, nan_to_null, number
 from ridgecast.operators.grid import CLIP_PADDING, is_skipped
 from ridgecast.operators.regions import level_boxes
-from ridgecast.operators.skew import join_lookup, lookup_table
+from ridgecast.operators.skew import Lookup, join_lookup, lookup_table
 from ridgecast.operators.spatial import BOX, IS_REVERSED
 from ridgecast.schema import LAST_STEP, NODES_PER_DEGREE, RUN, RUN_STEP, VARIABLE_LEVELS
 
 CHUNK_KEY = ("object_key", "var_name", "level_hpa", "step", "lat0", "lon0")
 IS_SOUND = "(size(node_values) <=> bigint(ny) * nx)"
 _GEOMETRY = ("lat0", "lon0", "dlat", "dlon", "ny", "nx")
+_EXTENT = ("lat0", "(lat0 + (ny - 1) * dlat)", "lon0", "(lon0 + (nx - 1) * dlon)")
 _SQUARE, _SQUARE_DEG = ("square_y", "square_x"), 2
 
 # Thousandths of an arc second, of which every common grid spacing is a whole number.
@@ -153,21 +155,20 @@ def _squares(rows: DataFrame, south: str, north: str, west: str, east: str) -> D
     return derive(rows, square_x=f"pmod(square_x, {360 // _SQUARE_DEG})")
 
 
-def _squares_near(boxes: DataFrame) -> DataFrame:
-    padded = (f"({edge} {sign} {number(CLIP_PADDING)})" for edge, sign in zip(BOX, "-+-+"))
-    return lookup_table(_squares(level_boxes(boxes).where(f"NOT {IS_REVERSED}"), *padded).select(*_SQUARE).distinct())
+def _squares_near(boxes: DataFrame, padding: float) -> DataFrame:
+    padded = (f"({edge} {sign} {number(padding)})" for edge, sign in zip(BOX, "-+-+"))
+    return _squares(level_boxes(boxes).where(f"NOT {IS_REVERSED}"), *padded).select(*_SQUARE).distinct()
 
 
 def _touching(chunks: DataFrame, squares: DataFrame) -> DataFrame:
     """The chunks that reach into the squares. That is decided once per footprint, without reading values."""
-    extent = "lat0", "(lat0 + (ny - 1) * dlat)", "lon0", "(lon0 + (nx - 1) * dlon)"
-    reaching = _squares(chunks.select(*_GEOMETRY).distinct(), *extent).join(squares, [*_SQUARE], "left_semi")
+    reaching = _squares(chunks.select(*_GEOMETRY).distinct(), *_EXTENT).join(squares, [*_SQUARE], "left_semi")
     return join_lookup(chunks, reaching.select(*_GEOMETRY).distinct(), _GEOMETRY, "object_key, var_name, step")
 
 
 def near_boxes(chunks: DataFrame, boxes: DataFrame) -> DataFrame:
     """The chunks that jobs for some rows of ``job_regions`` may need."""
-    return _touching(chunks, _squares_near(boxes))
+    return _touching(chunks, lookup_table(_squares_near(boxes, CLIP_PADDING)))
 
 
 def to_grid(
@@ -177,14 +178,15 @@ def to_grid(
     selection: Selection = Selection(),
     boxes: DataFrame | None = None,
     per_degree: int = NODES_PER_DEGREE,
+    padding: float = CLIP_PADDING,
 ) -> DataFrame:
     """Grid rows of the ``accepted`` files, with coordinates rounded to ``per_degree`` steps a degree.
 
     Chunks that cover the same nodes are first laid side by side while they are still compact arrays,
     so that a node is unpacked once and not once per variable. Given ``boxes``, as rows of ``job_regions``,
-    the chunks and nodes that are far from all of them are dropped before they are shuffled.
+    the chunks and nodes in squares beyond ``padding`` degrees of all of them are dropped before they are shuffled.
     """
-    squares = None if boxes is None else _squares_near(boxes)
+    squares = None if boxes is None else lookup_table(_squares_near(boxes, padding))
     kept = kept_chunks(chunks if squares is None else _touching(chunks, squares), files, models, selection)
     # Chunks whose names differ in case are not copies of each other, so they must not share a group.
     kept = derive(kept, spelling="CASE var_name WHEN name THEN 'a' WHEN upper(name) THEN 'A' ELSE var_name END")
@@ -198,3 +200,35 @@ def to_grid(
         entries = placed.join(squares, [*_SQUARE], "left_semi")
     values = {name: f"max({nan_to_null(f'get({name}, entry)')})" for name in selection.levels}
     return entries.groupBy(*RUN_STEP, "iy", "ix").agg(*named(**_coordinates(per_degree), **values)).drop("iy", "ix")
+
+
+def _covering_files(kept: DataFrame, boxes: DataFrame) -> DataFrame:
+    """The files whose every step has a node in each square of the boxes, and nodes no more than a square apart."""
+    asked = Lookup.of(derive(_squares_near(boxes, 0), is_asked="true"), squares="count(*)")
+    footprints = kept.selectExpr("object_key", "coalesce(step, 0) AS step", *_GEOMETRY).distinct()
+    touched = _squares(footprints, *_EXTENT).join(asked.side, [*_SQUARE], "left")
+    steps = touched.groupBy("object_key", "step").agg(
+        *named(squares="count(DISTINCT square_y, square_x, is_asked)", gap="max(greatest(abs(dlat), abs(dlon)))")
+    )
+    covers = f"every(squares = {asked.figures['squares']} AND gap <= {_SQUARE_DEG})"
+    return steps.groupBy("object_key").agg(*named(covers=covers)).where("covers").select("object_key")
+
+
+def to_own_lattices(
+    chunks: DataFrame,
+    files: DataFrame,
+    models: DataFrame,
+    selection: Selection = Selection(),
+    boxes: DataFrame | None = None,
+) -> DataFrame:
+    """``to_grid`` for files of any spacing. Given ``boxes``, it keeps every node that a cell in them can need.
+
+    In a file that covers the boxes, a cell's corners and its nearest node lie within one square's diagonal, so
+    the rest is dropped. In a coarser file, or one that ends short of a box, they may lie anywhere, and all stays.
+    """
+    if boxes is None:
+        return to_grid(chunks, files, models, selection, per_degree=ANY_SPACING_PER_DEGREE)
+    covering = lookup_table(_covering_files(kept_chunks(chunks, files, models, selection), boxes))
+    clipped, whole = (files.join(covering, "object_key", how) for how in ("left_semi", "left_anti"))
+    near = to_grid(chunks, clipped, models, selection, boxes, ANY_SPACING_PER_DEGREE, _SQUARE_DEG * math.sqrt(2))
+    return near.union(to_own_lattices(chunks, whole, models, selection))

@@ -20,13 +20,19 @@ class Landing(NamedTuple):
     broken_chunks: DataFrame
 
 
-def land_files(tables: Tables, output: str, selection: chunks.Selection = chunks.Selection()) -> Landing:
-    """Write the accepted files' runs to ``<output>/grid``. Landing a run again replaces it."""
+def land_files(
+    tables: Tables, output: str, selection: chunks.Selection = chunks.Selection(), infer_lattice: bool = False
+) -> Landing:
+    """Write the accepted files' runs to ``<output>/grid``. Landing a run again replaces it.
+
+    With ``infer_lattice``, every run keeps its own spacing, and must then be published with that setting too.
+    """
+    unpack = chunks.to_own_lattices if infer_lattice else chunks.to_grid
     arrays, models = tables["source_chunks"], tables["forecast_models"]
     landed = LandedGrid(tables.spark, join_path(output, "grid"))
     files = checkpoint(chunks.file_statuses(arrays, models))
     with side_jobs(tables.spark) as start:
         refused = start(write_report, chunks.refused(files), output, "refused_files")
         broken = start(write_report, chunks.broken_chunks(arrays), output, "broken_chunks")
-        landed.replace(chunks.to_grid(arrays, chunks.accepted(files), models, selection))
+        landed.replace(unpack(arrays, chunks.accepted(files), models, selection))
     return Landing(landed, refused.result(), broken.result())

@@ -61,6 +61,13 @@ def regional_downscale(spark: SparkSession, data_dir: str, output: str | None =
     return publication.written.select("region_id", *ROW_KEY, *MEASURES)
 
 
+def filled_regional_downscale(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish every region from each run's own lattice, so that cells off the grid or in its holes get rows too."""
+    output = output or scratch_folder(spark, "regions")
+    publication = regional.publish_regions(Tables(spark, data_dir), output, infer_lattice=True)
+    return publication.written.select("region_id", *ROW_KEY, *MEASURES)
+
+
 def parallel_region_jobs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the globe and the smaller boxes as two jobs at the same time, and read the dataset that they share."""
     tables, output = Tables(spark, data_dir), output or scratch_folder(spark, "regions")
