@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from ridgecast.functions import named
 from ridgecast.llm.arrays import bounds_of, mix, ranges
 from ridgecast.llm.frames import TextChunks, map_texts, most_frequent, numbers, release, stored
-from ridgecast.llm.parcels import pooled
+from ridgecast.llm.parcels import Route, pooled
 from ridgecast.llm.text import Words, spaced_alphabet
 from ridgecast.session import observed
 
@@ -62,12 +62,12 @@ class Layout:
 
     n_tokens: int
     shard_tokens: int
-    n_shards: int
+    route: Route
     frequent: np.ndarray
     parts: np.ndarray
 
     @classmethod
-    def of(cls, documents: DataFrame, shard_tokens: int) -> "Layout":
+    def of(cls, documents: DataFrame, shard_tokens: int, fan_out: int) -> "Layout":
         """The layout by exact word counts, so that it is the same however the documents are partitioned."""
 
         def count(pieces: TextChunks) -> Iterator[dict]:
@@ -83,7 +83,11 @@ class Layout:
         frequent, uses = numbers(top.sort_by([("n", "descending"), ("word", "ascending")]), "word", "n")
         n_shards = max(MIN_SHARDS, -(-n_tokens // shard_tokens))
         parts = np.clip(np.ceil(64 * n_shards * (uses / max(1, n_tokens))), 1, n_shards)
-        return cls(n_tokens, shard_tokens, n_shards, frequent, np.append(parts, 1).astype(np.uint64))
+        return cls(n_tokens, shard_tokens, Route(n_shards, fan_out), frequent, np.append(parts, 1).astype(np.uint64))
+
+    @property
+    def n_shards(self) -> int:
+        return self.route.n_shards
 
     def pairs(self, pieces: TextChunks) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Pools of tokens, as the keys of their contexts and words, and their documents' ids."""

@@ -1,19 +1,24 @@
 """Moving many small numbers through a shuffle as a few compressed rows.
 
 A Spark row per token costs some 20 bytes and a microsecond each time it is shuffled. A parcel holds
-all that one task has for one shard, at a few bytes per token.
+all that one task has for one shard, at a few bytes per token. Among thousands of shards that would again
+be a handful of tokens, so a ``Route`` gathers them at relays on the way.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import cached_property, partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, GroupedData
 
-from ridgecast.llm.arrays import bounds_of
-
 PARCELS = "shard int, parcel binary"
+FAN_OUT = 256
 _CODEC = "zstd"
+_ELEMENTS_PER_RELAY_POOL = 1 << 20
 
 
 def pooled(parts: Iterable[Sequence[np.ndarray]], size: int) -> Iterator[list[np.ndarray]]:
@@ -57,12 +62,66 @@ def parcel_rows(shards: Sequence[int], parcels: Sequence[bytes], **constants: in
 def deal(shards: np.ndarray, columns: Sequence[np.ndarray], **constants: int) -> pa.Table:
     """A parcel for each shard that occurs, holding its elements of the columns in their order."""
     order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
-    sizes = np.bincount(shards)
-    bounds, used = bounds_of(sizes), np.flatnonzero(sizes)
-    picks = (order[bounds[shard] : bounds[shard + 1]] for shard in used)
+    starts = np.flatnonzero(np.diff(shards[order], prepend=-1))
+    used, picks = shards[order[starts]], np.split(order, starts)[1:]
     return parcel_rows(used, [pack([column[pick] for column in columns]) for pick in picks], **constants)
 
 
 def by_shard(parcels: DataFrame, n_shards: int) -> GroupedData:
     """The parcels of each shard as a group, one to a task."""
     return parcels.repartitionById(n_shards, "shard").groupBy("shard")
+
+
+def _hop(span: int, shards: np.ndarray, columns: Sequence[np.ndarray], **constants: int) -> pa.Table:
+    """Deal elements to one of the ``span`` relays of their ``span`` shards, and add the shard as a column.
+
+    The sender's partition picks the relay, so a repeated task sends every element the same way again.
+    """
+    if span == 1:
+        return deal(shards, columns, **constants)
+    return deal(shards // span * span + TaskContext.get().partitionId() % span, [*columns, shards], **constants)
+
+
+def _forward(span: int, width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    opened = (unpack(parcel.as_py(), width + 1) for batch in batches for parcel in batch["parcel"])
+    for *columns, shards in pooled(opened, _ELEMENTS_PER_RELAY_POOL):
+        yield from _hop(span, shards, columns).to_batches()
+
+
+@dataclass(frozen=True)
+class Route:
+    """The way to ``n_shards`` shards on which no batch of elements is split into more than ``fan_out`` parcels.
+
+    Each hop settles one digit of an element's shard, as in a butterfly network, and has about as many tasks as there
+    are shards. So the parcels grow with the data times the hops, and not with senders times shards.
+    """
+
+    n_shards: int
+    fan_out: int = FAN_OUT
+
+    def __post_init__(self):
+        if self.fan_out < 2:
+            raise ValueError("A route must split at least two ways.")
+
+    @cached_property
+    def spans(self) -> list[int]:
+        """For how many shards one receiver stands after each hop. The last is 1."""
+        hops = next(hops for hops in count(1) if self.fan_out**hops >= self.n_shards)
+        radix = next(radix for radix in count(1) if radix**hops >= self.n_shards)
+        return [radix**left for left in reversed(range(hops))]
+
+    def send(self, shards: np.ndarray, columns: Sequence[np.ndarray], **constants: int) -> pa.Table:
+        """Inside a task: the parcels of the first hop, as rows like those of ``deal``."""
+        return _hop(self.spans[0], shards, columns, **constants)
+
+    def relayed(self, sent: DataFrame, width: int) -> DataFrame:
+        """Parcels that were sent with ``width`` columns, taken on until they are ``PARCELS`` for their own shards."""
+        parcels = sent.select("shard", "parcel")
+        for span, narrower in zip(self.spans, self.spans[1:]):
+            relays = parcels.repartitionById(-(-self.n_shards // span) * span, "shard")
+            parcels = relays.mapInArrow(partial(_forward, narrower, width), PARCELS)
+        return parcels
+
+    def delivered(self, sent: DataFrame, width: int) -> GroupedData:
+        """The same, as a group per shard."""
+        return by_shard(self.relayed(sent, width), self.n_shards)

@@ -1,20 +1,21 @@
 """Score documents under a distributed Pitman-Yor model: tokens travel to the shards that know their pairs."""
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ridgecast.functions import derive
 from ridgecast.llm.arrays import bounds_of, mix, reduce_runs
 from ridgecast.llm.bigrams import pair_keys
 from ridgecast.llm.frames import TextChunks, identified, map_texts
-from ridgecast.llm.parcels import PARCELS, by_shard, deal, unpack, unpack_all
+from ridgecast.llm.parcels import PARCELS, Route, by_shard, unpack, unpack_all
 from ridgecast.llm.pitman_yor import Parent, PitmanYorModel, Sampler
+from ridgecast.operators.skew import lookup_table
 
 _TOTALS = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
 
@@ -52,6 +53,37 @@ class _ShardModel:
         return [ids[starts], sizes, *(reduce_runs(np.add, values, sizes) for values in per_token)]
 
 
+class _Lanes(NamedTuple):
+    """Every shard is a lane. The ``hot`` ones have further lanes, numbered within their ``bounds``."""
+
+    hot: np.ndarray
+    bounds: np.ndarray
+
+    @classmethod
+    def of(cls, loads: np.ndarray, lane_tokens: int) -> "_Lanes":
+        further = np.round(loads / lane_tokens).astype(np.int64) - 1
+        hot = np.flatnonzero(further > 0)
+        return cls(hot, len(loads) + bounds_of(further[hot]))
+
+    def taken_by(self, shards: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """The lane of each token. A document's tokens for one shard stay together."""
+        lanes, entries = shards.copy(), pd.Index(self.hot).get_indexer(shards)
+        split = np.flatnonzero(entries >= 0)
+        first, stop = self.bounds[entries[split]], self.bounds[entries[split] + 1]
+        drawn = first + ((mix(ids[split].view(np.uint64)) >> np.uint64(33)).view(np.int64) * (stop - first + 1) >> 31)
+        lanes[split] = np.where(drawn < stop, drawn, shards[split])
+        return lanes
+
+    def copies(self, parcels: DataFrame) -> DataFrame:
+        """Each shard's parcels, once for every lane of it."""
+        if not len(self.hot):
+            return parcels
+        further = pa.table({"shard": self.hot.astype(np.int32), "low": self.bounds[:-1], "high": self.bounds[1:] - 1})
+        listed = parcels.join(lookup_table(parcels.sparkSession.createDataFrame(further)), "shard", "left")
+        lanes = "if(low IS NULL, array(shard), array_append(sequence(int(low), int(high)), shard))"
+        return derive(listed, shard=f"explode({lanes})").select(*parcels.columns)
+
+
 def _width(parents: list[Parent]) -> int:
     return 2 + 3 * len(parents)
 
@@ -67,25 +99,22 @@ def score_documents(documents: DataFrame, model: PitmanYorModel) -> DataFrame:
     """
     documents = identified(documents.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text"))
     layout, sampler, parents = model.layout, model.sampler, model.parents
-    expected = model.loads * documents.count() / max(1, model.n_documents)
-    lanes = np.maximum(1, np.round(expected / layout.shard_tokens)).astype(np.int64)
-    first_lanes = bounds_of(lanes)
-    n_lanes = int(first_lanes[-1])
+    lanes = _Lanes.of(model.loads * (documents.count() / max(1, model.n_documents)), layout.shard_tokens)
+    to_homes, to_lanes = layout.route, Route(int(lanes.bounds[-1]), layout.route.fan_out)
 
     def post(pieces: TextChunks) -> Iterator[dict]:
         for contexts, words, ids in layout.pairs(pieces):
-            shards = layout.shards(contexts, words)
-            lane = (mix(ids.view(np.uint64)) >> np.uint64(33)).view(np.int64) * lanes[shards] >> 31
-            yield deal(first_lanes[shards] + lane, [contexts, words, ids]).to_pydict()
+            taken = lanes.taken_by(layout.shards(contexts, words), ids)
+            yield to_lanes.send(taken, [contexts, words, ids]).to_pydict()
 
     def ask(key: tuple, tokens: pa.Table) -> pa.Table:
         keys = np.sort(pd.unique(unpack_all(tokens["parcel"], 3)[:2].ravel()))
-        return deal(layout.homes(keys), [keys, np.full(len(keys), key[0].as_py())])
+        return to_homes.send(layout.homes(keys), [keys, np.full(len(keys), key[0].as_py())])
 
     def answer(own: pa.Table, requests: pa.Table) -> pa.Table:
         known, (keys, senders) = unpack_all(own["parcel"], _width(parents)), unpack_all(requests["parcel"], 2)
         with_unknown = np.pad(known[1:], [(0, 0), (0, 1)])
-        return deal(senders, [keys, *with_unknown[:, pd.Index(known[0]).get_indexer(keys)]])
+        return to_lanes.send(senders, [keys, *with_unknown[:, pd.Index(known[0]).get_indexer(keys)]])
 
     def score(tokens: pa.Table, knowledge: pa.Table) -> pa.Table:
         if not len(tokens):
@@ -93,7 +122,7 @@ def score_documents(documents: DataFrame, model: PitmanYorModel) -> DataFrame:
         shard = _ShardModel(knowledge, sampler, parents, layout.n_tokens)
         scored = (shard.score(*unpack(parcel.as_py(), 3)) for parcel in tokens["parcel"])
         columns = [np.concatenate(column) for column in zip(*scored)]
-        return deal(layout.homes(columns[0]), columns)
+        return to_homes.send(layout.homes(columns[0]), columns)
 
     def total(parts: pa.Table) -> pa.Table:
         ids, n_tokens, n_known, unigram, scores = unpack_all(parts["parcel"], 5)
@@ -102,13 +131,11 @@ def score_documents(documents: DataFrame, model: PitmanYorModel) -> DataFrame:
         sums = (np.bincount(codes, column.view(float)) for column in (unigram, scores))
         return pa.table([ids, *counts, *sums], [field.split()[0] for field in _TOTALS.split(",")])
 
-    tokens = by_shard(map_texts(documents, post, PARCELS), n_lanes)
-    requests = by_shard(tokens.applyInArrow(ask, PARCELS), layout.n_shards)
+    tokens = to_lanes.delivered(map_texts(documents, post, PARCELS), 3)
+    requests = to_homes.delivered(tokens.applyInArrow(ask, PARCELS), 2)
     answers = by_shard(model.words, layout.n_shards).cogroup(requests).applyInArrow(answer, PARCELS)
-    bounds = F.lit(first_lanes.astype(np.int32))
-    own_lanes = F.sequence(bounds[F.col("shard")], bounds[F.col("shard") + 1] - 1)
     pairs = derive(model.lone_pairs, kind="'lone_pairs'").union(derive(model.pairs, kind="'pairs'"))
-    knowledge = derive(answers, kind="'words'").union(pairs.withColumn("shard", F.explode(own_lanes)))
-    parts = tokens.cogroup(by_shard(knowledge, n_lanes)).applyInArrow(score, PARCELS)
-    totals = by_shard(parts, layout.n_shards).applyInArrow(total, _TOTALS)
+    knowledge = derive(to_lanes.relayed(answers, _width(parents)), kind="'words'").union(lanes.copies(pairs))
+    parts = tokens.cogroup(by_shard(knowledge, to_lanes.n_shards)).applyInArrow(score, PARCELS)
+    totals = to_homes.delivered(parts, 5).applyInArrow(total, _TOTALS)
     return derive(totals, perplexity="pow(10, -score / n_tokens)")

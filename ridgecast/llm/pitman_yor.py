@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ridgecast.llm.bigrams import Layout, count_pairs
 from ridgecast.llm.frames import TextChunks, identified, map_texts, numbers, release, stored
-from ridgecast.llm.parcels import PARCELS, by_shard, deal, pack, parcel_rows, unpack_all
+from ridgecast.llm.parcels import FAN_OUT, PARCELS, by_shard, pack, parcel_rows, unpack_all
 from ridgecast.llm.seating import draw_openness, draw_tables
 from ridgecast.session import empty_table
 
@@ -103,14 +103,14 @@ def _count_pairs(documents: DataFrame, layout: Layout) -> DataFrame:
     def count(pieces: TextChunks) -> Iterator[dict]:
         for contexts, words, _ in layout.pairs(pieces):
             counted = count_pairs(contexts, words)
-            yield deal(layout.shards(*counted[:2]), counted).to_pydict()
+            yield layout.route.send(layout.shards(*counted[:2]), counted).to_pydict()
 
     def merge(key: tuple, partial: pa.Table) -> pa.Table:
         counted = np.stack(count_pairs(*unpack_all(partial["parcel"], 3)))
         rows = parcel_rows([key[0].as_py()], [pack(counted[:2, counted[2] == 1])], load=counted[2].sum())
         return rows.append_column("repeated", [[pack(counted[:, counted[2] > 1])]])
 
-    partial = by_shard(map_texts(documents, count, PARCELS), layout.n_shards)
+    partial = layout.route.delivered(map_texts(documents, count, PARCELS), 3)
     return partial.applyInArrow(merge, f"{PARCELS}, load long, repeated binary")
 
 
@@ -125,14 +125,14 @@ def _count_words(pairs: DataFrame, layout: Layout) -> DataFrame:
             lone = np.pad(unpack_all(shard["parcel"], 2), [(0, 1), (0, 0)], constant_values=1)
             contexts, words, counts = np.hstack([lone, unpack_all(shard["repeated"], 3)])
             keys, _, *sums = _by_role(contexts, words, counts, counts == 1)
-            yield from deal(layout.homes(keys), [keys, *sums]).to_batches()
+            yield from layout.route.send(layout.homes(keys), [keys, *sums]).to_batches()
 
     def merge(key: tuple, reports: pa.Table) -> pa.Table:
         columns = _word_sums(*unpack_all(reports["parcel"], 4))
         return parcel_rows([key[0].as_py()], [pack(columns)], n_words=len(columns[0]))
 
     reports = pairs.select("parcel", "repeated").mapInArrow(report, PARCELS)
-    return by_shard(reports, layout.n_shards).applyInArrow(merge, f"{PARCELS}, n_words long")
+    return layout.route.delivered(reports, 4).applyInArrow(merge, f"{PARCELS}, n_words long")
 
 
 def _seat_pairs(pairs: np.ndarray, replies: pa.Table, shard: int, sweep: int, sampler: Sampler) -> np.ndarray:
@@ -162,7 +162,7 @@ def _sweep(
     def seat_contexts(key: tuple, own: pa.Table, received: pa.Table) -> pa.Table:
         pairs, shard = unpack_all(own["parcel"], 3), key[0].as_py()
         keys, *tables = _by_role(*pairs[:2], _seat_pairs(pairs, received, shard, sweep, sampler))
-        return deal(layout.homes(keys), [keys, *tables, np.full(len(keys), shard)])
+        return layout.route.send(layout.homes(keys), [keys, *tables, np.full(len(keys), shard)])
 
     def seat_parent(key: tuple, own: pa.Table, reports: pa.Table) -> pa.Table:
         keys, _, context_tables, customers = unpack_all(own["parcel"], 4)
@@ -182,24 +182,26 @@ def _sweep(
             parent_customers=customers.sum(),
             parent_tables=tables.sum(),
         )
-        sent = deal(senders, answers, sweep=sweep, parent_customers=0, parent_tables=_REPLY)
+        sent = layout.route.send(senders, answers, sweep=sweep, parent_customers=0, parent_tables=_REPLY)
         return pa.concat_tables([seating, sent])
 
     n_shards = layout.n_shards
     reports = by_shard(repeated, n_shards).cogroup(by_shard(replies, n_shards)).applyInArrow(seat_contexts, PARCELS)
-    return by_shard(words, n_shards).cogroup(by_shard(reports, n_shards)).applyInArrow(seat_parent, _SWEPT)
+    return by_shard(words, n_shards).cogroup(layout.route.delivered(reports, 4)).applyInArrow(seat_parent, _SWEPT)
 
 
-def fit_pitman_yor(documents: DataFrame, sampler: Sampler = Sampler(), shard_tokens: int = 1 << 21) -> PitmanYorModel:
+def fit_pitman_yor(
+    documents: DataFrame, sampler: Sampler = Sampler(), shard_tokens: int = 1 << 21, fan_out: int = FAN_OUT
+) -> PitmanYorModel:
     """Learn from every token of ``doc_id`` and ``text``; no word or pair is pruned.
 
     Tokens are the words between ASCII white space, with A-Z lower-cased, and one end per text, so a null
     or empty text is one token. Ids must be integers; rows without one are left out, and a repeated id counts
     once. A task holds about ``shard_tokens`` tokens. The same settings give the same model, however the
-    documents are ordered or partitioned.
+    documents are ordered or partitioned, and whatever the ``fan_out`` of the ``Route`` between the shards.
     """
     documents = identified(documents.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text"))
-    layout = Layout.of(documents, shard_tokens)
+    layout = Layout.of(documents, shard_tokens, fan_out)
     pairs = stored(_count_pairs(documents, layout))
     repeated = stored(pairs.selectExpr("shard", "repeated AS parcel"))
     words = stored(_count_words(pairs, layout))
@@ -207,8 +209,12 @@ def fit_pitman_yor(documents: DataFrame, sampler: Sampler = Sampler(), shard_tok
     n_words = words.agg(F.sum("n_words")).first()[0] or 0
     parents, sweeps = [Parent(layout.n_tokens, n_words, n_words)], [stored(empty_table(documents.sparkSession, _SWEPT))]
     is_reply, kept = F.col("parent_tables") == _REPLY, range(sampler.burn_in, sampler.burn_in + sampler.samples)
+
+    def replies_for(sweep: int, before: DataFrame) -> DataFrame:
+        return layout.route.relayed(before.where(is_reply), 3).withColumn("sweep", F.lit(sweep - 1))
+
     for sweep in range(kept.stop):
-        swept = stored(_sweep(repeated, words, sweeps[-1].where(is_reply), parents[-1], sweep, layout, sampler))
+        swept = stored(_sweep(repeated, words, replies_for(sweep, sweeps[-1]), parents[-1], sweep, layout, sampler))
         customers, tables = swept.where(~is_reply).groupBy().sum("parent_customers", "parent_tables").first()
         parents.append(Parent(customers or 0, tables or 0, n_words))
         release(*sweeps[: -sampler.samples])
@@ -235,7 +241,7 @@ def fit_pitman_yor(documents: DataFrame, sampler: Sampler = Sampler(), shard_tok
         documents.count(),
         np.bincount(*numbers(pairs.select("shard", "load").toArrow(), "shard", "load"), layout.n_shards),
         pairs.select("shard", "parcel"),
-        finish(repeated, reduce(DataFrame.union, sweeps[:-1]).where(is_reply), sum_tables),
+        finish(repeated, reduce(DataFrame.union, map(replies_for, kept, sweeps)), sum_tables),
         finish(words, reduce(DataFrame.union, sweeps[1:]).where(~is_reply), list_samples),
     )
     release(repeated, words, *sweeps)

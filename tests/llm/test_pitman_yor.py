@@ -124,6 +124,17 @@ def test_scores_do_not_depend_on_the_partitioning(spark):
     assert scores(documents.repartition(7)) == pytest.approx(scores(documents.coalesce(1)), rel=1e-12)
 
 
+def test_scores_are_the_same_by_way_of_relays(spark):
+    documents = corpus(spark, [chain_text(seed, 200) for seed in range(60)] + ["la " * 300] * 40)
+
+    def scores(fan_out, hops):
+        model = fit_pitman_yor(documents, Sampler(burn_in=1, samples=2), shard_tokens=3000, fan_out=fan_out)
+        assert len(model.layout.route.spans) == hops
+        return dict(score_documents(documents, model).select("doc_id", "score").collect())
+
+    assert scores(fan_out=3, hops=2) == pytest.approx(scores(fan_out=256, hops=1), rel=1e-12)
+
+
 def test_a_single_text_and_no_text_to_learn_from(spark):
     lone = corpus(spark, ["a a"])
     assert score_documents(lone, fit_pitman_yor(lone, QUICK)).first()[1:4] == pytest.approx((3, 3, math.log10(1 / 12)))
