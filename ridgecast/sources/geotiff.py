@@ -38,7 +38,7 @@ _RASTER_KEY, _PIXEL_IS_POINT = 1025, 2
 
 
 class GeoTiff:
-    """The first image of a file. Its north-western post is at ``north``, ``west``."""
+    """The first image of a file. Its north-western post is at ``north``, ``west``; ``void`` marks missing posts."""
 
     def __init__(self, stream: BinaryIO):
         self._stream = stream
@@ -58,6 +58,7 @@ class GeoTiff:
         column, row, _, lon, lat = self._tags["tie_point"][:5].tolist()
         to_centre = 0 if keys.get(_RASTER_KEY) == _PIXEL_IS_POINT else 0.5
         self.north, self.west = lat + (row - to_centre) * self.dlat, lon - (column - to_centre) * self.dlon
+        self.void = float(self._tags["void"].tobytes().rstrip(b"\0")) if "void" in self._tags else None
 
     def _values(self, offset: int, kind: str, count: int = 1) -> np.ndarray:
         self._stream.seek(offset)
@@ -92,13 +93,10 @@ class GeoTiff:
         return content.view(self._order + kind).reshape(-1, width)
 
     def window(self, top: int, left: int, ny: int, nx: int) -> np.ndarray:
-        """The posts of a window as floats, with NaN for voids."""
+        """The posts of a window as floats, with their voids as stored."""
         high, wide = min(self._tag("block_height", self.height), self.height), self._tag("block_width", self.width)
         rows = range(top // high, (top + ny - 1) // high + 1)
         columns = range(left // wide, (left + nx - 1) // wide + 1)
         across = -(-self.width // wide)
         blocks = np.block([[self._block(row * across + column, wide) for column in columns] for row in rows])
-        posts = blocks[top % high :, left % wide :][:ny, :nx].astype(np.float32)
-        if "void" in self._tags:
-            posts[posts == np.float32(self._tags["void"].tobytes().rstrip(b"\0"))] = np.nan
-        return posts
+        return blocks[top % high :, left % wide :][:ny, :nx].astype(np.float32)

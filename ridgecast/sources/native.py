@@ -1,16 +1,15 @@
 """Decode NetCDF forecasts and GeoTIFF elevation files into ``source_chunks`` and ``dem_tiles`` rows.
 
-One forecast file is gigabytes, so no task reads a whole file. A first pass reads only the headers
-and lists each file's pieces. Spark filters that list and spreads it over the cluster, and a second
-pass fetches the byte ranges of the pieces that remain.
+One forecast file is gigabytes, so no task reads a whole file. A first pass turns the headers into a table, from
+which Spark lists each file's pieces, filters them and spreads them over the cluster. A second pass fetches the
+numbers of the pieces that remain, as they are stored. Spark then unpacks and cuts them (``stored_arrays``).
 """
 
-import math
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import AbstractContextManager, nullcontext
 from functools import partial
-from itertools import accumulate, groupby, product
+from itertools import chain, groupby
 from typing import BinaryIO, NamedTuple
 
 import numpy as np
@@ -20,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ridgecast.functions import derive
-from ridgecast.operators.lattices import FILE_TOLERANCE_DEG
+from ridgecast.operators import stored_arrays
 from ridgecast.schema import NODES_PER_DEGREE
 from ridgecast.session import checkpoint, ship_package, task_count
 from ridgecast.sources import netcdf
@@ -28,29 +27,20 @@ from ridgecast.sources.geotiff import GeoTiff
 from ridgecast.sources.tables import SCHEMAS
 from ridgecast.sources.task_files import locate
 
-ROWS_PER_CHUNK = 8
-POSTS_PER_TILE = 512
-
-_FILE = "object_key string, file_path string, problem string, bundle int"
-_SLAB = "var_name string, level_hpa int, step int, position array<int>, ny int, nx int"
-_WINDOW = "first_row int, first_column int, ny int, nx int"
-_FOOTPRINT = "min_lat double, max_lat double, min_lon double, max_lon double"
-_VALUES_PER_BATCH = 2_000_000
-
-# The names under which forecast files keep their axes.
-_HORIZONTALS = (("latitude", "longitude"), ("lat", "lon"))
-_TIMES, _LEVELS = ("time", "valid_time", "step"), ("level", "pressure_level", "isobaricInhPa")
+_VALUES_PER_BATCH = 1_000_000
+_ROWS_PER_BATCH = 1000
 
 Variables = Mapping[str, netcdf.Variable]
 
 
 class _Format(NamedTuple):
-    """How to open one kind of file, list its pieces with the ``piece_columns``, and read some of them."""
+    """How to open one kind of file, and the columns that its ``header`` and the ``fetch`` of a piece give."""
 
     open: Callable[[BinaryIO], AbstractContextManager]
-    pieces: Callable[..., Iterator[dict]]
-    piece_columns: str
-    read: Callable[..., Iterator[dict]]
+    header: Callable[..., dict]
+    header_columns: str
+    fetch: Callable[..., dict]
+    fetched_columns: str
 
 
 class Decoded(NamedTuple):
@@ -60,72 +50,57 @@ class Decoded(NamedTuple):
     unreadable: DataFrame
 
 
-def _spacing(axis: np.ndarray, required: float | None) -> float:
-    """The signed step of an axis: the ``required`` one, or whichever regular one it has."""
-    step = math.copysign(required or np.ptp(axis) / max(len(axis) - 1, 1), axis[-1] - axis[0])
-    if not np.allclose(np.diff(axis), step, atol=0 if required else FILE_TOLERANCE_DEG):
-        raise ValueError(f"The nodes are not {abs(step)} degrees apart.")
-    return step
-
-
-def _lattices(variables: Variables, spacing: float | None) -> dict[tuple[str, str], dict]:
-    """The first node and the spacing of each pair of horizontal axes that a file has."""
-    lattices = {}
-    for horizontal in (pair for pair in _HORIZONTALS if all(axis in variables for axis in pair)):
-        lat, lon = (np.asarray(variables[axis][()], float) for axis in horizontal)
-        dlat, dlon = _spacing(lat, spacing), _spacing(lon, spacing)
-        lattices[horizontal] = {"lat0": float(lat[0]), "lon0": float(lon[0]), "dlat": dlat, "dlon": dlon}
-    if not lattices:
-        raise ValueError("The file has no latitude and longitude axes.")
-    return lattices
-
-
-def _slabs(spacing: float | None, variables: Variables) -> Iterator[dict]:
-    """One piece per variable, level and step. A field with another axis gives a ``problem`` instead."""
-    lattices = _lattices(variables, spacing)
-    levels = {axis: variables[axis][()].tolist() for axis in _LEVELS if axis in variables}
-    for name, variable in variables.items():
-        leading, horizontal = variable.dimensions[:-2], variable.dimensions[-2:]
-        if not any(set(axes) <= set(variable.dimensions) for axes in lattices):
-            continue
-        if horizontal not in lattices or not set(leading) <= {*_TIMES, *levels}:
-            problem = f"The variable {name} has axes that cannot be read: {', '.join(variable.dimensions)}."
-            for level in next((map(int, levels[axis]) for axis in variable.dimensions if axis in levels), [None]):
-                yield {"var_name": name, "level_hpa": level, "ny": 0, "nx": 0, "problem": problem}
-            continue
-        for position in product(*map(range, variable.shape[:-2])):
-            slab = {"var_name": name, "position": position, "ny": variable.shape[-2], "nx": variable.shape[-1]}
-            for axis, at in zip(leading, position):
-                slab |= {"level_hpa": int(levels[axis][at])} if axis in levels else {"step": at}
-            yield slab
-
-
-def _chunks(spacing: float | None, variables: Variables, slabs: Iterable[dict]) -> Iterator[dict]:
-    lattices = _lattices(variables, spacing)
-    for slab in slabs:
-        variable = variables[slab["var_name"]]
-        lattice, values = lattices[variable.dimensions[-2:]], netcdf.unpacked(variable, tuple(slab["position"]))
-        for top in range(0, len(values), ROWS_PER_CHUNK):
-            band, lat0 = values[top : top + ROWS_PER_CHUNK], lattice["lat0"] + top * lattice["dlat"]
-            yield slab | lattice | {"lat0": lat0, "ny": len(band), "node_values": band.ravel()}
-
-
-def _windows(image: GeoTiff) -> Iterator[dict]:
-    """Windows that share their edge posts, so that no ground lies between two of them."""
-    for top, left in product(range(0, image.height - 1, POSTS_PER_TILE), range(0, image.width - 1, POSTS_PER_TILE)):
-        ny, nx = min(POSTS_PER_TILE + 1, image.height - top), min(POSTS_PER_TILE + 1, image.width - left)
-        lats = {"min_lat": image.north - (top + ny - 1) * image.dlat, "max_lat": image.north - top * image.dlat}
-        lons = {"min_lon": image.west + left * image.dlon, "max_lon": image.west + (left + nx - 1) * image.dlon}
-        yield {"first_row": top, "first_column": left, "ny": ny, "nx": nx} | lats | lons
-
-
-def _tiles(image: GeoTiff, windows: Iterable[dict]) -> Iterator[dict]:
-    for window in windows:
-        top, left, ny, nx = (window[name] for name in ("first_row", "first_column", "ny", "nx"))
-        yield window | {"posts": image.window(top, left, ny, nx).ravel()}
-
-
-_ELEVATION = _Format(lambda stream: nullcontext(GeoTiff(stream)), _windows, f"{_WINDOW}, {_FOOTPRINT}", _tiles)
+def _attributes(variable: netcdf.Variable, *names: str) -> list[float]:
+    given = (np.ravel(variable.attrs[name]) for name in names if name in variable.attrs)
+    return [float(number) for numbers in given if numbers.dtype.kind in "iuf" for number in numbers]
+
+
+def _forecast_header(variables: Variables) -> dict:
+    axes = variables.keys() & {*chain(*stored_arrays.HORIZONTALS), *stored_arrays.LEVELS}
+    return {
+        "axes": [(axis, np.asarray(variables[axis][()], float)) for axis in axes if len(variables[axis].shape) == 1],
+        "variables": [
+            {
+                "var_name": name,
+                "dimensions": variable.dimensions,
+                "shape": variable.shape,
+                "scale_factor": [*_attributes(variable, "scale_factor"), 1.0][0],
+                "add_offset": [*_attributes(variable, "add_offset"), 0.0][0],
+                "fill_values": _attributes(variable, "_FillValue", "missing_value"),
+            }
+            for name, variable in variables.items()
+        ],
+    }
+
+
+def _slab(variables: Variables, slab: dict) -> dict:
+    return {"stored": np.asarray(variables[slab["var_name"]][tuple(slab["position"])], float).ravel()}
+
+
+def _elevation_header(image: GeoTiff) -> dict:
+    return {name: getattr(image, name) for name in ("height", "width", "north", "west", "dlat", "dlon")}
+
+
+def _window(image: GeoTiff, window: dict) -> dict:
+    posts = image.window(*(window[name] for name in ("first_row", "first_column", "ny", "nx")))
+    return {"stored": posts.ravel(), "void": image.void}
+
+
+_FORECAST = _Format(
+    netcdf.open_variables,
+    _forecast_header,
+    "axes map<string, array<double>>, variables array<struct<var_name: string, dimensions: array<string>,"
+    " shape: array<int>, scale_factor: double, add_offset: double, fill_values: array<double>>>",
+    _slab,
+    "stored array<double>",
+)
+_ELEVATION = _Format(
+    lambda stream: nullcontext(GeoTiff(stream)),
+    _elevation_header,
+    "height int, width int, north double, west double, dlat double, dlon double",
+    _window,
+    "stored array<float>, void float",
+)
 
 
 def _open(uri: str) -> BinaryIO:
@@ -133,39 +108,37 @@ def _open(uri: str) -> BinaryIO:
     return file_system.open_input_file(path)
 
 
-def _list_pieces(kind: _Format, files: Iterable[dict]) -> Iterator[dict]:
-    """Each file's pieces, in bundles that are worth opening the file for."""
+def _read_headers(kind: _Format, files: Iterable[dict]) -> Iterator[dict]:
     for file in files:
         try:
             with _open(file["file_path"]) as stream, kind.open(stream) as content:
-                pieces = list(kind.pieces(content))
+                header = kind.header(content)
         except (FileNotFoundError, ImportError, LookupError, ValueError) as error:
-            yield file | {"problem": f"{type(error).__name__}: {error}"}
-            continue
-        for piece, values_so_far in zip(pieces, accumulate(piece["ny"] * piece["nx"] for piece in pieces)):
-            yield file | piece | {"bundle": values_so_far // _VALUES_PER_BATCH}
+            header = {"problem": f"{type(error).__name__}: {error}"}
+        yield file | header
 
 
 def _read_pieces(kind: _Format, pieces: Iterable[dict]) -> Iterator[dict]:
     for uri, of_one_file in groupby(pieces, lambda piece: piece["file_path"]):
         try:
             with _open(uri) as stream, kind.open(stream) as content:
-                yield from kind.read(content, of_one_file)
+                yield from (piece | kind.fetch(content, piece) for piece in of_one_file)
         except (LookupError, ValueError, zlib.error) as error:
             raise ValueError(f"The values of {uri} cannot be read: {error}") from error
 
 
-def _map_rows(rows: DataFrame, expand: Callable[[Iterable[dict]], Iterator[dict]], schema: str) -> DataFrame:
-    """Run a row generator in every task, cutting its output into batches of bounded size."""
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-    arrays = [field.name for field in arrow_schema if pa.types.is_list(field.type)]
+def _with_read_columns(rows: DataFrame, read: Callable[[Iterable[dict]], Iterator[dict]], columns: str) -> DataFrame:
+    """Run a reader that adds some columns in every task, cutting its output into batches of bounded size."""
+    ship_package(rows.sparkSession)
+    schema = StructType([*rows.schema, *StructType.fromDDL(columns)])
+    arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, values = [], 0
-        for row in expand(row for batch in batches for row in batch.to_pylist()):
+        for row in read(row for batch in batches for row in batch.to_pylist()):
             pending.append(row)
-            values += len(row) + sum(len(row.get(name, ())) for name in arrays)
-            if values >= _VALUES_PER_BATCH:
+            values += len(row.get("stored", ()))
+            if values >= _VALUES_PER_BATCH or len(pending) >= _ROWS_PER_BATCH:
                 yield pa.RecordBatch.from_pylist(pending, arrow_schema)
                 pending, values = [], 0
         yield pa.RecordBatch.from_pylist(pending, arrow_schema)
@@ -173,16 +146,14 @@ def _map_rows(rows: DataFrame, expand: Callable[[Iterable[dict]], Iterator[dict]
     return rows.mapInArrow(run, schema)
 
 
-def _pieces(files: DataFrame, kind: _Format) -> DataFrame:
-    ship_package(files.sparkSession)
+def _headers(files: DataFrame, kind: _Format) -> DataFrame:
     files = files.select("object_key", "file_path").repartition(task_count(files), "file_path")
-    return checkpoint(_map_rows(files, partial(_list_pieces, kind), f"{_FILE}, {kind.piece_columns}"))
+    return checkpoint(_with_read_columns(files, partial(_read_headers, kind), f"problem string, {kind.header_columns}"))
 
 
-def _values(pieces: DataFrame, kind: _Format, schema: str) -> DataFrame:
-    ship_package(pieces.sparkSession)
+def _filled(pieces: DataFrame, kind: _Format) -> DataFrame:
     work = pieces.repartition(task_count(pieces), "file_path", "bundle").sortWithinPartitions("file_path")
-    return _map_rows(work, partial(_read_pieces, kind), schema)
+    return _with_read_columns(work, partial(_read_pieces, kind), kind.fetched_columns)
 
 
 def _problems(pieces: DataFrame) -> DataFrame:
@@ -192,13 +163,13 @@ def _problems(pieces: DataFrame) -> DataFrame:
 def decode_forecasts(files: DataFrame, wanted: str = "true", any_spacing: bool = False) -> Decoded:
     """Chunks of the files (``object_key``, ``file_path``). Slabs that fail ``wanted`` are never read.
 
-    ``wanted`` is a condition on ``var_name``, ``level_hpa`` and ``step``. Files whose nodes are not a quarter
+    ``wanted`` is a condition on ``var_name``, ``level_hpa`` and ``step``. Fields whose nodes are not a quarter
     degree apart count as unreadable, unless ``any_spacing`` is allowed.
     """
-    spacing = None if any_spacing else 1 / NODES_PER_DEGREE
-    kind = _Format(netcdf.open_variables, partial(_slabs, spacing), _SLAB, partial(_chunks, spacing))
-    pieces = _pieces(files, kind).where(f"bundle IS NULL OR ({wanted})")
-    return Decoded(_values(pieces.where("problem IS NULL"), kind, SCHEMAS["source_chunks"]), _problems(pieces))
+    headers = stored_arrays.with_horizontals(_headers(files, _FORECAST))
+    slabs = stored_arrays.slabs(headers, None if any_spacing else 1 / NODES_PER_DEGREE).where(wanted)
+    filled = _filled(stored_arrays.in_bundles(slabs.where("problem IS NULL")), _FORECAST)
+    return Decoded(stored_arrays.chunks(filled), _problems(headers).union(_problems(slabs)))
 
 
 def elevation_windows(files: DataFrame) -> DataFrame:
@@ -206,13 +177,17 @@ def elevation_windows(files: DataFrame) -> DataFrame:
 
     A key's top folder names the provider. A file that cannot be read gives one row, with its ``problem``.
     """
-    tile_id = "shiftrightunsigned(xxhash64(object_key, first_row, first_column), 1)"
-    return derive(_pieces(files, _ELEVATION), tile_id=tile_id, provider="substring_index(object_key, '/', 1)")
+    return derive(
+        stored_arrays.windows(_headers(files, _ELEVATION)),
+        tile_id="shiftrightunsigned(xxhash64(object_key, first_row, first_column), 1)",
+        provider="substring_index(object_key, '/', 1)",
+    )
 
 
 def read_windows(windows: DataFrame) -> DataFrame:
     """Some ``elevation_windows`` as ``dem_tiles`` rows, with their ``object_key``."""
-    return _values(windows, _ELEVATION, f"{SCHEMAS['dem_tiles']}, object_key string")
+    tiles = stored_arrays.with_posts(_filled(windows, _ELEVATION))
+    return tiles.select(*StructType.fromDDL(SCHEMAS["dem_tiles"]).names, "object_key")
 
 
 def decode_elevation(files: DataFrame) -> Decoded:

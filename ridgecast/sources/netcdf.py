@@ -100,14 +100,3 @@ def open_variables(stream: BinaryIO) -> Iterator[Mapping[str, Variable]]:
         stream.seek(0)
         with h5netcdf.File(stream, "r") as file:
             yield file.variables
-
-
-def unpacked(variable: Variable, leading: tuple[int, ...]) -> np.ndarray:
-    """One slab as floats in its real units, with NaN for fill values."""
-    stored, attrs = np.asarray(variable[leading]), variable.attrs
-    is_packed = "scale_factor" in attrs or "add_offset" in attrs
-    real = stored * attrs.get("scale_factor", 1.0) + attrs.get("add_offset", 0.0) if is_packed else stored
-    real = real.astype(np.float32)
-    for key in attrs.keys() & {"_FillValue", "missing_value"}:
-        real[np.isin(stored, attrs[key])] = np.nan
-    return real

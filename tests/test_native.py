@@ -5,12 +5,12 @@ from io import BytesIO
 import numpy as np
 import pytest
 
-from ridgecast.operators import chunks
+from ridgecast.operators import chunks, stored_arrays
 from ridgecast.plans import decode
 from ridgecast.sources import native
 from ridgecast.sources.geotiff import GeoTiff
 from ridgecast.sources.listings import list_files
-from ridgecast.sources.netcdf import open_variables, unpacked
+from ridgecast.sources.netcdf import open_variables
 from tests.native_files import geotiff, netcdf, save
 from tests.support import by_key
 
@@ -34,7 +34,7 @@ def test_netcdf_variables_read_back(version, unlimited):
         for name, (axes, values, _) in VARIABLES.items():
             assert variables[name].dimensions == axes
             np.testing.assert_array_equal(variables[name][()], values)
-        np.testing.assert_array_equal(unpacked(variables["T2"], (0,))[0], [200, np.nan, 201])
+        assert variables["T2"].attrs == PACKING
 
 
 def test_the_example_in_the_netcdf_specification():
@@ -53,7 +53,8 @@ def test_geotiff_windows_read_back(order, tile, kind, predictor):
     posts[20, 20] = -9999
     image = GeoTiff(BytesIO(geotiff(posts, 47, 8, 0.5, order, tile, predictor, is_point=False)))
     assert (image.north, image.west, image.height, image.width) == (46.75, 8.25, 37, 41)
-    np.testing.assert_array_equal(image.window(13, 17, 24, 24), np.where(posts == -9999, np.nan, posts)[13:, 17:])
+    assert image.void == -9999
+    np.testing.assert_array_equal(image.window(13, 17, 24, 24), posts[13:, 17:])
 
 
 def test_forecast_files_become_chunks_of_the_wanted_slabs(spark, tmp_path):
@@ -101,3 +102,55 @@ def test_an_unreadable_elevation_file_stops_the_job_unless_it_is_allowed(spark,
     save(store / "primary/torn.tif", content[:8] + b"torn" + content[12:])
     with pytest.raises(Exception, match="values of .*primary/torn.tif"):
         decode.decode_elevation_files(spark, str(store), str(tmp_path), allow_unreadable=True)
+
+
+def decoded(spark, folder, variables, **options):
+    save(folder / "run.nc", netcdf(variables))
+    return native.decode_forecasts(list_files(spark, str(folder)), **options)
+
+
+def test_stored_numbers_are_scaled_masked_and_cut_into_bands(spark, tmp_path):
+    horizontal, wide = ("latitude", "longitude"), CUBE[0, 0].astype(np.int32) + (1 << 30)
+    fills = {"_FillValue": np.float32(0.1), "missing_value": np.float32(3.2)}
+    more = {"q": (horizontal, CUBE[0, 0] / 10, fills), "z": (horizontal, wide, {"add_offset": np.float64(-(1 << 30))})}
+    bands = by_key(decoded(spark, tmp_path, VARIABLES | more).rows, "var_name", "level_hpa", "step", "lat0")
+    assert len(bands) == 2 * (3 + 3 * 2 + 3)
+    np.testing.assert_array_equal(bands["T2", None, 0, 90].node_values[:3], [200, np.nan, 201])
+    expected = {"q": np.where(np.isin(CUBE[0, 0], [1, 32]), np.nan, CUBE[0, 0] / 10), "z": CUBE[0, 0]}
+    for name, values in expected.items():
+        upper, lower = bands[name, None, None, 90], bands[name, None, None, 88]
+        assert (upper.ny, lower.ny, lower.nx, lower.lon0, lower.dlat, lower.dlon) == (8, 3, 3, -0.25, -0.25, 0.25)
+        np.testing.assert_array_equal(upper.node_values + lower.node_values, values.ravel())
+
+
+def test_levels_may_come_before_steps(spark, tmp_path):
+    turned = {"t": (("level", "time", "latitude", "longitude"), CUBE.swapaxes(0, 1), {})}
+    rows = decoded(spark, tmp_path, VARIABLES | turned, wanted="var_name = 't'").rows.where("lat0 = 90")
+    found = {key: row.node_values for key, row in by_key(rows, "step", "level_hpa").items()}
+    assert found == {(step, (500, 850)[at]): CUBE[step, at, :8].ravel().tolist() for step, at in np.ndindex(3, 2)}
+
+
+@pytest.mark.parametrize(
+    ("lons", "any_spacing", "dlon"),
+    [([1, 0.5, 0], True, -0.5), ([0, 0.5, 1], False, None), ([0, 0.4, 1], True, None), ([0, np.nan, 1], True, None)],
+)
+def test_nodes_must_be_evenly_spaced(spark, tmp_path, lons, any_spacing, dlon):
+    variables = VARIABLES | {"longitude": (("longitude",), np.array(lons, float), {})}
+    rows, unreadable = decoded(spark, tmp_path, variables, any_spacing=any_spacing)
+    assert {row.dlon for row in rows.collect()} == {dlon} - {None}
+    assert ["degrees apart" in row.problem for row in unreadable.collect()] == ([] if dlon else [True])
+
+
+def test_the_slabs_of_one_file_are_read_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_arrays, "VALUES_PER_BUNDLE", CUBE[0, 0].size)
+    rows = decoded(spark, tmp_path, VARIABLES).rows
+    assert len({task for (task,) in rows.selectExpr("spark_partition_id()").collect()}) > 2
+
+
+@pytest.mark.parametrize(("kind", "void"), [("int16", "-9999"), ("float32", "-3.4028234663852886e+38")])
+def test_voids_are_masked_and_a_line_of_posts_is_no_tile(spark, tmp_path, kind, void):
+    posts = np.array([[5, float(void)], [7, 8]]).astype(kind)
+    for name, stored in {"square": posts, "line": posts[:1]}.items():
+        save(tmp_path / f"primary/{name}.tif", geotiff(stored, 47, 8, 0.5, void=void))
+    (tile,) = native.decode_elevation(list_files(spark, str(tmp_path))).rows.collect()
+    np.testing.assert_array_equal(tile.posts, [5, np.nan, 7, 8])
