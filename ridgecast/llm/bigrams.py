@@ -58,6 +58,9 @@ class Layout:
     The ``frequent`` words, at most ``SHORT_KEYS``, are keyed by their rank, which compresses well; all others
     by their hash, which is negative. A pair goes to the shard of its context, except that a frequent
     context is split by the following word into as many ``parts`` as its count calls for.
+
+    Every function that refers to a layout ships its megabytes to all executors again. So only those that read
+    texts do; the others take the ``route``.
     """
 
     n_tokens: int
@@ -85,10 +88,6 @@ class Layout:
         parts = np.clip(np.ceil(64 * n_shards * (uses / max(1, n_tokens))), 1, n_shards)
         return cls(n_tokens, shard_tokens, Route(n_shards, fan_out), frequent, np.append(parts, 1).astype(np.uint64))
 
-    @property
-    def n_shards(self) -> int:
-        return self.route.n_shards
-
     def pairs(self, pieces: TextChunks) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Pools of tokens, as the keys of their contexts and words, and their documents' ids."""
         index = pd.Index(self.frequent)
@@ -100,8 +99,4 @@ class Layout:
     def shards(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
         """The shard of each pair."""
         part = (mix(words.view(np.uint64)) >> np.uint64(32)) * self.parts[np.maximum(contexts, -1)] >> np.uint64(32)
-        return (self.homes(contexts) + part.view(np.int64)) % self.n_shards
-
-    def homes(self, keys: np.ndarray) -> np.ndarray:
-        """A shard for each key, by its hash."""
-        return (mix(keys.view(np.uint64)) >> np.uint64(33)).view(np.int64) * self.n_shards >> 31
+        return (self.route.homes(contexts) + part.view(np.int64)) % self.route.n_shards

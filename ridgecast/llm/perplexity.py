@@ -98,9 +98,9 @@ def score_documents(documents: DataFrame, model: PitmanYorModel) -> DataFrame:
     One pair can make a shard hot. Such a shard is copied to several lanes, which share its documents.
     """
     documents = identified(documents.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text"))
-    layout, sampler, parents = model.layout, model.sampler, model.parents
+    layout, sampler, parents, trained_on = model.layout, model.sampler, model.parents, model.layout.n_tokens
     lanes = _Lanes.of(model.loads * (documents.count() / max(1, model.n_documents)), layout.shard_tokens)
-    to_homes, to_lanes = layout.route, Route(int(lanes.bounds[-1]), layout.route.fan_out)
+    route, to_lanes = layout.route, Route(int(lanes.bounds[-1]), layout.route.fan_out)
 
     def post(pieces: TextChunks) -> Iterator[dict]:
         for contexts, words, ids in layout.pairs(pieces):
@@ -109,7 +109,7 @@ def score_documents(documents: DataFrame, model: PitmanYorModel) -> DataFrame:
 
     def ask(key: tuple, tokens: pa.Table) -> pa.Table:
         keys = np.sort(pd.unique(unpack_all(tokens["parcel"], 3)[:2].ravel()))
-        return to_homes.send(layout.homes(keys), [keys, np.full(len(keys), key[0].as_py())])
+        return route.send(route.homes(keys), [keys, np.full(len(keys), key[0].as_py())])
 
     def answer(own: pa.Table, requests: pa.Table) -> pa.Table:
         known, (keys, senders) = unpack_all(own["parcel"], _width(parents)), unpack_all(requests["parcel"], 2)
@@ -119,10 +119,10 @@ def score_documents(documents: DataFrame, model: PitmanYorModel) -> DataFrame:
     def score(tokens: pa.Table, knowledge: pa.Table) -> pa.Table:
         if not len(tokens):
             return tokens
-        shard = _ShardModel(knowledge, sampler, parents, layout.n_tokens)
+        shard = _ShardModel(knowledge, sampler, parents, trained_on)
         scored = (shard.score(*unpack(parcel.as_py(), 3)) for parcel in tokens["parcel"])
         columns = [np.concatenate(column) for column in zip(*scored)]
-        return to_homes.send(layout.homes(columns[0]), columns)
+        return route.send(route.homes(columns[0]), columns)
 
     def total(parts: pa.Table) -> pa.Table:
         ids, n_tokens, n_known, unigram, scores = unpack_all(parts["parcel"], 5)
@@ -132,10 +132,10 @@ def score_documents(documents: DataFrame, model: PitmanYorModel) -> DataFrame:
         return pa.table([ids, *counts, *sums], [field.split()[0] for field in _TOTALS.split(",")])
 
     tokens = to_lanes.delivered(map_texts(documents, post, PARCELS), 3)
-    requests = to_homes.delivered(tokens.applyInArrow(ask, PARCELS), 2)
-    answers = by_shard(model.words, layout.n_shards).cogroup(requests).applyInArrow(answer, PARCELS)
+    requests = route.delivered(tokens.applyInArrow(ask, PARCELS), 2)
+    answers = by_shard(model.words, route.n_shards).cogroup(requests).applyInArrow(answer, PARCELS)
     pairs = derive(model.lone_pairs, kind="'lone_pairs'").union(derive(model.pairs, kind="'pairs'"))
     knowledge = derive(to_lanes.relayed(answers, _width(parents)), kind="'words'").union(lanes.copies(pairs))
     parts = tokens.cogroup(by_shard(knowledge, to_lanes.n_shards)).applyInArrow(score, PARCELS)
-    totals = to_homes.delivered(parts, 5).applyInArrow(total, _TOTALS)
+    totals = route.delivered(parts, 5).applyInArrow(total, _TOTALS)
     return derive(totals, perplexity="pow(10, -score / n_tokens)")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ridgecast.llm.bigrams import Layout, count_pairs
 from ridgecast.llm.frames import TextChunks, identified, map_texts, numbers, release, stored
-from ridgecast.llm.parcels import FAN_OUT, PARCELS, by_shard, pack, parcel_rows, unpack_all
+from ridgecast.llm.parcels import FAN_OUT, PARCELS, Route, by_shard, pack, parcel_rows, unpack_all
 from ridgecast.llm.seating import draw_openness, draw_tables
 from ridgecast.session import empty_table
 
@@ -114,7 +114,7 @@ def _count_pairs(documents: DataFrame, layout: Layout) -> DataFrame:
     return partial.applyInArrow(merge, f"{PARCELS}, load long, repeated binary")
 
 
-def _count_words(pairs: DataFrame, layout: Layout) -> DataFrame:
+def _count_words(pairs: DataFrame, route: Route) -> DataFrame:
     """Per home, its words, their counts, and how many pairs that occur once they start and end.
 
     Such pairs always have one table, so the sweeps need not visit them.
@@ -125,14 +125,14 @@ def _count_words(pairs: DataFrame, layout: Layout) -> DataFrame:
             lone = np.pad(unpack_all(shard["parcel"], 2), [(0, 1), (0, 0)], constant_values=1)
             contexts, words, counts = np.hstack([lone, unpack_all(shard["repeated"], 3)])
             keys, _, *sums = _by_role(contexts, words, counts, counts == 1)
-            yield from layout.route.send(layout.homes(keys), [keys, *sums]).to_batches()
+            yield from route.send(route.homes(keys), [keys, *sums]).to_batches()
 
     def merge(key: tuple, reports: pa.Table) -> pa.Table:
         columns = _word_sums(*unpack_all(reports["parcel"], 4))
         return parcel_rows([key[0].as_py()], [pack(columns)], n_words=len(columns[0]))
 
     reports = pairs.select("parcel", "repeated").mapInArrow(report, PARCELS)
-    return layout.route.delivered(reports, 4).applyInArrow(merge, f"{PARCELS}, n_words long")
+    return route.delivered(reports, 4).applyInArrow(merge, f"{PARCELS}, n_words long")
 
 
 def _seat_pairs(pairs: np.ndarray, replies: pa.Table, shard: int, sweep: int, sampler: Sampler) -> np.ndarray:
@@ -152,7 +152,7 @@ def _sweep(
     replies: DataFrame,
     parent: Parent,
     sweep: int,
-    layout: Layout,
+    route: Route,
     sampler: Sampler,
 ) -> DataFrame:
     """Reseat the contexts and then the parent. Gives each home's seating, and the replies for the next sweep."""
@@ -162,7 +162,7 @@ def _sweep(
     def seat_contexts(key: tuple, own: pa.Table, received: pa.Table) -> pa.Table:
         pairs, shard = unpack_all(own["parcel"], 3), key[0].as_py()
         keys, *tables = _by_role(*pairs[:2], _seat_pairs(pairs, received, shard, sweep, sampler))
-        return layout.route.send(layout.homes(keys), [keys, *tables, np.full(len(keys), shard)])
+        return route.send(route.homes(keys), [keys, *tables, np.full(len(keys), shard)])
 
     def seat_parent(key: tuple, own: pa.Table, reports: pa.Table) -> pa.Table:
         keys, _, context_tables, customers = unpack_all(own["parcel"], 4)
@@ -182,12 +182,12 @@ def _sweep(
             parent_customers=customers.sum(),
             parent_tables=tables.sum(),
         )
-        sent = layout.route.send(senders, answers, sweep=sweep, parent_customers=0, parent_tables=_REPLY)
+        sent = route.send(senders, answers, sweep=sweep, parent_customers=0, parent_tables=_REPLY)
         return pa.concat_tables([seating, sent])
 
-    n_shards = layout.n_shards
+    n_shards = route.n_shards
     reports = by_shard(repeated, n_shards).cogroup(by_shard(replies, n_shards)).applyInArrow(seat_contexts, PARCELS)
-    return by_shard(words, n_shards).cogroup(layout.route.delivered(reports, 4)).applyInArrow(seat_parent, _SWEPT)
+    return by_shard(words, n_shards).cogroup(route.delivered(reports, 4)).applyInArrow(seat_parent, _SWEPT)
 
 
 def fit_pitman_yor(
@@ -202,19 +202,19 @@ def fit_pitman_yor(
     """
     documents = identified(documents.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text"))
     layout = Layout.of(documents, shard_tokens, fan_out)
-    pairs = stored(_count_pairs(documents, layout))
+    route, pairs = layout.route, stored(_count_pairs(documents, layout))
     repeated = stored(pairs.selectExpr("shard", "repeated AS parcel"))
-    words = stored(_count_words(pairs, layout))
+    words = stored(_count_words(pairs, route))
 
     n_words = words.agg(F.sum("n_words")).first()[0] or 0
     parents, sweeps = [Parent(layout.n_tokens, n_words, n_words)], [stored(empty_table(documents.sparkSession, _SWEPT))]
     is_reply, kept = F.col("parent_tables") == _REPLY, range(sampler.burn_in, sampler.burn_in + sampler.samples)
 
     def replies_for(sweep: int, before: DataFrame) -> DataFrame:
-        return layout.route.relayed(before.where(is_reply), 3).withColumn("sweep", F.lit(sweep - 1))
+        return route.relayed(before.where(is_reply), 3).withColumn("sweep", F.lit(sweep - 1))
 
     for sweep in range(kept.stop):
-        swept = stored(_sweep(repeated, words, replies_for(sweep, sweeps[-1]), parents[-1], sweep, layout, sampler))
+        swept = stored(_sweep(repeated, words, replies_for(sweep, sweeps[-1]), parents[-1], sweep, route, sampler))
         customers, tables = swept.where(~is_reply).groupBy().sum("parent_customers", "parent_tables").first()
         parents.append(Parent(customers or 0, tables or 0, n_words))
         release(*sweeps[: -sampler.samples])
@@ -231,7 +231,7 @@ def fit_pitman_yor(
         return parcel_rows([key[0].as_py()], [pack(np.concatenate([unpack_all(own["parcel"], 4)[:2], *samples]))])
 
     def finish(own: DataFrame, sampled: DataFrame, combine) -> DataFrame:
-        together = by_shard(own.select("shard", "parcel"), layout.n_shards).cogroup(by_shard(sampled, layout.n_shards))
+        together = by_shard(own.select("shard", "parcel"), route.n_shards).cogroup(by_shard(sampled, route.n_shards))
         return stored(together.applyInArrow(combine, PARCELS))
 
     model = PitmanYorModel(
@@ -239,7 +239,7 @@ def fit_pitman_yor(
         layout,
         parents[-sampler.samples :],
         documents.count(),
-        np.bincount(*numbers(pairs.select("shard", "load").toArrow(), "shard", "load"), layout.n_shards),
+        np.bincount(*numbers(pairs.select("shard", "load").toArrow(), "shard", "load"), route.n_shards),
         pairs.select("shard", "parcel"),
         finish(repeated, reduce(DataFrame.union, map(replies_for, kept, sweeps)), sum_tables),
         finish(words, reduce(DataFrame.union, sweeps[1:]).where(~is_reply), list_samples),

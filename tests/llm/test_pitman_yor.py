@@ -135,6 +135,13 @@ def test_scores_are_the_same_by_way_of_relays(spark):
     assert scores(fan_out=3, hops=2) == pytest.approx(scores(fan_out=256, hops=1), rel=1e-12)
 
 
+def test_the_vocabulary_is_shipped_only_to_the_two_passes_over_the_texts(spark, monkeypatch):
+    shipped, documents = [], corpus(spark, ["a b a b"])
+    monkeypatch.setattr(bigrams.Layout, "__getstate__", lambda layout: shipped.append(layout) or vars(layout))
+    score_documents(documents, fit_pitman_yor(documents, QUICK))
+    assert len(shipped) == 2
+
+
 def test_a_single_text_and_no_text_to_learn_from(spark):
     lone = corpus(spark, ["a a"])
     assert score_documents(lone, fit_pitman_yor(lone, QUICK)).first()[1:4] == pytest.approx((3, 3, math.log10(1 / 12)))
