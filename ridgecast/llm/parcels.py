@@ -38,15 +38,18 @@ def pooled(parts: Iterable[Sequence[np.ndarray]], size: int) -> Iterator[list[np
 
 def pack(columns: Sequence[np.ndarray]) -> bytes:
     """Compress equally long columns of 8-byte numbers, with bytes of like significance side by side."""
-    planes = np.concatenate([np.ascontiguousarray(column).view(np.uint8).reshape(-1, 8).T for column in columns])
-    return planes.shape[1].to_bytes(4, "little") + pa.compress(planes.tobytes(), _CODEC, asbytes=True)
+    planes = np.empty((len(columns), 8, len(columns[0])), np.uint8)
+    for own, column in zip(planes, columns):
+        own[:] = np.ascontiguousarray(column).view(np.uint8).reshape(-1, 8).T
+    return planes.shape[2].to_bytes(4, "little") + pa.compress(planes.ravel(), _CODEC, asbytes=True)
 
 
 def unpack(parcel: bytes, width: int) -> np.ndarray:
     """The ``width`` columns of a parcel, as the rows of an array of 64-bit integers."""
     length = int.from_bytes(parcel[:4], "little")
     planes = np.frombuffer(pa.decompress(parcel[4:], 8 * width * length, _CODEC), np.uint8)
-    return planes.reshape(width, 8, length).transpose(0, 2, 1).copy().view(np.int64).reshape(width, length)
+    # Stacking copies plane by plane, which is much faster than a transposition's eight bytes at a time.
+    return np.stack(planes.reshape(width, 8, length).swapaxes(0, 1), axis=2).view(np.int64).reshape(width, length)
 
 
 def unpack_all(parcels: pa.ChunkedArray, width: int) -> np.ndarray:
@@ -63,10 +66,11 @@ def parcel_rows(shards: Sequence[int], parcels: Sequence[bytes], **constants: in
 
 def deal(shards: np.ndarray, columns: Sequence[np.ndarray], **constants: int) -> pa.Table:
     """A parcel for each shard that occurs, holding its elements of the columns in their order."""
-    order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
-    starts = np.flatnonzero(np.diff(shards[order], prepend=-1))
+    narrow = shards.astype(np.min_scalar_type(shards.max(initial=0)))
+    order = np.argsort(narrow, kind="stable")
+    starts = np.flatnonzero(np.diff(narrow.take(order), prepend=-1))
     used, picks = shards[order[starts]], np.split(order, starts)[1:]
-    return parcel_rows(used, [pack([column[pick] for column in columns]) for pick in picks], **constants)
+    return parcel_rows(used, [pack([column.take(pick) for column in columns]) for pick in picks], **constants)
 
 
 def by_shard(parcels: DataFrame, n_shards: int) -> GroupedData:

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from ridgecast.llm.parcels import PARCELS, Route, deal, unpack
+from ridgecast.llm.parcels import PARCELS, Route, deal, pack, unpack
 from ridgecast.session import ship_package
 
 PER_SENDER = 500
@@ -40,3 +40,9 @@ def test_ten_million_shards_are_three_hops_away():
 def test_no_elements_make_no_parcel():
     nothing = np.empty(0, np.int64)
     assert len(deal(nothing, [nothing])) == 0
+
+
+@pytest.mark.parametrize("length", [0, 1, 1000])
+def test_packed_numbers_come_back_bit_for_bit(length):
+    numbers = np.random.default_rng(0).integers(-(1 << 63), (1 << 63) - 1, (length, 2)).T
+    np.testing.assert_array_equal(unpack(pack([numbers[0], numbers[1].view(float)]), 2), numbers)
