@@ -131,3 +131,23 @@ def test_files_of_two_spacings_are_published_together(spark, tmp_path):
     cli.main(["publish", "--all", "--infer-lattice", "--resolutions", "1", "--terrain", "cells", *folders])
     rows = Archive(spark, str(tmp_path)).read().orderBy("run_hour", "h3_index").collect()
     assert [row.pressure_msl_hpa for row in rows] == pytest.approx([1029.7, 1046.6, 1029.7, 1036.5])
+
+
+def test_steps_with_different_holes_do_not_each_place_every_target(spark):
+    square = [(y, x) for y in range(10) for x in range(10)]
+    holes = [(y, x) for y in (2, 4, 7) for x in (1, 3, 5, 8)]
+    nodes = [
+        {"step": step, "lat": y, "lon": x, "t2": plane(y, x)}
+        for step, hole in enumerate(holes)
+        for y, x in square
+        if (y, x) != hole
+    ]
+    grid = InferredGrid(table(spark, NODES, nodes))
+    points = spark.range(81).selectExpr("id", "id DIV 9 + 0.3D AS lat", "id % 9 + 0.4D AS lon")
+    assert grid.locate(points)._located.rows.count() == 81 + 4 * len(holes)
+    found = by_key(regrid.bilinear(grid, points), "step", "id")
+    assert len(found) == 81 * len(holes)
+    for (step, number), row in found.items():
+        point, hole = (number // 9 + 0.3, number % 9 + 0.4), holes[step]
+        is_beside_hole = max(abs(point[0] - hole[0]), abs(point[1] - hole[1])) < 1
+        assert row.t2 == pytest.approx(plane(*(nearest({*square} - {hole}, *point) if is_beside_hole else point)))
