@@ -14,6 +14,7 @@ from ridgecast.operators.regions import level_boxes
 from ridgecast.operators.skew import Lookup, join_lookup, lookup_table
 from ridgecast.operators.spatial import BOX, IS_REVERSED
 from ridgecast.schema import LAST_STEP, NODES_PER_DEGREE, RUN, RUN_STEP, VARIABLE_LEVELS
+from ridgecast.session import task_count
 
 CHUNK_KEY = ("object_key", "var_name", "level_hpa", "step", "lat0", "lon0")
 IS_SOUND = "(size(node_values) <=> bigint(ny) * nx)"
@@ -21,6 +22,10 @@ _GEOMETRY = ("lat0", "lon0", "dlat", "dlon", "ny", "nx")
 _EXTENT = ("lat0", "(lat0 + (ny - 1) * dlat)", "lon0", "(lon0 + (nx - 1) * dlon)")
 _SQUARE, _SQUARE_DEG = ("square_y", "square_x"), 2
 
+# Unpacking takes some 500 bytes a node. A zone is 16 lines of nodes, at most 23,040 of them.
+NODES_PER_TASK = 500_000
+_ZONE_BITS = 4
+
 # Thousandths of an arc second, of which every common grid spacing is a whole number.
 ANY_SPACING_PER_DEGREE = 3_600_000
 NO_ALIASES: Mapping[str, str] = MappingProxyType({})
@@ -89,25 +94,39 @@ def _coordinates(per_degree: int = NODES_PER_DEGREE) -> dict[str, str]:
     return {"lat": f"iy / {number(per_degree)} - 90", "lon": f"ix / {number(per_degree)}"}
 
 
+def _node_row(line: str, per_degree: int = NODES_PER_DEGREE) -> str:
+    return f"int(rint((lat0 + {line} * dlat + 90) * {per_degree}))"
+
+
 def _with_nodes(entries: DataFrame, per_degree: int = NODES_PER_DEGREE) -> DataFrame:
     """Place array position ``entry`` on axes that run north from the pole and east from longitude 0."""
-    north = f"(lat0 + entry div nx * dlat + 90) * {per_degree}"
     east = f"(lon0 + entry % nx * dlon) * {per_degree}"
-    return derive(entries, iy=f"int(rint({north}))", ix=f"pmod(int(rint({east})), {360 * per_degree})")
+    return derive(entries, iy=_node_row("entry div nx", per_degree), ix=f"pmod(int(rint({east})), {360 * per_degree})")
+
+
+def _in_zones(chunks: DataFrame) -> DataFrame:
+    """Cut each chunk into the lines that lie in one ``zone`` of latitude, from its line number ``top`` on."""
+    zones = f"transform(sequence(0, ny - 1), line -> shiftright({_node_row('line')}, {_ZONE_BITS}))"
+    cut = derive(derive(chunks, zones=zones), zone="explode(array_distinct(zones))")
+    cut = derive(cut, top="int(array_position(zones, zone)) - 1", lines="size(zones) - size(array_remove(zones, zone))")
+    return derive(cut, node_values="slice(node_values, top * nx + 1, lines * nx)")
 
 
 def unpack(chunks: DataFrame) -> DataFrame:
     """One row per file, variable, level, step and node. Where chunks overlap, the greatest value wins.
 
-    Only chunks of one horizontal slab can overlap, and the globe bounds a slab. So distinct chunks are
-    brought together while they are compact arrays, and the unpacked values are never shuffled.
+    Only chunks of one horizontal slab and one zone of latitude can overlap. So distinct chunks are brought together
+    while they are compact arrays, and the unpacked values are never shuffled. A task holds all its nodes at once,
+    so the values are counted first, and the number of tasks follows from that.
     """
-    slab = ("object_key", "var_name", "level_hpa", "step")
-    sound = chunks.where(IS_SOUND).distinct()
-    sound = derive(sound, var_name="lower(var_name)", step="coalesce(step, 0)").repartition(*slab)
-    entries = _with_nodes(sound.selectExpr("*", "posexplode(node_values) AS (entry, node_value)"))
-    nodes = entries.groupBy(*slab, "iy", "ix")
-    return nodes.agg(*named(**_coordinates(), node_value=f"max({nan_to_null('node_value')})"))
+    slab, sound = ("object_key", "var_name", "level_hpa", "step"), chunks.where(IS_SOUND)
+    values = sound.selectExpr("sum(size(node_values))").first()[0] or 0
+    tasks = max(task_count(chunks), math.ceil(values / NODES_PER_TASK))
+    cut = _in_zones(derive(sound.distinct(), var_name="lower(var_name)", step="coalesce(step, 0)"))
+    entries = cut.repartition(tasks, *slab, "zone").selectExpr("*", "posexplode(node_values) AS (place, node_value)")
+    entries = _with_nodes(derive(entries, entry="top * nx + place"))
+    nodes = entries.groupBy(*slab, "zone", "iy", "ix")
+    return nodes.agg(*named(**_coordinates(), node_value=f"max({nan_to_null('node_value')})")).drop("zone")
 
 
 def _variable(aliases: Mapping[str, str]) -> str:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridgecast import session
-from ridgecast.operators import grid, patches, published, raster, regrid, rollup, skew
+from ridgecast.operators import chunks, grid, patches, published, raster, regrid, rollup, skew
 from ridgecast.operators.downscale import downscale, to_published
 from ridgecast.operators.raster import Raster
 from ridgecast.plans.request import job_targets
@@ -23,7 +23,7 @@ from ridgecast.queries import (
     terrain,
 )
 from ridgecast.sources.tables import Tables
-from tests.support import assert_same_rows, plan_of, stated
+from tests.support import assert_same_rows, chunk, plan_of, stated, table
 
 JIT_LIMIT_BYTES = 8000
 
@@ -145,3 +145,15 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         session.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_unpacking_takes_more_tasks_for_more_values_and_splits_a_slab(spark, monkeypatch):
+    monkeypatch.setattr(chunks, "NODES_PER_TASK", 100)
+    southward = chunk("a.nc", values=[*range(721 * 5)], lat0=90, dlat=-0.25, ny=721, nx=5)
+    overlapping = chunk("a.nc", values=[1e4] * 40, ny=40, nx=1)
+    nodes = chunks.unpack(table(spark, "source_chunks", [southward, overlapping, overlapping]))
+    found = nodes.selectExpr("iy", "ix", "node_value", "spark_partition_id()").collect()
+    expected = {(iy, ix): (720 - iy) * 5 + ix for iy in range(721) for ix in range(5)}
+    expected |= {(iy, 0): 1e4 for iy in range(360, 400)}
+    assert len(found) == len(expected) and {row[:2]: row[2] for row in found} == expected
+    assert len({row[3] for row in found}) > 20
