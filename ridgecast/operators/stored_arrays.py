@@ -19,7 +19,8 @@ HORIZONTALS = (("latitude", "longitude"), ("lat", "lon"))
 TIMES, LEVELS = ("time", "valid_time", "step"), ("level", "pressure_level", "isobaricInhPa")
 
 _FILE = ("object_key", "file_path", "problem")
-_SLAB = ("var_name", "level_hpa", "step", "lat0", "lon0", "dlat", "dlon", "ny", "nx")
+_LATTICE = ("lat0", "lon0", "dlat", "dlon", "ny", "nx")
+_SLAB = ("var_name", "level_hpa", "step", *_LATTICE)
 
 
 def with_horizontals(headers: DataFrame) -> DataFrame:
@@ -64,10 +65,19 @@ def _last_axis(role: str) -> str:
     return f"array_max(transform(roles, (role, at) -> if(role = '{role}', at, NULL)))"
 
 
-def slabs(files: DataFrame, spacing: float | None) -> DataFrame:
-    """A row per field, level and step of files ``with_horizontals``, with its lattice and its ``position``.
+def _slab_index(role: str) -> str:
+    """Where slab number ``slab`` of a field lies on its time or level axis; null if it has none."""
+    return f"int(slab DIV {role}_stride % {role}_length)"
 
-    The slabs of a field that has another axis, or uneven nodes, carry a ``problem``. A field without values has none.
+
+_STEP, _LEVEL = _slab_index("time"), f"try_cast(get(levels, {_slab_index('level')}) AS int)"
+
+
+def wanted_fields(files: DataFrame, spacing: float | None, wanted: str) -> DataFrame:
+    """A row per field of files ``with_horizontals``, with its lattice and the numbers of its ``wanted`` ``slabs``.
+
+    Slabs are numbered as they are stored. A field that has another axis, or uneven nodes, carries a ``problem``.
+    One without values or without a wanted slab is left out.
     """
     fields = _with_lattice(_fields(files).where("array_min(shape) > 0"), spacing)
     fields = derive(
@@ -76,33 +86,35 @@ def slabs(files: DataFrame, spacing: float | None) -> DataFrame:
         time_axis=_last_axis("time"),
         level_axis=_last_axis("level"),
     )
-    fields = derive(fields, levels="axes[get(dimensions, level_axis)]")
-    rows = derive(fields, slab=f"explode(sequence(0L, {_product('lengths')} - 1))")
-    stride = _product("slice(lengths, at + 2, size(lengths))")
-    rows = derive(rows, position=f"transform(lengths, (length, at) -> int(slab DIV {stride} % length))")
-    return derive(
-        rows,
-        level_hpa="try_cast(get(levels, get(position, level_axis)) AS int)",
-        step="get(position, time_axis)",
-        position="slice(position, 1, size(position) - 2)",
-    ).select(*_FILE, *_SLAB, "position", "scale_factor", "add_offset", "fill_values")
-
-
-def in_bundles(wanted: DataFrame) -> DataFrame:
-    """Number the ``bundle`` of each of a file's wanted slabs, so that a large file is read by many tasks."""
-    so_far = f"sum(bigint(ny) * nx) {over(['file_path'], 'var_name, position')}"
-    return derive(wanted, bundle=f"int({so_far} DIV {VALUES_PER_BUNDLE})")
+    layout = {"levels": "axes[get(dimensions, level_axis)]"}
+    for role in ("time", "level"):
+        layout[f"{role}_length"] = f"get(lengths, {role}_axis)"
+        layout[f"{role}_stride"] = _product(f"slice(lengths, {role}_axis + 2, size(lengths))")
+    # The two inner lambdas give a slab's step and level the names by which the condition knows them.
+    is_wanted = f"exists(array({_STEP}), step -> exists(array({_LEVEL}), level_hpa -> ({wanted})))"
+    slabs = f"filter(sequence(0L, {_product('lengths')} - 1), slab -> {is_wanted})"
+    kept = *_FILE, "var_name", *_LATTICE, *layout, "slabs", "scale_factor", "add_offset", "fill_values"
+    return fence(derive(derive(fields, **layout), slabs=slabs).select(*kept), "slabs").where("size(slabs) > 0")
+
+
+def in_bundles(fields: DataFrame) -> DataFrame:
+    """Cut the fields' ``slabs`` into stretches and number their ``bundle``, so that many tasks read a large file."""
+    fields = derive(fields, area="bigint(ny) * nx")
+    before = f"sum(size(slabs) * area) {over(['file_path'], 'var_name')} - size(slabs) * area"
+    fields = derive(fields, before=before, stretch=f"int(greatest({VALUES_PER_BUNDLE} DIV area, 1))")
+    cut = derive(fields, start="explode(sequence(0, size(slabs) - 1, stretch))")
+    bundle = f"int((before + start * area) DIV {VALUES_PER_BUNDLE})"
+    cut = derive(cut, slabs="slice(slabs, start + 1, stretch)", bundle=bundle)
+    return cut.drop("area", "before", "stretch", "start")
 
 
 def chunks(filled: DataFrame) -> DataFrame:
     """Slabs with their ``stored`` numbers as ``source_chunks`` rows: in real units, with NaN for fill values."""
-    bands = derive(filled, top=f"explode(sequence(0, ny - 1, {ROWS_PER_CHUNK}))")
-    bands = derive(
-        bands,
-        lat0="lat0 + top * dlat",
-        ny=f"least({ROWS_PER_CHUNK}, ny - top)",
-        stored=f"slice(stored, top * nx + 1, {ROWS_PER_CHUNK} * nx)",
-    )
+    slabs = derive(filled.selectExpr("*", "posexplode(slabs) AS (place, slab)"), step=_STEP, level_hpa=_LEVEL)
+    bands = derive(slabs, top=f"explode(sequence(0, ny - 1, {ROWS_PER_CHUNK}))")
+    lines = f"least({ROWS_PER_CHUNK}, ny - top)"
+    stored = f"slice(stored, (place * ny + top) * nx + 1, {lines} * nx)"
+    bands = derive(bands, lat0="lat0 + top * dlat", ny=lines, stored=stored)
     is_plain = "scale_factor = 1 AND add_offset = 0 AND NOT arrays_overlap(stored, fill_values)"
     real = "if(array_contains(fill_values, entry), double('NaN'), entry * scale_factor + add_offset)"
     values = f"cast(if({is_plain}, stored, transform(stored, entry -> {real})) AS array<float>) AS node_values"

@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridgecast.functions.object_keys import DATASET_FOLDER
 from ridgecast.functions.times import to_utc
-from ridgecast.session import empty_table
+from ridgecast.session import empty_table, task_count
 from ridgecast.sources.folders import any_of, is_folder, last_match, literal_pattern, qualified
 
 BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _LISTING = "object_key string, modified timestamp_ntz, size_bytes bigint, file_path string"
+# Spark splits a scan as if the files were to be read, a few to a task. A listing takes many such splits at once.
+_SPLITS_PER_TASK = 256
 
 
 def _as_listing(files: DataFrame, root: str) -> DataFrame:
@@ -42,7 +44,8 @@ def list_files(spark: SparkSession, root: str, below: str = "*") -> DataFrame:
     if not is_folder(spark, root) or last_match(spark, pattern) is None:
         return empty_table(spark, _LISTING)
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    return _as_listing(reader.load(root if below == "*" else pattern), root)
+    files = reader.load(root if below == "*" else pattern)
+    return _as_listing(files.coalesce(max(files.rdd.getNumPartitions() // _SPLITS_PER_TASK, task_count(files))), root)
 
 
 def stream_options(bytes_per_batch: int) -> dict[str, str]:

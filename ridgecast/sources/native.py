@@ -5,6 +5,7 @@ which Spark lists each file's pieces, filters them and spreads them over the clu
 numbers of the pieces that remain, as they are stored. Spark then unpacks and cuts them (``stored_arrays``).
 """
 
+import math
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import AbstractContextManager, nullcontext
@@ -73,8 +74,12 @@ def _forecast_header(variables: Variables) -> dict:
     }
 
 
-def _slab(variables: Variables, slab: dict) -> dict:
-    return {"stored": np.asarray(variables[slab["var_name"]][tuple(slab["position"])], float).ravel()}
+def _slabs(variables: Variables, stretch: dict) -> dict:
+    """Some ``slabs`` of a field, end to end. If they are all that it has, they are read in one go."""
+    variable, wanted = variables[stretch["var_name"]], stretch["slabs"]
+    leading = variable.shape[:-2]
+    positions = [()] if len(wanted) == math.prod(leading) else np.transpose(np.unravel_index(wanted, leading)).tolist()
+    return {"stored": np.concatenate([np.ravel(variable[tuple(at)]) for at in positions], dtype=float)}
 
 
 def _elevation_header(image: GeoTiff) -> dict:
@@ -91,7 +96,7 @@ _FORECAST = _Format(
     _forecast_header,
     "axes map<string, array<double>>, variables array<struct<var_name: string, dimensions: array<string>,"
     " shape: array<int>, scale_factor: double, add_offset: double, fill_values: array<double>>>",
-    _slab,
+    _slabs,
     "stored array<double>",
 )
 _ELEVATION = _Format(
@@ -167,9 +172,9 @@ def decode_forecasts(files: DataFrame, wanted: str = "true", any_spacing: bool =
     degree apart count as unreadable, unless ``any_spacing`` is allowed.
     """
     headers = stored_arrays.with_horizontals(_headers(files, _FORECAST))
-    slabs = stored_arrays.slabs(headers, None if any_spacing else 1 / NODES_PER_DEGREE).where(wanted)
-    filled = _filled(stored_arrays.in_bundles(slabs.where("problem IS NULL")), _FORECAST)
-    return Decoded(stored_arrays.chunks(filled), _problems(headers).union(_problems(slabs)))
+    fields = stored_arrays.wanted_fields(headers, None if any_spacing else 1 / NODES_PER_DEGREE, wanted)
+    filled = _filled(stored_arrays.in_bundles(fields.where("problem IS NULL")), _FORECAST)
+    return Decoded(stored_arrays.chunks(filled), _problems(headers).union(_problems(fields)))
 
 
 def elevation_windows(files: DataFrame) -> DataFrame:

@@ -7,12 +7,13 @@ import pytest
 
 from ridgecast.operators import chunks, stored_arrays
 from ridgecast.plans import decode
+from ridgecast.session import task_count
 from ridgecast.sources import native
 from ridgecast.sources.geotiff import GeoTiff
 from ridgecast.sources.listings import list_files
 from ridgecast.sources.netcdf import open_variables
 from tests.native_files import geotiff, netcdf, save
-from tests.support import by_key
+from tests.support import by_key, plan_of
 
 CUBE = np.arange(3 * 2 * 11 * 3, dtype=np.float32).reshape(3, 2, 11, 3)
 PACKING = {"scale_factor": np.float64(0.5), "add_offset": np.float64(200), "_FillValue": np.int16(1)}
@@ -154,3 +155,21 @@ def test_voids_are_masked_and_a_line_of_posts_is_no_tile(spark, tmp_path, kind,
         save(tmp_path / f"primary/{name}.tif", geotiff(stored, 47, 8, 0.5, void=void))
     (tile,) = native.decode_elevation(list_files(spark, str(tmp_path))).rows.collect()
     np.testing.assert_array_equal(tile.posts, [5, np.nan, 7, 8])
+
+
+def test_the_wanted_slabs_of_a_field_are_fetched_as_one_piece(spark, tmp_path, monkeypatch):
+    pieces, filled = [], native._filled
+    monkeypatch.setattr(native, "_filled", lambda rows, kind: pieces.append(rows.count()) or filled(rows, kind))
+    rows = decoded(spark, tmp_path, VARIABLES, wanted="var_name = 't' AND step <> 1").rows.where("lat0 = 88")
+    found = {key: row.node_values for key, row in by_key(rows, "step", "level_hpa").items()}
+    assert found == {(step, (500, 850)[at]): CUBE[step, at, 8:].ravel().tolist() for step in (0, 2) for at in (0, 1)}
+    assert pieces == [1]
+
+
+def test_a_listing_of_many_small_files_takes_few_tasks(spark, tmp_path):
+    tasks = task_count(spark.range(1))
+    for number in range(100 * tasks):
+        save(tmp_path / f"{number}.nc", b"x")
+    listing = list_files(spark, str(tmp_path))
+    assert listing.count() == 100 * tasks and listing.rdd.getNumPartitions() <= tasks
+    assert "Coalesce" in plan_of(listing.select("object_key", "file_path").repartition(tasks, "file_path"))
