@@ -11,8 +11,9 @@ from ridgecast.functions import derive
 from ridgecast.operators import cells, lots, rollup, skew
 from ridgecast.operators.downscale import downscale, to_published
 from ridgecast.plans import regional
+from ridgecast.queries.publishing import parallel_region_jobs
 from ridgecast.session import Scratch, checkpoint, shared_folder
-from tests.support import assert_same_rows, cell, plan_of, small_world, table
+from tests.support import assert_same_rows, cell, plan_of, small_world, table, write_tables
 
 BOX = {"min_lat": 0, "max_lat": 3, "min_lon": 0, "max_lon": 3, "resolutions": [5]}
 RUNS, STEPS = 3, 7
@@ -86,3 +87,14 @@ def test_a_scratch_removes_its_own_checkpoints_and_no_others(spark):
         second = scratch.keep_only(first.repartition(2))
         assert len(checkpoint_sizes(spark).keys() - before) == 2 and second.count() == 5
     assert not checkpoint_sizes(spark).keys() - before and other.count() == 5
+
+
+def test_two_region_jobs_at_once_keep_no_copy_of_their_rows(spark, tmp_path):
+    globe = BOX | {"region_id": 2, "min_lat": -90, "max_lat": 90, "min_lon": -180, "max_lon": 180}
+    inputs = {"hex_cells": scattered_cells(spark).toArrow(), "forecast_grid": rough_grid(spark).toArrow()}
+    inputs |= {"job_regions": [BOX, globe], "forecast_models": [{}], "cell_terrain": [], "dem_pixels": []}
+    before = checkpoint_sizes(spark)
+    rows = parallel_region_jobs(spark, write_tables(tmp_path / "in", **inputs), str(tmp_path / "out"))
+    assert sum(size for path, size in checkpoint_sizes(spark).items() if path not in before) < 30 * ROWS_PER_REGION
+    assert rows.count() == 2 * ROWS_PER_REGION
+    assert_same_rows(*(rows.where(f"region_id = {region}").drop("region_id") for region in (1, 2)))
