@@ -1,5 +1,6 @@
 """Region jobs make each row in the task that writes it, and leave no copy of their rows behind."""
 
+import math
 import re
 from datetime import datetime
 from pathlib import Path
@@ -8,10 +9,11 @@ from urllib.parse import urlsplit
 import pytest
 
 from ridgecast.functions import derive
-from ridgecast.operators import cells, lots, rollup, skew
+from ridgecast.operators import cells, lots, regrid, rollup, skew
 from ridgecast.operators.downscale import downscale, to_published
 from ridgecast.plans import regional
 from ridgecast.queries.publishing import parallel_region_jobs
+from ridgecast.schema import RUN_STEP
 from ridgecast.session import Scratch, checkpoint, shared_folder
 from tests.support import assert_same_rows, cell, plan_of, small_world, table, write_tables
 
@@ -98,3 +100,70 @@ def test_two_region_jobs_at_once_keep_no_copy_of_their_rows(spark, tmp_path):
     assert sum(size for path, size in checkpoint_sizes(spark).items() if path not in before) < 30 * ROWS_PER_REGION
     assert rows.count() == 2 * ROWS_PER_REGION
     assert_same_rows(*(rows.where(f"region_id = {region}").drop("region_id") for region in (1, 2)))
+
+
+def one_run_per_turn(spark, monkeypatch):
+    """Make tasks so small that one run of the scattered cells fills two waves of them."""
+    monkeypatch.setattr(lots, "ROWS_PER_TASK", math.ceil(7**4 * STEPS / 2 / spark.sparkContext.defaultParallelism))
+    monkeypatch.setattr(lots, "LEAST_CELLS_PER_LOT", 1)
+
+
+def watch_scratch(spark, monkeypatch):
+    """A list that gets the bytes in all scratch checkpoints whenever one is added."""
+    keep, made, totals = Scratch.keep, set(), []
+
+    def watched(scratch, rows):
+        before = checkpoint_sizes(spark).keys()
+        stored = keep(scratch, rows)
+        made.update(checkpoint_sizes(spark).keys() - before)
+        totals.append(sum(map(size_of, made)))
+        return stored
+
+    monkeypatch.setattr(Scratch, "keep", watched)
+    return totals
+
+
+@pytest.mark.parametrize("infer_lattice", [False, True])
+def test_a_large_job_needs_room_for_only_some_of_its_runs(spark, tmp_path, monkeypatch, infer_lattice):
+    holed = rough_grid(spark).where("NOT (lat = 2 AND lon = 1.5 + day(init_time) / 4)")
+    tables = small_world(spark, job_regions=[BOX], dem_pixels=[])
+    tables = tables.replacing(hex_cells=scattered_cells(spark), forecast_grid=holed)
+    totals = watch_scratch(spark, monkeypatch)
+    at_once = regional.publish_regions(tables, str(tmp_path / "at_once"), infer_lattice=infer_lattice).written
+    room_for_all = max(totals)
+
+    totals.clear()
+    one_run_per_turn(spark, monkeypatch)
+    in_turns = regional.publish_regions(tables, str(tmp_path / "in_turns"), infer_lattice=infer_lattice).written
+    assert max(totals) < 0.65 * room_for_all
+    assert in_turns.count() == ROWS_PER_REGION
+    assert_same_rows(in_turns, at_once)
+    assert len(list((tmp_path / "in_turns" / "_commits").glob("0*/0*"))) == 1
+
+
+@pytest.mark.parametrize("wanted, expected", [(0, 1), (1, 1), (4, 4), (1000, 12)])
+def test_every_run_is_whole_in_exactly_one_turn(spark, wanted, expected):
+    times = [datetime(2026, 4, 5, 2, 30), datetime(2026, 9, 27, 2, 30), datetime(2026, 9, 27, 2, 30, 0, 1)]
+    runs = [{"model": model, "init_time": time} for model in ("", "Zeta", "fern's ${x}", "Ärm") for time in times]
+    steps = table(spark, "forecast_grid", [run | {"step": step} for run in runs for step in (0, 1)]).select(*RUN_STEP)
+    rows_per_turn = lots.WAVES_PER_TURN * spark.sparkContext.defaultParallelism * lots.ROWS_PER_TASK
+    turns = lots.plan_turns(steps, wanted * rows_per_turn // steps.count())
+    taken = [steps.where(turn.runs).collect() for turn in turns]
+    assert [turn.steps for turn in turns] == [*map(len, taken)] == [24 // expected] * expected
+    assert sorted(row for rows in taken for row in rows) == sorted(steps.collect())
+
+
+def test_patches_go_from_their_assembly_straight_to_their_lots(spark, monkeypatch):
+    keep, plans = Scratch.keep, []
+
+    def watched(scratch, rows):
+        stored = keep(scratch, rows)
+        plans.append(plan_of(rows, "simple"))
+        return stored
+
+    monkeypatch.setattr(Scratch, "keep", watched)
+    with Scratch() as scratch:
+        dealt = lots.Lots.of(checkpoint(scattered_cells(spark)), RUNS * STEPS, scratch, rollup.FOREBEAR)
+        located = (grid := regrid.NodeGrid(rough_grid(spark))).locate(dealt.targets)
+        located.meet_in_lots(grid.patches(located), dealt)
+    assert "MapInArrow" in plans[0] and not re.search("ShuffledHashJoin|SortMergeJoin", plans[0])

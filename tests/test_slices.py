@@ -79,3 +79,10 @@ def test_a_file_with_other_names_is_landed_and_published_through_aliases(spark,
     assert row.temp_diff_850hpa_2m_c == -10
     with pytest.raises(ValueError, match="alias"):
         Request(aliases={"t2m": "temperature"})
+
+
+def test_arrays_give_the_patches_of_only_the_chosen_runs(spark):
+    tables = small_world(spark, source_chunks=[chunk(KEY), chunk("ALPH/2026040200.nc")])
+    arrays = both_forms(tables)[0]
+    chosen, targets = arrays.only("init_time > '2026-04-01 00:00:00'", arrays.locate(tables["hex_cells"]))
+    assert [row.init_time.day for row in chosen.patches(targets).collect()] == [2]
